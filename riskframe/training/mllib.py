@@ -1,0 +1,36 @@
+"""Bring models that were fitted with MLlib into this library, to score, judge or store them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.classification import LinearSVCModel
+from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.feature import StandardScalerModel
+
+from riskframe.models import ClusterModel, LinearModel
+
+
+def from_kmeans(
+    name: str, features: Sequence[str], scaler: StandardScalerModel, model: KMeansModel
+) -> ClusterModel:
+    """The clustering that assigns unscaled rows as ``scaler`` followed by ``model`` does."""
+    if model.getDistanceMeasure() != "euclidean":
+        raise ValueError("only Euclidean clusterings are supported")
+    centres = np.array(model.clusterCenters())
+    return ClusterModel(name, model.getK(), tuple(features), _deviations(scaler), centres)
+
+
+def from_linear_svc(
+    name: str, features: Sequence[str], scaler: StandardScalerModel, model: LinearSVCModel
+) -> LinearModel:
+    """The model that gives unscaled rows the margins of ``scaler`` followed by ``model``."""
+    weights = model.coefficients.toArray()
+    return LinearModel(name, tuple(features), _deviations(scaler), weights, model.intercept)
+
+
+def _deviations(scaler: StandardScalerModel) -> np.ndarray:
+    if scaler.getWithMean() or not scaler.getWithStd():
+        raise ValueError("expected a scaler that divides by the deviation and does not centre")
+    return scaler.std.toArray()

@@ -1,0 +1,108 @@
+"""Let several iterative fits share their passes over a table.
+
+On a large table, a fit costs what its passes cost. MLlib gives every fit its own passes, so a sweep
+over fourteen values of k reads the rows fourteen times as often as one fit. Here each pass is one
+Spark job that computes the next sums of all unfinished fits.
+
+A fit is written as a generator. It yields a kernel, is sent that kernel's totals over all its rows,
+and finally returns its result. Only those totals, of a fixed size, ever leave the executors.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Collection, Generator, Sequence
+from functools import partial
+from typing import TypeVar
+
+import numpy as np
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskframe import kernels
+from riskframe.frames import task_count
+from riskframe.functions import sqltext
+from riskframe.kernels import Kernel, Totals
+
+logger = logging.getLogger(__name__)
+
+Result = TypeVar("Result")
+Fit = Generator[Kernel, Totals, Result]
+
+BLOCK_SCHEMA = "block binary"
+
+# The most task totals that are added up in one place. More are first added up in a tree of tasks.
+FAN_IN = 256
+
+
+class RowBlocks:
+    """The numeric columns of a table, handed to kernels in dense blocks inside Spark tasks.
+
+    Inside a ``with`` block the rows are packed and cached, which pays from the third pass on. The
+    cache keeps its lineage, so blocks lost with an executor are rebuilt from the source.
+
+    With ``part``, an integer column such as a fold or a week, each fit can be limited to some parts.
+    """
+
+    def __init__(self, df: DataFrame, columns: Sequence[str], part: str | None = None) -> None:
+        columns = [*columns, part] if part else columns
+        self._width = len(columns)
+        self._tasks = task_count(df.sparkSession)
+        self._rows = self._source = df.select(F.expr(sqltext.column_array(columns)).alias("values"))
+
+    def __enter__(self) -> RowBlocks:
+        pack = partial(kernels.pack_blocks, width=self._width)
+        self._source = self._rows.mapInArrow(pack, BLOCK_SCHEMA)
+        self._source.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._source.unpersist()
+        self._source = self._rows
+
+    def total(self, kernel: Kernel) -> Totals:
+        """One kernel's totals over all rows."""
+        return self.totals([kernel])[0]
+
+    def totals(self, requests: Sequence[Kernel]) -> list[Totals]:
+        """The totals of several kernels, from a single pass."""
+        zeros = [kernel(np.empty((0, self._width))) for kernel in requests]
+        sizes = [np.size(zero) for totals in zeros for zero in totals]
+        flat = self._sum_over_tasks(requests, sum(sizes))
+        pieces = iter(np.split(flat, np.cumsum(sizes)))
+        return [tuple(next(pieces).reshape(np.shape(zero)) for zero in totals) for totals in zeros]
+
+    def run(
+        self, fits: Sequence[Fit[Result]], parts: Sequence[Collection[int]] | None = None
+    ) -> list[Result]:
+        """Run fits to their end and return their results. ``parts`` gives each one its rows."""
+        results: dict[int, Result] = {}
+        answers: dict[int, Totals | None] = dict.fromkeys(range(len(fits)))
+        while True:
+            requests = {}
+            for fit_no, totals in answers.items():
+                try:
+                    requests[fit_no] = fits[fit_no].send(totals)
+                except StopIteration as finished:
+                    results[fit_no] = finished.value
+            if not requests:
+                return [results[fit_no] for fit_no in range(len(fits))]
+            if parts is not None:
+                requests = {
+                    fit_no: partial(kernels.on_parts, kernel=kernel, parts=list(parts[fit_no]))
+                    for fit_no, kernel in requests.items()
+                }
+            logger.debug("one pass for %d of %d fits", len(requests), len(fits))
+            answers = dict(zip(requests, self.totals(list(requests.values()))))
+
+    def _sum_over_tasks(self, requests: Sequence[Kernel], size: int) -> np.ndarray:
+        over_rows = partial(kernels.sum_blocks, width=self._width, kernels=requests)
+        over_totals = partial(kernels.sum_blocks, width=size, kernels=[kernels.column_totals])
+        tasks = self._tasks
+        per_task = self._source.coalesce(tasks).mapInArrow(over_rows, BLOCK_SCHEMA)
+        while tasks > FAN_IN:
+            tasks = math.ceil(tasks / FAN_IN)
+            per_task = per_task.repartition(tasks).mapInArrow(over_totals, BLOCK_SCHEMA)
+        return sum((np.frombuffer(row.block) for row in per_task.collect()), np.zeros(size))
