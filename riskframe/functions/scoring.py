@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from riskframe.defaults import MARGIN_THRESHOLD
 from riskframe.functions import sqltext
-from riskframe.kernels import distances_to_all, nearest_in_two_levels, nearest_per_model
-from riskframe.models import ClusterModel, LinearModel, divisors
+from riskframe.kernels import assign, assign_in_two_levels
+from riskframe.models import ClusterModel, LinearModel, divisors, shared_features
 
 
 def margin(model: LinearModel) -> Column:
@@ -30,7 +30,7 @@ def margin_by_model(models: Sequence[LinearModel], model_no: str) -> Column:
     def lookup(values: Iterable[float]) -> str:
         return f"get({sqltext.number_array(values)}, {sqltext.name(model_no)})"
 
-    features = _shared_features(models)
+    features = shared_features(models)
     coefficients = map(lookup, zip(*(model.coefficients for model in models)))
     return _linear_form(lookup(model.intercept for model in models), coefficients, features)
 
@@ -40,21 +40,25 @@ def prediction(score: Column, threshold: float = MARGIN_THRESHOLD) -> Column:
     return (score > threshold).cast("int")
 
 
-def nearest_centres(models: Sequence[ClusterModel]) -> Column:
-    """An array with each model's nearest ``cluster_id`` and the Euclidean ``distance`` to it.
+def nearest_centre(model: ClusterModel) -> tuple[Column, Column]:
+    """The id of the nearest centre and the Euclidean distance to it, in scaled units.
 
-    The lowest id wins a tie, and the entries are null unless all features are finite. Spark has no
-    vector arithmetic, so this is an Arrow function: one matrix product per batch and model.
+    The lowest id wins a tie, and both are null unless all features are finite. Spark has no vector
+    arithmetic, so these are Arrow functions that take one matrix product per batch. They are two,
+    so that a query which needs no distances does not carry any back from Python.
     """
-    features = _shared_features(models)
-    scaling = [divisors(model.deviations) for model in models]
-    centres = [model.centres for model in models]
+    scaling, centres = divisors(model.deviations), model.centres
+
+    @F.arrow_udf("int")
+    def nearest_id(values: pa.Array) -> pa.Array:
+        return assign(values, scaling, centres)[0]
 
-    @F.arrow_udf("array<struct<cluster_id: int, distance: double>>")
-    def nearest_centre(values: pa.Array) -> pa.Array:
-        return nearest_per_model(values, scaling, centres)
+    @F.arrow_udf("double")
+    def nearest_distance(values: pa.Array) -> pa.Array:
+        return assign(values, scaling, centres)[1]
 
-    return nearest_centre(F.expr(sqltext.column_array(features)))
+    features = F.expr(sqltext.column_array(model.features))
+    return nearest_id(features), nearest_distance(features)
 
 
 def nearest_subcluster(parent: ClusterModel, children: Mapping[int, ClusterModel]) -> Column:
@@ -67,28 +71,25 @@ def nearest_subcluster(parent: ClusterModel, children: Mapping[int, ClusterModel
 
     @F.arrow_udf("struct<cluster_id: int, subcluster_id: int>")
     def nearest_leaf(values: pa.Array) -> pa.Array:
-        return nearest_in_two_levels(values, scaling, centres, subcentres)
+        return assign_in_two_levels(values, scaling, centres, subcentres)
 
     return nearest_leaf(F.expr(sqltext.column_array(parent.features)))
 
 
 def centre_distances(model: ClusterModel) -> Column:
     """An array with a complete row's Euclidean distance to every centre, in scaled units."""
-    scaling, centres = divisors(model.deviations), model.centres
-
-    @F.arrow_udf("array<double>")
-    def distances(values: pa.Array) -> pa.Array:
-        return distances_to_all(values, scaling, centres)
-
-    return distances(F.expr(sqltext.column_array(model.features)))
+    point = ", ".join(
+        f"{sqltext.name(feature)} / {sqltext.number(divisor)}"
+        for feature, divisor in zip(model.features, divisors(model.deviations))
+    )
+    squares = " + ".join(f"pow(point[{at}] - centre[{at}], 2D)" for at in range(len(model.features)))
+    centres = ", ".join(map(sqltext.number_array, model.centres))
+    return F.expr(
+        f"zip_with(array_repeat(array({point}), {len(model.centres)}), array({centres}),"
+        f" (point, centre) -> sqrt({squares}))"
+    )
 
 
 def _linear_form(intercept: str, coefficients: Iterable[str], features: Sequence[str]) -> Column:
     terms = (f"{factor} * {sqltext.name(name)}" for factor, name in zip(coefficients, features))
     return F.expr(f"{intercept} + ({' + '.join(terms)})")
-
-
-def _shared_features(models: Sequence[LinearModel | ClusterModel]) -> tuple[str, ...]:
-    if len({model.features for model in models}) != 1:
-        raise ValueError("expected one or more models over the same features")
-    return models[0].features

@@ -5,13 +5,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from riskframe.functions import sqltext
 from riskframe.schema import FEATURES, LABEL
 
 
+def require_numeric(df: DataFrame, features: Sequence[str]) -> None:
+    """Refuse feature columns that are not numeric, rather than cast them."""
+    schema = df.schema
+    refused = [name for name in features if not isinstance(schema[name].dataType, NumericType)]
+    if refused:
+        raise TypeError(f"feature columns must be numeric: {', '.join(refused)}")
+
+
 def is_finite(value: Column) -> Column:
     """False for NaN, which Spark orders above infinity, and for infinities; null for null."""
     return F.abs(value) < math.inf

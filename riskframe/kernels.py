@@ -25,43 +25,34 @@ NEAR_TIE = 1e-9
 MAX_EXPONENT = 60.0
 
 
-def as_block(lists: pa.Array, width: int) -> np.ndarray:
-    """View an Arrow column of equally long lists as a block. Nulls become NaN."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+def as_block(lists: pa.Array, divisors: np.ndarray) -> np.ndarray:
+    """An Arrow column of lists as a block, each column over its divisor. Nulls become NaN."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(divisors)) / divisors
 
 
-def as_lists(values: pa.Array, width: int) -> pa.Array:
-    """Group consecutive values into an Arrow column of equally long lists."""
-    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, width, np.int32), values)
+def sum_blocks(
+    batches: Iterator[pa.RecordBatch], divisors: np.ndarray, kernels: Sequence[Kernel]
+) -> Iterator[pa.RecordBatch]:
+    """Add up every kernel's totals over a task's rows, as one packed cell."""
 
+    def flat_totals(batch: pa.RecordBatch) -> np.ndarray:
+        block = as_block(batch.column(0), divisors)
+        sums = [np.ravel(part) for kernel in kernels for part in kernel(block)]
+        return np.concatenate(sums, dtype=float)
 
-def pack_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Turn each batch of rows into one binary cell, which Spark caches and moves as a whole."""
-    for block in unpack_blocks(batches, width):
-        yield pa.record_batch({"block": [block.tobytes()]})
+    return _packed_sum(map(flat_totals, batches))
 
 
-def unpack_blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
-    """The blocks in a column of either lists, one per row, or packed blocks."""
-    for batch in batches:
-        column = batch.column(0)
-        if pa.types.is_nested(column.type):
-            yield as_block(column, width)
-        else:
-            yield from (np.frombuffer(cell.as_buffer()).reshape(-1, width) for cell in column)
+def sum_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the packed totals of several tasks."""
+    cells = (cell for batch in batches for cell in batch.column(0))
+    return _packed_sum(np.frombuffer(cell.as_buffer()) for cell in cells)
 
 
-def sum_blocks(
-    batches: Iterator[pa.RecordBatch], width: int, kernels: Sequence[Kernel]
-) -> Iterator[pa.RecordBatch]:
-    """Add up every kernel's totals over a task's blocks, as one packed row."""
-    total = None
-    for block in unpack_blocks(batches, width):
-        sums = [np.ravel(part) for kernel in kernels for part in kernel(block)]
-        flat = np.concatenate(sums, dtype=float)
-        total = flat if total is None else total + flat
-    if total is not None:
-        yield pa.record_batch({"block": [total.tobytes()]})
+def _packed_sum(vectors: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    first = next(vectors, None)
+    if first is not None:
+        yield pa.record_batch({"totals": [sum(vectors, first).tobytes()]})
 
 
 def on_parts(block: np.ndarray, kernel: Kernel, parts: Sequence[int]) -> Totals:
@@ -69,9 +60,9 @@ def on_parts(block: np.ndarray, kernel: Kernel, parts: Sequence[int]) -> Totals:
     return kernel(block[np.isin(block[:, -1], parts), :-1])
 
 
-def column_totals(block: np.ndarray) -> Totals:
-    """The sum of each column."""
-    return (block.sum(axis=0),)
+def on_scaled(block: np.ndarray, kernel: Kernel, divisors: np.ndarray) -> Totals:
+    """Apply a kernel to the block with each column over its divisor."""
+    return kernel(block / divisors)
 
 
 def product_totals(block: np.ndarray, origin: np.ndarray) -> Totals:
@@ -104,34 +95,21 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return positions
 
 
-def nearest_per_model(
-    lists: pa.Array, divisors: Sequence[np.ndarray], centres: Sequence[np.ndarray]
-) -> pa.Array:
-    """Per row, a list of (cluster_id, distance) under each model; null where not finite."""
-    block = as_block(lists, len(divisors[0]))
-    broken = ~np.isfinite(block).all(axis=1)
-    if broken.any():
-        block = np.where(broken[:, None], 0.0, block)
-    ids = np.empty((len(block), len(centres)), dtype=np.int32)
-    costs = np.empty(ids.shape)
-    for model_no, (divisor, model_centres) in enumerate(zip(divisors, centres)):
-        if model_no == 0 or not np.array_equal(divisor, divisors[model_no - 1]):
-            points = block / divisor
-        ids[:, model_no] = positions = nearest(points, model_centres)
-        costs[:, model_no] = squared_norms(points - model_centres[positions])
-    cells = pa.StructArray.from_arrays(
-        [ids.ravel(), np.sqrt(costs).ravel()],
-        names=["cluster_id", "distance"],
-        mask=pa.array(broken.repeat(len(centres))),
-    )
-    return as_lists(cells, len(centres))
+def assign(lists: pa.Array, divisors: np.ndarray, centres: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Per row, its nearest centre and the distance to it; null unless the row is finite."""
+    points = as_block(lists, divisors)
+    broken = ~np.isfinite(points).all(axis=1)
+    points[broken] = 0.0
+    ids = nearest(points, centres)
+    distances = np.sqrt(squared_norms(points - centres[ids]))
+    return pa.array(ids, pa.int32(), mask=broken), pa.array(distances, mask=broken)
 
 
-def nearest_in_two_levels(
+def assign_in_two_levels(
     lists: pa.Array, divisors: np.ndarray, centres: np.ndarray, subcentres: dict[int, np.ndarray]
 ) -> pa.Array:
     """Per row, its nearest centre and the nearest of that centre's own subcentres."""
-    points = as_block(lists, len(divisors)) / divisors
+    points = as_block(lists, divisors)
     ids = nearest(points, centres).astype(np.int32)
     sub_ids = np.zeros_like(ids)
     for cluster_id, own_centres in subcentres.items():
@@ -139,11 +117,32 @@ def nearest_in_two_levels(
     return pa.StructArray.from_arrays([ids, sub_ids], names=["cluster_id", "subcluster_id"])
 
 
-def distances_to_all(lists: pa.Array, divisors: np.ndarray, centres: np.ndarray) -> pa.Array:
-    """Per row, a list of its distances to all centres."""
-    points = as_block(lists, len(divisors)) / divisors
-    costs = np.column_stack([squared_norms(points - centre) for centre in centres])
-    return as_lists(pa.array(np.sqrt(costs).ravel()), len(centres))
+def tally_clusters(
+    batches: Iterator[pa.RecordBatch], divisors: Sequence[np.ndarray], centres: Sequence[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Count batches of (features, label) per model, cluster and cluster under the first model."""
+    for batch in batches:
+        labels = batch.column(1).to_numpy()
+        for model_no, own_centres in enumerate(centres):
+            if model_no == 0 or not np.array_equal(divisors[model_no], divisors[model_no - 1]):
+                points = as_block(batch.column(0), divisors[model_no])
+            ids = nearest(points, own_centres)
+            if model_no == 0:
+                first_ids = ids
+            cells = ids * len(centres[0]) + first_ids
+            sizes, fraud = np.bincount(cells), np.bincount(cells, labels).astype(np.int64)
+            costs = np.bincount(cells, squared_norms(points - own_centres[ids]))
+            filled = np.flatnonzero(sizes).astype(np.int32)
+            yield pa.record_batch(
+                {
+                    "model_no": np.full_like(filled, model_no),
+                    "cluster_id": filled // len(centres[0]),
+                    "first_cluster_id": filled % len(centres[0]),
+                    "normal": (sizes - fraud)[filled],
+                    "fraud": fraud[filled],
+                    "cluster_cost": costs[filled],
+                }
+            )
 
 
 def cluster_totals(
@@ -201,9 +200,10 @@ def silhouette_totals(
     return (np.sum((between - within)[scored] / larger[scored]),)
 
 
-def on_scaled(block: np.ndarray, kernel: Kernel, divisors: np.ndarray) -> Totals:
-    """Apply a kernel to the block divided, column by column, by ``divisors``."""
-    return kernel(block / divisors)
+def weighted_products(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The sums of pairwise products of the columns, with a weight per row."""
+    weighted = block * np.sqrt(weights)[:, None]
+    return weighted.T @ weighted
 
 
 def softplus(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -235,7 +235,7 @@ def hinge_totals(
                 np.maximum(slack, 0).sum(axis=1),
                 softness * loss.sum(axis=1),
                 slope @ signed,
-                [(signed.T * weights) @ signed for weights in bend],
+                [weighted_products(signed, weights) for weights in bend],
                 (bend * slack) @ signed,
             )
         )
@@ -257,6 +257,6 @@ def logistic_totals(
     return (
         (loss - target * logits).sum(axis=1),
         (probability - target) @ inputs.T,
-        np.array([(inputs * weights) @ inputs.T for weights in bend]),
+        np.array([weighted_products(inputs.T, weights) for weights in bend]),
         squared_norms(probability - labels),
     )

@@ -5,6 +5,7 @@ A model carries the scaling it was fitted under, so it is always applied to unsc
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,3 +69,10 @@ class LinearModel:
     def coefficients(self) -> np.ndarray:
         """How much the margin rises per unit of each unscaled feature."""
         return self.weights / divisors(self.deviations)
+
+
+def shared_features(models: Sequence[LinearModel | ClusterModel]) -> tuple[str, ...]:
+    """The features of models that are to be applied together."""
+    if len({model.features for model in models}) != 1:
+        raise ValueError("expected one or more models over the same features")
+    return models[0].features

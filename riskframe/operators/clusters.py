@@ -7,31 +7,32 @@ that works on at most k rows per model, however uneven the clusters are.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.defaults import RISK_THRESHOLD_PCT
 from riskframe.frames import collect_small, small_frame
+from riskframe.functions import sqltext
 from riskframe.functions.lookups import text_at
 from riskframe.functions.metrics import class_counts, named, outcome_totals, percent, ratio
-from riskframe.functions.scoring import nearest_centres
-from riskframe.models import ClusterModel
+from riskframe.functions.scoring import nearest_centre
+from riskframe.kernels import tally_clusters
+from riskframe.models import ClusterModel, divisors, shared_features
 from riskframe.operators.evaluation import detection_rates
 from riskframe.schema import LABEL
 
+TALLY_SCHEMA = (
+    "model_no int, cluster_id int, first_cluster_id int, normal bigint, fraud bigint, "
+    "cluster_cost double"
+)
+
 
 def kmeans_assign(df: DataFrame, model: ClusterModel) -> DataFrame:
     """Add the nearest centre's ``cluster_id`` and ``distance``; null unless the row is complete."""
-    nearest = nearest_centres([model])[0]
-    return df.withColumns({"cluster_id": nearest.cluster_id, "distance": nearest.distance})
-
-
-def kmeans_assign_all(df: DataFrame, models: Sequence[ClusterModel]) -> DataFrame:
-    """``kmeans_assign`` under several models in one pass: a row per row and ``model_name``."""
-    per_model = F.posexplode_outer(nearest_centres(models)).alias("model_no", "nearest")
-    model_name = text_at([model.name for model in models], "model_no").alias("model_name")
-    return df.select("*", per_model).select("*", model_name, "nearest.*").drop("model_no", "nearest")
+    cluster_id, distance = nearest_centre(model)
+    return df.withColumns({"cluster_id": cluster_id, "distance": distance})
 
 
 def model_list(spark: SparkSession, models: Sequence[ClusterModel]) -> DataFrame:
@@ -55,10 +56,26 @@ def cluster_class_pivot(
 
 
 def counts_per_model(
-    df: DataFrame, models: Sequence[ClusterModel], label: str = LABEL
+    df: DataFrame, models: Sequence[ClusterModel], label: str = LABEL, crossed: bool = False
 ) -> DataFrame:
-    """``normal`` and ``fraud`` per ``model_name`` and cluster, from one pass over labelled rows."""
-    return cluster_class_pivot(kmeans_assign_all(df, models), label, by=["model_name"])
+    """``normal``, ``fraud`` and ``cluster_cost`` per model and cluster, from one pass.
+
+    The rows must be labelled and complete. They are counted in the batch in which they are
+    assigned, so no row is ever repeated per model. With ``crossed``, the counts are further divided
+    by ``first_cluster_id``, the cluster under the first model, for comparing the models.
+    """
+    tally = partial(
+        tally_clusters,
+        divisors=[divisors(model.deviations) for model in models],
+        centres=[model.centres for model in models],
+    )
+    model_name = text_at([model.name for model in models], "model_no").alias("model_name")
+    return (
+        df.select(F.expr(sqltext.column_array(shared_features(models))).alias("cells"), label)
+        .mapInArrow(tally, TALLY_SCHEMA)
+        .groupBy(model_name, "cluster_id", *(["first_cluster_id"] if crossed else []))
+        .agg(*(F.sum(name).alias(name) for name in ("normal", "fraud", "cluster_cost")))
+    )
 
 
 def cluster_fraud_rate(counts: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Collection, Sequence
 import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from riskframe.defaults import SEED, TEST_PCT
 from riskframe.frames import collect_small, small_frame
@@ -16,7 +15,7 @@ from riskframe.functions.buckets import hash_bucket
 from riskframe.functions.lookups import text_at
 from riskframe.functions.metrics import named, percent
 from riskframe.functions.moments import pooled_moments
-from riskframe.functions.validity import all_finite, is_finite, is_labelled
+from riskframe.functions.validity import all_finite, is_finite, is_labelled, require_numeric
 from riskframe.models import Scaler
 from riskframe.operators.profile import summarise_columns
 from riskframe.schema import FEATURES, IDENTIFIERS, LABEL
@@ -29,7 +28,7 @@ def select_features(
 ) -> DataFrame:
     """Every column but the label and the excluded ones, in table order. All must be numeric."""
     features = df.drop(label, *exclude)
-    _require_numeric(features, features.columns)
+    require_numeric(features, features.columns)
     return features
 
 
@@ -50,7 +49,7 @@ def assemble_vector(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
 
     ``n_bad`` counts such values and ``first_bad`` names the first one's column.
     """
-    _require_numeric(df, features)
+    require_numeric(df, features)
     values, complete = F.expr(sqltext.column_array(features)), all_finite(features)
     positions = F.transform(values, lambda value, at: F.when(is_finite(value), None).otherwise(at))
     bad = F.when(~complete, F.array_compact(positions))
@@ -73,7 +72,7 @@ def scaler_fit(df: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
     The deviation is 0 for a constant feature and under two rows. A row that is not complete fails
     the fit, because it would silently spoil every model trained on it.
     """
-    _require_numeric(df, features)
+    require_numeric(df, features)
     return _scaler_from(features, collect_small(summarise_columns(df, features)))
 
 
@@ -81,7 +80,7 @@ def scaler_fit_many(
     df: DataFrame, features: Sequence[str], part: str, subsets: Sequence[Collection[int]]
 ) -> list[Scaler]:
     """One scaler per subset of the values of column ``part``, all from a single scan."""
-    _require_numeric(df, features)
+    require_numeric(df, features)
     members = [(number, value) for number, values in enumerate(subsets) for value in values]
     membership = small_frame(df.sparkSession, members, f"subset_no int, {part} bigint")
     subset = Window.partitionBy("subset_no", "column_no")
@@ -103,10 +102,7 @@ def scaler_fit_many(
 
 
 def scaler_apply(df: DataFrame, scaler: Scaler) -> DataFrame:
-    """Divide each feature by its deviation, without centring. A constant feature becomes 0.
-
-    Any model with ``features`` and ``deviations`` can stand in for the scaler.
-    """
+    """Divide each feature by its deviation, without centring. A constant feature becomes 0."""
     deviations = dict(zip(scaler.features, scaler.deviations))
 
     def scaled(column: str) -> str:
@@ -162,12 +158,6 @@ def split_distribution(sided: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
-def _require_numeric(df: DataFrame, features: Sequence[str]) -> None:
-    refused = [name for name in features if not isinstance(df.schema[name].dataType, NumericType)]
-    if refused:
-        raise TypeError(f"feature columns must be numeric: {', '.join(refused)}")
-
-
 def _scaler_from(features: Sequence[str], summary: Sequence[Row]) -> Scaler:
     unusable = sorted(features[row.column_no] for row in summary if row.n_values < row.n_rows)
     if unusable:

@@ -16,7 +16,7 @@ from riskframe.functions import sqltext
 from riskframe.schema import FEATURES, LABEL
 
 PADDING = ' \r"'
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # The quantifiers are possessive, so that a long broken line is refused in a single sweep.
 NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"

@@ -37,7 +37,7 @@ def running_totals(
     depend on values alone, never on partitions, which keeps the result right when tasks are redone.
     """
     at_value = rows.groupBy(*by, value).agg(*named(sums))
-    ranged = cut_into_ranges(at_value, value, _even_cuts(rows, value), "range_no")
+    ranged = cut_into_ranges(at_value, value, even_cuts(rows, value), "range_no")
     direction = F.desc if descending else F.asc
 
     group = Window.partitionBy(*by).orderBy(direction("range_no"))
@@ -59,12 +59,14 @@ def running_totals(
         .orderBy(direction(value))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = {
-        f"cum_{name}": F.sum(name).over(in_range) + F.coalesce(f"before_{name}", F.lit(0))
-        for name in sums
-    }
-    return ranged.join(offsets, [*by, "range_no"]).select(
-        *by, value, *sums, *named(running), *(f"all_{name}" for name in sums)
+    within = ranged.withColumns({f"within_{name}": F.sum(name).over(in_range) for name in sums})
+    # The window leaves the rows partitioned and sorted just as a merge join needs them.
+    return within.join(offsets.hint("merge"), [*by, "range_no"]).select(
+        *by,
+        value,
+        *sums,
+        *(F.expr(f"within_{name} + coalesce(before_{name}, 0) AS cum_{name}") for name in sums),
+        *(f"all_{name}" for name in sums),
     )
 
 
@@ -73,7 +75,10 @@ def cut_into_ranges(df: DataFrame, value: str, cuts: Sequence[float], range_no:
     inner = sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)}) or [0.0]
     splits = [-math.inf, *inner, math.inf]
     ranges = Bucketizer(splits=splits, inputCol=value, outputCol=range_no, handleInvalid="keep")
-    return ranges.transform(df).withColumn(range_no, F.col(range_no).cast("int"))
+    # Declared never null, or a join on it would push a null check, and with it a second search and
+    # a second scan, all the way down to the source.
+    never_null = F.coalesce(F.col(range_no).cast("int"), F.lit(-1))
+    return ranges.transform(df).withColumn(range_no, never_null)
 
 
 def exact_quantiles(rows: DataFrame, value: str, parts: int, by: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +89,8 @@ def exact_quantiles(rows: DataFrame, value: str, parts: int, by: Sequence[str] =
     return totals.where(passed > passed_before).select(*by, value)
 
 
-def _even_cuts(rows: DataFrame, value: str) -> list[float]:
+def even_cuts(rows: DataFrame, value: str) -> list[float]:
+    """Cuts with about equally many rows between them, enough to keep the cluster busy."""
     ranges = RANGES_PER_TASK * task_count(rows.sparkSession)
     shares = [number / ranges for number in range(1, ranges)]
     return rows.approxQuantile(value, shares, relativeError=0.25 / ranges)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.defaults import CANDIDATE_KS, SWEEP_MAX_ITER
-from riskframe.frames import collect_small, pin_small
+from riskframe.frames import collect_small, pin_small, small_frame
 from riskframe.functions import scoring
 from riskframe.functions.metrics import class_counts, named, outcome_totals
 from riskframe.models import ClusterModel
@@ -19,7 +19,7 @@ from riskframe.operators import clusters
 from riskframe.operators.features import train_test_split
 from riskframe.operators.svm import svm_score
 from riskframe.schema import FEATURES, LABEL
-from riskframe.training.kmeans import ClusterTrainer, kmeans_fit_within
+from riskframe.training.kmeans import cluster_trainer, kmeans_fit_within
 from riskframe.training.svm import svm_fit
 
 
@@ -31,13 +31,9 @@ def k_sweep(
     max_iter: int = SWEEP_MAX_ITER,
 ) -> DataFrame:
     """Fit every k and list its clusters, with how well it separates fraud and whether it is best."""
-    with ClusterTrainer(df, features) as trainer:
+    with cluster_trainer(df, features) as trainer:
         models = trainer.fit(ks, max_iter=max_iter)
-    counts = pin_small(
-        clusters.kmeans_assign_all(df, models)
-        .groupBy("model_name", "cluster_id")
-        .agg(*named(class_counts(label)), F.sum(F.col("distance") ** 2).alias("cluster_cost"))
-    )
+    counts = pin_small(clusters.counts_per_model(df, models, label))
     scored = clusters.cluster_fraud_rate(counts).join(clusters.select_k(counts, models), "model_name")
     return scored.select(
         "k", "cluster_id", "total", "fraud", "cluster_cost", "rate_variance", "chosen"
@@ -55,29 +51,27 @@ def seed_stability(
 
     ``overlap`` is the rows flagged under both over the rows flagged under either; 1 without any.
     """
-    with ClusterTrainer(df, features) as trainer:
+    with cluster_trainer(df, features) as trainer:
         models = trainer.fit([k], seeds)
-    assigned = df.select(label, scoring.nearest_centres(models).alias("by_seed")).select(
-        label,
-        F.col("by_seed")[0].cluster_id.alias("first_seed_cluster"),
-        F.posexplode_outer("by_seed").alias("seed_no", "nearest"),
-    )
     # At most k * k cells per seed, which hold all that is needed to compare two flaggings.
-    cells = assigned.groupBy("seed_no", "nearest.cluster_id", "first_seed_cluster").agg(
-        *named(class_counts(label)), F.sum(F.col("nearest.distance") ** 2).alias("cost")
-    )
-    flags = cells.withColumns(
+    flags = clusters.counts_per_model(df, models, label, crossed=True).withColumns(
         {
-            "here": clusters.in_risky_group("seed_no", "cluster_id"),
-            "first": clusters.in_risky_group("seed_no", "first_seed_cluster"),
+            "here": clusters.in_risky_group("model_name", "cluster_id"),
+            "first": clusters.in_risky_group("model_name", "first_cluster_id"),
         }
     )
     both = F.sum(F.expr("if(here AND first, normal + fraud, 0)"))
     either = F.sum(F.expr("if(here OR first, normal + fraud, 0)"))
-    return flags.groupBy(F.get(F.lit(list(seeds)), "seed_no").alias("seed")).agg(
-        F.sum("cost").alias("total_cost"),
-        *named(outcome_totals(F.col("here"))),
-        F.coalesce(F.try_divide(both, either), F.lit(1.0)).alias("overlap"),
+    names = [(model.name, seed) for model, seed in zip(models, seeds)]
+    return (
+        small_frame(df.sparkSession, names, "model_name string, seed int")
+        .join(flags, "model_name", "left")
+        .groupBy("seed")
+        .agg(
+            F.coalesce(F.sum("cluster_cost"), F.lit(0.0)).alias("total_cost"),
+            *named(outcome_totals(F.col("here"))),
+            F.coalesce(F.try_divide(both, either), F.lit(1.0)).alias("overlap"),
+        )
     )
 
 

@@ -23,7 +23,7 @@ from riskframe.plans.ingest import IngestedExports, ingest_exports
 from riskframe.schema import FEATURES, LABEL
 from riskframe.sources.csv_files import save_result
 from riskframe.sources.model_store import save_cluster_models
-from riskframe.training.kmeans import INIT_STEPS, ClusterTrainer
+from riskframe.training.kmeans import INIT_STEPS, cluster_trainer
 
 logger = logging.getLogger(__name__)
 
@@ -97,7 +97,7 @@ def kmeans_detector(
 
     A refit from the same seed would first repeat the sweep's iterations, so it goes on from there.
     """
-    with ClusterTrainer(df, features) as trainer:
+    with cluster_trainer(df, features) as trainer:
         models = trainer.fit(
             settings.ks, [settings.seed], settings.sweep_max_iter, settings.init_steps
         )

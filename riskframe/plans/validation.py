@@ -17,7 +17,7 @@ from riskframe.functions.metrics import OUTCOMES, class_counts, named
 from riskframe.models import ClusterModel, LinearModel
 from riskframe.operators import charts, clusters, curves
 from riskframe.operators.evaluation import compare_rules, confusion_counts
-from riskframe.operators.features import assign_sides, scaler_fit, train_test_split
+from riskframe.operators.features import assign_sides, train_test_split
 from riskframe.operators.svm import svm_score, svm_score_all
 from riskframe.schema import FEATURES, LABEL, SECONDS_PER_WEEK
 from riskframe.training.kmeans import kmeans_fit
@@ -140,9 +140,7 @@ def compare_on_holdout(
 ) -> DataFrame:
     """Train both detectors on the same rows, and give each one's outcomes on the same other rows."""
     train, _ = train_test_split(df, key)
-    scaler = scaler_fit(train, features)
-    clustering = kmeans_fit(train, k, scaler=scaler)
-    svm = svm_fit(train, label=label, scaler=scaler).model
+    clustering, svm = kmeans_fit(train, k, features), svm_fit(train, features, label).model
     return (
         detector_agreement(df, key, clustering, svm, label)
         .where(F.col("flag_rule").isin(charts.KMEANS, charts.SVM))

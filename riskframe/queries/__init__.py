@@ -6,3 +6,26 @@ under ``spark.checkpoint.dir``; to keep results in a place of your own, call the
 
 The ``*_sql`` module next to each one states the same results in DuckDB's SQL, for the tests.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by name: the public functions of this package's modules."""
+    names = [module.name for module in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    modules = [importlib.import_module(name) for name in names if not name.endswith("_sql")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

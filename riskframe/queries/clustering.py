@@ -44,14 +44,14 @@ def high_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters, of all saved clusterings, in which more than 40% of the payments are fraud."""
     data = DataFolder(spark, data_dir)
     counts = clusters.counts_per_model(labelled_rows(data.payments()), data.clusterings())
-    return clusters.high_risk_clusters(counts)
+    return clusters.high_risk_clusters(counts.drop("cluster_cost"))
 
 
 def cluster_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud share of every cluster of all saved clusterings."""
     data = DataFolder(spark, data_dir)
     counts = clusters.counts_per_model(labelled_rows(data.payments()), data.clusterings())
-    return clusters.cluster_fraud_rate(counts)
+    return clusters.cluster_fraud_rate(counts.drop("cluster_cost"))
 
 
 def fraud_rate_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,9 +47,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def store_for_reuse(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor."""
-    folder = new_work_folder(df.sparkSession, "stage")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _written(df, new_work_folder(df.sparkSession, "stage"))
+
+
+@contextmanager
+def stored_meanwhile(df: DataFrame) -> Iterator[DataFrame]:
+    """``store_for_reuse`` for a table that is needed only within a ``with`` block."""
+    with scratch_folder(df.sparkSession, "stage") as folder:
+        yield _written(df, f"{folder}/rows")
 
 
 def replacing(df: DataFrame) -> DataFrameWriter:
@@ -100,6 +105,11 @@ def write_note(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

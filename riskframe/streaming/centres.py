@@ -15,7 +15,7 @@ from riskframe.frames import small_frame
 from riskframe.kernels import cluster_totals
 from riskframe.models import ClusterModel
 from riskframe.operators.cluster_shape import centre_table
-from riskframe.operators.features import complete_rows, scaler_apply
+from riskframe.operators.features import complete_rows
 from riskframe.sources.loads import dated_loads
 from riskframe.sources.stored import BatchTable
 from riskframe.streaming.job import StreamJob
@@ -87,7 +87,7 @@ class CentreTracker(StreamJob):
         self, state: CentreState, payments: DataFrame, batch_no: int, week: datetime.date
     ) -> CentreState:
         week_centres = np.array(state.centres if week > state.open_week else state.week_centres)
-        blocks = RowBlocks(scaler_apply(payments, self._model), self._model.features)
+        blocks = RowBlocks(payments, self._model.features).scale(self._model.deviations)
         joined, offsets, _, _ = blocks.total(partial(cluster_totals, centres=week_centres))
 
         sizes = state.sizes + joined.astype(np.int64)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskframe.frames import cached, collect_small, small_frame
+from riskframe.frames import collect_small, small_frame
 from riskframe.functions.buckets import period_start
 from riskframe.functions.validity import is_labelled
 from riskframe.models import LinearModel
@@ -19,6 +19,7 @@ from riskframe.operators.labels import latest_deliveries, relabel
 from riskframe.operators.svm import svm_score_all
 from riskframe.schema import DELIVERY_KEY, LABEL, PAYMENTS_SCHEMA
 from riskframe.sources import model_store
+from riskframe.sources.folders import stored_meanwhile
 from riskframe.sources.stored import BatchTable
 from riskframe.streaming.alerts import weeks_of
 from riskframe.streaming.job import StreamJob
@@ -124,7 +125,7 @@ class SvmRetraining(StreamJob):
         return [decided[week] for week in weeks]
 
     def _decide(self, week: datetime.date, current: LinearModel) -> LinearModel:
-        with cached(self._recent_labels(week)) as recent:
+        with stored_meanwhile(self._recent_labels(week)) as recent:
             train, holdout = train_test_split(recent, "txn_id")
             fit = svm_fit(train, current.features, settings=self._settings, name=f"refit_{week}")
             has_both_classes = 0 < fit.n_fraud < fit.n_rows

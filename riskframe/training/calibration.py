@@ -44,8 +44,8 @@ def calibrate_margins(
     """Fit each model's curve to labelled, complete rows. Constant margins get a slope of 0."""
     scored, columns = svm_score_all(df, models), ["margin", label]
     parts = [[model_no] for model_no in range(len(models))]
-    moments = scaler_fit_many(scored, columns, "model_no", parts)
     with RowBlocks(scored, columns, "model_no") as blocks:
+        moments = scaler_fit_many(blocks.table(), columns, "model_no", parts)
         curves = blocks.run([_fit_curve(summary) for summary in moments if summary.n_rows], parts)
     rows = [(model.name, *curve) for model, curve in zip(models, curves)]
     schema = (

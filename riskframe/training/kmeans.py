@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import dataclasses
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from riskframe import kernels
 from riskframe.defaults import KMEANS_MAX_ITER, SEED
 from riskframe.models import ClusterModel, Scaler, divisors
-from riskframe.operators.features import scaler_apply, scaler_fit
+from riskframe.operators.features import scaler_fit
 from riskframe.schema import FEATURES
 from riskframe.training.passes import Fit, RowBlocks
 
@@ -49,21 +50,12 @@ class Outline(NamedTuple):
     weights: np.ndarray
 
 
+@dataclasses.dataclass(frozen=True)
 class ClusterTrainer:
-    """Fits clusterings to the scaled features of complete rows, cached for a ``with`` block."""
+    """Fits clusterings to the same scaled rows. Get one from ``cluster_trainer``."""
 
-    def __init__(
-        self, df: DataFrame, features: Sequence[str] = FEATURES, scaler: Scaler | None = None
-    ) -> None:
-        self.scaler = scaler or scaler_fit(df, features)
-        self._blocks = RowBlocks(scaler_apply(df, self.scaler), self.scaler.features)
-
-    def __enter__(self) -> ClusterTrainer:
-        self._blocks.__enter__()
-        return self
-
-    def __exit__(self, *failure) -> None:
-        self._blocks.__exit__(*failure)
+    blocks: RowBlocks
+    scaler: Scaler
 
     def fit(
         self,
@@ -77,12 +69,12 @@ class ClusterTrainer:
             raise ValueError(f"expected one or more positive values of k, got {list(ks)}")
         scaler = self.scaler
         middle = scaler.means / divisors(scaler.deviations)
-        outlines = self._blocks.run([outline(middle, max(ks), seed, init_steps) for seed in seeds])
+        outlines = self.blocks.run([outline(middle, max(ks), seed, init_steps) for seed in seeds])
         starts = {
             (k, seed): starting_centres(regions, k, seed)
             for (seed, regions), k in itertools.product(zip(seeds, outlines), ks)
         }
-        fitted = self._blocks.run([lloyd(centres, max_iter) for centres in starts.values()])
+        fitted = self.blocks.run([lloyd(centres, max_iter) for centres in starts.values()])
         return [
             ClusterModel(f"k{k:02d}_seed{seed}", k, scaler.features, scaler.deviations, centres)
             for (k, seed), centres in zip(starts, fitted)
@@ -90,10 +82,18 @@ class ClusterTrainer:
 
     def resume(self, model: ClusterModel, max_iter: int) -> ClusterModel:
         """Carry one of this trainer's fits on for up to ``max_iter`` more iterations."""
-        (centres,) = self._blocks.run([lloyd(model.centres, max_iter)])
+        (centres,) = self.blocks.run([lloyd(model.centres, max_iter)])
         return dataclasses.replace(model, centres=centres)
 
 
+@contextmanager
+def cluster_trainer(df: DataFrame, features: Sequence[str] = FEATURES) -> Iterator[ClusterTrainer]:
+    """Cache the features of complete rows for a ``with`` block, and scale them for clustering."""
+    with RowBlocks(df, features) as blocks:
+        scaler = scaler_fit(blocks.table(), features)
+        yield ClusterTrainer(blocks.scale(scaler.deviations), scaler)
+
+
 def kmeans_fit(
     df: DataFrame,
     k: int,
@@ -101,10 +101,9 @@ def kmeans_fit(
     seed: int = SEED,
     max_iter: int = KMEANS_MAX_ITER,
     init_steps: int = INIT_STEPS,
-    scaler: Scaler | None = None,
 ) -> ClusterModel:
     """Cluster complete rows, after dividing each feature by its standard deviation."""
-    with ClusterTrainer(df, features, scaler) as trainer:
+    with cluster_trainer(df, features) as trainer:
         return trainer.fit([k], [seed], max_iter, init_steps)[0]
 
 
@@ -112,7 +111,7 @@ def kmeans_refit(
     df: DataFrame, model: ClusterModel, max_iter: int = KMEANS_MAX_ITER
 ) -> ClusterModel:
     """Iterate from a model's centres until none moves, keeping its scaling and its cluster ids."""
-    with RowBlocks(scaler_apply(df, model), model.features) as blocks:
+    with RowBlocks(df, model.features).scale(model.deviations) as blocks:
         (centres,) = blocks.run([lloyd(model.centres, max_iter, settled_rows=0.0)])
     return dataclasses.replace(model, centres=centres)
 
@@ -127,7 +126,7 @@ def kmeans_fit_within(
 ) -> list[ClusterModel]:
     """Cluster the rows of each of the parent's given clusters again, in the parent's units."""
     parts = [[cluster_id] for cluster_id in cluster_ids]
-    with RowBlocks(scaler_apply(assigned, parent), parent.features, "cluster_id") as blocks:
+    with RowBlocks(assigned, parent.features, "cluster_id").scale(parent.deviations) as blocks:
         outlines = blocks.run([outline(parent.centres[at], k, seed) for at in cluster_ids], parts)
         starts = [starting_centres(regions, k, seed) for regions in outlines]
         fitted = blocks.run([lloyd(centres, max_iter) for centres in starts], parts)

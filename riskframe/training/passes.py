@@ -17,21 +17,22 @@ from functools import partial
 from typing import TypeVar
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import kernels
 from riskframe.frames import task_count
 from riskframe.functions import sqltext
+from riskframe.functions.validity import require_numeric
 from riskframe.kernels import Kernel, Totals
+from riskframe.models import divisors
 
 logger = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 Fit = Generator[Kernel, Totals, Result]
 
-BLOCK_SCHEMA = "block binary"
+TOTALS_SCHEMA = "totals binary"
 
 # The most task totals that are added up in one place. More are first added up in a tree of tasks.
 FAN_IN = 256
@@ -40,27 +41,35 @@ FAN_IN = 256
 class RowBlocks:
     """The numeric columns of a table, handed to kernels in dense blocks inside Spark tasks.
 
-    Inside a ``with`` block the rows are packed and cached, which pays from the third pass on. The
-    cache keeps its lineage, so blocks lost with an executor are rebuilt from the source.
+    Inside a ``with`` block the rows are cached, which pays from the third pass on. The cache keeps
+    its lineage, so rows lost with an executor are read from the source again.
 
-    With ``part``, an integer column such as a fold or a week, each fit can be limited to some parts.
+    With ``part``, an integer column such as a fold or a week, a fit can be limited to some parts.
     """
 
     def __init__(self, df: DataFrame, columns: Sequence[str], part: str | None = None) -> None:
-        columns = [*columns, part] if part else columns
-        self._width = len(columns)
+        self._columns = [*columns, part] if part else list(columns)
+        require_numeric(df, self._columns)
+        self._rows = df.select(F.expr(sqltext.column_array(self._columns)).alias("cells"))
+        self._divisors = np.ones(len(self._columns))
         self._tasks = task_count(df.sparkSession)
-        self._rows = self._source = df.select(F.expr(sqltext.column_array(columns)).alias("values"))
 
     def __enter__(self) -> RowBlocks:
-        pack = partial(kernels.pack_blocks, width=self._width)
-        self._source = self._rows.mapInArrow(pack, BLOCK_SCHEMA)
-        self._source.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._rows.persist()
         return self
 
     def __exit__(self, *failure) -> None:
-        self._source.unpersist()
-        self._source = self._rows
+        self._rows.unpersist()
+
+    def table(self) -> DataFrame:
+        """The columns, unscaled and as doubles, for DataFrame steps that are to use the cache."""
+        named = (f"cells[{at}] AS {sqltext.name(name)}" for at, name in enumerate(self._columns))
+        return self._rows.selectExpr(*named)
+
+    def scale(self, deviations: np.ndarray) -> RowBlocks:
+        """From now on, give kernels the leading columns divided by their deviations."""
+        self._divisors[: len(deviations)] = divisors(deviations)
+        return self
 
     def total(self, kernel: Kernel) -> Totals:
         """One kernel's totals over all rows."""
@@ -68,9 +77,9 @@ class RowBlocks:
 
     def totals(self, requests: Sequence[Kernel]) -> list[Totals]:
         """The totals of several kernels, from a single pass."""
-        zeros = [kernel(np.empty((0, self._width))) for kernel in requests]
+        zeros = [kernel(np.empty((0, len(self._columns)))) for kernel in requests]
         sizes = [np.size(zero) for totals in zeros for zero in totals]
-        flat = self._sum_over_tasks(requests, sum(sizes))
+        flat = sum(self._task_totals(requests), np.zeros(sum(sizes)))
         pieces = iter(np.split(flat, np.cumsum(sizes)))
         return [tuple(next(pieces).reshape(np.shape(zero)) for zero in totals) for totals in zeros]
 
@@ -97,12 +106,12 @@ class RowBlocks:
             logger.debug("one pass for %d of %d fits", len(requests), len(fits))
             answers = dict(zip(requests, self.totals(list(requests.values()))))
 
-    def _sum_over_tasks(self, requests: Sequence[Kernel], size: int) -> np.ndarray:
-        over_rows = partial(kernels.sum_blocks, width=self._width, kernels=requests)
-        over_totals = partial(kernels.sum_blocks, width=size, kernels=[kernels.column_totals])
+    def _task_totals(self, requests: Sequence[Kernel]) -> list[np.ndarray]:
+        """At most FAN_IN flat vectors that add up to the totals of the table."""
+        over_rows = partial(kernels.sum_blocks, divisors=self._divisors, kernels=requests)
         tasks = self._tasks
-        per_task = self._source.coalesce(tasks).mapInArrow(over_rows, BLOCK_SCHEMA)
+        per_task = self._rows.coalesce(tasks).mapInArrow(over_rows, TOTALS_SCHEMA)
         while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)
-            per_task = per_task.repartition(tasks).mapInArrow(over_totals, BLOCK_SCHEMA)
-        return sum((np.frombuffer(row.block) for row in per_task.collect()), np.zeros(size))
+            per_task = per_task.repartition(tasks).mapInArrow(kernels.sum_packed, TOTALS_SCHEMA)
+        return [np.frombuffer(row.totals) for row in per_task.collect()]

@@ -83,8 +83,9 @@ def svm_fit(
     name: str = "svm",
 ) -> FittedSvm:
     """Train on labelled, complete rows. Features are scaled over them unless a scaler is given."""
-    scaler = scaler or scaler_fit(train, features)
-    with RowBlocks(train, [*scaler.features, label]) as blocks:
+    features = scaler.features if scaler else features
+    with RowBlocks(train, [*features, label]) as blocks:
+        scaler = scaler or scaler_fit(blocks.table(), features)
         return blocks.run([minimise_hinge(name, scaler, settings)])[0]
 
 
@@ -97,9 +98,11 @@ def svm_fit_many(
 ) -> list[FittedSvm]:
     """Train one model per task in shared passes, each scaled over and fitted to its own rows."""
     subsets = [task.parts for task in tasks]
-    scalers = scaler_fit_many(df, features, part, subsets)
-    fits = [minimise_hinge(task.name, scaler, task.settings) for task, scaler in zip(tasks, scalers)]
     with RowBlocks(df, [*features, label], part) as blocks:
+        scalers = scaler_fit_many(blocks.table(), features, part, subsets)
+        fits = [
+            minimise_hinge(task.name, scaler, task.settings) for task, scaler in zip(tasks, scalers)
+        ]
         return blocks.run(fits, subsets)
 
 

@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("riskframe-tests")
         .config("spark.driver.memory", "4g")
+        # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -50,3 +52,9 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """Saved models, but no payments, lines, verdicts or runs."""
     return datasets.write_folder(tmp_path_factory.mktemp("empty"), datasets.model_tables())
+
+
+@pytest.fixture
+def data_dir(request):
+    """The data folder that a test is parametrized with, by the name of its fixture."""
+    return request.getfixturevalue(request.param)

@@ -66,12 +66,17 @@ COLUMNS = {
 DEVIATIONS = [2.0**22, *[1.0] * 28, 64.0]
 
 
-def write_table(path, table, rows):
-    """Write rows, given as dicts or as tuples in column order, as one Parquet file."""
+def arrow_table(table, rows):
+    """Rows of one of the tables, given as dicts or as tuples in column order."""
     columns = COLUMNS[table]
     records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(columns))
+
+
+def write_table(path, table, rows):
+    """Write rows of one of the tables as a Parquet file."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), path)
+    pq.write_table(arrow_table(table, rows), path)
 
 
 def write_folder(folder, tables):
@@ -218,7 +223,7 @@ def _awkward_lines(rng):
     quoted_header = ",".join(f'"{name}"' for name in PAYMENT_EXPORT.headers)
     files = {
         "plain.csv": [HEADER, *clean(150), *[line()] * 3],
-        "dirty.csv": [f"﻿{quoted_header}\r", *dirty, *clean(20)],
+        "dirty.csv": [f"\ufeff{quoted_header}\r", *dirty, *clean(20)],
         "whole.csv": [HEADER, line("-2147483648", "2147483648"), line("+007", "1", "")],
         "huge.csv": [HEADER, line("9223372036854775808", "", "1")],
         "header_only.csv": [HEADER],

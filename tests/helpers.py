@@ -1,7 +1,10 @@
 """Compare results, and load test tables outside Spark for brute-force checks."""
 
 import hashlib
+import importlib
+import importlib.util
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -9,8 +12,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from riskframe.queries import all_queries
 from riskframe.schema import FEATURES
-from tests.datasets import COLUMNS
+from tests.datasets import COLUMNS, arrow_table
+
+
+def sql_for(name):
+    """The statement that stands beside a query, or None if SQL cannot state its result."""
+    module = f"{all_queries()[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
 
 
 def run_sql(sql, data_dir):
@@ -41,9 +53,7 @@ def assert_same_rows(actual, expected):
 
 def frame(spark, table, rows):
     """Rows of one of the standard tables, as a DataFrame."""
-    columns = COLUMNS[table]
-    records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(columns)))
+    return spark.createDataFrame(arrow_table(table, rows))
 
 
 def load_payments(data_dir, labelled=True):
@@ -71,6 +81,24 @@ def md5_buckets(keys, buckets):
     return np.array([int(digest[:8], 16) % buckets for digest in digests])
 
 
+def centres_and_sizes(table):
+    """A table of centres as a matrix, and the clusters' sizes as a list."""
+    rows = table.toPandas()
+    centres = rows.pivot(index="cluster_id", columns="feature", values="centre")
+    return matrix(centres), rows.groupby("cluster_id").n_rows.first().tolist()
+
+
+@contextmanager
+def setting(spark, name, value):
+    """Change a session setting for a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{round(value, 9) + 0.0:.5e}" for value in row if isinstance(value, float)]

@@ -1,26 +1,14 @@
 """Every query whose result SQL can state returns just that, on typical, awkward and no data."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from riskframe import queries
-from tests.helpers import assert_same_rows, run_sql
-
+from riskframe.queries import all_queries
+from tests.helpers import assert_same_rows, run_sql, sql_for
 
-def stated_queries():
-    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
-            statements = vars(importlib.import_module(module.name))
-            functions = vars(importlib.import_module(module.name.removesuffix("_sql")))
-            for name, query in functions.items():
-                if callable(query) and name.upper() in statements and not name.startswith("_"):
-                    yield pytest.param(query, statements[name.upper()], id=name)
+STATED = [name for name in all_queries() if sql_for(name)]
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, request, query, sql, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+@pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir", "empty_dir"], indirect=True)
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(spark, name, data_dir):
+    assert_same_rows(all_queries()[name](spark, data_dir), run_sql(sql_for(name), data_dir))
