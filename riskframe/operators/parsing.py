@@ -7,6 +7,8 @@ lets 'NaN', 'Infinity' and '1d' pass as numbers, and a stray quote swallows the
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +44,18 @@ class ExportLayout:
         if len(self.headers) != len(self.columns) or self.label not in self.columns:
             raise ValueError(f"expected a column per header, with {self.label!r} among them")
 
+    @classmethod
+    def from_headers(cls, headers: Sequence[str], label_header: str) -> ExportLayout:
+        """The layout of any labelled export. Features get plain names that cannot clash."""
+        if list(headers).count(label_header) != 1:
+            raise ValueError(f"expected one column named {label_header!r} among {list(headers)}")
+        plain = (re.sub("[^a-z0-9]+", "_", header.lower()) for header in headers)
+        columns = (
+            LABEL if header == label_header else f"x{at}_{name}"
+            for at, (header, name) in enumerate(zip(headers, plain))
+        )
+        return cls(tuple(headers), tuple(columns), LABEL)
+
     @property
     def features(self) -> tuple[str, ...]:
         """Every column but the label, in file order."""

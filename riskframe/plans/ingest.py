@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.frames import collect_small
-from riskframe.functions import sqltext
 from riskframe.operators.parsing import PAYMENT_EXPORT, ExportLayout, header_names, parse_lines
 from riskframe.schema import LINES_SCHEMA
 from riskframe.sources.exports import first_header, read_export_lines
@@ -48,9 +47,9 @@ class IngestedExports:
     lines: DataFrame
     layout: ExportLayout
 
-    def typed(self, *keep: str) -> DataFrame:
+    def typed(self) -> DataFrame:
         """The well-formed lines by ``line_id``, with null for an empty field."""
-        return self._as_rows(self.lines.where("section = 'typed'"), *keep)
+        return self._as_rows(self.lines.where("section = 'typed'"))
 
     def complete(self) -> DataFrame:
         """The well-formed lines without empty fields, which are the ones a detector can use."""
@@ -68,8 +67,8 @@ class IngestedExports:
         """The number of lines with each verdict."""
         return dict(sorted(collect_small(self.lines.groupBy("verdict").count())))
 
-    def _as_rows(self, lines: DataFrame, *keep: str) -> DataFrame:
-        return lines.selectExpr("line_id", *keep, *map(sqltext.name, self.layout.columns))
+    def _as_rows(self, lines: DataFrame) -> DataFrame:
+        return lines.select("line_id", *self.layout.columns)
 
 
 def ingest_exports(
@@ -98,5 +97,4 @@ def layout_from_header(spark: SparkSession, source: str, label: str = "Class") -
     header = first_header(spark, source).select(header_names(F.col("line_text"))).first()
     if header is None:
         raise ValueError(f"{source} has no header line")
-    names = tuple(header[0])
-    return ExportLayout(headers=names, columns=names, label=label)
+    return ExportLayout.from_headers(header[0], label)

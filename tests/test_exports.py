@@ -91,11 +91,11 @@ def test_ingest_accounts_for_every_line_and_a_rerun_adds_none(spark, awkward_dir
 
 def test_a_layout_can_come_from_the_header(spark, tmp_path):
     source = tmp_path / "other.csv"
-    source.write_bytes('﻿"Risk","unit.price","order no"\r\n1,2.5,3\r\n0,x,4\r\n'.encode())
+    source.write_bytes('\ufeff"Risk","unit.price","order no"\r\n1,2.5,3\r\n0,x,4\r\n'.encode())
     layout = layout_from_header(spark, str(source), label="Risk")
     exports = ingest_exports(spark, str(source), str(tmp_path / "lines"), layout)
 
-    assert layout.features == ("unit.price", "order no")
+    assert layout.columns == ("is_fraud", "x1_unit_price", "x2_order_no")
     assert [row[1:] for row in exports.typed().collect()] == [(1, 2.5, 3.0)]
     assert exports.verdict_counts() == {"header": 1, "ok": 1, "bad_number": 1}
 

@@ -86,7 +86,8 @@ def test_svm_job_saves_tables_that_agree_with_its_rows(spark, sample_dir, tmp_pa
 
 def test_test_labels_never_affect_margins(spark, small_dir):
     lines = usable_lines(small_dir).astype({"is_fraud": int}).reset_index()
-    flipped = lines.assign(is_fraud=lines.is_fraud ^ (md5_buckets(lines.line_id, 100) >= 80))
+    is_test = md5_buckets(lines.line_id, 100) >= 80
+    flipped = lines.assign(is_fraud=np.where(is_test, 1 - lines.is_fraud, lines.is_fraud))
     first, second = (
         svm_detector(spark.createDataFrame(rows), "line_id").fit.model for rows in (lines, flipped)
     )
