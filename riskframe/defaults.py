@@ -3,9 +3,11 @@
 SEED = 1
 TEST_PCT = 20
 
-# Cluster detector: the candidates for k, the iteration limits while comparing them and for the
-# final fit, and the fraud share that a cluster must exceed for its payments to be flagged.
+# Cluster detector: the candidates for k, the steps that draw starting centres, the iteration limits
+# while comparing the candidates and for the final fit, and the fraud share that a cluster must
+# exceed for its payments to be flagged.
 CANDIDATE_KS = tuple(range(2, 16))
+INIT_STEPS = 2
 SWEEP_MAX_ITER = 20
 KMEANS_MAX_ITER = 200
 RISK_THRESHOLD_PCT = 40.0

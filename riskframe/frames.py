@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 MAX_SMALL_ROWS = 100_000
+MAX_BROADCAST_ROWS = 1_000_000
 TASKS_PER_CORE = 4
 
 
@@ -35,6 +36,14 @@ def pin_small(summary: DataFrame) -> DataFrame:
     return small_frame(summary.sparkSession, collect_small(summary), summary.schema)
 
 
+def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow table that is cached or stored, and mark it for broadcast if it is short.
+
+    A longer one is returned as it is, and joins with it are shuffled.
+    """
+    return keys.hint("broadcast") if keys.count() <= max_rows else keys
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for a ``with`` block. Lineage is kept, so lost partitions are recomputed."""

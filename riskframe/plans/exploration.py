@@ -35,7 +35,7 @@ def run_exploration(
 
 def save_profile(exports: IngestedExports, results: str) -> None:
     """Save the profile of ingested exports as ``profile`` in the results folder."""
-    profile = profile_rows(exports.typed(), exports.layout)
+    profile = profile_rows(exports.well_formed(), exports.layout)
     save_result(profile, results, "profile", "subject", "statistic")
 
 

@@ -12,14 +12,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.frames import cached, collect_small
+from riskframe.frames import broadcast_if_small, cached, collect_small
 from riskframe.functions.moments import pooled_moments
 from riskframe.models import LinearModel, Scaler
 from riskframe.operators.features import complete_rows
 from riskframe.operators.labels import VERDICT_TYPE, winning_verdict
 from riskframe.operators.profile import summarise_columns
 from riskframe.operators.svm import svm_score
-from riskframe.schema import FEATURES, LABEL
+from riskframe.schema import FEATURES, LABEL, LABEL_UPDATES_SCHEMA
 from riskframe.sources.stored import BatchTable, KeyedTable
 
 
@@ -30,8 +30,8 @@ class RunningScaler:
     """
 
     STATE_SCHEMA = (
-        "load_date date, feature string, day struct<n_values: bigint, mean: double, stddev: double>,"
-        " n_rows bigint, mean double, deviation double"
+        "load_date date, feature string, n_rows bigint, mean double, deviation double, "
+        "day struct<n_values: bigint, mean: double, stddev: double>"
     )
 
     def __init__(self, spark: SparkSession, path: str, features: Sequence[str] = FEATURES) -> None:
@@ -44,12 +44,11 @@ class RunningScaler:
             "load_date", F.col("received_at").cast("date")
         )
         loaded = summarise_columns(dated, self._features, by=["load_date"]).selectExpr(
-            "load_date", "column_name", "struct(n_values, mean, stddev)", "true"
-        )
-        stored = self._states.read_latest().selectExpr("load_date", "feature", "day", "false AS new")
-        days = stored.union(loaded).groupBy("load_date", "feature").agg(
-            F.max_by("day", "new").alias("day")
+            "load_date", "column_name AS feature", "(n_values, mean, stddev) AS day", "true AS new"
         )
+        stored = self._states.read_latest().selectExpr("load_date", "feature", "day", "false")
+        newest = F.max_by("day", "new").alias("day")
+        days = loaded.union(stored).groupBy("load_date", "feature").agg(newest)
         running = pooled_moments(Window.partitionBy("feature").orderBy("load_date"))
         self._states.write(
             days.select("*", "day.*").select(
@@ -110,40 +109,29 @@ class LabelTable:
     """Each payment's own label and the verdict that overrides it, whichever arrives first."""
 
     SCHEMA = f"txn_id bigint, received_at timestamp_ntz, original_label int, verdict {VERDICT_TYPE}"
-    WAITING_SCHEMA = f"txn_id bigint, update_id bigint, reported_at timestamp_ntz, {LABEL} int"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, f"{path}/labels", self.SCHEMA, self._latest_per_payment)
-        self._waiting = BatchTable(spark, f"{path}/unmatched_updates", self.WAITING_SCHEMA)
+        self._waiting = BatchTable(spark, f"{path}/unmatched_updates", LABEL_UPDATES_SCHEMA)
 
     def add_payments(self, payments: DataFrame) -> None:
         """Store the labels that payments were delivered with."""
-        self.table.upsert(
-            payments.select(
-                "txn_id",
-                "received_at",
-                F.col(LABEL).alias("original_label"),
-                F.lit(None).cast(VERDICT_TYPE).alias("verdict"),
-            )
-        )
+        own_label = F.col(LABEL).alias("original_label")
+        self.table.upsert(payments.select("txn_id", "received_at", own_label))
 
     def apply_updates(self, updates: DataFrame) -> None:
-        """Merge verdicts in. Those on unknown payments are set aside, and tried again next time."""
-        waiting = self.unmatched_updates()
-        pending = updates.select(*waiting.columns).union(waiting)
-        known = self.table.read().select("txn_id", F.lit(True).alias("known"))
+        """Merge verdicts in. Those on unknown payments are set aside, and tried again next time.
+
+        Unless the updates are very many, the stored labels are only scanned, not shuffled.
+        """
+        pending = updates.unionByName(self.unmatched_updates())
         verdicts = pending.groupBy("txn_id").agg(winning_verdict().alias("verdict"))
-        with cached(verdicts.join(known, "txn_id", "left")) as matched:
-            self.table.upsert(
-                matched.where("known AND verdict IS NOT NULL").selectExpr(
-                    "txn_id",
-                    "CAST(NULL AS timestamp_ntz) AS received_at",
-                    "CAST(NULL AS int) AS original_label",
-                    "verdict",
-                )
-            )
-            unknown = matched.where("known IS NULL")
-            self._waiting.write(pending.join(unknown, "txn_id", "left_semi").distinct())
+        with cached(verdicts):
+            disputed = broadcast_if_small(verdicts.select("txn_id"))
+            known = self.table.read().select("txn_id").join(disputed, "txn_id", "left_semi")
+            with cached(known):
+                self.table.upsert(verdicts.join(known, "txn_id", "left_semi"))
+                self._waiting.write(pending.join(known, "txn_id", "left_anti").distinct())
 
     def labels(self) -> DataFrame:
         """Each payment's current label, where it came from, and whether it was changed."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.frames import collect_small
 from riskframe.operators.parsing import PAYMENT_EXPORT, ExportLayout, header_names, parse_lines
 from riskframe.schema import LINES_SCHEMA
-from riskframe.sources.exports import first_header, read_export_lines
+from riskframe.sources.exports import first_header, numbered_lines, read_exports
 from riskframe.sources.folders import replacing
 
 logger = logging.getLogger(__name__)
@@ -24,16 +24,17 @@ def sorted_lines_schema(layout: ExportLayout) -> str:
     return f"{LINES_SCHEMA}, verdict string, {layout.schema}, section string"
 
 
-def sort_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
+def sort_lines(lines: DataFrame, layout: ExportLayout, complete_only: bool = False) -> DataFrame:
     """Parse lines and name the ``section`` each belongs in: 'typed', 'quarantine' or 'headers'.
 
+    Malformed lines go to the quarantine, and with ``complete_only`` so do those with empty fields.
     Written partitioned by section, one pass gives a table for each, and the three are committed
     together. A flawless line is kept as typed columns only; all others keep their text.
     """
     verdict = F.col("verdict")
     section = (
         F.when(F.col("line_no") == 1, "headers")
-        .when(verdict.isin("ok", "incomplete"), "typed")
+        .when(verdict.isin(["ok"] if complete_only else ["ok", "incomplete"]), "typed")
         .otherwise("quarantine")
     )
     text = F.when(verdict != "ok", F.col("line_text"))
@@ -47,36 +48,36 @@ class IngestedExports:
     lines: DataFrame
     layout: ExportLayout
 
-    def typed(self) -> DataFrame:
-        """The well-formed lines by ``line_id``, with null for an empty field."""
-        return self._as_rows(self.lines.where("section = 'typed'"))
+    def well_formed(self) -> DataFrame:
+        """The well-formed lines as typed rows by ``line_id``, with null for an empty field."""
+        return self._as_rows("verdict IN ('ok', 'incomplete')")
 
     def complete(self) -> DataFrame:
-        """The well-formed lines without empty fields, which are the ones a detector can use."""
-        return self._as_rows(self.lines.where("section = 'typed' AND verdict = 'ok'"))
+        """Those of them without empty fields, which are the ones a detector can use."""
+        return self._as_rows("section = 'typed' AND verdict = 'ok'")
 
     def quarantine(self) -> DataFrame:
-        """The malformed lines, with where they came from and what is wrong with them."""
+        """The lines that were set aside, with where they came from and what is wrong with them."""
         return self.lines.where("section = 'quarantine'").select(*LINE_COLUMNS)
 
-    def unusable(self) -> DataFrame:
-        """The lines that the detectors set aside: the malformed and the incomplete ones."""
-        return self.lines.where("section != 'headers' AND verdict != 'ok'").select(*LINE_COLUMNS)
-
     def verdict_counts(self) -> dict[str, int]:
         """The number of lines with each verdict."""
         return dict(sorted(collect_small(self.lines.groupBy("verdict").count())))
 
-    def _as_rows(self, lines: DataFrame) -> DataFrame:
-        return lines.select("line_id", *self.layout.columns)
+    def _as_rows(self, condition: str) -> DataFrame:
+        return self.lines.where(condition).select("line_id", *self.layout.columns)
 
 
 def ingest_exports(
-    spark: SparkSession, source: str, target: str, layout: ExportLayout = PAYMENT_EXPORT
+    spark: SparkSession,
+    source: str,
+    target: str,
+    layout: ExportLayout = PAYMENT_EXPORT,
+    complete_only: bool = False,
 ) -> IngestedExports:
-    """Validate the exports at ``source`` and store them at ``target``, replacing an earlier load."""
-    lines = sort_lines(read_export_lines(spark, source), layout)
-    replacing(lines).partitionBy("section").parquet(target)
+    """Validate the exports at ``source`` and store them at ``target``, replacing earlier ones."""
+    with numbered_lines(read_exports(spark, source)) as lines:
+        replacing(sort_lines(lines, layout, complete_only)).partitionBy("section").parquet(target)
     ingested = open_ingested(spark, target, layout)
     counts = ingested.verdict_counts()
     logger.info("lines of %s by verdict: %s", source, counts)

@@ -23,7 +23,7 @@ from riskframe.plans.ingest import IngestedExports, ingest_exports
 from riskframe.schema import FEATURES, LABEL
 from riskframe.sources.csv_files import save_result
 from riskframe.sources.model_store import save_cluster_models
-from riskframe.training.kmeans import INIT_STEPS, cluster_trainer
+from riskframe.training.kmeans import cluster_trainer
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ class ClusterSettings:
 
     ks: Sequence[int] = defaults.CANDIDATE_KS
     seed: int = defaults.SEED
-    init_steps: int = INIT_STEPS
+    init_steps: int = defaults.INIT_STEPS
     sweep_max_iter: int = defaults.SWEEP_MAX_ITER
     max_iter: int = defaults.KMEANS_MAX_ITER
     threshold_pct: float = defaults.RISK_THRESHOLD_PCT
@@ -59,9 +59,9 @@ def run_kmeans_detector(
 ) -> ClusterDetection:
     """Run the job on the CSV exports at ``source``, replacing its earlier results.
 
-    Malformed and incomplete lines are set aside in ``kmeans_lines`` in the results folder.
+    Malformed and incomplete lines are quarantined under ``kmeans_lines`` in the results folder.
     """
-    exports = ingest_exports(spark, source, f"{results}/kmeans_lines", layout)
+    exports = ingest_exports(spark, source, f"{results}/kmeans_lines", layout, complete_only=True)
     return detect_and_save(exports, results, settings)
 
 

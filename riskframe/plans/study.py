@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import logging
 from collections.abc import Callable
@@ -45,11 +46,14 @@ def run_study(
     """
     lines = f"{results}/lines"
 
+    def ingest() -> None:
+        ingest_exports(spark, source, lines, layout, complete_only=True)
+
     def exports() -> IngestedExports:
         return open_ingested(spark, lines, layout)
 
     stages = [
-        Stage("ingest", (source, layout), lambda: ingest_exports(spark, source, lines, layout)),
+        Stage("ingest", (source, layout), ingest),
         Stage("profile", (), lambda: exploration.save_profile(exports(), results)),
         Stage(
             "kmeans",
@@ -63,19 +67,17 @@ def run_study(
         ),
         Stage("report", (), lambda: run_report(spark, results, f"{results}/charts")),
     ]
-    return _run_unfinished(spark, stages, f"{results}/_stages", resume)
+    return _run_stages(spark, stages, f"{results}/_stages", resume)
 
 
-def _run_unfinished(spark: SparkSession, stages: list[Stage], notes: str, resume: bool) -> list[str]:
+def _run_stages(spark: SparkSession, stages: list[Stage], notes: str, resume: bool) -> list[str]:
     def note(stage: Stage, finished: bool) -> str:
         return json.dumps({"finished": finished, "depends_on": repr(stage.depends_on)})
 
-    pending = list(stages)
-    while resume and pending:
-        stage = pending[0]
-        if folders.read_note(spark, f"{notes}/{stage.name}") != note(stage, finished=True):
-            break
-        logger.info("stage %s is already finished", pending.pop(0).name)
+    def is_finished(stage: Stage) -> bool:
+        return folders.read_note(spark, f"{notes}/{stage.name}") == note(stage, finished=True)
+
+    pending = list(itertools.dropwhile(is_finished, stages)) if resume else stages
 
     # Later stages are withdrawn first, so a stop never leaves one that rests on replaced results.
     for stage in reversed(pending):

@@ -45,9 +45,9 @@ def run_svm_detector(
 ) -> SvmDetection:
     """Run the job on the CSV exports at ``source``, replacing its earlier results.
 
-    Malformed and incomplete lines are set aside in ``svm_lines`` in the results folder.
+    Malformed and incomplete lines are quarantined under ``svm_lines`` in the results folder.
     """
-    exports = ingest_exports(spark, source, f"{results}/svm_lines", layout)
+    exports = ingest_exports(spark, source, f"{results}/svm_lines", layout, complete_only=True)
     return detect_and_save(exports, results, settings)
 
 
@@ -103,4 +103,4 @@ def _log_class_counts(detection: SvmDetection) -> None:
     }
     for side, (n_rows, n_fraud) in sides.items():
         logger.info("%s: %d rows, %d normal, %d fraud", side, n_rows, n_rows - n_fraud, n_fraud)
-    logger.info("the SVM flags %d of %d test frauds and %d normal rows", test.tp, test.n_fraud, test.fp)
+    logger.info("flagged %d of %d test frauds and %d normal rows", test.tp, test.n_fraud, test.fp)

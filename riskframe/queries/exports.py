@@ -10,7 +10,7 @@ from riskframe.plans.exploration import run_exploration
 from riskframe.plans.ingest import ingest_exports
 from riskframe.schema import IDENTIFIERS, LABEL
 from riskframe.sources import csv_files
-from riskframe.sources.exports import read_export_lines
+from riskframe.sources.exports import read_exports
 from riskframe.sources.folders import new_work_folder
 from riskframe.sources.tables import DataFolder
 
@@ -23,7 +23,7 @@ SCORED_EXPORT_SCHEMA = (
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports into a typed table, with malformed lines kept apart, and return it."""
     source = DataFolder(spark, data_dir).exports_location
-    return ingest_exports(spark, source, new_work_folder(spark, "ingest")).typed()
+    return ingest_exports(spark, source, new_work_folder(spark, "ingest")).well_formed()
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +51,4 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export_lines(spark, DataFolder(spark, data_dir).exports_location)
+    return read_exports(spark, DataFolder(spark, data_dir).exports_location)

@@ -26,7 +26,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     payments, folder = _complete(spark, data_dir), new_work_folder(spark, "kmeans-model")
     model_store.save_cluster_models(spark, [kmeans.kmeans_fit(payments, CLUSTERS)], folder)
     (model,) = model_store.load_cluster_models(spark, folder)
-    return centre_table(spark, model, cluster_sizes(payments, model))
+    return centre_table(spark, model, cluster_sizes(payments, model)).where("n_rows > 0")
 
 
 def kmeans_warm_refit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,8 @@ def svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "svm-model")
     model_store.save_linear_models(spark, [svm.svm_fit(train).model], folder)
     (model,) = model_store.load_linear_models(spark, folder)
-    terms = [*zip(model.features, model.deviations, model.weights), ("intercept", None, model.intercept)]
+    terms = list(zip(model.features, model.deviations, model.weights))
+    terms.append(("intercept", None, model.intercept))
     return small_frame(spark, terms, "term string, deviation double, weight double")
 
 

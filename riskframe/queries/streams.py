@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.schema import SECONDS_PER_DAY
-from riskframe.sources.exports import stream_export_lines
+from riskframe.sources.exports import stream_exports
 from riskframe.sources.folders import new_work_folder
 from riskframe.sources.tables import DataFolder
 from riskframe.streaming import alerts, monitors
@@ -20,7 +20,7 @@ HISTORY_SECONDS = 15 * SECONDS_PER_DAY
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the exports as they arrive, and sum up each file's accepted and rejected lines."""
     job = ExportIngest(spark, new_work_folder(spark, "export-ingest"))
-    job.catch_up(stream_export_lines(spark, DataFolder(spark, data_dir).exports_location))
+    job.catch_up(stream_exports(spark, DataFolder(spark, data_dir).exports_location))
     return job.file_summary()
 
 

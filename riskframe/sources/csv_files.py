@@ -30,6 +30,15 @@ LOSSLESS_OPTIONS = {
 }
 
 
+def csv_scan(spark: SparkSession, path: str, columns: str | None = None) -> DataFrame:
+    """Read clean CSV files with headers, inferring the types unless ``columns`` declares them.
+
+    A line or header that does not fit fails the read. ``plans.ingest`` copes with dirty exports.
+    """
+    checks = {"header": True, "mode": "FAILFAST", "enforceSchema": False}
+    return spark.read.csv(path, schema=columns, inferSchema=columns is None, **checks)
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Export a table as CSV files with headers, one per task, replacing an earlier export.
 
@@ -48,7 +57,8 @@ def read_csv_table(spark: SparkSession, path: str, columns: str) -> DataFrame:
     if not folders.is_finished(spark, path):
         raise FileNotFoundError(f"{path} is missing or was not written to its end")
     reader = spark.read.schema(columns).options(**LOSSLESS_OPTIONS)
-    return reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=True)
+    # An empty field is null anyway; naming another null value keeps a quoted one as empty text.
+    return reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=True, nullValue="\0")
 
 
 def save_result(summary: DataFrame, results: str, name: str, *order) -> None:
@@ -58,6 +68,12 @@ def save_result(summary: DataFrame, results: str, name: str, *order) -> None:
 
 
 def result_scan(spark: SparkSession, results: str, name: str, per_run: bool = False) -> DataFrame:
-    """Load one of the five result sets. With ``per_run``, its first column is a ``run_id``."""
+    """Load one of the five result sets, as saved here or as a plain file ``<name>.csv``.
+
+    With ``per_run``, its first column is a ``run_id``.
+    """
     columns = ("run_id bigint, " if per_run else "") + RESULT_SCHEMAS[name]
-    return read_csv_table(spark, f"{results}/{name}", columns)
+    path = f"{results}/{name}"
+    if folders.is_file(spark, f"{path}.csv") and not folders.find(spark, path):
+        return csv_scan(spark, f"{path}.csv", columns)
+    return read_csv_table(spark, path, columns)

@@ -6,67 +6,66 @@ that already has one row per line. Line 1 of every file is its header.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.frames import spread
+from riskframe.frames import broadcast_if_small, cached, spread
 from riskframe.schema import LINES_SCHEMA
-from riskframe.sources.folders import store_for_reuse
-from riskframe.sources.tables import stream_parquet, stream_path
+from riskframe.sources.folders import stored_meanwhile
+from riskframe.sources.streams import stream_parquet, stream_text
 
 
-def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The lines of the exports at a location: a file, a folder or a glob pattern."""
+def read_exports(spark: SparkSession, location: str) -> DataFrame:
+    """The lines at a location: a file, a folder or a glob pattern. See ``numbered_lines``."""
     if _is_line_table(location):
         return spread(spark.read.schema(LINES_SCHEMA).parquet(location))
-    return number_lines(_with_origin(spark.read.text(location, lineSep="\n")))
-
-
-def first_header(spark: SparkSession, location: str) -> DataFrame:
-    """The ``line_text`` of one export's header, without reading the rest."""
-    if _is_line_table(location):
-        headers = spark.read.schema(LINES_SCHEMA).parquet(location).where("line_no = 1")
-    else:
-        headers = _with_origin(spark.read.text(location, lineSep="\n")).where("split_start = 0")
-    return headers.select("line_text").limit(1)
+    return _with_origin(spark.read.text(location, lineSep="\n"))
 
 
-def stream_export_lines(
+def stream_exports(
     spark: SparkSession, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of arriving exports. Pass each batch through ``number_lines``."""
+    """The lines of the exports that are at, or later arrive at, a location."""
     if _is_line_table(location):
         return stream_parquet(spark, location, LINES_SCHEMA, files_per_batch)
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(stream_path(spark, location), lineSep="\n"))
+    return _with_origin(stream_text(spark, location, files_per_batch))
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give lines read from text files their position in the file and an id made from it.
+def first_header(spark: SparkSession, location: str) -> DataFrame:
+    """The ``line_text`` of one export's header, without reading the rest."""
+    at_the_top = "line_no = 1" if _is_line_table(location) else "split_start = 0"
+    return read_exports(spark, location).where(at_the_top).select("line_text").limit(1)
+
+
+@contextmanager
+def numbered_lines(lines: DataFrame) -> Iterator[DataFrame]:
+    """For a ``with`` block, give lines their position in the file and a hash of that as their id.
 
     A large file is read as many splits. Lines are counted per split, and only those counts meet in
     a window, so no task handles a whole file. The lines are first written to the shared folder with
-    their order of reading, which pins that order against retries and replanned splits.
+    their order of reading, which pins that order against retries and replanned splits. Lines from
+    a table are numbered already, and pass straight through.
     """
     if "line_no" in lines.columns:
-        return lines
-    stored = store_for_reuse(lines.withColumn("read_no", F.monotonically_increasing_id()))
+        yield lines
+        return
     split = ["file_path", "split_start"]
-    so_far = Window.partitionBy("file_path").orderBy("split_start")
-    shifts = (
-        stored.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.max("read_no").alias("last_read_no"))
-        .select(*split, (F.sum("n_lines").over(so_far) - F.col("last_read_no")).alias("shift"))
-    )
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split_start"))
+    shift = (last_line_no - F.max("read_no")).alias("shift")
     line_no = F.col("read_no") + F.col("shift")
-    return stored.join(shifts, split).select(
-        F.xxhash64("file_name", line_no).alias("line_id"),
-        "file_name",
-        line_no.alias("line_no"),
-        "line_text",
-    )
+    with (
+        stored_meanwhile(lines.withColumn("read_no", F.monotonically_increasing_id())) as stored,
+        cached(stored.groupBy(*split).agg(shift)) as shifts,
+    ):
+        yield stored.join(broadcast_if_small(shifts), split).select(
+            F.xxhash64("file_name", line_no).alias("line_id"),
+            "file_name",
+            line_no.alias("line_no"),
+            "line_text",
+        )
 
 
 def _is_line_table(location: str) -> bool:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import datetime
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.frames import small_frame
 from riskframe.sources import folders
@@ -38,14 +40,7 @@ class BatchTable:
     def read(self, batch_nos: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches; by default of all finished ones."""
         batch_nos = self.batch_nos() if batch_nos is None else batch_nos
-        if not batch_nos:
-            return small_frame(self.spark, [], self.columns)
-        reader = self.spark.read.schema(self.columns).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batch_nos)).drop("batch_no")
-
-    def read_before(self, batch_no: int) -> DataFrame:
-        """The rows of earlier batches: the same whether or not this batch is a replay."""
-        return self.read([number for number in self.batch_nos() if number < batch_no])
+        return _read_folders(self, map(self._folder, batch_nos)).drop("batch_no")
 
     def read_latest(self) -> DataFrame:
         """The rows of the last finished batch, for tables whose batches are versions of a state."""
@@ -55,6 +50,34 @@ class BatchTable:
         return f"{self.path}/batch_no={batch_no}"
 
 
+@dataclass(frozen=True)
+class WeeklyTable:
+    """What a stream has brought so far, with a folder per ``week`` and in it one per batch.
+
+    Looking up some weeks lists and reads only their folders, however long the stream has run. A
+    batch that is replayed after a stop replaces its own folders, so it counts once.
+    """
+
+    spark: SparkSession
+    path: str
+    data_columns: str
+
+    @property
+    def columns(self) -> str:
+        """The schema of the rows as they are read."""
+        return f"{self.data_columns}, week date, batch_no bigint"
+
+    def write(self, rows: DataFrame, batch_no: int) -> None:
+        """Store the rows of a batch, which have the data columns and ``week``."""
+        writer = rows.withColumn("batch_no", F.lit(batch_no)).write.partitionBy("week", "batch_no")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def read(self, weeks: Iterable[datetime.date] | None = None) -> DataFrame:
+        """The rows of the given weeks; by default of all."""
+        wanted = "*" if weeks is None else "{" + ",".join(map(str, set(weeks))) + "}"
+        return _read_folders(self, folders.find(self.spark, f"{self.path}/week={wanted}"))
+
+
 class KeyedTable:
     """A table with one row per key that takes upserts at the cost of the new rows alone.
 
@@ -77,7 +100,7 @@ class KeyedTable:
         self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert new keys and update known ones. Repeating an upsert changes nothing."""
+        """Insert new keys and update known ones. Columns that the rows lack count as null."""
         self._upserts.write(rows)
         if len(self._current_batches()[1]) >= self._compact_after:
             self.compact()
@@ -100,3 +123,10 @@ class KeyedTable:
     def _combine(self, snapshot: list[int], pending: list[int]) -> DataFrame:
         rows = self._snapshots.read(snapshot)
         return self._merge(rows.unionByName(self._upserts.read(pending))) if pending else rows
+
+
+def _read_folders(table: BatchTable | WeeklyTable, paths: Iterable[str]) -> DataFrame:
+    paths = list(paths)
+    if not paths:
+        return small_frame(table.spark, [], table.columns)
+    return table.spark.read.schema(table.columns).option("basePath", table.path).parquet(*paths)

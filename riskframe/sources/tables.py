@@ -8,30 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe import schema
 from riskframe.models import ClusterModel, LinearModel
-from riskframe.sources import folders, model_store
+from riskframe.sources import model_store
+from riskframe.sources.streams import stream_parquet
 
 LIVE_CLUSTERING = "k09"
 LIVE_SVM = "live"
 
 
-def stream_path(spark: SparkSession, location: str) -> str:
-    """A path that a file stream accepts: it takes folders and patterns, but not a plain file."""
-    if not folders.is_file(spark, location):
-        return location
-    parent, slash, name = location.rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
-
-
-def stream_parquet(
-    spark: SparkSession, location: str, columns: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that are at, or later arrive at, a location."""
-    reader = spark.readStream.schema(columns)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(stream_path(spark, location))
-
-
 @dataclass(frozen=True)
 class DataFolder:
     """A folder with one Parquet file, or folder of files, per table."""

@@ -7,86 +7,62 @@ only the weeks that its own rows touch.
 
 from __future__ import annotations
 
-import datetime
 import math
-from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe.frames import cached, collect_small
-from riskframe.functions.buckets import period_start
-from riskframe.functions.validity import is_labelled
+from riskframe.functions.validity import all_finite
 from riskframe.models import ClusterModel, LinearModel
 from riskframe.operators import clusters
-from riskframe.operators.features import assemble_vector, labelled_rows
+from riskframe.operators.features import assemble_vector, complete_rows, labelled_rows
 from riskframe.operators.svm import svm_score
-from riskframe.schema import DELIVERY_KEY, LABEL
+from riskframe.schema import DELIVERY_KEY, LABEL, PAYMENTS_SCHEMA
 from riskframe.sources import folders
-from riskframe.sources.stored import BatchTable
+from riskframe.sources.stored import BatchTable, WeeklyTable
+from riskframe.streaming import weeks
 from riskframe.streaming.job import StreamJob
 
-
-class FirstSeenTable(BatchTable):
-    """A table, partitioned by ``week``, that keeps only the first arrival of every key."""
-
-    def add(
-        self, rows: DataFrame, key: Sequence[str], weeks: Collection[datetime.date], batch_no: int
-    ) -> None:
-        """Store the rows, all from ``weeks``, whose key neither they nor earlier batches repeat."""
-        earlier = in_weeks(self.read_before(batch_no), weeks)
-        self.write(rows.dropDuplicates(list(key)).join(earlier, list(key), "left_anti"), batch_no)
-
-
-def weeks_of(rows: DataFrame) -> set[datetime.date]:
-    """The weeks in which the rows of a batch lie."""
-    return {row.week for row in collect_small(rows.select("week").distinct())}
-
-
-def in_weeks(rows: DataFrame, weeks: Collection[datetime.date]) -> DataFrame:
-    """The rows of some weeks. On a stored table, the other weeks' files are not read."""
-    return rows.where(F.col("week").isin(sorted(weeks)))
+DELIVERY_SCHEMA = "txn_id bigint, received_at timestamp_ntz"
 
 
 class SvmAlerts(StreamJob):
     """Raises one alert per delivery that the SVM flags, however often or late it is copied."""
 
-    ALERTS_SCHEMA = (
-        "txn_id bigint, received_at timestamp_ntz, merchant_id bigint, amount double, "
-        "margin double, week date"
-    )
-    QUARANTINE_SCHEMA = (
-        "txn_id bigint, received_at timestamp_ntz, merchant_id bigint, n_bad int, first_bad string"
-    )
+    ALERTS_SCHEMA = f"{DELIVERY_SCHEMA}, merchant_id bigint, amount double, margin double"
+    QUARANTINE_SCHEMA = f"{PAYMENTS_SCHEMA}, n_bad int, first_bad string"
 
     def __init__(self, spark: SparkSession, folder: str, model: LinearModel) -> None:
         super().__init__(spark, folder)
         self._model = model
-        self._alerts = FirstSeenTable(spark, f"{folder}/alerts", self.ALERTS_SCHEMA, ["week"])
+        self._alerts = WeeklyTable(spark, f"{folder}/alerts", self.ALERTS_SCHEMA)
         self._quarantine = BatchTable(spark, f"{folder}/quarantine", self.QUARANTINE_SCHEMA)
 
     def writer(self, payments: DataFrame) -> DataStreamWriter:
         notable = svm_score(payments, self._model).where("predicted IS DISTINCT FROM 0")
-        checked = assemble_vector(notable, self._model.features).select(
-            *DELIVERY_KEY, "merchant_id", "amount", "margin", "n_bad", "first_bad"
-        )
-        return checked.writeStream.foreachBatch(self._store)
+        return notable.drop("margin", "predicted").writeStream.foreachBatch(self._store)
 
     def alerts(self) -> DataFrame:
         """Every alert raised so far."""
-        return self._alerts.read().drop("week")
+        return self._alerts.read().drop("week", "batch_no")
 
     def quarantine(self) -> DataFrame:
         """The deliveries that could not be scored, with their first unusable feature."""
         return self._quarantine.read()
 
     def _store(self, notable: DataFrame, batch_no: int) -> None:
+        features = self._model.features
         with cached(notable):
-            alerts = notable.where("n_bad = 0").drop("n_bad", "first_bad")
-            alerts = alerts.withColumn("week", period_start("received_at"))
-            self._alerts.add(alerts, DELIVERY_KEY, weeks_of(alerts), batch_no)
-            self._quarantine.write(notable.where("n_bad > 0").drop("amount", "margin"), batch_no)
+            scored = svm_score(complete_rows(notable, features), self._model)
+            alerts = weeks.by_week_received(
+                scored.select(*DELIVERY_KEY, "merchant_id", "amount", "margin")
+            )
+            touched = weeks.weeks_of(alerts)
+            weeks.store_first_seen(self._alerts, alerts, DELIVERY_KEY, touched, batch_no)
+            unusable = assemble_vector(notable.where(~all_finite(features)), features)
+            self._quarantine.write(unusable.drop("features"), batch_no)
 
 
 class AlertOutcomes(StreamJob):
@@ -95,34 +71,23 @@ class AlertOutcomes(StreamJob):
     Takes a stream of payments and one of label updates. Either side may come first or late.
     """
 
-    ALERTS_SCHEMA = "txn_id bigint, received_at timestamp_ntz, week date"
-    VERDICTS_SCHEMA = (
-        "update_id bigint, txn_id bigint, reported_at timestamp_ntz, confirmed boolean, week date"
-    )
-    MATCHES_SCHEMA = (
-        "txn_id bigint, received_at timestamp_ntz, update_id bigint, confirmed boolean, "
-        "delay_s bigint"
-    )
+    MATCHES_SCHEMA = f"{DELIVERY_SCHEMA}, update_id bigint, confirmed boolean, delay_s bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, model: LinearModel, days: int = 14) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, model: LinearModel, days: int = 14
+    ) -> None:
         super().__init__(spark, folder)
         self._model = model
         self._days = days
-        self._alerts = FirstSeenTable(spark, f"{folder}/alerts", self.ALERTS_SCHEMA, ["week"])
-        self._verdicts = FirstSeenTable(spark, f"{folder}/verdicts", self.VERDICTS_SCHEMA, ["week"])
+        self._weeks_apart = math.ceil(days / 7)
+        self._alerts = WeeklyTable(spark, f"{folder}/alerts", DELIVERY_SCHEMA)
+        self._verdicts = WeeklyTable(spark, f"{folder}/verdicts", weeks.VERDICTS_SCHEMA)
         self._matches = BatchTable(spark, f"{folder}/matches", self.MATCHES_SCHEMA)
 
     def writer(self, payments: DataFrame, updates: DataFrame) -> DataStreamWriter:
         flagged = svm_score(payments, self._model).where("predicted = 1")
-        alerts = flagged.select(*DELIVERY_KEY, period_start("received_at").alias("week"))
-        verdicts = updates.where(is_labelled() & F.col("reported_at").isNotNull()).select(
-            "update_id",
-            "txn_id",
-            "reported_at",
-            (F.col(LABEL) == 1).alias("confirmed"),
-            period_start("reported_at").alias("week"),
-        )
-        events = alerts.unionByName(verdicts, allowMissingColumns=True)
+        alerts = weeks.by_week_received(flagged.select(*DELIVERY_KEY))
+        events = alerts.unionByName(weeks.verdicts_by_week(updates), allowMissingColumns=True)
         return events.writeStream.foreachBatch(self._store)
 
     def matches(self) -> DataFrame:
@@ -131,31 +96,34 @@ class AlertOutcomes(StreamJob):
 
     def _store(self, events: DataFrame, batch_no: int) -> None:
         with cached(events):
-            weeks = weeks_of(events)
+            touched = weeks.weeks_of(events)
             alerts = events.where("update_id IS NULL").select(*DELIVERY_KEY, "week")
-            verdicts = events.where("update_id IS NOT NULL").drop("received_at")
-            self._alerts.add(alerts, DELIVERY_KEY, weeks, batch_no)
-            self._verdicts.add(verdicts, ["update_id"], weeks, batch_no)
+            verdicts = events.where("update_id IS NOT NULL").select(*weeks.VERDICT_COLUMNS)
+            weeks.store_first_seen(self._alerts, alerts, DELIVERY_KEY, touched, batch_no)
+            weeks.store_first_seen(self._verdicts, verdicts, ["update_id"], touched, batch_no)
 
-        reach = [datetime.timedelta(weeks=ahead) for ahead in range(math.ceil(self._days / 7) + 1)]
-        later = {week + span for week in weeks for span in reach}
-        earlier = {week - span for week in weeks for span in reach}
+        nearby = weeks.shifted(touched, range(-self._weeks_apart, self._weeks_apart + 1))
+        alerts, verdicts = self._alerts.read(nearby), self._verdicts.read(nearby)
         # A pair is found once, in the batch that brings the second of its two sides.
-        of_new_alerts = self._match(
-            self._alerts.read([batch_no]), in_weeks(self._verdicts.read(), later)
-        )
-        of_old_alerts = self._match(
-            in_weeks(self._alerts.read_before(batch_no), earlier), self._verdicts.read([batch_no])
-        )
+        is_new = F.col("batch_no") == batch_no
+        of_new_alerts = self._match(alerts.where(is_new), verdicts)
+        of_old_alerts = self._match(alerts.where(~is_new), verdicts.where(is_new))
         self._matches.write(of_new_alerts.union(of_old_alerts), batch_no)
 
     def _match(self, alerts: DataFrame, verdicts: DataFrame) -> DataFrame:
+        """Join by payment and week, which splits up a payment with a long history of both."""
+        verdict_weeks = [F.date_add("week", 7 * ahead) for ahead in range(self._weeks_apart + 1)]
         delay = F.col("reported_at") - F.col("received_at")
-        in_time = delay.between(F.expr("INTERVAL 0 DAYS"), F.expr(f"INTERVAL {self._days} DAYS"))
         return (
-            alerts.join(verdicts, "txn_id")
-            .where(in_time)
-            .select(*DELIVERY_KEY, "update_id", "confirmed", delay.cast("bigint").alias("delay_s"))
+            alerts.withColumn("week", F.explode(F.array(*verdict_weeks)))
+            .join(verdicts, ["txn_id", "week"])
+            .where(delay.between(F.expr("INTERVAL 0 DAYS"), F.expr(f"INTERVAL {self._days} DAYS")))
+            .select(
+                *DELIVERY_KEY,
+                "update_id",
+                (F.col(LABEL) == 1).alias("confirmed"),
+                delay.cast("bigint").alias("delay_s"),
+            )
         )
 
 
@@ -172,7 +140,7 @@ class ClusterFlags(StreamJob):
         self._flags_path = f"{folder}/flags"
 
     def learn(self, history: DataFrame) -> None:
-        """Fix the high-risk clusters. Once stored they stay, so a restart flags by the same rule."""
+        """Fix the high-risk clusters. Once stored they stay, so a restart keeps the same rule."""
         if folders.is_finished(self.spark, self._risky_path):
             return
         assigned = clusters.kmeans_assign(labelled_rows(history, self._model.features), self._model)
@@ -187,9 +155,8 @@ class ClusterFlags(StreamJob):
         rate = F.get(F.lit(rates).cast("array<double>"), "cluster_id")
         # Exploding an optional rate drops the other rows. A filter would be pushed below the
         # assignment, which would then be computed a second time for the output.
-        flags = clusters.kmeans_assign(payments, self._model).select(
-            "txn_id", "cluster_id", F.explode(F.array_compact(F.array(rate))).alias("history_rate_pct")
-        )
+        assigned = clusters.kmeans_assign(payments, self._model).select("txn_id", "cluster_id")
+        flags = assigned.withColumn("history_rate_pct", F.explode(F.array_compact(F.array(rate))))
         return flags.writeStream.format("parquet").option("path", self._flags_path)
 
     def flags(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe.operators.parsing import PAYMENT_EXPORT, ExportLayout
 from riskframe.plans.ingest import IngestedExports, sort_lines, sorted_lines_schema
-from riskframe.sources.exports import number_lines
+from riskframe.sources.exports import numbered_lines
 from riskframe.sources.stored import BatchTable
 from riskframe.streaming.job import StreamJob
 
@@ -16,7 +16,7 @@ from riskframe.streaming.job import StreamJob
 class ExportIngest(StreamJob):
     """Appends well-formed lines to a typed table and all others to a quarantine.
 
-    Takes the stream of ``sources.exports.stream_export_lines``.
+    Takes the stream of ``sources.exports.stream_exports``.
     """
 
     def __init__(
@@ -50,4 +50,5 @@ class ExportIngest(StreamJob):
         )
 
     def _store(self, lines: DataFrame, batch_no: int) -> None:
-        self._lines.write(sort_lines(number_lines(lines), self._layout), batch_no)
+        with numbered_lines(lines) as numbered:
+            self._lines.write(sort_lines(numbered, self._layout), batch_no)

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskframe.frames import collect_small, small_frame
-from riskframe.functions.buckets import period_start
-from riskframe.functions.validity import is_labelled
+from riskframe.frames import cached, collect_small, small_frame
 from riskframe.models import LinearModel
 from riskframe.operators.evaluation import confusion_counts, detection_rates
 from riskframe.operators.features import complete_rows, labelled_rows, train_test_split
@@ -20,17 +18,13 @@ from riskframe.operators.svm import svm_score_all
 from riskframe.schema import DELIVERY_KEY, LABEL, PAYMENTS_SCHEMA
 from riskframe.sources import model_store
 from riskframe.sources.folders import stored_meanwhile
-from riskframe.sources.stored import BatchTable
-from riskframe.streaming.alerts import weeks_of
+from riskframe.sources.stored import BatchTable, WeeklyTable
+from riskframe.streaming import weeks
 from riskframe.streaming.job import StreamJob
-from riskframe.training.svm import SvmSettings, svm_fit
+from riskframe.training.svm import FittedSvm, SvmSettings, svm_fit
 
-EVENTS_SCHEMA = (
-    f"{PAYMENTS_SCHEMA}, update_id bigint, reported_at timestamp_ntz, kind string, week date"
-)
 SCORES_SCHEMA = (
-    "txn_id bigint, received_at timestamp_ntz, model_name string, margin double, predicted int, "
-    "week date"
+    "txn_id bigint, received_at timestamp_ntz, model_name string, margin double, predicted int"
 )
 DECISIONS_SCHEMA = (
     "week date, switched boolean, n_train bigint, n_holdout bigint, holdout_fraud bigint, "
@@ -54,8 +48,8 @@ class SvmRetraining(StreamJob):
 
     Takes a stream of payments and one of label updates. Before a week's first payment is scored,
     the SVM is refitted to the ``window_weeks`` before it, under the verdicts reported by then. A
-    fifth of the payments, chosen by their id, is never trained on. The refit takes over if its F1 on
-    those is higher than that of the model in use, and they hold at least ``min_fraud`` frauds.
+    fifth of the payments, chosen by their id, is never trained on. The refit takes over if its F1
+    on those is higher than that of the model in use, and they hold at least ``min_fraud`` frauds.
 
     Each decision is stored with its model and never revised, so replays give the same scores.
     """
@@ -71,87 +65,83 @@ class SvmRetraining(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._first_model = first_model
-        self._window = datetime.timedelta(weeks=window_weeks)
+        self._window = range(-window_weeks, 0)
         self._min_fraud = min_fraud
         self._settings = settings
-        self._events = BatchTable(spark, f"{folder}/events", EVENTS_SCHEMA, ["kind", "week"])
-        self._scores = BatchTable(spark, f"{folder}/scores", SCORES_SCHEMA, ["week"])
+        self._payments = WeeklyTable(spark, f"{folder}/payments", PAYMENTS_SCHEMA)
+        self._verdicts = WeeklyTable(spark, f"{folder}/verdicts", weeks.VERDICTS_SCHEMA)
+        self._scores = WeeklyTable(spark, f"{folder}/scores", SCORES_SCHEMA)
         self._decisions = BatchTable(spark, f"{folder}/decisions", DECISIONS_SCHEMA)
 
     def writer(self, payments: DataFrame, updates: DataFrame) -> DataStreamWriter:
-        deliveries = payments.withColumns(
-            {"kind": F.lit("payment"), "week": period_start("received_at")}
-        )
-        verdicts = (
-            updates.where(is_labelled() & F.col("reported_at").isNotNull())
-            .select("txn_id", LABEL, "update_id", "reported_at")
-            .withColumns({"kind": F.lit("verdict"), "week": period_start("reported_at")})
-        )
+        deliveries, verdicts = weeks.by_week_received(payments), weeks.verdicts_by_week(updates)
         events = deliveries.unionByName(verdicts, allowMissingColumns=True)
         return events.writeStream.foreachBatch(self._process)
 
     def scores(self) -> DataFrame:
         """Every complete delivery's score, with the name of the model that gave it."""
-        return self._scores.read()
+        return self._scores.read().drop("batch_no")
 
     def weekly_log(self) -> DataFrame:
         """Per week: the model in use, the trial that chose it, and its scores and alerts."""
-        volumes = self.scores().groupBy("week").agg(
-            F.count("*").alias("n_scored"), F.sum("predicted").alias("n_alerts")
-        )
+        per_week = self.scores().groupBy("week")
+        volumes = per_week.agg(F.count("*").alias("n_scored"), F.sum("predicted").alias("n_alerts"))
         decisions = self._decisions.read().select("week", "model_name", *Trial._fields)
         return decisions.join(volumes, "week", "left").fillna(0, ["n_scored", "n_alerts"])
 
     def _process(self, events: DataFrame, batch_no: int) -> None:
-        self._events.write(events, batch_no)
-        payments = self._events.read([batch_no]).where("kind = 'payment'")
-        weeks = sorted(weeks_of(payments))
-        if not weeks:
-            return
-        models = self._models_for(weeks)
-        own_model = F.array_position(F.lit(weeks), F.col("week")).cast("int") - 1
-        complete = complete_rows(payments, self._first_model.features)
-        scored = svm_score_all(complete, models, model_nos=F.array(own_model))
-        scores = scored.select(*DELIVERY_KEY, "model_name", "margin", "predicted", "week")
-        self._scores.write(scores, batch_no)
-
-    def _models_for(self, weeks: list[datetime.date]) -> list[LinearModel]:
+        with cached(events):
+            payments = events.where("update_id IS NULL").drop("update_id", "reported_at")
+            verdicts = events.where("update_id IS NOT NULL").select(*weeks.VERDICT_COLUMNS)
+            self._payments.write(payments, batch_no)
+            self._verdicts.write(verdicts, batch_no)
+            touched = weeks.weeks_of(payments)
+            if touched:
+                self._scores.write(self._score(payments, touched), batch_no)
+
+    def _score(self, payments: DataFrame, touched: list[datetime.date]) -> DataFrame:
         stored = collect_small(self._decisions.read())
         decided = {row.week: model_store.linear_model_from(row) for row in stored}
-        for week in weeks:
+        for week in touched:
             if week not in decided:
                 last_week = max((earlier for earlier in decided if earlier < week), default=None)
                 decided[week] = self._decide(week, decided.get(last_week, self._first_model))
-        return [decided[week] for week in weeks]
+
+        models = [decided[week] for week in touched]
+        own_model = F.array_position(F.lit(touched), F.col("week")).cast("int") - 1
+        complete = complete_rows(payments, self._first_model.features)
+        scored = svm_score_all(complete, models, model_nos=F.array(own_model))
+        return scored.select(*DELIVERY_KEY, "model_name", "margin", "predicted", "week")
 
     def _decide(self, week: datetime.date, current: LinearModel) -> LinearModel:
+        chosen, trial = current, Trial()
         with stored_meanwhile(self._recent_labels(week)) as recent:
             train, holdout = train_test_split(recent, "txn_id")
-            fit = svm_fit(train, current.features, settings=self._settings, name=f"refit_{week}")
-            has_both_classes = 0 < fit.n_fraud < fit.n_rows
-            trial = self._compare(holdout, current, fit.model) if has_both_classes else Trial()
-        chosen = fit.model if trial.switched else current
-        row = (week, *trial._replace(n_train=fit.n_rows), *model_store.linear_model_row(chosen))
+            if train.select(LABEL).distinct().count() == 2:
+                name = f"refit_{week}"
+                refit = svm_fit(train, current.features, settings=self._settings, name=name)
+                trial = self._compare(holdout, current, refit)
+                chosen = refit.model if trial.switched else current
+        row = (week, *trial, *model_store.linear_model_row(chosen))
         self._decisions.write(small_frame(self.spark, [row], DECISIONS_SCHEMA))
         return chosen
 
     def _recent_labels(self, week: datetime.date) -> DataFrame:
-        """The window's payments, by their last delivery, under the verdicts known before ``week``."""
-        features = self._first_model.features
-        age = F.datediff(F.lit(week), "week")
-        events = self._events.read().where(age.between(1, self._window.days))
-        payments = latest_deliveries(events.where("kind = 'payment'"), [*features, LABEL])
-        return labelled_rows(relabel(payments, events.where("kind = 'verdict'")), features)
-
-    def _compare(self, holdout: DataFrame, current: LinearModel, refit: LinearModel) -> Trial:
-        outcomes = confusion_counts(svm_score_all(holdout, [current, refit]), by=["model_no"])
+        """The window's payments, by their last delivery, under the verdicts known by its end."""
+        features, window = self._first_model.features, weeks.shifted([week], self._window)
+        payments = latest_deliveries(self._payments.read(window), [*features, LABEL])
+        return labelled_rows(relabel(payments, self._verdicts.read(window)), features)
+
+    def _compare(self, holdout: DataFrame, current: LinearModel, refit: FittedSvm) -> Trial:
+        outcomes = confusion_counts(svm_score_all(holdout, [current, refit.model]), by=["model_no"])
         rates = sorted(collect_small(detection_rates(outcomes)))
         if not rates:
-            return Trial()
+            return Trial(n_train=refit.n_rows)
         old, new = rates
         n_fraud = old.tp + old.fn
         return Trial(
             switched=n_fraud >= self._min_fraud and new.f1 > old.f1,
+            n_train=refit.n_rows,
             n_holdout=n_fraud + old.fp + old.tn,
             holdout_fraud=n_fraud,
             current_f1=old.f1,

@@ -1,0 +1,51 @@
+"""Calendar weeks, by which the streaming jobs file what they need to look up again."""
+
+from __future__ import annotations
+
+import datetime
+from collections.abc import Collection, Iterable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.frames import collect_small
+from riskframe.functions.buckets import period_start
+from riskframe.functions.validity import is_labelled
+from riskframe.schema import LABEL
+from riskframe.sources.stored import WeeklyTable
+
+VERDICTS_SCHEMA = f"update_id bigint, txn_id bigint, reported_at timestamp_ntz, {LABEL} int"
+VERDICT_COLUMNS = ("update_id", "txn_id", "reported_at", LABEL, "week")
+
+
+def by_week_received(payments: DataFrame) -> DataFrame:
+    """Add ``week``: the Monday on or before ``received_at``."""
+    return payments.withColumn("week", period_start("received_at"))
+
+
+def verdicts_by_week(updates: DataFrame) -> DataFrame:
+    """The label updates that say 0 or 1 at a known time, with the ``week`` of that time."""
+    valid = updates.where(is_labelled() & F.col("reported_at").isNotNull())
+    return valid.withColumn("week", period_start("reported_at")).select(*VERDICT_COLUMNS)
+
+
+def weeks_of(rows: DataFrame) -> list[datetime.date]:
+    """The weeks in which the rows of a batch lie, oldest first."""
+    return sorted(row.week for row in collect_small(rows.select("week").distinct()))
+
+
+def shifted(weeks: Iterable[datetime.date], offsets: range) -> set[datetime.date]:
+    """All weeks that lie one of the ``offsets``, counted in weeks, from one of the given ones."""
+    return {week + datetime.timedelta(weeks=offset) for week in weeks for offset in offsets}
+
+
+def store_first_seen(
+    table: WeeklyTable,
+    rows: DataFrame,
+    key: Sequence[str],
+    weeks: Collection[datetime.date],
+    batch_no: int,
+) -> None:
+    """Store one row per key that no earlier batch has stored. All rows must lie in ``weeks``."""
+    earlier = table.read(weeks).where(F.col("batch_no") < batch_no)
+    table.write(rows.dropDuplicates(list(key)).join(earlier, list(key), "left_anti"), batch_no)

@@ -18,13 +18,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from riskframe import kernels
-from riskframe.defaults import KMEANS_MAX_ITER, SEED
+from riskframe.defaults import INIT_STEPS, KMEANS_MAX_ITER, SEED
 from riskframe.models import ClusterModel, Scaler, divisors
 from riskframe.operators.features import scaler_fit
 from riskframe.schema import FEATURES
 from riskframe.training.passes import Fit, RowBlocks
 
-INIT_STEPS = 2
 MIN_DRAWS_PER_STEP = 150
 RESTARTS = 8
 OUTLINE_MAX_ITER = 20
@@ -49,6 +48,11 @@ class Outline(NamedTuple):
     points: np.ndarray
     weights: np.ndarray
 
+    def costs(self, centres: np.ndarray) -> np.ndarray:
+        """Each region's rows times its squared distance from the nearest centre."""
+        nearest = centres[kernels.nearest(self.points, centres)]
+        return self.weights * kernels.squared_norms(self.points - nearest)
+
 
 @dataclasses.dataclass(frozen=True)
 class ClusterTrainer:
@@ -70,14 +74,11 @@ class ClusterTrainer:
         scaler = self.scaler
         middle = scaler.means / divisors(scaler.deviations)
         outlines = self.blocks.run([outline(middle, max(ks), seed, init_steps) for seed in seeds])
-        starts = {
-            (k, seed): starting_centres(regions, k, seed)
-            for (seed, regions), k in itertools.product(zip(seeds, outlines), ks)
-        }
-        fitted = self.blocks.run([lloyd(centres, max_iter) for centres in starts.values()])
+        grid = list(itertools.product(zip(seeds, outlines), ks))
+        fits = [from_outline(regions, k, seed, max_iter) for (seed, regions), k in grid]
         return [
             ClusterModel(f"k{k:02d}_seed{seed}", k, scaler.features, scaler.deviations, centres)
-            for (k, seed), centres in zip(starts, fitted)
+            for ((seed, _), k), centres in zip(grid, self.blocks.run(fits))
         ]
 
     def resume(self, model: ClusterModel, max_iter: int) -> ClusterModel:
@@ -128,8 +129,8 @@ def kmeans_fit_within(
     parts = [[cluster_id] for cluster_id in cluster_ids]
     with RowBlocks(assigned, parent.features, "cluster_id").scale(parent.deviations) as blocks:
         outlines = blocks.run([outline(parent.centres[at], k, seed) for at in cluster_ids], parts)
-        starts = [starting_centres(regions, k, seed) for regions in outlines]
-        fitted = blocks.run([lloyd(centres, max_iter) for centres in starts], parts)
+        fits = [from_outline(regions, k, seed, max_iter) for regions in outlines]
+        fitted = blocks.run(fits, parts)
     return [
         dataclasses.replace(parent, name=f"{parent.name}_{cluster_id}", k=k, centres=centres)
         for cluster_id, centres in zip(cluster_ids, fitted)
@@ -159,17 +160,26 @@ def outline(middle: np.ndarray, k: int, seed: int, steps: int = INIT_STEPS) -> F
         points = np.vstack([points, sums[counts > 0] / counts[counts > 0, None]])
 
 
-def starting_centres(regions: Outline, k: int, seed: int) -> np.ndarray:
-    """The cheapest of several k-means++ clusterings of an outline."""
+def from_outline(regions: Outline, k: int, seed: int, max_iter: int) -> Fit[np.ndarray]:
+    """Iterate from the cheapest of several k-means++ clusterings of the table's outline."""
     if len(regions.points) <= k:
-        return regions.points
+        return lloyd(regions.points, max_iter, spare=regions)
     rng = np.random.default_rng((seed, k))
     attempts = (_cluster_outline(regions, k, rng) for _ in range(RESTARTS))
-    return min(attempts, key=lambda attempt: attempt[0])[1]
+    _, centres = min(attempts, key=lambda attempt: attempt[0])
+    return lloyd(centres, max_iter, spare=regions)
+
 
+def lloyd(
+    centres: np.ndarray,
+    max_iter: int,
+    settled_rows: float = SETTLED_ROWS,
+    spare: Outline | None = None,
+) -> Fit[np.ndarray]:
+    """Move every centre to the mean of its rows until the fit settles.
 
-def lloyd(centres: np.ndarray, max_iter: int, settled_rows: float = SETTLED_ROWS) -> Fit[np.ndarray]:
-    """Move every centre to the mean of its rows until the fit settles. One without rows stays."""
+    A centre without rows stays, or with ``spare`` moves to the region that is served worst.
+    """
     previous, gain = None, np.inf
     for _ in range(max_iter):
         sizes, offsets, costs, moved = yield partial(
@@ -183,10 +193,15 @@ def lloyd(centres: np.ndarray, max_iter: int, settled_rows: float = SETTLED_ROWS
         shifts = offsets / sizes.clip(min=1)[:, None]
         gain = sizes @ kernels.squared_norms(shifts)
         previous, centres = centres, centres + shifts
+        if spare and not sizes.all():
+            centres[sizes.argmin()] = spare.points[spare.costs(centres).argmax()]
+            gain = np.inf
     return centres
 
 
-def _cluster_outline(regions: Outline, k: int, rng: np.random.Generator) -> tuple[float, np.ndarray]:
+def _cluster_outline(
+    regions: Outline, k: int, rng: np.random.Generator
+) -> tuple[float, np.ndarray]:
     points, weights = regions
     centres = np.empty((k, points.shape[1]))
     odds, gaps = weights, np.inf
@@ -203,4 +218,4 @@ def _cluster_outline(regions: Outline, k: int, rng: np.random.Generator) -> tupl
         before, ids = ids, kernels.nearest(points, centres)
         if np.array_equal(before, ids):
             break
-    return weights @ kernels.squared_norms(points - centres[ids]), centres
+    return regions.costs(centres).sum(), centres

@@ -1,15 +1,48 @@
-"""Bring models that were fitted with MLlib into this library, to score, judge or store them."""
+"""Fit with MLlib's estimators, or take over models fitted with them.
+
+These fits read the rows many more times than those in ``kmeans`` and ``svm``, and share no passes.
+In return, a pass costs them less once there are hundreds of features.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import LinearSVCModel
-from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import StandardScalerModel
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import LinearSVC, LinearSVCModel
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
+from pyspark.sql import DataFrame
 
+from riskframe import defaults
 from riskframe.models import ClusterModel, LinearModel
+from riskframe.schema import FEATURES, LABEL
+
+
+def kmeans_fit(
+    df: DataFrame,
+    k: int,
+    features: Sequence[str] = FEATURES,
+    seed: int = defaults.SEED,
+    max_iter: int = defaults.KMEANS_MAX_ITER,
+    init_steps: int = defaults.INIT_STEPS,
+) -> ClusterModel:
+    """Cluster complete rows with MLlib's ``KMeans``, on scaled features."""
+    estimator = KMeans(k=k, seed=seed, maxIter=max_iter, initSteps=init_steps)
+    return from_kmeans(f"k{k:02d}", features, *_fit_scaled(df, features, estimator))
+
+
+def svm_fit(
+    train: DataFrame,
+    features: Sequence[str] = FEATURES,
+    label: str = LABEL,
+    penalty: float = defaults.SVM_PENALTY,
+    max_iter: int = defaults.SVM_MAX_ITER,
+) -> LinearModel:
+    """Train on labelled, complete rows with MLlib's ``LinearSVC``, on scaled features."""
+    estimator = LinearSVC(labelCol=label, regParam=penalty, maxIter=max_iter, standardization=False)
+    return from_linear_svc("svm", features, *_fit_scaled(train, features, estimator))
 
 
 def from_kmeans(
@@ -30,6 +63,13 @@ def from_linear_svc(
     return LinearModel(name, tuple(features), _deviations(scaler), weights, model.intercept)
 
 
+def _fit_scaled(df: DataFrame, features: Sequence[str], estimator: Estimator) -> list:
+    """The fitted scaler and the fitted estimator."""
+    pack = VectorAssembler(inputCols=list(features), outputCol="unscaled")
+    scale = StandardScaler(inputCol="unscaled", outputCol="features")
+    return Pipeline(stages=[pack, scale, estimator]).fit(df).stages[1:]
+
+
 def _deviations(scaler: StandardScalerModel) -> np.ndarray:
     if scaler.getWithMean() or not scaler.getWithStd():
         raise ValueError("expected a scaler that divides by the deviation and does not centre")

@@ -52,7 +52,6 @@ class RowBlocks:
         require_numeric(df, self._columns)
         self._rows = df.select(F.expr(sqltext.column_array(self._columns)).alias("cells"))
         self._divisors = np.ones(len(self._columns))
-        self._tasks = task_count(df.sparkSession)
 
     def __enter__(self) -> RowBlocks:
         self._rows.persist()
@@ -109,7 +108,7 @@ class RowBlocks:
     def _task_totals(self, requests: Sequence[Kernel]) -> list[np.ndarray]:
         """At most FAN_IN flat vectors that add up to the totals of the table."""
         over_rows = partial(kernels.sum_blocks, divisors=self._divisors, kernels=requests)
-        tasks = self._tasks
+        tasks = task_count(self._rows.sparkSession)
         per_task = self._rows.coalesce(tasks).mapInArrow(over_rows, TOTALS_SCHEMA)
         while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)

@@ -10,8 +10,8 @@ import pytest
 from riskframe.operators.parsing import ExportLayout, parse_lines
 from riskframe.plans.ingest import ingest_exports, layout_from_header
 from riskframe.queries.shared_sql import JUDGED_LINES
-from riskframe.sources.csv_files import csv_sink, read_csv_table
-from riskframe.sources.exports import read_export_lines
+from riskframe.sources.csv_files import csv_scan, csv_sink, read_csv_table
+from riskframe.sources.exports import numbered_lines, read_exports
 from tests import datasets
 from tests.datasets import HEADER, line
 from tests.helpers import assert_same_rows, frame, run_sql, setting
@@ -66,9 +66,13 @@ def test_lines_of_files_are_numbered_across_splits(spark, tmp_path):
     for name, texts in files.items():
         (tmp_path / name).write_bytes("\n".join(texts).encode())
 
-    whole = sorted(read_export_lines(spark, str(tmp_path)).collect())
+    def read():
+        with numbered_lines(read_exports(spark, str(tmp_path))) as lines:
+            return sorted(lines.collect())
+
+    whole = read()
     with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
-        split = sorted(read_export_lines(spark, str(tmp_path)).collect())
+        split = read()
 
     assert split == whole
     assert len({row.line_id for row in split}) == 3001
@@ -79,14 +83,21 @@ def test_lines_of_files_are_numbered_across_splits(spark, tmp_path):
 
 def test_ingest_accounts_for_every_line_and_a_rerun_adds_none(spark, awkward_dir, tmp_path):
     source = f"{awkward_dir}/txn_csv.parquet"
-    ingest_exports(spark, source, str(tmp_path))
-    exports = ingest_exports(spark, source, str(tmp_path))
-
     body = spark.read.parquet(source).where("line_no > 1")
-    assert exports.lines.count() == spark.read.parquet(source).count()
-    for kept, aside in (exports.typed(), exports.quarantine()), (exports.complete(), exports.unusable()):
+    for complete_only in (False, True):
+        exports = ingest_exports(spark, source, str(tmp_path), complete_only=complete_only)
+        kept = exports.complete() if complete_only else exports.well_formed()
+        aside = exports.quarantine().drop("verdict")
+
+        assert exports.lines.count() == spark.read.parquet(source).count()
         assert kept.count() + aside.count() == body.count()
-        assert_same_rows(aside.drop("verdict"), body.join(kept, "line_id", "left_anti"))
+        assert_same_rows(aside, body.join(kept, "line_id", "left_anti"))
+
+
+def test_clean_files_can_be_read_with_inferred_types(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"Time","Amount","Class"\n1,2.5,"0"\n')
+    table = csv_scan(spark, str(tmp_path))
+    assert table.dtypes == [("Time", "int"), ("Amount", "double"), ("Class", "int")]
 
 
 def test_a_layout_can_come_from_the_header(spark, tmp_path):
@@ -96,7 +107,7 @@ def test_a_layout_can_come_from_the_header(spark, tmp_path):
     exports = ingest_exports(spark, str(source), str(tmp_path / "lines"), layout)
 
     assert layout.columns == ("is_fraud", "x1_unit_price", "x2_order_no")
-    assert [row[1:] for row in exports.typed().collect()] == [(1, 2.5, 3.0)]
+    assert [row[1:] for row in exports.well_formed().collect()] == [(1, 2.5, 3.0)]
     assert exports.verdict_counts() == {"header": 1, "ok": 1, "bad_number": 1}
 
 
@@ -112,6 +123,7 @@ def test_export_loses_nothing_and_replaces_the_earlier_one(spark, tmp_path):
     rows = [
         (2**63 - 1, datetime.datetime(2025, 3, 9, 2, 30, 0, 1), 0.1 + 0.2, ' a,"b"\n\\ '),
         (-1, datetime.datetime(1, 1, 1), -math.inf, "geprüft"),
+        (0, None, math.nan, ""),
         (None, None, None, None),
     ]
     df = spark.createDataFrame(rows * 2, columns)

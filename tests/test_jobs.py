@@ -118,6 +118,20 @@ def test_study_resumes_at_the_first_unfinished_stage(spark, awkward_dir, tmp_pat
     assert {mark.chart for mark in read_report(spark, f"{tmp_path}/charts").collect()} == set(CHARTS)
 
 
+def test_report_reads_results_that_are_plain_files(spark, tmp_path):
+    files = {
+        "fraud_cluster_analysis": "prediction,normal,fraud,total,fraud_rate_pct\n5,399,1,400,0.25",
+        "kmeans_confusion_matrix": "Class,predicted_fraud,count\n0,0,284275",
+        "kmeans_metrics": "metric,value\nTP,203.0\nRecall,0.4126",
+        "svm_confusion_matrix": "Class,prediction,count\n1,0.0,32",
+        "svm_metrics": "metric,value\nRecall,0.5949",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    marks = run_report(spark, str(tmp_path), str(tmp_path / "charts")).collect()
+    assert {mark.caption for mark in marks} == {"0.3%", "1", "284,275", "32", "0.413", "0.595"}
+
+
 def test_report_needs_all_five_result_sets(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_report(spark, str(tmp_path), str(tmp_path / "charts"))

@@ -12,7 +12,8 @@ from riskframe.queries import clustering, fitting
 from riskframe.schema import FEATURES
 from riskframe.sources.tables import DataFolder
 from riskframe.training import mllib
-from riskframe.training.kmeans import cluster_trainer, kmeans_fit
+from riskframe.training.kmeans import Outline, cluster_trainer, kmeans_fit, lloyd
+from riskframe.training.passes import RowBlocks
 from tests import brute_force
 from tests.helpers import centres_and_sizes, load_payments, matrix, scaled
 
@@ -129,6 +130,13 @@ def test_few_distinct_points_each_get_a_cluster(spark, distinct, copies, k):
     assert (model.k, len(model.centres)) == (k, distinct)
 
 
+def test_a_centre_without_rows_moves_to_the_worst_served_region(spark):
+    points = np.array([[0.0, 0.0], [1.0, 0.0], [9.0, 0.0]])
+    fit = lloyd(np.array([[0.0, 0.0], [99.0, 0.0]]), 10, spare=Outline(points, np.ones(3)))
+    (centres,) = RowBlocks(points_frame(spark, points), ["x", "y"]).run([fit])
+    np.testing.assert_allclose(centres, [[0.5, 0], [9, 0]])
+
+
 def test_a_tiny_far_group_is_found(spark):
     rng = np.random.default_rng(3)
     points = np.vstack([rng.normal(size=(5000, 2)), rng.normal(200, 1, size=(4, 2))])
@@ -154,7 +162,7 @@ def test_a_model_from_mllib_assigns_as_it_does_there(spark, small_dir):
     scaler = StandardScaler(inputCol="raw", outputCol="features").fit(vectors)
     fitted = KMeans(k=4, seed=1, maxIter=3).fit(scaler.transform(vectors))
 
-    model = mllib.from_kmeans("four", FEATURES, scaler, fitted)
+    model = mllib.kmeans_fit(payments, 4, max_iter=3)
 
     both = kmeans_assign(fitted.transform(scaler.transform(vectors)), model)
     assert both.where("cluster_id != prediction").count() == 0

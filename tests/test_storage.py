@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.frames import collect_small
+from riskframe.frames import broadcast_if_small, collect_small
 from riskframe.sources import folders
 from riskframe.sources.stored import BatchTable, KeyedTable
 
@@ -39,6 +39,11 @@ def test_collecting_more_than_expected_fails(spark):
         collect_small(spark.range(4), 3)
 
 
+def test_only_a_short_table_is_marked_for_broadcast(spark):
+    keys = spark.range(4)
+    assert broadcast_if_small(keys, 3) is keys and broadcast_if_small(keys, 4) is not keys
+
+
 def test_a_replayed_batch_counts_once_and_an_unfinished_one_not_at_all(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     for batch_no in (9, 10, 10):
@@ -47,7 +52,7 @@ def test_a_replayed_batch_counts_once_and_an_unfinished_one_not_at_all(spark, tm
     Path(tmp_path, "batch_no=11", "part-00000.parquet").write_bytes(b"cut short")
 
     assert sorted(table.read().collect()) == [(9,), (10,)]
-    assert (table.read_before(10).collect(), table.read_latest().collect()) == ([(9,)], [(10,)])
+    assert table.read_latest().collect() == [(10,)]
     table.write(spark.range(1))
     assert table.batch_nos() == [9, 10, 11] and table.read().count() == 3
 

@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from riskframe import schema
 from riskframe.queries import streams
-from riskframe.sources.exports import stream_export_lines
-from riskframe.sources.stored import BatchTable
-from riskframe.sources.tables import DataFolder, stream_parquet
+from riskframe.sources.exports import stream_exports
+from riskframe.sources.stored import BatchTable, WeeklyTable
+from riskframe.sources.streams import stream_parquet
+from riskframe.sources.tables import DataFolder
 from riskframe.streaming import alerts, monitors
 from riskframe.streaming.centres import CentreTracker
 from riskframe.streaming.ingest import ExportIngest
@@ -56,15 +57,16 @@ def updates(spark, tmp_path):
 @contextmanager
 def stop_after_writes(count):
     """Stop the job inside a batch, once it has stored ``count`` tables but before Spark commits."""
-    write, written = BatchTable.write, []
+    writes, written = {kind: kind.write for kind in (BatchTable, WeeklyTable)}, []
 
     def write_then_stop(table, *arguments):
-        written.append(write(table, *arguments))
+        written.append(writes[type(table)](table, *arguments))
         if len(written) == count:
             raise InterruptedError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(BatchTable, "write", write_then_stop)
+        for kind in writes:
+            patch.setattr(kind, "write", write_then_stop)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             yield
 
@@ -150,7 +152,7 @@ def test_arriving_csv_files_are_ingested_once(spark, awkward_dir, tmp_path):
         for name in names:
             numbered = sorted(row[2:] for row in TABLES["txn_csv"] if row[1] == name)
             (inbox / name).write_bytes("".join(f"{text}\n" for _, text in numbered).encode())
-        job.catch_up(stream_export_lines(spark, str(inbox)))
+        job.catch_up(stream_exports(spark, str(inbox)))
 
     deliver("plain.csv", "header_only.csv")
     with stop_after_writes(1):
@@ -190,7 +192,7 @@ def test_retraining_switches_once_verdicts_reveal_new_fraud(spark, data, payment
     payments.deliver(week_of_payments(0) + week_of_payments(1))
     job.catch_up(payments.stream(), updates.stream())
     payments.deliver(week_of_payments(2) + week_of_payments(3))
-    with stop_after_writes(2):
+    with stop_after_writes(3):
         job.catch_up(payments.stream(), updates.stream())
     job.catch_up(payments.stream(), updates.stream())
 

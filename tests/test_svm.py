@@ -2,9 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskframe.operators.features import labelled_rows
@@ -156,24 +153,14 @@ def test_fits_without_rows_give_no_scores(spark, empty_dir):
     assert sorted(chosen.collect()) == [(0.1, fold, 0, 0, 0, 0, 0, True) for fold in range(3)]
 
 
-def test_mllib_models_score_alike_and_reach_no_better_objective(spark, small_dir):
+def test_mllib_reaches_nearly_the_same_objective_and_no_better_one(spark, small_dir):
     payments = labelled_rows(DataFolder(spark, small_dir).payments())
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="raw").transform(payments)
-    scaler = StandardScaler(inputCol="raw", outputCol="features").fit(vectors)
-    svc = LinearSVC(labelCol="is_fraud", regParam=0.01, standardization=False, threshold=0.5)
-    fitted = svc.fit(scaler.transform(vectors))
-    theirs = mllib.from_linear_svc("svc", FEATURES, scaler, fitted)
-
-    rows = svm_score(fitted.transform(scaler.transform(vectors)), theirs)
-    rows = rows.withColumn("raw", vector_to_array("rawPrediction")[1])
-    rows = rows.drop("features", "rawPrediction").toPandas()
-    np.testing.assert_allclose(rows.margin, rows.raw, atol=1e-9)
-    assert (rows.predicted == rows.prediction).all()
-
-    points, labels = scaled(matrix(rows)), rows.is_fraud.to_numpy()
-    objective = brute_force.svm_objective(points, labels, theirs.weights, theirs.intercept)
-    ours = svm_fit(payments)
-    assert ours.lower_bound <= objective
+    ours, theirs = svm_fit(payments), mllib.svm_fit(payments)
+
+    rows = svm_score(payments, theirs).toPandas()
+    hinge = np.maximum(0, 1 - (2 * rows.is_fraud - 1) * rows.margin)
+    objective = hinge.mean() + 0.005 * theirs.weights @ theirs.weights
+    assert ours.lower_bound <= objective <= 1.03 * ours.objective
     assert ours.objective <= (1 + TOLERANCE) * objective
 
 
