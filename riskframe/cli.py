@@ -79,7 +79,7 @@ def _svm_settings(args: argparse.Namespace) -> SvmSettings:
 
 def _parser() -> argparse.ArgumentParser:
     exports = argparse.ArgumentParser(add_help=False)
-    exports.add_argument("source", help="a CSV file, a folder of them, or a .parquet table of lines")
+    exports.add_argument("source", help="CSV files, or a .parquet table of their lines")
     exports.add_argument("results", help="the folder for the results")
     exports.add_argument("--label", help="take the columns from the header, with this as the label")
 

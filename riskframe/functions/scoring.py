@@ -82,7 +82,8 @@ def centre_distances(model: ClusterModel) -> Column:
         f"{sqltext.name(feature)} / {sqltext.number(divisor)}"
         for feature, divisor in zip(model.features, divisors(model.deviations))
     )
-    squares = " + ".join(f"pow(point[{at}] - centre[{at}], 2D)" for at in range(len(model.features)))
+    positions = range(len(model.features))
+    squares = " + ".join(f"pow(point[{at}] - centre[{at}], 2D)" for at in positions)
     centres = ", ".join(map(sqltext.number_array, model.centres))
     return F.expr(
         f"zip_with(array_repeat(array({point}), {len(model.centres)}), array({centres}),"

@@ -26,6 +26,11 @@ def number_array(values: Iterable[float]) -> str:
     return f"array({', '.join(map(number, values))})"
 
 
+def ratio(numerator: str, denominator: str) -> str:
+    """The quotient of two expressions, or 0 where the denominator is 0."""
+    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+
+
 def column_array(columns: Iterable[str]) -> str:
     """An array of the named columns' values, as doubles."""
     return f"array({', '.join(f'double({name(column)})' for column in columns)})"

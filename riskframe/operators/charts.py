@@ -1,8 +1,8 @@
 """Turn result tables into the ordered, labelled marks that a plotting tool draws.
 
 A mark is a bar or a tile: ``category`` on the axis, ``series`` as colour or second axis, its
-``mark_value``, the ``caption`` printed on it and, where bars are ranked, its ``place``. ``by`` names
-the columns that tell several runs apart.
+``mark_value``, the ``caption`` printed on it and, where bars are ranked, its ``place``. ``by``
+names the columns that tell several runs apart.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ def label_confusion(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def comparison_long(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A bar per compared metric and detector, from rows of detector, metric and metric_value."""
     caption = captions.decimal_caption(F.col("metric_value"), 3)
-    return _marks(_compared(metrics), by, F.col("metric"), F.col("detector"), "metric_value", caption)
+    category, series = F.col("metric"), F.col("detector")
+    return _marks(_compared(metrics), by, category, series, "metric_value", caption)
 
 
 def compare_models(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:

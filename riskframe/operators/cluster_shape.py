@@ -37,7 +37,7 @@ def cluster_sizes(df: DataFrame, model: ClusterModel) -> np.ndarray:
 
 
 def centre_table(spark: SparkSession, model: ClusterModel, sizes: Sequence[int]) -> DataFrame:
-    """A row per cluster and feature with the ``centre``, in scaled units, and the cluster's size."""
+    """A row per cluster and feature with its scaled ``centre`` and the cluster's size."""
     rows = [
         (cluster_id, feature, coordinate, int(size))
         for cluster_id, (centre, size) in enumerate(zip(model.centres.tolist(), sizes))

@@ -91,13 +91,16 @@ def fraud_rate_variance(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Rates are summed in sorted order, so clusterings with the same rates tie to the last digit.
     """
     sorted_rates = rates.groupBy(*by).agg(F.sort_array(F.collect_list("fraud_rate")).alias("rates"))
-    n_clusters = F.size("rates")
-    mean = F.try_divide(F.aggregate("rates", F.lit(0.0), lambda sum_, rate: sum_ + rate), n_clusters)
-    squares = F.aggregate("rates", F.lit(0.0), lambda sum_, rate: sum_ + (rate - F.col("mean")) ** 2)
-    return sorted_rates.withColumn("mean", mean).select(
+    return sorted_rates.selectExpr(
         *by,
-        n_clusters.alias("n_clusters"),
-        F.when(n_clusters > 1, squares / (n_clusters - 1)).alias("rate_variance"),
+        "size(rates) AS n_clusters",
+        "try_divide(aggregate(rates, 0D, (total, rate) -> total + rate), size(rates)) AS mean",
+        "rates",
+    ).selectExpr(
+        *by,
+        "n_clusters",
+        "aggregate(rates, 0D, (total, rate) -> total + pow(rate - mean, 2))"
+        " / if(n_clusters > 1, n_clusters - 1, NULL) AS rate_variance",
     )
 
 
@@ -131,7 +134,7 @@ def high_risk_clusters(counts: DataFrame, threshold_pct: float = RISK_THRESHOLD_
 
 
 def in_risky_group(*group: str, threshold_pct: float = RISK_THRESHOLD_PCT) -> Column:
-    """Over class counts that are finer than clusters: whether the row's whole group is high-risk."""
+    """Over class counts finer than clusters: whether the row's whole group is high-risk."""
     whole = Window.partitionBy(*group)
     fraud, normal = F.sum("fraud").over(whole), F.sum("normal").over(whole)
     return ratio(100 * fraud, normal + fraud) > threshold_pct

@@ -101,7 +101,12 @@ def binned_points(
     # Adding zero turns -0.0 into 0.0, which a binary search would otherwise tell apart.
     binned = cut_into_ranges(scored.withColumn(score, F.col(score) + 0.0), score, edges, "bin_no")
     counts = binned.groupBy(*by, "bin_no").agg(*named(class_counts(label)))
-    at_or_above = Window.partitionBy(*by).orderBy(F.desc("bin_no"))
+    return points_of_bins(counts, "bin_no", by)
+
+
+def points_of_bins(counts: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Points from class counts per distinct score, where each group has only a few scores."""
+    at_or_above = Window.partitionBy(*by).orderBy(F.desc(score))
     return counts.withColumns(
         {f"cum_{name}": F.sum(name).over(at_or_above) for name in ("normal", "fraud")}
     )
@@ -128,12 +133,7 @@ def gains_table(
 
     Equal scores share a band, so some bands can be larger than others and some empty.
     """
-    fraud = F.col(label) == 1
-    sums = {
-        "n_rows": F.count("*"),
-        "fraud": F.count_if(fraud),
-        "fraud_amount": F.sum(F.when(fraud, F.col("amount")).otherwise(0.0)),
-    }
+    sums = _cases_and_money(label)
     band = F.expr(f"int(1 + {bands} * (cum_n_rows - n_rows) DIV all_n_rows)")
 
     def share_so_far(name: str) -> Column:
@@ -181,6 +181,30 @@ def best_threshold(
     )
 
 
+def most_profitable_cut(
+    scored: DataFrame,
+    alert_cost: float,
+    by: Sequence[str],
+    score: str = "margin",
+    label: str = LABEL,
+) -> DataFrame:
+    """Per group, the cut at which the fraud money caught most exceeds the cost of the alerts.
+
+    A cut flags the rows at or above it, and the highest cut wins a tie. ``saving`` is negative if
+    even the best cut costs more than it catches.
+    """
+    saving = F.col("cum_fraud_amount") - alert_cost * F.col("cum_n_rows")
+    candidate = F.struct(
+        saving.alias("saving"),
+        F.col(score).alias("best_cut"),
+        F.col("cum_n_rows").alias("n_alerts"),
+        F.col("cum_fraud").alias("fraud_caught"),
+        F.col("cum_fraud_amount").alias("amount_caught"),
+    )
+    points = running_totals(scored, score, _cases_and_money(label), by, descending=True)
+    return points.groupBy(*by).agg(F.max(candidate).alias("best")).select(*by, "best.*")
+
+
 def group_metrics(
     scored: DataFrame,
     group: str,
@@ -196,3 +220,12 @@ def group_metrics(
     outcomes = outcome_totals(F.col(score) > threshold)
     counts = points.groupBy(group).agg(*named(outcomes), concordance().alias("auc_roc"))
     return detection_rates(counts).select(group, *outcomes, "precision", "recall", "f1", "auc_roc")
+
+
+def _cases_and_money(label: str) -> dict[str, Column]:
+    fraud = F.col(label) == 1
+    return {
+        "n_rows": F.count("*"),
+        "fraud": F.count_if(fraud),
+        "fraud_amount": F.sum(F.when(fraud, F.col("amount")).otherwise(0.0)),
+    }

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions import sqltext
 from riskframe.functions.buckets import period_no
 from riskframe.functions.metrics import OUTCOMES, named, outcome_counts, outcome_totals, ratio
 from riskframe.schema import LABEL, SECONDS_PER_DAY
@@ -59,27 +60,22 @@ def for_every(groups: DataFrame, counts: DataFrame) -> DataFrame:
 
 def detection_rates(counts: DataFrame) -> DataFrame:
     """Add ``precision``, ``recall`` and ``f1`` to outcome counts. A zero denominator gives 0."""
-    tp, fp, _, fn = map(F.col, OUTCOMES)
-    precision, recall = ratio(tp, tp + fp), ratio(tp, tp + fn)
-    f1 = ratio(2 * precision * recall, precision + recall)
-    return counts.withColumns({"precision": precision, "recall": recall, "f1": f1})
+    precision, recall = sqltext.ratio("tp", "tp + fp"), sqltext.ratio("tp", "tp + fn")
+    f1 = sqltext.ratio(f"2 * {precision} * {recall}", f"{precision} + {recall}")
+    return counts.selectExpr("*", f"{precision} AS precision", f"{recall} AS recall", f"{f1} AS f1")
 
 
 def binary_metrics(counts: DataFrame) -> DataFrame:
     """Add ``accuracy`` and the detection rates. With rare fraud, accuracy alone says little."""
-    tp, fp, tn, fn = map(F.col, OUTCOMES)
-    return detection_rates(counts.withColumn("accuracy", ratio(tp + tn, tp + fp + tn + fn)))
+    accuracy = sqltext.ratio("tp + tn", "tp + fp + tn + fn")
+    return detection_rates(counts.selectExpr("*", f"{accuracy} AS accuracy"))
 
 
 def metrics_table(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Unpivot whichever metric columns are present into ``metric`` and ``metric_value``."""
-    values = {
-        name: F.col(column).cast("double")
-        for column, name in METRIC_NAMES.items()
-        if column in metrics.columns
-    }
-    wide = metrics.select(*by, *named(values))
-    return wide.unpivot(list(by), list(values), "metric", "metric_value")
+    present = {column: name for column, name in METRIC_NAMES.items() if column in metrics.columns}
+    wide = metrics.selectExpr(*by, *(f"double({old}) AS {new}" for old, new in present.items()))
+    return wide.unpivot(list(by), None, "metric", "metric_value")
 
 
 def compare_rules(counts: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

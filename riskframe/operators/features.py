@@ -13,7 +13,7 @@ from riskframe.frames import collect_small, small_frame
 from riskframe.functions import sqltext
 from riskframe.functions.buckets import hash_bucket
 from riskframe.functions.lookups import text_at
-from riskframe.functions.metrics import named, percent
+from riskframe.functions.metrics import class_counts, named, percent
 from riskframe.functions.moments import pooled_moments
 from riskframe.functions.validity import all_finite, is_finite, is_labelled, require_numeric
 from riskframe.models import Scaler
@@ -158,6 +158,28 @@ def split_distribution(sided: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
+def feature_twins(
+    sided: DataFrame, key: str, features: Sequence[str] = FEATURES, label: str = LABEL
+) -> DataFrame:
+    """One row per set of equal features that occurs under more than one key.
+
+    Twins with both labels are ``conflicting``: no detector can get them all right. Twins on both
+    sides of the split are ``leaking``: they make the test side look easier than it is.
+    """
+    return (
+        sided.groupBy(*map(sqltext.name, features))
+        .agg(
+            F.min(key).alias("first_key"),
+            F.max(key).alias("last_key"),
+            *named(class_counts(label)),
+            (F.min(label) < F.max(label)).alias("conflicting"),
+            F.expr("bool_or(side = 'train') AND bool_or(side = 'test') AS leaking"),
+        )
+        .where("first_key < last_key")
+        .drop(*features)
+    )
+
+
 def _scaler_from(features: Sequence[str], summary: Sequence[Row]) -> Scaler:
     unusable = sorted(features[row.column_no] for row in summary if row.n_values < row.n_rows)
     if unusable:

@@ -58,15 +58,15 @@ def _score_histogram(scored: DataFrame, score: str, label: str, threshold: float
     """Class counts in at most 4 * RESOLUTION + 2 bins, numbered from the highest scores down.
 
     Each class passes RESOLUTION marks as its rows add up. A point's bin is the number of marks
-    passed before it plus the number passed after it, so a point that passes one is alone in its bin.
+    passed before it plus the number passed after it, so a point that passes one has its own bin.
     """
     marks = " + ".join(
         f"({RESOLUTION} * ({rows}) DIV greatest(all_{name}, 1))"
         for name in ("normal", "fraud")
         for rows in (f"cum_{name} - {name}", f"cum_{name}")
     )
-    fraud_above_bin = F.min(F.expr("cum_fraud - fraud")).cast("double")
-    pairs_won = F.sum(F.expr("normal * (cum_fraud - fraud / 2)")) - F.sum("normal") * fraud_above_bin
+    won_by_higher_bins = F.sum("normal") * F.min(F.expr("double(cum_fraud - fraud)"))
+    pairs_won = F.sum(F.expr("normal * (cum_fraud - fraud / 2)")) - won_by_higher_bins
     return (
         score_points(scored, score, label)
         .groupBy(F.expr(marks).alias("bin_no"), (F.col(score) <= threshold).alias("unflagged"))

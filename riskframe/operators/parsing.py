@@ -11,10 +11,11 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions import sqltext
+from riskframe.functions.lookups import text_at
 from riskframe.schema import FEATURES, LABEL
 
 PADDING = ' \r"'
@@ -27,6 +28,7 @@ SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity")
 
 # Column types from the narrowest to the one that holds anything.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
+INT_RANK, BIGINT_RANK, DOUBLE_RANK, STRING_RANK = range(len(INFERRED_TYPES))
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,8 @@ def count_verdicts(lines: DataFrame, layout: ExportLayout = PAYMENT_EXPORT) -> D
         .groupBy("file_name", "verdict")
         .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))
     )
-    return counts.withColumn("share", F.expr("n_lines / sum(n_lines) OVER (PARTITION BY file_name)"))
+    lines_in_file = F.sum("n_lines").over(Window.partitionBy("file_name"))
+    return counts.withColumn("share", F.col("n_lines") / lines_in_file)
 
 
 def infer_schemas(lines: DataFrame, n_columns: int = len(PAYMENT_EXPORT.columns)) -> DataFrame:
@@ -120,46 +123,36 @@ def infer_schemas(lines: DataFrame, n_columns: int = len(PAYMENT_EXPORT.columns)
     Lines with another number of fields are left out. ``n_text`` counts the values that are not
     numbers, each of which would turn the column into text and break a detector.
     """
-    is_header = F.col("line_no") == 1
-    fields = lines.select("file_name", "line_no", F.split("line_text", ",").alias("pieces"))
-    fields = fields.select(
-        "file_name",
-        "line_no",
-        F.posexplode(F.when(F.size("pieces") == n_columns, F.col("pieces"))).alias("at", "piece"),
-    ).withColumn("field", F.btrim("piece", F.lit(PADDING)))
-
-    field = F.col("field")
-    integer_rank = (
-        F.when(field.try_cast("int").isNotNull(), INFERRED_TYPES.index("int"))
-        .when(field.try_cast("bigint").isNotNull(), INFERRED_TYPES.index("bigint"))
-        .otherwise(INFERRED_TYPES.index("double"))
-    )
-    text_rank = INFERRED_TYPES.index("string")
-    rank = (
-        F.when(is_header | (field == ""), None)
-        .when(~field.contains(".") & _matches(field, INTEGER), integer_rank)
-        .when(_matches(field, NUMBER) | field.isin(*SPECIAL_DOUBLES), INFERRED_TYPES.index("double"))
-        .otherwise(text_rank)
-    )
+    pieces = F.when(F.size("pieces") == n_columns, F.col("pieces"))
     values = (
-        fields.withColumn("rank", rank)
-        .groupBy("file_name", "at")
-        .agg(
-            F.coalesce(F.max("rank"), F.lit(text_rank)).alias("widest"),
-            F.count("rank").alias("n_values"),
-            F.count_if(F.col("rank") == text_rank).alias("n_text"),
-        )
+        lines.where("line_no > 1")
+        .withColumn("pieces", F.split("line_text", ","))
+        .select("file_name", F.posexplode(pieces).alias("at", "piece"))
+        .withColumn("field", F.btrim("piece", F.lit(PADDING)))
+        .select("file_name", "at", _type_rank(F.col("field")).alias("rank"))
     )
-    names = lines.where(is_header).select(
-        "file_name", F.posexplode(header_names(F.col("line_text"))).alias("at", "column_name")
+    names = lines.where("line_no = 1").select(
+        "file_name", F.posexplode(header_names(F.col("line_text"))).alias("at", "name")
     )
-    return values.join(names, ["file_name", "at"], "left").select(
-        "file_name",
-        (F.col("at") + 1).alias("column_no"),
-        "column_name",
-        F.get(F.lit(list(INFERRED_TYPES)), "widest").alias("inferred_type"),
-        "n_values",
-        "n_text",
+    # Values are reduced on their own: with text among its aggregates, Spark would sort them first.
+    ranks = values.groupBy("file_name", "at").agg(
+        F.max("rank").alias("widest"),
+        F.count("rank").alias("n_values"),
+        F.count_if(F.col("rank") == STRING_RANK).alias("n_text"),
+    )
+    return (
+        names.groupBy("file_name", "at")
+        .agg(F.min("name").alias("column_name"))
+        .join(ranks, ["file_name", "at"], "left")
+        .fillna({"widest": STRING_RANK, "n_values": 0, "n_text": 0})
+        .select(
+            "file_name",
+            (F.col("at") + 1).alias("column_no"),
+            "column_name",
+            text_at(INFERRED_TYPES, "widest").alias("inferred_type"),
+            "n_values",
+            "n_text",
+        )
     )
 
 
@@ -169,10 +162,25 @@ def header_names(line: Column) -> Column:
     return F.transform(F.split(line, ","), lambda piece: F.btrim(piece, noise))
 
 
+def _type_rank(field: Column) -> Column:
+    """The narrowest type that holds a field, by its position in INFERRED_TYPES; null if empty."""
+    integer_rank = (
+        F.when(field.try_cast("int").isNotNull(), INT_RANK)
+        .when(field.try_cast("bigint").isNotNull(), BIGINT_RANK)
+        .otherwise(DOUBLE_RANK)
+    )
+    return (
+        F.when(~field.contains(".") & _matches(field, INTEGER), integer_rank)
+        .when(_matches(field, NUMBER) | field.isin(*SPECIAL_DOUBLES), DOUBLE_RANK)
+        .when(field != "", STRING_RANK)
+    )
+
+
 def _verdict(layout: ExportLayout) -> Column:
     text, numbers = F.col("line_text"), F.col("numbers")
     label_at, width = layout.columns.index(layout.label), len(layout.columns)
     features = F.concat(F.slice(numbers, 1, label_at), F.slice(numbers, label_at + 2, width))
+    # True if a feature is infinite, otherwise null if one is null, otherwise false.
     overflows = F.arrays_overlap(features, F.expr("array(double('inf'), double('-inf'))"))
     expected_header = F.array_join(header_names(text), ",") == ",".join(layout.headers)
     return (

@@ -5,7 +5,6 @@ Every operator here scans its input once, and only one small summary per task is
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +19,19 @@ from riskframe.functions.validity import is_finite
 from riskframe.schema import LABEL
 
 FLOAT_TYPES = ("double", "float")
-SUMMARY_COUNTS = ("n_rows", "n_null", "n_nan", "n_infinite", "n_values")
+
+# The statistics of a column, over its every ``value`` and over those that are ``finite``.
+SUMMARY = {
+    "n_rows": "count(*)",
+    "n_null": "count_if(value IS NULL)",
+    "n_nan": "count_if(isnan(value))",
+    "n_infinite": "count_if(abs(value) = double('inf'))",
+    "n_values": "count(finite)",
+    "mean": "if(min(finite) = max(finite), min(finite), avg(finite))",
+    "stddev": "if(min(finite) = max(finite), 0, 1) * stddev_samp(finite)",
+    "min_value": "min(finite)",
+    "max_value": "max(finite)",
+}
 
 # A sketch keeps the 2**14 smallest hashes: exact up to that many values, then about 0.8% off.
 SKETCH_SIZE_LOG2 = 14
@@ -82,24 +93,11 @@ def summarise_columns(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
     ``stddev`` is the sample standard deviation, null under two values. A constant column has
     exactly its value as mean and exactly 0 as deviation. Works on streams as well.
     """
-    value = F.col("value")
-    finite = F.when(is_finite(value), value)
-    lowest, highest = F.min(finite), F.max(finite)
-    constant = lowest == highest
     summary = (
         column_values(df, columns, keep=by)
+        .withColumn("finite", F.when(is_finite(F.col("value")), F.col("value")))
         .groupBy(*by, "column_no")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(value.isNull()).alias("n_null"),
-            F.count_if(F.isnan(value)).alias("n_nan"),
-            F.count_if(F.abs(value) == math.inf).alias("n_infinite"),
-            F.count(finite).alias("n_values"),
-            F.when(constant, lowest).otherwise(F.avg(finite)).alias("mean"),
-            (F.stddev_samp(finite) * (~constant).cast("int")).alias("stddev"),
-            lowest.alias("min_value"),
-            highest.alias("max_value"),
-        )
+        .agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in SUMMARY.items()))
     )
     return summary.withColumn("column_name", text_at(columns, "column_no"))
 
@@ -108,7 +106,7 @@ def summarise_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``summarise_columns`` over the whole table, with a row per column even if it is empty."""
     summary = summarise_columns(df, columns).drop("column_name")
     complete = column_names(df.sparkSession, columns).join(summary, "column_no", "left")
-    return complete.fillna(0, list(SUMMARY_COUNTS))
+    return complete.fillna(0, [name for name in SUMMARY if name.startswith("n_")])
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -141,12 +139,12 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     hashes = ", ".join(
         f"if({_usable_sql(name, kind)}, xxhash64({name}), NULL)" for name, kind in _quoted_types(df)
     )
-    sketch = F.theta_sketch_agg("value", SKETCH_SIZE_LOG2)
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", SKETCH_SIZE_LOG2))
     counts = (
         df.coalesce(task_count(df.sparkSession))
         .selectExpr(f"posexplode(array({hashes})) AS (column_no, value)")
         .groupBy("column_no")
-        .agg(F.count("value").alias("n_values"), F.theta_sketch_estimate(sketch).alias("n_distinct"))
+        .agg(F.count("value").alias("n_values"), estimate.alias("n_distinct"))
     )
     names = column_names(df.sparkSession, df.columns)
     return names.join(counts, "column_no", "left").drop("column_no").fillna(0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskframe.defaults import CANDIDATE_KS, SWEEP_MAX_ITER
 from riskframe.frames import collect_small, pin_small, small_frame
 from riskframe.functions import scoring
-from riskframe.functions.metrics import class_counts, named, outcome_totals
+from riskframe.functions.metrics import named, outcome_totals
 from riskframe.models import ClusterModel
 from riskframe.operators import clusters
 from riskframe.operators.features import train_test_split
@@ -30,13 +30,14 @@ def k_sweep(
     label: str = LABEL,
     max_iter: int = SWEEP_MAX_ITER,
 ) -> DataFrame:
-    """Fit every k and list its clusters, with how well it separates fraud and whether it is best."""
+    """Fit every k and list its clusters, with how well it separates fraud and if it is chosen."""
     with cluster_trainer(df, features) as trainer:
         models = trainer.fit(ks, max_iter=max_iter)
     counts = pin_small(clusters.counts_per_model(df, models, label))
-    scored = clusters.cluster_fraud_rate(counts).join(clusters.select_k(counts, models), "model_name")
-    return scored.select(
-        "k", "cluster_id", "total", "fraud", "cluster_cost", "rate_variance", "chosen"
+    return (
+        clusters.cluster_fraud_rate(counts)
+        .join(clusters.select_k(counts, models), "model_name")
+        .select("k", "cluster_id", "total", "fraud", "cluster_cost", "rate_variance", "chosen")
     )
 
 
@@ -87,15 +88,12 @@ def split_low_risk_clusters(
     low_risk = sorted(row.cluster_id for row in collect_small(risk.where("NOT high_risk")))
     children = dict(zip(low_risk, kmeans_fit_within(assigned, model, low_risk, k)))
 
-    placed = df.withColumn("leaf", scoring.nearest_subcluster(model, children))
-    counts = placed.groupBy("leaf.cluster_id", "leaf.subcluster_id").agg(*named(class_counts(label)))
+    leaf = scoring.nearest_subcluster(model, children)
+    placed = df.withColumns({"cluster_id": leaf.cluster_id, "subcluster_id": leaf.subcluster_id})
+    counts = clusters.cluster_class_pivot(placed, label, by=["subcluster_id"])
     leaf_no = F.col("cluster_id") * k + F.col("subcluster_id")
     risky = [row[0] for row in collect_small(clusters.high_risk_clusters(counts).select(leaf_no))]
-    return (
-        placed.select("*", "leaf.*")
-        .drop("leaf")
-        .withColumn("predicted", leaf_no.isin(risky).cast("int"))
-    )
+    return placed.withColumn("predicted", leaf_no.isin(risky).cast("int"))
 
 
 def svm_on_cluster_distances(

@@ -90,7 +90,7 @@ def backtest_svm(
     event_seconds: str = "time_s",
     settings: SvmSettings = SvmSettings(),
 ) -> DataFrame:
-    """Each week's outcomes under an SVM trained on all earlier weeks, once they hold both classes."""
+    """Each week's outcomes under an SVM trained on the earlier weeks, if they hold both classes."""
     weekly = df.withColumn("week_no", period_no(event_seconds, SECONDS_PER_WEEK))
     pasts = _trainable_pasts(weekly, label)
     tasks = [SvmTask(f"week{week_no}", past, settings) for week_no, past in pasts.items()]
@@ -135,10 +135,32 @@ def detector_agreement(
     return compare_rules(clusters.flag_by_cluster(test, risky), rules)
 
 
+def cluster_ranking_areas(
+    df: DataFrame, key: str, models: Sequence[ClusterModel], label: str = LABEL
+) -> DataFrame:
+    """Curve areas of clusterings on the test side, so that they can be compared with an SVM's.
+
+    A row's score is the fraud rate of its cluster on the train side, or 0 if it has no rows there.
+    Each cluster is then a single curve point, so no rows have to be ranked.
+    """
+    train, test = (
+        clusters.counts_per_model(side, models, label) for side in train_test_split(df, key)
+    )
+    rates = clusters.cluster_fraud_rate(train).select("model_name", "cluster_id", "fraud_rate")
+    per_score = (
+        test.join(rates, ["model_name", "cluster_id"], "left")
+        .fillna(0, ["fraud_rate"])
+        .groupBy("model_name", "fraud_rate")
+        .agg(F.sum("normal").alias("normal"), F.sum("fraud").alias("fraud"))
+    )
+    points = curves.points_of_bins(per_score, "fraud_rate", by=["model_name"])
+    return curves.curve_areas(points, by=["model_name"])
+
+
 def compare_on_holdout(
     df: DataFrame, key: str, k: int, features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> DataFrame:
-    """Train both detectors on the same rows, and give each one's outcomes on the same other rows."""
+    """Train both detectors on the train side, and give each one's outcomes on the test side."""
     train, _ = train_test_split(df, key)
     clustering, svm = kmeans_fit(train, k, features), svm_fit(train, features, label).model
     return (

@@ -101,4 +101,5 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1% of each cluster farthest from its centre: leads outside the high-risk clusters."""
     data = DataFolder(spark, data_dir)
     assigned = clusters.kmeans_assign(complete_rows(data.payments()), data.clustering())
-    return cluster_shape.cluster_outliers(assigned.select("txn_id", LABEL, "cluster_id", "distance"))
+    distances = assigned.select("txn_id", LABEL, "cluster_id", "distance")
+    return cluster_shape.cluster_outliers(distances)

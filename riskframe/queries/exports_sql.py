@@ -42,7 +42,8 @@ FROM cells LEFT JOIN typed USING (file_name, column_no) WHERE line_no = 1
 
 DATA_EXPLORATION = f"""
 WITH typed AS ({CSV_SCAN}),
-headers AS (SELECT unnest({list(PAYMENT_EXPORT.headers)}) AS subject, unnest(range(31)) AS column_no),
+headers AS (
+    SELECT unnest({list(PAYMENT_EXPORT.headers)}) AS subject, unnest(range(31)) AS column_no),
 cells AS (
     SELECT unnest(range(31)) AS column_no, unnest([{FEATURE_LIST}, is_fraud]) AS x FROM typed),
 summary AS (

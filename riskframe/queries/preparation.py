@@ -55,6 +55,13 @@ def split_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.split_distribution(features.assign_sides(payments, "txn_id"))
 
 
+def feature_twins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different payments with equal features, and whether they disagree or straddle the split."""
+    payments = features.labelled_rows(DataFolder(spark, data_dir).payments())
+    twins = features.feature_twins(features.assign_sides(payments, "txn_id"), "txn_id")
+    return twins.withColumnsRenamed({"first_key": "first_txn_id", "last_key": "last_txn_id"})
+
+
 def _payments_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table under its own schema, so that a new or retyped column is noticed."""
     return spark.read.parquet(DataFolder(spark, data_dir).location("card_txns"))

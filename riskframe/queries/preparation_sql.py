@@ -2,6 +2,7 @@
 
 from riskframe.queries.shared_sql import (
     BUCKET_NO,
+    CLASS_COUNTS,
     COMPLETE,
     FEATURE_LIST,
     FEATURE_NAMES,
@@ -59,3 +60,9 @@ SELECT side, is_fraud, n_rows, side_rows, {ratio("100 * n_rows", "side_rows")} A
        {ratio("100 * n_rows", "class_rows")} AS pct_of_class
 FROM totals
 """
+
+FEATURE_TWINS = f"""
+SELECT min(txn_id) AS first_txn_id, max(txn_id) AS last_txn_id, {CLASS_COUNTS},
+       normal > 0 AND fraud > 0 AS conflicting, count(DISTINCT {SIDE}) = 2 AS leaking
+FROM {LABELLED} GROUP BY {FEATURE_LIST} HAVING count(DISTINCT txn_id) > 1
+"""

@@ -63,7 +63,7 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's median, quartiles and tails per class, where heavy tails make means mislead."""
+    """Each feature's median, quartiles and tails per class, which say more than its mean."""
     return distributions.feature_quantiles(spread(DataFolder(spark, data_dir).payments()))
 
 

@@ -84,7 +84,8 @@ WITH ranged AS (
     SELECT *, min(x) OVER whole AS lo, max(x) OVER whole AS hi
     FROM {_LABELLED_VALUES} WINDOW whole AS (PARTITION BY feature)),
 binned AS (
-    SELECT *, if(hi = lo, 0, least(floor(32 * (x - lo) / (hi - lo)), 31))::int AS bin_no FROM ranged)
+    SELECT *, if(hi = lo, 0, least(floor(32 * (x - lo) / (hi - lo)), 31))::int AS bin_no
+    FROM ranged)
 SELECT feature, bin_no, lo + bin_no * (hi - lo) / 32 AS bin_start, (hi - lo) / 32 AS bin_width,
        {CLASS_COUNTS}
 FROM binned GROUP BY feature, bin_no, lo, hi

@@ -15,10 +15,14 @@ from riskframe.sources.tables import DataFolder
 
 PER_MODEL = ["model_name"]
 
+# What it costs to look into one alert, in the currency of the amounts.
+ALERT_COST = 5.0
+
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and their money by actual and predicted class, for every saved SVM."""
-    return evaluation.confusion_matrix(_scored_by_all(spark, data_dir), by=PER_MODEL, amount="amount")
+    scored = _scored_by_all(spark, data_dir)
+    return evaluation.confusion_matrix(scored, by=PER_MODEL, amount="amount")
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +94,18 @@ def svm_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.best_threshold(svm_score_all(sided, data.svms()), PER_MODEL)
 
 
+def svm_most_profitable_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved SVM's best cut by money: fraud amount caught, less a fixed cost per alert."""
+    return curves.most_profitable_cut(_scored_by_all(spark, data_dir), ALERT_COST, PER_MODEL)
+
+
+def kmeans_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out curve areas of every saved clustering, with cluster fraud rates as its scores."""
+    data = DataFolder(spark, data_dir)
+    payments = labelled_rows(data.payments())
+    return validation.cluster_ranking_areas(payments, "txn_id", data.clusterings())
+
+
 def merchant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live SVM's quality per merchant, to find where it misses fraud or raises false alarms."""
     return curves.group_metrics(_scored_by_live(spark, data_dir), "merchant_id")

@@ -33,6 +33,20 @@ def _curve(rows: str) -> str:
                    whole AS (PARTITION BY model_name)))"""
 
 
+def _areas(rows: str) -> str:
+    """A row per model with the trapezoidal areas under its two curves."""
+    return f"""(
+        SELECT model_name, max(tp + fp) AS n_rows, max(tp) AS n_fraud,
+               if(max(fp) = 0, 1, sum((fpr - last_fpr) * (recall + last_recall) / 2)) AS auc_roc,
+               sum((recall - last_recall) * (precision + last_precision) / 2) AS auc_pr
+        FROM (
+            SELECT *, lag(recall, 1, 0) OVER from_top AS last_recall,
+                   lag(fpr, 1, 0) OVER from_top AS last_fpr,
+                   coalesce(lag(precision) OVER from_top, precision) AS last_precision
+            FROM {_curve(rows)} WINDOW from_top AS (PARTITION BY model_name ORDER BY place))
+        GROUP BY model_name)"""
+
+
 CONFUSION_MATRIX = f"""
 SELECT model_name, is_fraud AS actual, predicted, count(*) AS n_rows, sum(amount) AS total_amount
 FROM {_BY_ALL} GROUP BY ALL
@@ -69,17 +83,7 @@ SELECT *, {ratio("sum(tp) OVER days", "sum(tp + fp) OVER days")} AS precision_7d
 FROM daily WINDOW days AS (PARTITION BY model_name ORDER BY day_no RANGE 6 PRECEDING)
 """
 
-AUC_ROC_PR = f"""
-WITH steps AS (
-    SELECT *, lag(recall, 1, 0) OVER from_top AS last_recall,
-           lag(fpr, 1, 0) OVER from_top AS last_fpr,
-           coalesce(lag(precision) OVER from_top, precision) AS last_precision
-    FROM {_curve(_BY_ALL)} WINDOW from_top AS (PARTITION BY model_name ORDER BY place))
-SELECT model_name, max(tp + fp) AS n_rows, max(tp) AS n_fraud,
-       if(max(fp) = 0, 1, sum((fpr - last_fpr) * (recall + last_recall) / 2)) AS auc_roc,
-       sum((recall - last_recall) * (precision + last_precision) / 2) AS auc_pr
-FROM steps GROUP BY model_name
-"""
+AUC_ROC_PR = f"SELECT * FROM {_areas(_BY_ALL)}"
 
 _LIVE_AREAS = f"""(
     SELECT coalesce(max(n_rows), 0) AS n_rows, coalesce(max(n_fraud), 0) AS n_fraud,
@@ -117,6 +121,26 @@ SELECT model_name, best_cut, train_f1, {outcomes("margin >= best_cut")}, {F1} AS
 FROM best LEFT JOIN test USING (model_name) GROUP BY model_name, best_cut, train_f1
 """
 
+SVM_MOST_PROFITABLE_CUT = f"""
+WITH cuts AS (
+    SELECT model_name, margin AS best_cut, count(*) OVER from_top AS n_alerts,
+           sum(is_fraud) OVER from_top::bigint AS fraud_caught,
+           sum(is_fraud * amount) OVER from_top AS amount_caught
+    FROM {_BY_ALL} WINDOW from_top AS (PARTITION BY model_name ORDER BY margin DESC))
+SELECT model_name, amount_caught - 5 * n_alerts AS saving, * EXCLUDE (model_name) FROM cuts
+QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY saving DESC, best_cut DESC) = 1
+"""
+
+KMEANS_AUC = f"""
+WITH train AS (SELECT * FROM {LABELLED} WHERE {SIDE} = 'train'),
+test AS (SELECT * FROM {LABELLED} WHERE {SIDE} = 'test'),
+rated AS (
+    SELECT model_name, is_fraud, coalesce(fraud_rate_pct, 0) AS margin
+    FROM {assigned("test", models="true")}
+    LEFT JOIN {risk_table("train", models="true")} USING (model_name, cluster_id))
+SELECT * FROM {_areas("rated")}
+"""
+
 MERCHANT_METRICS = f"""
 WITH used AS (
     SELECT merchant_id, margin, predicted, is_fraud FROM {_BY_LIVE} WHERE merchant_id IS NOT NULL),

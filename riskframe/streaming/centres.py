@@ -45,8 +45,8 @@ class CentreState(NamedTuple):
 class CentreTracker(StreamJob):
     """Moves each centre to the mean of all payments that have joined it, without rereading any.
 
-    A payment joins, for good, the centre that was nearest at the start of the calendar week in which
-    it was received. A week may span several batches and a batch several weeks. A payment that turns
+    A payment joins, for good, the centre that was nearest at the start of the calendar week of its
+    ``received_at``. A week may span several batches and a batch several weeks. A payment that turns
     up after a later week has begun is treated as one of that later week.
     """
 

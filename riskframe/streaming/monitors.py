@@ -69,7 +69,8 @@ class ClusterRiskMonitor(Monitor):
         self._model = model
 
     def summarise(self, payments: DataFrame) -> DataFrame:
-        assigned = clusters.kmeans_assign(complete_rows(payments, self._model.features), self._model)
+        complete = complete_rows(payments, self._model.features)
+        assigned = clusters.kmeans_assign(complete, self._model)
         classes = class_counts()
         unlabelled = F.count("*") - classes["normal"] - classes["fraud"]
         counts = assigned.groupBy("cluster_id").agg(*named(classes), unlabelled.alias("unlabelled"))

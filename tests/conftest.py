@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from tests import datasets
 
+# The tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +18,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("riskframe-tests")
         .config("spark.driver.memory", "4g")
-        # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -92,7 +92,7 @@ def vector(**values):
 
 
 def payment(txn_id, days=0.0, is_fraud=0, merchant_id=1, **features):
-    """A payment received some days after the first Monday, with features that are 0 unless given."""
+    """A payment received some days after the first Monday. Its features are 0 unless given."""
     return {
         "txn_id": txn_id,
         "merchant_id": merchant_id,
@@ -211,8 +211,8 @@ def _awkward_lines(rng):
             for row in payments
         ]
 
-    odd_numbers = ["+1.", ".5", "-1E-2", ' "7" ', "", '""', "1e999", "NaN", "-Infinity", "1d", "0x1"]
-    odd_numbers += ["1 2", '1"2', "−1", "€5", "٣", ".", "1e", "\t1", "1_0"]
+    odd_numbers = ["+1.", ".5", "-1E-2", ' "7" ', "", '""', "1e999", "NaN", "-Infinity"]
+    odd_numbers += ["1d", "0x1", "1 2", '1"2', "−1", "€5", "٣", ".", "1e", "\t1", "1_0"]
     odd_labels = ['"1"\r', "", " ", "2", "1.0", "-0", "yes", "1e999", "0 1"]
     dirty = [
         *(line(second=field) for field in odd_numbers),

@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from riskframe.operators import curves, intervals, profile
 from riskframe.queries import profiling, quality
@@ -68,9 +67,8 @@ def test_binned_areas(spark, data_dir):
 
 
 def test_binned_areas_with_far_more_frauds_than_bins(spark):
-    fraud = (F.col("id") % 20 == 0).cast("int")
-    scored = spark.range(200_000).select(
-        fraud.alias("is_fraud"), (F.hash("id") / 2**31 + F.hash(-F.col("id")) / 2**31 + fraud).alias("margin")
+    scored = spark.range(200_000).selectExpr(
+        "int(id % 20 = 0) AS is_fraud", "hash(id) / 2e9 + hash(-id) / 2e9 + is_fraud AS margin"
     )
     points = curves.binned_points(scored)
     exact = curves.curve_areas(curves.score_points(scored)).first()

@@ -47,7 +47,8 @@ def test_randomly_damaged_lines_are_judged_as_field_by_field(spark, tmp_path):
     def field():
         return "".join(rng.choices('0011199..eE+- "\r,x\t', k=rng.randrange(6)))
 
-    rows = [(n, "a.csv", n + 2, line(field(), "1", rng.choice(["1", field()]))) for n in range(5000)]
+    texts = (line(field(), "1", rng.choice(["1", field()])) for _ in range(5000))
+    rows = [(number, "a.csv", number + 2, text) for number, text in enumerate(texts)]
     folder = datasets.write_folder(tmp_path, {"txn_csv": rows})
     assert_same_rows(
         parse_lines(frame(spark, "txn_csv", rows)).select("line_id", "verdict"),
@@ -57,7 +58,12 @@ def test_randomly_damaged_lines_are_judged_as_field_by_field(spark, tmp_path):
 
 def test_the_label_may_be_any_column(spark):
     layout = ExportLayout(("a", "y", "b"), ("a", "y", "b"), label="y")
-    expected = {"1,0,2": "ok", "1,,2": "incomplete", "1,2,0": "bad_label", "1,0,1e999": "bad_number"}
+    expected = {
+        "1,0,2": "ok",
+        "1,,2": "incomplete",
+        "1,2,0": "bad_label",
+        "1,0,1e999": "bad_number",
+    }
     assert verdicts(spark, expected, layout) == expected
 
 

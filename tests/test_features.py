@@ -32,10 +32,12 @@ def test_a_large_offset_changes_neither_deviation_nor_correlation(spark):
 def test_scalers_of_subsets_equal_separate_fits(spark):
     df = spark.range(50).selectExpr("id * id AS x", "0.3D AS constant", "id % 5 AS part")
     subsets = [{0}, {1, 2, 4}, {9}]
-    for subset, pooled in zip(subsets, features.scaler_fit_many(df, df.columns[:2], "part", subsets)):
+    scalers = features.scaler_fit_many(df, df.columns[:2], "part", subsets)
+    for subset, pooled in zip(subsets, scalers):
         alone = features.scaler_fit(df.where(F.col("part").isin(subset)), df.columns[:2])
         assert pooled.n_rows == alone.n_rows and pooled.deviations[1] == 0
-        assert [*pooled.means, *pooled.deviations] == pytest.approx([*alone.means, *alone.deviations])
+        assert pooled.means == pytest.approx(alone.means)
+        assert pooled.deviations == pytest.approx(alone.deviations)
 
 
 @pytest.mark.parametrize("value", [None, math.nan, math.inf])

@@ -52,7 +52,7 @@ def test_kmeans_job_saves_tables_that_agree_with_its_rows(spark, small_dir, tmp_
     analysis = saved(tmp_path, "fraud_cluster_analysis")
     assert list(analysis) == ["prediction", "normal", "fraud", "total", "fraud_rate_pct"]
     assert analysis.fraud_rate_pct.is_monotonic_decreasing
-    assert dict(zip(analysis.prediction, analysis.total)) == rows.cluster_id.value_counts().to_dict()
+    assert dict(zip(analysis.prediction, analysis.total)) == dict(rows.cluster_id.value_counts())
     confusion = saved(tmp_path, "kmeans_confusion_matrix").set_index(["Class", "predicted_fraud"])
     assert confusion["count"].to_dict() == rows.value_counts(["is_fraud", "predicted"]).to_dict()
     metrics = saved(tmp_path, "kmeans_metrics")
@@ -115,7 +115,8 @@ def test_study_resumes_at_the_first_unfinished_stage(spark, awkward_dir, tmp_pat
     assert study(svm_settings=SvmSettings(penalty=1.0)) == ["svm", "report"]
     assert study(resume=False) == ["ingest", "profile", "kmeans", "svm", "report"]
     assert saved_metrics(spark, str(tmp_path)).count() == 18
-    assert {mark.chart for mark in read_report(spark, f"{tmp_path}/charts").collect()} == set(CHARTS)
+    marks = read_report(spark, f"{tmp_path}/charts").collect()
+    assert {mark.chart for mark in marks} == set(CHARTS)
 
 
 def test_report_reads_results_that_are_plain_files(spark, tmp_path):
@@ -138,14 +139,16 @@ def test_report_needs_all_five_result_sets(spark, tmp_path):
 
 
 def test_study_without_lines_reports_zeros(spark, empty_dir):
-    assert [row.metric_value for row in detectors.full_study(spark, empty_dir).collect()] == [0] * 18
+    metrics = detectors.full_study(spark, empty_dir).collect()
+    assert [row.metric_value for row in metrics] == [0] * 18
 
 
 def test_command_line_runs_the_study_on_any_labelled_csv_file(spark, tmp_path, capsys):
     rows = [f"{int(n % 10 == 0)},{n % 7},{n % 3 + 50 * (n % 10 == 0)}" for n in range(300)]
     (tmp_path / "claims.csv").write_text("\n".join(["is.bad,days,unit price", *rows, "oops"]))
 
-    cli.main(["study", f"{tmp_path}/claims.csv", f"{tmp_path}/out", "--label", "is.bad", "--k", "3"])
+    locations = f"{tmp_path}/claims.csv", f"{tmp_path}/out"
+    cli.main(["study", *locations, "--label", "is.bad", "--k", "3"])
 
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|KMeans|F1_Score|1.0|" in printed and "|SVM|F1_Score|1.0|" in printed

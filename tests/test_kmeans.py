@@ -21,7 +21,7 @@ BOTH = pytest.mark.parametrize("data_dir", ["small_dir", "awkward_dir"], indirec
 
 
 def points_frame(spark, points):
-    return spark.createDataFrame([tuple(map(float, point)) for point in points], "x double, y double")
+    return spark.createDataFrame(np.array(points, dtype=float).tolist(), "x double, y double")
 
 
 @BOTH
@@ -32,7 +32,8 @@ def test_fit_is_settled_and_near_the_best_of_ten_starts(spark, data_dir):
     cost = brute_force.cost(points, centres)
 
     assert sizes == np.bincount(ids).tolist() and len(sizes) == 9 and min(sizes) > 0
-    assert ((points - brute_force.moved_to_means(points, ids, centres)[ids]) ** 2).sum() > 0.999 * cost
+    means = brute_force.moved_to_means(points, ids, centres)
+    assert ((points - means[ids]) ** 2).sum() > 0.999 * cost
     assert cost <= 1.2 * brute_force.best_kmeans_cost(points, 9)
 
 
@@ -104,7 +105,8 @@ def test_subclusters_split_only_the_low_risk_clusters(spark, small_dir):
 
 @BOTH
 def test_silhouette_equals_that_over_all_pairs(spark, data_dir):
-    scores = {row.model_name: row for row in clustering.cluster_silhouette(spark, data_dir).collect()}
+    rows = clustering.cluster_silhouette(spark, data_dir).collect()
+    scores = {row.model_name: row for row in rows}
     for model in DataFolder(spark, data_dir).clusterings():
         points = matrix(load_payments(data_dir, labelled=False)) / model.deviations
         ids = brute_force.squared_distances(points, model.centres).argmin(axis=1)
@@ -123,7 +125,9 @@ def test_fit_does_not_depend_on_partitioning(spark, small_dir):
     np.testing.assert_allclose(one.centres, many.centres, atol=1e-9)
 
 
-@pytest.mark.parametrize(("distinct", "copies", "k"), [(1, 1, 3), (1, 50, 3), (3, 1, 5), (9, 500, 9)])
+@pytest.mark.parametrize(
+    ("distinct", "copies", "k"), [(1, 1, 3), (1, 50, 3), (3, 1, 5), (9, 500, 9)]
+)
 def test_few_distinct_points_each_get_a_cluster(spark, distinct, copies, k):
     points = [(0.1 + number**2, 7.7) for number in range(distinct)] * copies
     model = kmeans_fit(points_frame(spark, points), k, ["x", "y"])

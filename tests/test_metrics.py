@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskframe import ClusterModel, LinearModel
 from riskframe.operators import charts, clusters, evaluation
@@ -10,7 +9,7 @@ from riskframe.operators.svm import svm_score
 
 COUNTS = "cluster_id int, normal bigint, fraud bigint"
 
-# Known results for 284,807 card payments in nine clusters: (cluster, normal, fraud), riskiest first.
+# Known results for 284,807 card payments: (cluster, normal, fraud), riskiest cluster first.
 KNOWN_CLUSTERS = [
     (5, 40, 203),
     (3, 2151, 16),
@@ -26,7 +25,12 @@ KNOWN_CLUSTERS = [
 # The metrics of flagging those clusters, and of an SVM on a fifth of the same payments.
 METRIC_NAMES = ["TP", "FP", "TN", "FN", "Accuracy", "Precision", "Recall", "F1_Score"]
 KNOWN_KMEANS_COUNTS = [203, 40, 284275, 289]
-KNOWN_KMEANS_RATES = [0.9988448317632642, 0.8353909465020576, 0.41260162601626016, 0.5523809523809524]
+KNOWN_KMEANS_RATES = [
+    0.9988448317632642,
+    0.8353909465020576,
+    0.41260162601626016,
+    0.5523809523809524,
+]
 KNOWN_SVM_COUNTS = [47, 11, 56865, 32]
 KNOWN_SVM_RATES = [0.999245017996664, 0.8103448275862069, 0.5949367088607594, 0.6861313868613138]
 
@@ -79,11 +83,13 @@ def test_exactly_forty_percent_flags_nothing(spark):
 
 def test_a_margin_of_exactly_one_half_is_not_flagged(spark):
     model = LinearModel("quarter", ("id",), np.array([4.0]), np.array([1.0]), 0.0)
-    assert svm_score(spark.range(1, 4), model).collect() == [(1, 0.25, 0), (2, 0.5, 0), (3, 0.75, 1)]
+    scored = svm_score(spark.range(1, 4), model)
+    assert scored.collect() == [(1, 0.25, 0), (2, 0.5, 0), (3, 0.75, 1)]
 
 
 def test_smallest_k_wins_a_tie_and_an_undefined_score_ranks_last(spark):
-    groups = {2: [(5, 5)], 3: [(9, 1), (8, 2)], 4: [(9, 1), (3, 7), (2, 1)], 5: [(2, 1), (3, 7), (9, 1)]}
+    uneven = [(9, 1), (3, 7), (2, 1)]
+    groups = {2: [(5, 5)], 3: [(9, 1), (8, 2)], 4: uneven, 5: uneven[::-1]}
     rows = [(f"k{k}", at, *cell) for k, cells in groups.items() for at, cell in enumerate(cells)]
     models = [ClusterModel(f"k{k}", k, ("x",), np.ones(1), np.zeros((k, 1))) for k in groups]
     scores = clusters.select_k(spark.createDataFrame(rows, f"model_name string, {COUNTS}"), models)

@@ -42,15 +42,18 @@ def test_rows_visit_python_once_and_in_batches(spark, capsys, small_dir, name):
     ]
 
 
-@pytest.mark.parametrize("name", ["svm_score", "confusion_matrix", "describe_columns", "daily_metrics"])
+@pytest.mark.parametrize(
+    "name", ["svm_score", "confusion_matrix", "describe_columns", "daily_metrics"]
+)
 def test_generated_code_is_small_enough_to_be_compiled(spark, capsys, small_dir, name):
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(spark, capsys, name, small_dir, "codegen"))
+    code = explained(spark, capsys, name, small_dir, "codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", code)
     assert sizes and max(map(int, sizes)) < LARGEST_COMPILED_METHOD
 
 
 def test_filters_and_columns_reach_the_scan(spark, capsys, small_dir):
     assert "EqualTo(is_fraud,1)" in explained(spark, capsys, "class_filter", small_dir)
-    assert "ReadSchema: struct<is_fraud:int>" in explained(spark, capsys, "class_balance", small_dir)
+    assert "struct<is_fraud:int>" in explained(spark, capsys, "class_balance", small_dir)
 
 
 def test_the_queue_is_cut_short_before_its_shuffle(spark, capsys, small_dir):

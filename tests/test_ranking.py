@@ -20,7 +20,8 @@ def areas(scored):
 def test_running_totals_equal_a_plain_window(spark, descending):
     rng = random.Random(2)
     odd = [0.0, -0.0, math.inf, -math.inf, math.nan, 5e-324, 1.0, 1.0, 1.0]
-    rows = [(rng.choice("aaab"), rng.choice([rng.gauss(0, 1), rng.choice(odd)])) for _ in range(900)]
+    values = [rng.choice([rng.gauss(0, 1), rng.choice(odd)]) for _ in range(900)]
+    rows = [(rng.choice("aaab"), value) for value in values]
     df = spark.createDataFrame(rows, "team string, x double")
     team = Window.partitionBy("team")
     expected = df.groupBy("team", "x").agg(F.count("*").alias("n"))
@@ -55,13 +56,17 @@ def test_exact_quantiles(spark, n_rows):
     ],
 )
 def test_areas_with_ties_or_one_class(spark, rows, expected):
-    assert areas(spark.createDataFrame(rows, "margin double, is_fraud int")) == pytest.approx(expected)
+    scored = spark.createDataFrame(rows, "margin double, is_fraud int")
+    assert areas(scored) == pytest.approx(expected)
 
 
 def test_areas_equal_those_of_mllib(spark):
     scored = spark.range(3000).selectExpr(
         "int(id % 9 = 0) AS is_fraud", "double(hash(id) % 200 + 150 * is_fraud) AS margin"
     )
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="margin", labelCol="is_fraud", numBins=0)
-    expected = [evaluator.setMetricName(name).evaluate(scored) for name in ("areaUnderROC", "areaUnderPR")]
+    exact = {"rawPredictionCol": "margin", "labelCol": "is_fraud", "numBins": 0}
+    expected = [
+        BinaryClassificationEvaluator(metricName=name, **exact).evaluate(scored)
+        for name in ("areaUnderROC", "areaUnderPR")
+    ]
     assert areas(scored) == pytest.approx(expected, rel=1e-12)

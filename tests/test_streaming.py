@@ -2,6 +2,7 @@
 
 import datetime
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pytest
@@ -18,7 +19,14 @@ from riskframe.streaming.centres import CentreTracker
 from riskframe.streaming.ingest import ExportIngest
 from riskframe.streaming.retraining import SvmRetraining
 from tests import brute_force, datasets
-from tests.helpers import assert_same_rows, centres_and_sizes, load_payments, matrix, run_sql, sql_for
+from tests.helpers import (
+    assert_same_rows,
+    centres_and_sizes,
+    load_payments,
+    matrix,
+    run_sql,
+    sql_for,
+)
 
 TABLES = datasets.awkward_tables()
 SCHEMAS = {"card_txns": schema.PAYMENTS_SCHEMA, "label_updates": schema.LABEL_UPDATES_SCHEMA}
@@ -127,7 +135,10 @@ def test_alerts_meet_their_verdicts_whichever_comes_first(spark, data, payments,
 @pytest.mark.parametrize("verdict_first", [False, True])
 def test_a_match_two_weeks_apart_is_found(spark, data, payments, updates, tmp_path, verdict_first):
     job = alerts.AlertOutcomes(spark, f"{tmp_path}/job", data.svm())
-    arrivals = [(payments, datasets.payment(1, days=6.5, v1=9.0)), (updates, datasets.verdict(7, 1, 20.5, 1))]
+    arrivals = [
+        (payments, datasets.payment(1, days=6.5, v1=9.0)),
+        (updates, datasets.verdict(7, 1, 20.5, 1)),
+    ]
     for inbox, row in reversed(arrivals) if verdict_first else arrivals:
         inbox.deliver([row])
         job.catch_up(payments.stream(), updates.stream())
@@ -164,14 +175,17 @@ def test_arriving_csv_files_are_ingested_once(spark, awkward_dir, tmp_path):
 
 def test_centres_follow_the_stream_week_by_week(spark, data, payments, tmp_path):
     model, rows = data.clustering(), load_payments(data.path, labelled=False)
-    points, weeks = matrix(rows) / model.deviations, (rows.received_at - datasets.MONDAY).dt.days // 7
+    points = matrix(rows) / model.deviations
+    weeks = (rows.received_at - datasets.MONDAY).dt.days // 7
     expected, ids = model.centres, np.full(len(rows), -1)
     for week in sorted(set(weeks)):
-        ids[weeks == week] = brute_force.squared_distances(points[weeks == week], expected).argmin(1)
+        now = weeks == week
+        ids[now] = brute_force.squared_distances(points[now], expected).argmin(axis=1)
         expected = brute_force.moved_to_means(points, ids, expected)
 
     in_order = sorted(TABLES["card_txns"], key=lambda row: row["received_at"])
-    job = feed_with_a_stop(lambda: CentreTracker(spark, f"{tmp_path}/job", model), payments, in_order)
+    new_job = partial(CentreTracker, spark, f"{tmp_path}/job", model)
+    job = feed_with_a_stop(new_job, payments, in_order)
 
     for table in (job.centres(), streams.stream_kmeans_update(spark, data.path)):
         centres, sizes = centres_and_sizes(table)
@@ -179,13 +193,15 @@ def test_centres_follow_the_stream_week_by_week(spark, data, payments, tmp_path)
         assert sizes == np.bincount(ids, minlength=len(expected)).tolist()
 
 
-def test_retraining_switches_once_verdicts_reveal_new_fraud(spark, data, payments, updates, tmp_path):
-    # Every fifth payment is a kind of fraud that the live model cannot see. All arrive labelled
-    # normal, and the verdicts on each week come in during the next.
+def test_model_is_switched_once_verdicts_reveal_fraud(spark, data, payments, updates, tmp_path):
+    # Every fifth payment is a kind of fraud that the live model cannot see. The first week
+    # arrives labelled normal, and the verdicts on it come in during the second.
     def week_of_payments(week):
-        ids = range(300 * week, 300 * (week + 1))
         label = 0 if week == 0 else None
-        return [datasets.payment(n, 7 * week + 1, label, v6=n % 3 + 9.0 * (n % 5 == 0)) for n in ids]
+        return [
+            datasets.payment(n, 7 * week + 1, label, v6=n % 3 + 9.0 * (n % 5 == 0))
+            for n in range(300 * week, 300 * (week + 1))
+        ]
 
     job = SvmRetraining(spark, f"{tmp_path}/job", data.svm())
     updates.deliver([datasets.verdict(n, n, 8, 1) for n in range(0, 300, 5)])

@@ -61,7 +61,8 @@ def test_fit_on_cluster_distances_reaches_the_minimum(spark, sample_dir):
     clustering = DataFolder(spark, sample_dir).clustering()
 
     def inputs(rows):
-        gaps = brute_force.squared_distances(matrix(rows) / clustering.deviations, clustering.centres)
+        points = matrix(rows) / clustering.deviations
+        gaps = brute_force.squared_distances(points, clustering.centres)
         return np.hstack([matrix(rows), np.sqrt(gaps)])
 
     train, test = sides(sample_dir)
