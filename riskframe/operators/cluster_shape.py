@@ -21,7 +21,7 @@ from riskframe.models import ClusterModel, divisors
 from riskframe.operators.clusters import kmeans_assign
 from riskframe.operators.profile import summarise_columns
 from riskframe.operators.ranking import running_totals
-from riskframe.sources.folders import store_for_reuse
+from riskframe.sources.folders import checkpointed
 from riskframe.training.passes import Fit, RowBlocks
 
 # The distance that preselects outliers is off by at most one rank in this many.
@@ -87,7 +87,7 @@ def cluster_outliers(assigned: DataFrame, top_pct: int = 1) -> DataFrame:
     for cluster_id, size, distance in clusters:
         floors[cluster_id], last_places[cluster_id] = distance, (size * top_pct + 99) // 100
 
-    far = store_for_reuse(assigned.where(F.col("distance") >= number_at(floors, "cluster_id")))
+    far = checkpointed(assigned.where(F.col("distance") >= number_at(floors, "cluster_id")))
     places = (
         running_totals(far, "distance", {"n_rows": F.count("*")}, ["cluster_id"], descending=True)
         .selectExpr("cluster_id", "distance", "cum_n_rows - n_rows + 1 AS place")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe.frames import task_count
 from riskframe.functions.metrics import named
+from riskframe.sources.folders import checkpointed
 
 RANGES_PER_TASK = 2
 
@@ -32,12 +33,12 @@ def running_totals(
     (this and all earlier values of the group) and ``all_x`` (the whole group). The value and the
     group columns must not be null.
 
-    Equal values are merged before the first shuffle and a group is spread over all the ranges that
-    its values fall in, so neither a frequent value nor a large group overloads a task. Ranges
-    depend on values alone, never on partitions, which keeps the result right when tasks are redone.
+    The rows are read once. Equal values are merged before the first shuffle and a group is spread
+    over all the ranges that its values fall in, so neither a frequent value nor a large group
+    overloads a task.
     """
-    at_value = rows.groupBy(*by, value).agg(*named(sums))
-    ranged = cut_into_ranges(at_value, value, even_cuts(rows, value), "range_no")
+    at_value = checkpointed(rows.groupBy(*by, value).agg(*named(sums)))
+    ranged = cut_into_ranges(at_value, value, even_cuts(at_value, value), "range_no")
     direction = F.desc if descending else F.asc
 
     group = Window.partitionBy(*by).orderBy(direction("range_no"))
@@ -75,8 +76,7 @@ def cut_into_ranges(df: DataFrame, value: str, cuts: Sequence[float], range_no:
     inner = sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)}) or [0.0]
     splits = [-math.inf, *inner, math.inf]
     ranges = Bucketizer(splits=splits, inputCol=value, outputCol=range_no, handleInvalid="keep")
-    # Declared never null, or a join on it would push a null check, and with it a second search and
-    # a second scan, all the way down to the source.
+    # Declared never null, or a join on it would add a null check that repeats the search.
     never_null = F.coalesce(F.col(range_no).cast("int"), F.lit(-1))
     return ranges.transform(df).withColumn(range_no, never_null)
 

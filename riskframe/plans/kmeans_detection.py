@@ -9,12 +9,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import defaults
-from riskframe.frames import collect_small, pin_small
+from riskframe.frames import collect_small, pin_small, side_by_side
 from riskframe.models import ClusterModel
 from riskframe.operators import clusters
 from riskframe.operators.evaluation import binary_metrics, confusion_cells, metrics_table
@@ -76,10 +77,14 @@ def detect_and_save(
     confusion = confusion_cells(outcomes).toDF("Class", "predicted_fraud", "count")
     metrics = metrics_table(binary_metrics(outcomes)).toDF("metric", "value")
 
-    save_result(analysis, results, "fraud_cluster_analysis", F.desc("fraud_rate_pct"), "prediction")
-    save_result(confusion, results, "kmeans_confusion_matrix")
-    save_result(metrics, results, "kmeans_metrics")
-    save_cluster_models(outcomes.sparkSession, [detection.model], f"{results}/kmeans_model")
+    spark, riskiest_first = outcomes.sparkSession, (F.desc("fraud_rate_pct"), "prediction")
+    side_by_side(
+        spark,
+        partial(save_result, analysis, results, "fraud_cluster_analysis", *riskiest_first),
+        partial(save_result, confusion, results, "kmeans_confusion_matrix"),
+        partial(save_result, metrics, results, "kmeans_metrics"),
+        partial(save_cluster_models, spark, [detection.model], f"{results}/kmeans_model"),
+    )
 
     tp, fp, tn, fn = outcomes.first()
     logger.info("clustered %d rows: %d normal, %d fraud", tp + fp + tn + fn, fp + tn, tp + fn)

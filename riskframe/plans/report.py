@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.frames import side_by_side
 from riskframe.operators import charts
 from riskframe.sources.csv_files import csv_sink, read_csv_table, result_scan
 
@@ -33,8 +34,7 @@ def run_report(spark: SparkSession, results: str, report: str, per_run: bool = F
         "svm_confusion": charts.label_confusion(confusion("svm_confusion_matrix"), by),
         "comparison": charts.comparison_long(saved_metrics(spark, results, per_run), by),
     }
-    for chart in CHARTS:
-        csv_sink(tables[chart], f"{report}/{chart}")
+    side_by_side(spark, *(partial(csv_sink, tables[name], f"{report}/{name}") for name in CHARTS))
     return read_report(spark, report, per_run)
 
 

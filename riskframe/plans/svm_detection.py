@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.defaults import MARGIN_THRESHOLD
-from riskframe.frames import cached, collect_small, pin_small
+from riskframe.frames import collect_small, pin_small, side_by_side
 from riskframe.functions.metrics import named, outcome_totals
 from riskframe.operators.curves import area_aggregates, score_points
 from riskframe.operators.evaluation import binary_metrics, confusion_cells, metrics_table
@@ -62,9 +63,14 @@ def detect_and_save(
     confusion = confusion_cells(detection.metrics).selectExpr(
         "actual AS Class", "double(predicted) AS prediction", "n_rows AS count"
     )
-    save_result(confusion, results, "svm_confusion_matrix")
-    save_result(metrics_table(detection.metrics).toDF("metric", "value"), results, "svm_metrics")
-    save_linear_models(confusion.sparkSession, [detection.fit.model], f"{results}/svm_model")
+    metrics = metrics_table(detection.metrics).toDF("metric", "value")
+    spark = metrics.sparkSession
+    side_by_side(
+        spark,
+        partial(save_result, confusion, results, "svm_confusion_matrix"),
+        partial(save_result, metrics, results, "svm_metrics"),
+        partial(save_linear_models, spark, [detection.fit.model], f"{results}/svm_model"),
+    )
     _log_class_counts(detection)
     return detection
 
@@ -86,12 +92,9 @@ def svm_detector(
     scaler = scaler_fit({"train": train, "all": df}[scale_on], features)
     fit = svm_fit(train, features, label, settings, scaler)
     scored = svm_score(test, fit.model, threshold)
-    with cached(scored.select("margin", label)) as margins:
-        totals = score_points(margins, "margin", label).agg(
-            *named(outcome_totals(F.col("margin") > threshold)), *named(area_aggregates())
-        )
-        metrics = binary_metrics(pin_small(totals))
-    return SvmDetection(fit, scored, metrics)
+    outcomes = outcome_totals(F.col("margin") > threshold)
+    totals = score_points(scored, "margin", label).agg(*named(outcomes), *named(area_aggregates()))
+    return SvmDetection(fit, scored, binary_metrics(pin_small(totals)))
 
 
 def _log_class_counts(detection: SvmDetection) -> None:

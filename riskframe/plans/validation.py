@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.frames import cached, collect_small, pin_small, small_frame
+from riskframe.frames import collect_small, pin_small, small_frame
 from riskframe.functions.buckets import hash_bucket, period_no
 from riskframe.functions.metrics import OUTCOMES, class_counts, named
 from riskframe.models import ClusterModel, LinearModel
@@ -49,8 +49,7 @@ def cross_validate_svm(
     first = F.col("fold") * len(penalties)
     own_models = F.sequence(first, first + len(penalties) - 1)
     scored = svm_score_all(folded, [fit.model for fit in fits], model_nos=own_models)
-    with cached(scored.select("model_no", "margin", label)) as margins:
-        areas = pin_small(curves.auc_pr(margins, "margin", label, by=["model_no"]))
+    areas = curves.auc_pr(scored, "margin", label, by=["model_no"])
 
     trained = small_frame(
         df.sparkSession,

@@ -45,16 +45,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def store_for_reuse(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor."""
-    return _written(df, new_work_folder(df.sparkSession, "stage"))
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
 
 
 @contextmanager
 def stored_meanwhile(df: DataFrame) -> Iterator[DataFrame]:
-    """``store_for_reuse`` for a table that is needed only within a ``with`` block."""
+    """Compute a table once into a scratch folder, for the span of a ``with`` block."""
     with scratch_folder(df.sparkSession, "stage") as folder:
-        yield _written(df, f"{folder}/rows")
+        df.write.parquet(f"{folder}/rows")
+        yield df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
 def replacing(df: DataFrame) -> DataFrameWriter:
@@ -105,11 +109,6 @@ def write_note(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
-def _written(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,12 +8,13 @@ only the weeks that its own rows touch.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from riskframe.frames import cached, collect_small
+from riskframe.frames import cached, collect_small, side_by_side
 from riskframe.functions.validity import all_finite
 from riskframe.models import ClusterModel, LinearModel
 from riskframe.operators import clusters
@@ -99,8 +100,12 @@ class AlertOutcomes(StreamJob):
             touched = weeks.weeks_of(events)
             alerts = events.where("update_id IS NULL").select(*DELIVERY_KEY, "week")
             verdicts = events.where("update_id IS NOT NULL").select(*weeks.VERDICT_COLUMNS)
-            weeks.store_first_seen(self._alerts, alerts, DELIVERY_KEY, touched, batch_no)
-            weeks.store_first_seen(self._verdicts, verdicts, ["update_id"], touched, batch_no)
+            store = partial(weeks.store_first_seen, weeks=touched, batch_no=batch_no)
+            side_by_side(
+                self.spark,
+                partial(store, self._alerts, alerts, DELIVERY_KEY),
+                partial(store, self._verdicts, verdicts, ["update_id"]),
+            )
 
         nearby = weeks.shifted(touched, range(-self._weeks_apart, self._weeks_apart + 1))
         alerts, verdicts = self._alerts.read(nearby), self._verdicts.read(nearby)

@@ -28,11 +28,10 @@ def explained(spark, capsys, name, data_dir, mode="simple"):
         "svm_best_threshold",
     ],
 )
-def test_rankings_share_one_scan_and_window_by_range(spark, capsys, small_dir, name):
+def test_rankings_work_by_range_and_do_not_scan_again(spark, capsys, small_dir, name):
     plan = explained(spark, capsys, name, small_dir)
-    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
     assert re.search(r"SortMergeJoin \[[^\]]*range_no", plan)
-    assert not re.search("Python|CartesianProduct|NestedLoop", plan)
+    assert not re.search("FileScan|Python|CartesianProduct|NestedLoop", plan)
 
 
 @pytest.mark.parametrize("name", ["kmeans_assign", "flag_by_cluster", "cluster_profiles"])
