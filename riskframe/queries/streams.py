@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.schema import SECONDS_PER_DAY
 from riskframe.sources.exports import stream_exports
 from riskframe.sources.folders import new_work_folder
-from riskframe.sources.tables import DataFolder
+from riskframe.sources.tables import FILES_PER_BATCH, DataFolder
 from riskframe.streaming import alerts, monitors
 from riskframe.streaming.centres import CentreTracker
 from riskframe.streaming.ingest import ExportIngest
@@ -20,7 +20,8 @@ HISTORY_SECONDS = 15 * SECONDS_PER_DAY
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the exports as they arrive, and sum up each file's accepted and rejected lines."""
     job = ExportIngest(spark, new_work_folder(spark, "export-ingest"))
-    job.catch_up(stream_exports(spark, DataFolder(spark, data_dir).exports_location))
+    source = DataFolder(spark, data_dir).exports_location
+    job.catch_up(stream_exports(spark, source, FILES_PER_BATCH))
     return job.file_summary()
 
 
@@ -76,7 +77,8 @@ def stream_kmeans_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the centres in use follow the stream week by week, without refitting on history."""
     data = DataFolder(spark, data_dir)
     job = CentreTracker(spark, new_work_folder(spark, "centre-tracker"), data.clustering())
-    job.catch_up(data.payment_stream())
+    # The files of a backlog are in no order of time, so the job is given all of them to sort.
+    job.catch_up(data.payment_stream(files_per_batch=None))
     return job.centres()
 
 
@@ -84,5 +86,6 @@ def stream_svm_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stream while refitting weekly; return each week's model, trial and alert count."""
     data = DataFolder(spark, data_dir)
     job = SvmRetraining(spark, new_work_folder(spark, "svm-retraining"), data.svm())
-    job.catch_up(data.payment_stream(), data.label_update_stream())
+    whole_backlog = {"files_per_batch": None}
+    job.catch_up(data.payment_stream(**whole_backlog), data.label_update_stream(**whole_backlog))
     return job.weekly_log()

@@ -14,6 +14,9 @@ from riskframe.sources.streams import stream_parquet
 LIVE_CLUSTERING = "k09"
 LIVE_SVM = "live"
 
+# A backlog is worked off in batches of this many files, so that a stop costs little.
+FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -35,18 +38,19 @@ class DataFolder:
         """Payments as delivered, including copies, resends and unusable values."""
         return self._read("card_txns", schema.PAYMENTS_SCHEMA)
 
-    def payment_stream(self) -> DataFrame:
+    def payment_stream(self, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
         """The payments as a stream."""
-        return stream_parquet(self.spark, self.location("card_txns"), schema.PAYMENTS_SCHEMA)
+        location = self.location("card_txns")
+        return stream_parquet(self.spark, location, schema.PAYMENTS_SCHEMA, files_per_batch)
 
     def label_updates(self) -> DataFrame:
         """Later verdicts on payments."""
         return self._read("label_updates", schema.LABEL_UPDATES_SCHEMA)
 
-    def label_update_stream(self) -> DataFrame:
+    def label_update_stream(self, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
         """The later verdicts as a stream."""
         location = self.location("label_updates")
-        return stream_parquet(self.spark, location, schema.LABEL_UPDATES_SCHEMA)
+        return stream_parquet(self.spark, location, schema.LABEL_UPDATES_SCHEMA, files_per_batch)
 
     def run_clusters(self) -> DataFrame:
         """The cluster tables of earlier runs."""

@@ -25,7 +25,10 @@ from riskframe.schema import FEATURES
 from riskframe.training.passes import Fit, RowBlocks
 
 MIN_DRAWS_PER_STEP = 150
-RESTARTS = 8
+
+# The attempts at starting centres, by how many candidates each compares per centre. They work on
+# the outline alone and cost no pass over the rows.
+ATTEMPTS = (1, 2, 4, 8) * 4
 OUTLINE_MAX_ITER = 20
 
 # Copies of a point are drawn together, so a table of few distinct points yields few draws. While
@@ -165,9 +168,9 @@ def from_outline(regions: Outline, k: int, seed: int, max_iter: int) -> Fit[np.n
     if len(regions.points) <= k:
         return lloyd(regions.points, max_iter, spare=regions)
     rng = np.random.default_rng((seed, k))
-    attempts = (_cluster_outline(regions, k, rng) for _ in range(RESTARTS))
-    _, centres = min(attempts, key=lambda attempt: attempt[0])
-    return lloyd(centres, max_iter, spare=regions)
+    attempts = (_settle(regions, _spread_out(regions, k, choices, rng)) for choices in ATTEMPTS)
+    best = min(attempts, key=lambda centres: regions.costs(centres).sum())
+    return lloyd(best, max_iter, spare=regions)
 
 
 def lloyd(
@@ -199,23 +202,29 @@ def lloyd(
     return centres
 
 
-def _cluster_outline(
-    regions: Outline, k: int, rng: np.random.Generator
-) -> tuple[float, np.ndarray]:
+def _spread_out(regions: Outline, k: int, choices: int, rng: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: each next centre is the best of a few regions, drawn by their cost."""
     points, weights = regions
-    centres = np.empty((k, points.shape[1]))
-    odds, gaps = weights, np.inf
-    for position in range(k):
-        centres[position] = points[rng.choice(len(points), p=odds / odds.sum())]
-        gaps = np.minimum(gaps, kernels.squared_norms(points - centres[position]))
+    centres, odds, gaps = [], weights, np.inf
+    while len(centres) < k:
+        drawn = rng.choice(points, choices if centres else 1, p=odds / odds.sum())
+        options = np.minimum(gaps, [kernels.squared_norms(points - point) for point in drawn])
+        best = (options @ weights).argmin()
+        centres.append(drawn[best])
+        gaps = options[best]
         odds = weights * gaps
+    return np.array(centres)
+
 
+def _settle(regions: Outline, centres: np.ndarray) -> np.ndarray:
+    """Lloyd's iterations on the weighted points of an outline."""
+    points, weights = regions
     ids = kernels.nearest(points, centres)
     for _ in range(OUTLINE_MAX_ITER):
-        shares = (ids == np.arange(k)[:, None]) * weights
+        shares = (ids == np.arange(len(centres))[:, None]) * weights
         sizes = shares.sum(axis=1, keepdims=True)
         np.divide(shares @ points, sizes, out=centres, where=sizes > 0)
         before, ids = ids, kernels.nearest(points, centres)
         if np.array_equal(before, ids):
             break
-    return regions.costs(centres).sum(), centres
+    return centres
