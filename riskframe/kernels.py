@@ -191,7 +191,11 @@ def silhouette_totals(
     """
     ids = nearest(points, centres)
     own = ids, np.arange(len(ids))
-    distances = np.array([squared_norms(points - mean) for mean in means]) + spreads[:, None]
+    origin = means[sizes.argmax()]
+    points, means = points - origin, means - origin
+    distances = (-2 * means) @ points.T
+    distances += squared_norms(points)
+    distances += (squared_norms(means) + spreads)[:, None]
     within = distances[own] * sizes[ids] / np.maximum(sizes[ids] - 1, 1)
     distances[own] = np.inf
     between = distances.min(axis=0)

@@ -164,10 +164,13 @@ def feature_twins(
     """One row per set of equal features that occurs under more than one key.
 
     Twins with both labels are ``conflicting``: no detector can get them all right. Twins on both
-    sides of the split are ``leaking``: they make the test side look easier than it is.
+    sides of the split are ``leaking``: they make the test side look easier than it is. Rows meet
+    by a 128-bit hash of their features, so the features themselves are not shuffled.
     """
+    values = F.expr(sqltext.column_array(features))
+    fingerprint = {f"hash_{half}": F.xxhash64(F.lit(half), values) for half in range(2)}
     return (
-        sided.groupBy(*map(sqltext.name, features))
+        sided.groupBy(*named(fingerprint))
         .agg(
             F.min(key).alias("first_key"),
             F.max(key).alias("last_key"),
@@ -176,7 +179,7 @@ def feature_twins(
             F.expr("bool_or(side = 'train') AND bool_or(side = 'test') AS leaking"),
         )
         .where("first_key < last_key")
-        .drop(*features)
+        .drop(*fingerprint)
     )
 
 

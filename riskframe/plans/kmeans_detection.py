@@ -69,7 +69,7 @@ def run_kmeans_detector(
 def detect_and_save(
     exports: IngestedExports, results: str, settings: ClusterSettings = ClusterSettings()
 ) -> ClusterDetection:
-    """Run the detector on ingested exports and save its model and three result sets."""
+    """Run the detector on ingested exports and save its three result sets, sweep and model."""
     layout = exports.layout
     detection = kmeans_detector(exports.complete(), layout.features, layout.label, settings)
     analysis = detection.risk.drop("high_risk").withColumnRenamed("cluster_id", "prediction")
@@ -83,6 +83,7 @@ def detect_and_save(
         partial(save_result, analysis, results, "fraud_cluster_analysis", *riskiest_first),
         partial(save_result, confusion, results, "kmeans_confusion_matrix"),
         partial(save_result, metrics, results, "kmeans_metrics"),
+        partial(save_result, detection.sweep.drop("model_name"), results, "kmeans_sweep", "k"),
         partial(save_cluster_models, spark, [detection.model], f"{results}/kmeans_model"),
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.defaults import MARGIN_THRESHOLD
-from riskframe.frames import collect_small, pin_small, side_by_side
+from riskframe.frames import pin_small, side_by_side, small_frame
 from riskframe.functions.metrics import named, outcome_totals
 from riskframe.operators.curves import area_aggregates, score_points
 from riskframe.operators.evaluation import binary_metrics, confusion_cells, metrics_table
@@ -27,6 +27,8 @@ from riskframe.training.svm import FittedSvm, SvmSettings, svm_fit
 
 logger = logging.getLogger(__name__)
 
+SPLIT_SCHEMA = "side string, normal bigint, fraud bigint"
+
 
 @dataclass(frozen=True)
 class SvmDetection:
@@ -55,7 +57,7 @@ def run_svm_detector(
 def detect_and_save(
     exports: IngestedExports, results: str, settings: SvmSettings = SvmSettings()
 ) -> SvmDetection:
-    """Run the detector on ingested exports and save its model and two result sets."""
+    """Run the detector on ingested exports and save its two result sets, split and model."""
     layout = exports.layout
     detection = svm_detector(
         exports.complete(), "line_id", layout.features, layout.label, settings, scale_on="all"
@@ -64,14 +66,16 @@ def detect_and_save(
         "actual AS Class", "double(predicted) AS prediction", "n_rows AS count"
     )
     metrics = metrics_table(detection.metrics).toDF("metric", "value")
-    spark = metrics.sparkSession
+    spark, counts = metrics.sparkSession, _class_counts(detection)
     side_by_side(
         spark,
         partial(save_result, confusion, results, "svm_confusion_matrix"),
         partial(save_result, metrics, results, "svm_metrics"),
+        partial(save_result, small_frame(spark, counts, SPLIT_SCHEMA), results, "svm_split"),
         partial(save_linear_models, spark, [detection.fit.model], f"{results}/svm_model"),
     )
-    _log_class_counts(detection)
+    for side, normal, fraud in counts:
+        logger.info("%s: %d normal and %d fraud rows", side, normal, fraud)
     return detection
 
 
@@ -97,13 +101,12 @@ def svm_detector(
     return SvmDetection(fit, scored, binary_metrics(pin_small(totals)))
 
 
-def _log_class_counts(detection: SvmDetection) -> None:
-    fit, (test,) = detection.fit, collect_small(detection.metrics)
+def _class_counts(detection: SvmDetection) -> list[tuple[str, int, int]]:
+    """Normal and fraud rows overall and per side, from what the fit and the metrics counted."""
+    train, test = detection.fit, detection.metrics.first()
     sides = {
-        "all": (fit.n_rows + test.n_rows, fit.n_fraud + test.n_fraud),
-        "train": (fit.n_rows, fit.n_fraud),
+        "all": (train.n_rows + test.n_rows, train.n_fraud + test.n_fraud),
+        "train": (train.n_rows, train.n_fraud),
         "test": (test.n_rows, test.n_fraud),
     }
-    for side, (n_rows, n_fraud) in sides.items():
-        logger.info("%s: %d rows, %d normal, %d fraud", side, n_rows, n_rows - n_fraud, n_fraud)
-    logger.info("flagged %d of %d test frauds and %d normal rows", test.tp, test.n_fraud, test.fp)
+    return [(side, n_rows - n_fraud, n_fraud) for side, (n_rows, n_fraud) in sides.items()]

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe.frames import cached, collect_small, side_by_side
-from riskframe.functions.validity import all_finite
 from riskframe.models import ClusterModel, LinearModel
 from riskframe.operators import clusters
-from riskframe.operators.features import assemble_vector, complete_rows, labelled_rows
+from riskframe.operators.features import assemble_vector, labelled_rows
 from riskframe.operators.svm import svm_score
-from riskframe.schema import DELIVERY_KEY, LABEL, PAYMENTS_SCHEMA
+from riskframe.schema import DELIVERY_KEY, IDENTIFIERS, LABEL, PAYMENTS_SCHEMA
 from riskframe.sources import folders
 from riskframe.sources.stored import BatchTable, WeeklyTable
 from riskframe.streaming import weeks
@@ -43,7 +42,7 @@ class SvmAlerts(StreamJob):
 
     def writer(self, payments: DataFrame) -> DataStreamWriter:
         notable = svm_score(payments, self._model).where("predicted IS DISTINCT FROM 0")
-        return notable.drop("margin", "predicted").writeStream.foreachBatch(self._store)
+        return notable.drop("predicted").writeStream.foreachBatch(self._store)
 
     def alerts(self) -> DataFrame:
         """Every alert raised so far."""
@@ -54,16 +53,13 @@ class SvmAlerts(StreamJob):
         return self._quarantine.read()
 
     def _store(self, notable: DataFrame, batch_no: int) -> None:
-        features = self._model.features
+        flagged = notable.where("margin IS NOT NULL")
+        alerts = weeks.by_week_received(flagged.select(*IDENTIFIERS, "amount", "margin"))
+        unusable = assemble_vector(notable.where("margin IS NULL"), self._model.features)
         with cached(notable):
-            scored = svm_score(complete_rows(notable, features), self._model)
-            alerts = weeks.by_week_received(
-                scored.select(*DELIVERY_KEY, "merchant_id", "amount", "margin")
-            )
             touched = weeks.weeks_of(alerts)
             weeks.store_first_seen(self._alerts, alerts, DELIVERY_KEY, touched, batch_no)
-            unusable = assemble_vector(notable.where(~all_finite(features)), features)
-            self._quarantine.write(unusable.drop("features"), batch_no)
+            self._quarantine.write(unusable.drop("margin", "features"), batch_no)
 
 
 class AlertOutcomes(StreamJob):

@@ -1,7 +1,6 @@
 """The whole jobs, from CSV exports to saved results."""
 
 import logging
-import re
 
 import numpy as np
 import pandas as pd
@@ -44,9 +43,9 @@ def test_kmeans_job_saves_tables_that_agree_with_its_rows(spark, small_dir, tmp_
     assert brute_force.share_nearest_own_mean(scaled(matrix(rows)), rows.cluster_id.values) >= 0.99
     assert (rows.predicted == (rows.groupby("cluster_id").is_fraud.transform("mean") > 0.4)).all()
 
-    variances = dict(re.findall(r"k=(\d+): fraud rate variance (\S+)", caplog.text))
-    assert list(map(int, variances)) == list(range(2, 16))
-    assert detection.model.k == int(max(variances, key=lambda k: float(variances[k])))
+    sweep = saved(tmp_path, "kmeans_sweep").set_index("k")
+    assert list(sweep.index) == list(range(2, 16))
+    assert detection.model.k == sweep.rate_variance.idxmax() == sweep.chosen.idxmax()
     assert f"{len(lines)} rows" in caplog.text
 
     analysis = saved(tmp_path, "fraud_cluster_analysis")
@@ -81,6 +80,9 @@ def test_svm_job_saves_tables_that_agree_with_its_rows(spark, sample_dir, tmp_pa
     metrics = saved(tmp_path, "svm_metrics").set_index("metric").value
     assert tuple(metrics[:4]) == brute_force.outcomes(rows.is_fraud, margins > 0.5)
     assert metrics["AUC_ROC"] == pytest.approx(brute_force.pair_auc(margins, rows.is_fraud.values))
+    split = saved(tmp_path, "svm_split").set_index("side")
+    for side, part in (("all", lines), ("train", lines[~is_test]), ("test", lines[is_test])):
+        assert list(split.loc[side]) == [(part.is_fraud == label).sum() for label in (0, 1)]
     assert list(metrics.index[-3:]) == ["F1_Score", "AUC_ROC", "AUC_PR"]
 
 

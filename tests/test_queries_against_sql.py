@@ -1,14 +1,17 @@
 """Every query whose result SQL can state returns just that, on typical, awkward and no data."""
 
+from functools import partial
+
 import pytest
 
+from riskframe.frames import side_by_side
 from riskframe.queries import all_queries
 from tests.helpers import assert_same_rows, run_sql, sql_for
 
-STATED = [name for name in all_queries() if sql_for(name)]
 
+@pytest.mark.parametrize("name", [name for name in all_queries() if sql_for(name)])
+def test_query_matches_its_sql(spark, name, sample_dir, awkward_dir, empty_dir):
+    def compare(data_dir):
+        assert_same_rows(all_queries()[name](spark, data_dir), run_sql(sql_for(name), data_dir))
 
-@pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir", "empty_dir"], indirect=True)
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, name, data_dir):
-    assert_same_rows(all_queries()[name](spark, data_dir), run_sql(sql_for(name), data_dir))
+    side_by_side(spark, *(partial(compare, path) for path in (sample_dir, awkward_dir, empty_dir)))

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.frames import broadcast_if_small, collect_small
+from riskframe.frames import broadcast_if_small, collect_small, side_by_side
 from riskframe.sources import folders
 from riskframe.sources.stored import BatchTable, KeyedTable
 
@@ -39,6 +39,13 @@ def test_collecting_more_than_expected_fails(spark):
         collect_small(spark.range(4), 3)
 
 
+def test_a_failure_among_parallel_actions_is_raised_after_all_have_run(spark):
+    finished = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
+    assert finished == [3]
+
+
 def test_only_a_short_table_is_marked_for_broadcast(spark):
     keys = spark.range(4)
     assert broadcast_if_small(keys, 3) is keys and broadcast_if_small(keys, 4) is not keys
