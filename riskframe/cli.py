@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +60,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    result = all_queries()[args.name](spark, args.data_dir)
+    query = all_queries()[args.name]
+    if args.state:
+        if "state" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{args.name} keeps no state")
+        query = partial(query, state=args.state)
+    result = query(spark, args.data_dir)
     if not args.output:
         return result
     result.write.parquet(args.output)
@@ -116,4 +123,5 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("data_dir", help="the folder with the Parquet tables")
     query.add_argument("--output", help="a new Parquet folder for the whole result")
+    query.add_argument("--state", help="where a query for loads or streams keeps its tables")
     return parser

@@ -21,8 +21,8 @@ from riskframe.models import ClusterModel, divisors
 from riskframe.operators.clusters import kmeans_assign
 from riskframe.operators.profile import summarise_columns
 from riskframe.operators.ranking import running_totals
+from riskframe.passes import Fit, RowBlocks
 from riskframe.sources.folders import checkpointed
-from riskframe.training.passes import Fit, RowBlocks
 
 # The distance that preselects outliers is off by at most one rank in this many.
 PRESELECTION_ACCURACY = 2000

@@ -21,8 +21,8 @@ from riskframe.kernels import product_totals
 from riskframe.operators.curves import concordance, score_points
 from riskframe.operators.profile import column_names, column_values, summarise_columns
 from riskframe.operators.ranking import exact_quantiles
+from riskframe.passes import RowBlocks
 from riskframe.schema import FEATURES, LABEL, SECONDS_PER_WEEK
-from riskframe.training.passes import RowBlocks
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 4000

@@ -12,7 +12,7 @@ from riskframe.frames import collect_small
 from riskframe.operators.parsing import PAYMENT_EXPORT, ExportLayout, header_names, parse_lines
 from riskframe.schema import LINES_SCHEMA
 from riskframe.sources.exports import first_header, numbered_lines, read_exports
-from riskframe.sources.folders import replacing
+from riskframe.sources.folders import replace_table
 
 logger = logging.getLogger(__name__)
 
@@ -77,7 +77,7 @@ def ingest_exports(
 ) -> IngestedExports:
     """Validate the exports at ``source`` and store them at ``target``, replacing earlier ones."""
     with numbered_lines(read_exports(spark, source)) as lines:
-        replacing(sort_lines(lines, layout, complete_only)).partitionBy("section").parquet(target)
+        replace_table(sort_lines(lines, layout, complete_only), target, partition_by=["section"])
     ingested = open_ingested(spark, target, layout)
     counts = ingested.verdict_counts()
     logger.info("lines of %s by verdict: %s", source, counts)

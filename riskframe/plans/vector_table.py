@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.features import assemble_vector, select_features
 from riskframe.schema import IDENTIFIERS, LABEL
-from riskframe.sources.folders import replacing
+from riskframe.sources.folders import replace_table
 
 
 def write_vector_table(
@@ -23,5 +23,5 @@ def write_vector_table(
     features = select_features(df, label, identifiers).columns
     section = F.when(F.col("n_bad") == 0, "vectors").otherwise("quarantine")
     rows = assemble_vector(df, features).drop(*features).withColumn("section", section)
-    replacing(rows).partitionBy("section").parquet(target)
+    replace_table(rows, target, partition_by=["section"])
     return df.sparkSession.read.schema(rows.schema).parquet(target)

@@ -2,7 +2,7 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. ``data_dir`` holds the tables
 that ``sources.tables.DataFolder`` describes. A query that stores something does so in a new folder
-under ``spark.checkpoint.dir``; to keep results in a place of your own, call the job it wraps.
+under ``spark.checkpoint.dir``; those for loads and streams also take a ``state`` folder.
 
 The ``*_sql`` module next to each one states the same results in DuckDB's SQL, for the tests.
 """

@@ -1,4 +1,7 @@
-"""Queries that fill the incrementally kept tables from a backlog of payments."""
+"""Queries that fill the incrementally kept tables from a backlog of payments.
+
+Given a ``state`` folder, a query adds the backlog to the table that is kept there.
+"""
 
 from __future__ import annotations
 
@@ -12,19 +15,21 @@ from riskframe.sources.tables import DataFolder
 DAYS_PER_LOAD = 14
 
 
-def incremental_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_scaler(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The feature scaling as of each date, kept current without rereading earlier payments."""
-    scaler = RunningScaler(spark, new_work_folder(spark, "running-scaler"))
+    state = state or new_work_folder(spark, "running-scaler")
+    scaler = RunningScaler(spark, state)
     with dated_loads(DataFolder(spark, data_dir).payments(), DAYS_PER_LOAD) as loads:
         for load in loads.values():
             scaler.add_load(load)
     return scaler.history()
 
 
-def incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_scoring(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Each payment's current score, after upserting new and resent payments load by load."""
     data = DataFolder(spark, data_dir)
-    scores = ScoreTable(spark, new_work_folder(spark, "score-table"), data.svm())
+    state = state or new_work_folder(spark, "score-table")
+    scores = ScoreTable(spark, state, data.svm())
     with dated_loads(data.payments(), DAYS_PER_LOAD) as loads:
         for load in loads.values():
             scores.add_load(load)
@@ -32,10 +37,11 @@ def incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.table.read()
 
 
-def label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_merge(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Each payment's current label, after merging late verdicts into the stored labels."""
     data = DataFolder(spark, data_dir)
-    labels = LabelTable(spark, new_work_folder(spark, "label-table"))
+    state = state or new_work_folder(spark, "label-table")
+    labels = LabelTable(spark, state)
     labels.add_payments(data.payments())
     labels.apply_updates(data.label_updates())
     return labels.labels()

@@ -1,4 +1,7 @@
-"""Queries that run a streaming job until it has caught up, and return what it stored."""
+"""Queries that run a streaming job until it has caught up, and return what it stored.
+
+Given a ``state`` folder, a query resumes from it and processes only the files that are new.
+"""
 
 from __future__ import annotations
 
@@ -17,75 +20,92 @@ from riskframe.streaming.retraining import SvmRetraining
 HISTORY_SECONDS = 15 * SECONDS_PER_DAY
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Ingest the exports as they arrive, and sum up each file's accepted and rejected lines."""
-    job = ExportIngest(spark, new_work_folder(spark, "export-ingest"))
+    state = state or new_work_folder(spark, "export-ingest")
+    job = ExportIngest(spark, state)
     source = DataFolder(spark, data_dir).exports_location
     job.catch_up(stream_exports(spark, source, FILES_PER_BATCH))
     return job.file_summary()
 
 
-def stream_svm_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_svm_alerts(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Score arriving payments with the live SVM, and raise each alert exactly once."""
     data = DataFolder(spark, data_dir)
-    job = alerts.SvmAlerts(spark, new_work_folder(spark, "svm-alerts"), data.svm())
+    state = state or new_work_folder(spark, "svm-alerts")
+    job = alerts.SvmAlerts(spark, state, data.svm())
     job.catch_up(data.payment_stream())
     return job.alerts()
 
 
-def stream_alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_outcomes(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Match alerts with the verdicts of the next 14 days: which were right, and how soon."""
     data = DataFolder(spark, data_dir)
-    job = alerts.AlertOutcomes(spark, new_work_folder(spark, "alert-outcomes"), data.svm())
+    state = state or new_work_folder(spark, "alert-outcomes")
+    job = alerts.AlertOutcomes(spark, state, data.svm())
     job.catch_up(data.payment_stream(), data.label_update_stream())
     return job.matches()
 
 
-def stream_cluster_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cluster_flags(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Learn the high-risk clusters from the first 15 days, and flag later payments in them."""
     data = DataFolder(spark, data_dir)
-    job = alerts.ClusterFlags(spark, new_work_folder(spark, "cluster-flags"), data.clustering())
+    state = state or new_work_folder(spark, "cluster-flags")
+    job = alerts.ClusterFlags(spark, state, data.clustering())
     job.learn(data.payments().where(F.col("time_s") < HISTORY_SECONDS))
     job.catch_up(data.payment_stream().where(F.col("time_s") >= HISTORY_SECONDS))
     return job.flags()
 
 
-def stream_cluster_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cluster_risk(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Keep the cluster risk table current while payments stream in."""
-    data, folder = DataFolder(spark, data_dir), new_work_folder(spark, "cluster-risk")
-    job = monitors.ClusterRiskMonitor(spark, folder, data.clustering())
+    data = DataFolder(spark, data_dir)
+    state = state or new_work_folder(spark, "cluster-risk")
+    job = monitors.ClusterRiskMonitor(spark, state, data.clustering())
     job.catch_up(data.payment_stream())
     return job.read()
 
 
-def stream_hourly_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_confusion(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """The live SVM's outcomes per hour of event time, corrected as late payments arrive."""
-    data, folder = DataFolder(spark, data_dir), new_work_folder(spark, "hourly-confusion")
-    job = monitors.HourlyConfusionMonitor(spark, folder, data.svm())
+    data = DataFolder(spark, data_dir)
+    state = state or new_work_folder(spark, "hourly-confusion")
+    job = monitors.HourlyConfusionMonitor(spark, state, data.svm())
     job.catch_up(data.payment_stream())
     return job.read()
 
 
-def stream_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_profile(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Profile arriving payments per day, so that a broken feature shows before it does harm."""
-    job = monitors.FeatureProfileMonitor(spark, new_work_folder(spark, "feature-profile"))
+    state = state or new_work_folder(spark, "feature-profile")
+    job = monitors.FeatureProfileMonitor(spark, state)
     job.catch_up(DataFolder(spark, data_dir).payment_stream())
     return job.read()
 
 
-def stream_kmeans_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kmeans_update(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Let the centres in use follow the stream week by week, without refitting on history."""
     data = DataFolder(spark, data_dir)
-    job = CentreTracker(spark, new_work_folder(spark, "centre-tracker"), data.clustering())
+    state = state or new_work_folder(spark, "centre-tracker")
+    job = CentreTracker(spark, state, data.clustering())
     # The files of a backlog are in no order of time, so the job is given all of them to sort.
     job.catch_up(data.payment_stream(files_per_batch=None))
     return job.centres()
 
 
-def stream_svm_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_svm_retraining(
+    spark: SparkSession, data_dir: str, state: str | None = None
+) -> DataFrame:
     """Score the stream while refitting weekly; return each week's model, trial and alert count."""
     data = DataFolder(spark, data_dir)
-    job = SvmRetraining(spark, new_work_folder(spark, "svm-retraining"), data.svm())
+    state = state or new_work_folder(spark, "svm-retraining")
+    job = SvmRetraining(spark, state, data.svm())
     whole_backlog = {"files_per_batch": None}
     job.catch_up(data.payment_stream(**whole_backlog), data.label_update_stream(**whole_backlog))
     return job.weekly_log()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.sources import folders
@@ -40,16 +38,8 @@ def csv_scan(spark: SparkSession, path: str, columns: str | None = None) -> Data
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Export a table as CSV files with headers, one per task, replacing an earlier export.
-
-    A location that holds anything but an earlier export is refused.
-    """
-    spark = df.sparkSession
-    foreign = folders.find(spark, f"{path}/[^_.]*")
-    foreign = [entry for entry in foreign if not posixpath.basename(entry).startswith("part-")]
-    if foreign or folders.is_file(spark, path):
-        raise FileExistsError(f"{path} holds something other than an earlier export")
-    folders.replacing(df).options(**LOSSLESS_OPTIONS).csv(path)
+    """Export a table as CSV files with headers, one per task, replacing an earlier export."""
+    folders.replace_table(df, path, "csv", **LOSSLESS_OPTIONS)
 
 
 def read_csv_table(spark: SparkSession, path: str, columns: str) -> DataFrame:

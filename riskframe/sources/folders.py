@@ -5,13 +5,22 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
 
+# What Spark and Hadoop leave next to a table's data: markers, checksums and unfinished attempts.
+BOOKKEEPING_FILES = ("_*", ".*.crc", ".spark-staging-*")
+
+# Write options under which all of a table is replaced and marked, whatever the session prefers.
+WHOLE_TABLE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -61,13 +70,22 @@ def stored_meanwhile(df: DataFrame) -> Iterator[DataFrame]:
         yield df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
-def replacing(df: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a whole table and marks it finished, whatever the session prefers."""
-    return (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+def replace_table(
+    df: DataFrame, path: str, form: str = "parquet", partition_by: Sequence[str] = (), **options
+) -> None:
+    """Write a table in place of an earlier one, and mark it finished once it is whole.
+
+    A location that holds anything but such a table is refused, so a mistyped path loses nothing.
+    """
+    file_system, location = _resolve(df.sparkSession, path)
+
+    def count(*patterns: str) -> int:
+        return len(file_system.globStatus(location.suffix(f"/{{{','.join(patterns)}}}")) or ())
+
+    own = [f"part-*.{form}*", *BOOKKEEPING_FILES, *(f"{name}=*" for name in partition_by)]
+    if file_system.isFile(location) or count(*own) < count("*"):
+        raise FileExistsError(f"{path} holds something other than an earlier {form} table")
+    df.write.save(path, form, "overwrite", list(partition_by) or None, **WHOLE_TABLE, **options)
 
 
 def is_finished(spark: SparkSession, table: str) -> bool:

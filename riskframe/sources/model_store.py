@@ -14,7 +14,7 @@ from pyspark.sql import Row, SparkSession
 from riskframe.frames import collect_small, small_frame
 from riskframe.models import ClusterModel, LinearModel
 from riskframe.schema import FEATURES
-from riskframe.sources.folders import replacing
+from riskframe.sources.folders import replace_table
 
 CLUSTER_MODELS_SCHEMA = (
     "model_name string, k int, features array<string>, deviations array<double>, "
@@ -37,7 +37,7 @@ def save_cluster_models(spark: SparkSession, models: Sequence[ClusterModel], pat
         (model.name, model.k, model.features, model.deviations.tolist(), model.centres.tolist())
         for model in models
     ]
-    replacing(small_frame(spark, rows, CLUSTER_MODELS_SCHEMA).coalesce(1)).parquet(path)
+    replace_table(small_frame(spark, rows, CLUSTER_MODELS_SCHEMA).coalesce(1), path)
 
 
 def load_cluster_models(spark: SparkSession, path: str) -> list[ClusterModel]:
@@ -57,7 +57,7 @@ def load_cluster_models(spark: SparkSession, path: str) -> list[ClusterModel]:
 def save_linear_models(spark: SparkSession, models: Sequence[LinearModel], path: str) -> None:
     """Write linear models as a table, replacing an earlier one."""
     rows = map(linear_model_row, models)
-    replacing(small_frame(spark, rows, LINEAR_MODELS_SCHEMA).coalesce(1)).parquet(path)
+    replace_table(small_frame(spark, rows, LINEAR_MODELS_SCHEMA).coalesce(1), path)
 
 
 def load_linear_models(spark: SparkSession, path: str) -> list[LinearModel]:

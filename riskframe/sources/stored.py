@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from riskframe.sources import folders
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table with one folder per numbered batch.
+    """A table with one folder per batch, numbered from 0 without gaps.
 
     Readers see only the batches that were written to their end. Writing a number again replaces
     that batch, so a batch that is replayed after a stop counts once. One writer at a time.
@@ -26,25 +27,35 @@ class BatchTable:
     columns: str
     partition_by: Sequence[str] = ()
 
-    def batch_nos(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        markers = folders.find(self.spark, f"{self.path}/batch_no=*/{folders.FINISHED_MARKER}")
-        return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
+    def n_batches(self) -> int:
+        """The number of finished batches, found by bisection rather than by listing them all."""
+
+        def is_missing(batch_no: int) -> bool:
+            return not folders.is_finished(self.spark, self._folder(batch_no))
+
+        bound = 1
+        while not is_missing(bound - 1):
+            bound *= 2
+        return bisect.bisect_left(range(bound), True, lo=bound // 2, key=is_missing)
 
     def write(self, rows: DataFrame, batch_no: int | None = None) -> None:
-        """Store a batch; without a number, after the last finished one."""
-        if batch_no is None:
-            batch_no = max(self.batch_nos(), default=-1) + 1
-        folders.replacing(rows).partitionBy(*self.partition_by).parquet(self._folder(batch_no))
-
-    def read(self, batch_nos: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches; by default of all finished ones."""
-        batch_nos = self.batch_nos() if batch_nos is None else batch_nos
-        return _read_folders(self, map(self._folder, batch_nos)).drop("batch_no")
+        """Store the next batch, or the last one again."""
+        next_no = self.n_batches()
+        if batch_no not in (None, next_no, next_no - 1):
+            raise ValueError(f"{self.path} has {next_no} batches and cannot take batch {batch_no}")
+        folder = self._folder(next_no if batch_no is None else batch_no)
+        folders.replace_table(rows, folder, partition_by=self.partition_by)
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches."""
+        return self._read(range(self.n_batches()))
 
     def read_latest(self) -> DataFrame:
         """The rows of the last finished batch, for tables whose batches are versions of a state."""
-        return self.read(self.batch_nos()[-1:])
+        return self._read(range(self.n_batches())[-1:])
+
+    def _read(self, batch_nos: range) -> DataFrame:
+        return _read_folders(self, map(self._folder, batch_nos)).drop("batch_no")
 
     def _folder(self, batch_no: int) -> str:
         return f"{self.path}/batch_no={batch_no}"
@@ -94,35 +105,34 @@ class KeyedTable:
         merge: Callable[[DataFrame], DataFrame],
         compact_after: int = 16,
     ) -> None:
-        self._upserts = BatchTable(spark, f"{path}/upserts", columns)
+        self._path = path
         self._snapshots = BatchTable(spark, f"{path}/snapshots", columns)
         self._merge = merge
         self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and update known ones. Columns that the rows lack count as null."""
-        self._upserts.write(rows)
-        if len(self._current_batches()[1]) >= self._compact_after:
+        pending = self._pending()
+        pending.write(rows)
+        if pending.n_batches() >= self._compact_after:
             self.compact()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._combine(*self._current_batches())
+        pending, snapshot = self._pending(), self._snapshots.read_latest()
+        if not pending.n_batches():
+            return snapshot
+        return self._merge(snapshot.unionByName(pending.read()))
 
     def compact(self) -> None:
         """Fold the pending upserts into a snapshot, which is then read without a shuffle."""
-        snapshot, pending = self._current_batches()
-        if pending:
-            self._snapshots.write(self._combine(snapshot, pending), pending[-1])
-
-    def _current_batches(self) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batch_nos()[-1:]
-        folded = max(snapshot, default=-1)
-        return snapshot, [number for number in self._upserts.batch_nos() if number > folded]
-
-    def _combine(self, snapshot: list[int], pending: list[int]) -> DataFrame:
-        rows = self._snapshots.read(snapshot)
-        return self._merge(rows.unionByName(self._upserts.read(pending))) if pending else rows
+        if self._pending().n_batches():
+            self._snapshots.write(self.read())
+
+    def _pending(self) -> BatchTable:
+        """The upserts that the next snapshot will take in."""
+        path = f"{self._path}/upserts/for_snapshot_{self._snapshots.n_batches()}"
+        return replace(self._snapshots, path=path)
 
 
 def _read_folders(table: BatchTable | WeeklyTable, paths: Iterable[str]) -> DataFrame:

@@ -147,7 +147,7 @@ class ClusterFlags(StreamJob):
         assigned = clusters.kmeans_assign(labelled_rows(history, self._model.features), self._model)
         risky = clusters.high_risk_clusters(clusters.cluster_class_pivot(assigned))
         rates = risky.select("cluster_id", F.col("fraud_rate_pct").alias("history_rate_pct"))
-        folders.replacing(rates).parquet(self._risky_path)
+        folders.replace_table(rates, self._risky_path)
 
     def writer(self, payments: DataFrame) -> DataStreamWriter:
         stored = self.spark.read.schema(self.RISKY_SCHEMA).parquet(self._risky_path)

@@ -16,10 +16,10 @@ from riskframe.kernels import cluster_totals
 from riskframe.models import ClusterModel
 from riskframe.operators.cluster_shape import centre_table
 from riskframe.operators.features import complete_rows
+from riskframe.passes import RowBlocks
 from riskframe.sources.loads import dated_loads
 from riskframe.sources.stored import BatchTable
 from riskframe.streaming.job import StreamJob
-from riskframe.training.passes import RowBlocks
 
 STATE_SCHEMA = (
     "folded_batch bigint, folded_week date, open_week date, week_centres array<array<double>>, "

@@ -18,8 +18,8 @@ from riskframe.frames import small_frame
 from riskframe.models import LinearModel, Scaler, divisors
 from riskframe.operators.features import scaler_fit_many
 from riskframe.operators.svm import svm_score_all
+from riskframe.passes import Fit, RowBlocks
 from riskframe.schema import LABEL
-from riskframe.training.passes import Fit, RowBlocks
 from riskframe.training.svm import BACKTRACK, STEP_SIZES
 
 MAX_ITER = 100

@@ -21,8 +21,8 @@ from riskframe import kernels
 from riskframe.defaults import INIT_STEPS, KMEANS_MAX_ITER, SEED
 from riskframe.models import ClusterModel, Scaler, divisors
 from riskframe.operators.features import scaler_fit
+from riskframe.passes import Fit, RowBlocks
 from riskframe.schema import FEATURES
-from riskframe.training.passes import Fit, RowBlocks
 
 MIN_DRAWS_PER_STEP = 150
 

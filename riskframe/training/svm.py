@@ -20,8 +20,8 @@ from riskframe import kernels
 from riskframe.defaults import SVM_MAX_ITER, SVM_PENALTY
 from riskframe.models import LinearModel, Scaler, divisors
 from riskframe.operators.features import scaler_fit, scaler_fit_many
+from riskframe.passes import Fit, RowBlocks
 from riskframe.schema import FEATURES, LABEL
-from riskframe.training.passes import Fit, RowBlocks
 
 logger = logging.getLogger(__name__)
 

@@ -7,13 +7,13 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 
 from riskframe.operators.clusters import kmeans_assign
 from riskframe.operators.features import complete_rows
+from riskframe.passes import RowBlocks
 from riskframe.plans.cluster_experiments import split_low_risk_clusters
 from riskframe.queries import clustering, fitting
 from riskframe.schema import FEATURES
 from riskframe.sources.tables import DataFolder
 from riskframe.training import mllib
 from riskframe.training.kmeans import Outline, cluster_trainer, kmeans_fit, lloyd
-from riskframe.training.passes import RowBlocks
 from tests import brute_force
 from tests.helpers import centres_and_sizes, load_payments, matrix, scaled
 

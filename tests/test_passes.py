@@ -8,9 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from riskframe import kernels
-from riskframe.training import passes
-from riskframe.training.passes import RowBlocks
+from riskframe import kernels, passes
+from riskframe.passes import RowBlocks
 from tests import brute_force
 
 SUMS = partial(kernels.product_totals, origin=np.zeros(1))

@@ -53,15 +53,19 @@ def test_only_a_short_table_is_marked_for_broadcast(spark):
 
 def test_a_replayed_batch_counts_once_and_an_unfinished_one_not_at_all(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
-    for batch_no in (9, 10, 10):
+    for batch_no in (0, 1, 2, 3, 4, 4):
         table.write(spark.range(batch_no, batch_no + 1), batch_no)
-    Path(tmp_path, "batch_no=11").mkdir()
-    Path(tmp_path, "batch_no=11", "part-00000.parquet").write_bytes(b"cut short")
+        assert table.n_batches() == batch_no + 1
+    Path(tmp_path, "batch_no=5").mkdir()
+    Path(tmp_path, "batch_no=5", "part-00000.parquet").write_bytes(b"cut short")
 
-    assert sorted(table.read().collect()) == [(9,), (10,)]
-    assert table.read_latest().collect() == [(10,)]
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4]
+    assert table.read_latest().collect() == [(4,)]
     table.write(spark.range(1))
-    assert table.batch_nos() == [9, 10, 11] and table.read().count() == 3
+    assert table.n_batches() == table.read().count() == 6
+    for out_of_turn in (0, 7):
+        with pytest.raises(ValueError, match="cannot take batch"):
+            table.write(spark.range(1), out_of_turn)
 
 
 def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path):

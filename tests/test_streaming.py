@@ -220,6 +220,15 @@ def test_model_is_switched_once_verdicts_reveal_fraud(spark, data, payments, upd
     assert (log[2].current_f1, log[2].refit_f1) == (0, 1)
 
 
+def test_a_query_with_a_state_folder_reads_only_new_files(spark, tmp_path):
+    folder, state = tmp_path / "card_txns.parquet", f"{tmp_path}/state"
+    for number in (1, 2):
+        datasets.write_table(folder / f"{number}.parquet", "card_txns", [datasets.payment(number)])
+        profile = streams.stream_feature_profile(spark, str(tmp_path), state)
+        assert {row.n_rows for row in profile.collect()} == {number}
+        (folder / f"{number}.parquet").write_bytes(b"unreadable from now on")
+
+
 def test_a_job_can_run_in_the_background(spark, data, payments, tmp_path):
     job = alerts.SvmAlerts(spark, f"{tmp_path}/job", data.svm())
     payments.deliver([datasets.payment(1, v1=9.0), datasets.payment(2)])
