@@ -9,15 +9,17 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.frames import task_count
+from riskframe.frames import collect_small, task_count
 from riskframe.functions.metrics import named
 from riskframe.sources.folders import checkpointed
 
 RANGES_PER_TASK = 2
+PROBES_PER_RANGE = 20
 
 
 def running_totals(
@@ -41,6 +43,7 @@ def running_totals(
     ranged = cut_into_ranges(at_value, value, even_cuts(at_value, value), "range_no")
     direction = F.desc if descending else F.asc
 
+    # This window sees one row per range, however large the group is.
     group = Window.partitionBy(*by).orderBy(direction("range_no"))
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -90,7 +93,12 @@ def exact_quantiles(rows: DataFrame, value: str, parts: int, by: Sequence[str] =
 
 
 def even_cuts(rows: DataFrame, value: str) -> list[float]:
-    """Cuts with about equally many rows between them, enough to keep the cluster busy."""
-    ranges = RANGES_PER_TASK * task_count(rows.sparkSession)
-    shares = [number / ranges for number in range(1, ranges)]
-    return rows.approxQuantile(value, shares, relativeError=0.25 / ranges)
+    """Cuts with about equally many rows between them, enough to keep the cluster busy.
+
+    Like Spark's own sort, this looks at a fixed number of randomly picked values per range. The
+    cuts only divide the work; no result depends on where they fall.
+    """
+    probes = PROBES_PER_RANGE * RANGES_PER_TASK * task_count(rows.sparkSession)
+    picked = rows.select(value).sample(probes / max(rows.count(), probes), seed=0)
+    values = np.sort([row[0] for row in collect_small(picked, max_rows=2 * probes)])
+    return values[PROBES_PER_RANGE::PROBES_PER_RANGE].tolist()
