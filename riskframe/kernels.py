@@ -145,18 +145,27 @@ def tally_clusters(
             )
 
 
-def cluster_totals(
-    points: np.ndarray, centres: np.ndarray, previous: np.ndarray | None = None
-) -> Totals:
-    """Per centre: its points, their summed offsets from it and their summed squared distances.
+def membership(ids: np.ndarray, n_clusters: int) -> np.ndarray:
+    """A 0/1 matrix with a row per cluster, whose product with a block sums it by cluster."""
+    return (ids == np.arange(n_clusters)[:, None]).astype(float)
+
+
+def cluster_totals(points: np.ndarray, centres: np.ndarray) -> Totals:
+    """Per centre: its points, their summed offsets from it and their summed squared distances."""
+    ids = nearest(points, centres)
+    members, offsets = membership(ids, len(centres)), points - centres[ids]
+    return members.sum(axis=1), members @ offsets, members @ squared_norms(offsets)
+
+
+def lloyd_totals(points: np.ndarray, centres: np.ndarray, previous: np.ndarray | None) -> Totals:
+    """The least that an iteration needs: each centre's points and their sum, and two overall sums.
 
-    The fourth total counts the points that were in another cluster under the ``previous`` centres.
+    These are the points' squared lengths, and how many had another of the ``previous`` centres.
     """
     ids = nearest(points, centres)
-    offsets = points - centres[ids]
-    members = (ids == np.arange(len(centres))[:, None]).astype(float)
+    members = membership(ids, len(centres))
     moved = len(ids) if previous is None else np.count_nonzero(ids != nearest(points, previous))
-    return members.sum(axis=1), members @ offsets, members @ squared_norms(offsets), np.array(moved)
+    return members.sum(axis=1), members @ points, np.vdot(points, points), np.array(moved)
 
 
 def draw_totals(

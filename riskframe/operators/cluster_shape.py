@@ -101,7 +101,7 @@ def _silhouette(model: ClusterModel) -> Fit[tuple[str, int, float, float | None]
         bound = partial(kernel, centres=model.centres, **arguments)
         return partial(kernels.on_scaled, kernel=bound, divisors=divisors(model.deviations))
 
-    sizes, offsets, costs, _ = yield in_scaled_units(kernels.cluster_totals)
+    sizes, offsets, costs = yield in_scaled_units(kernels.cluster_totals)
     n_clusters, total_cost = int(np.count_nonzero(sizes)), float(costs.sum())
     if n_clusters < 2:
         return model.name, n_clusters, total_cost, None

@@ -62,18 +62,31 @@ def curve_areas(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return points.groupBy(*by).agg(*named(area_aggregates()))
 
 
+def auc(
+    scored: DataFrame,
+    score: str = "margin",
+    label: str = LABEL,
+    by: Sequence[str] = (),
+    bins: int = 0,
+) -> DataFrame:
+    """The areas under both curves: exact, or with ``bins`` estimated from about that many."""
+    if bins:
+        return curve_areas(binned_points(scored, score, label, by, bins), by)
+    return curve_areas(score_points(scored, score, label, by), by)
+
+
 def auc_roc(
     scored: DataFrame, score: str = "margin", label: str = LABEL, by: Sequence[str] = ()
 ) -> DataFrame:
     """The exact area under the ROC curve."""
-    return curve_areas(score_points(scored, score, label, by), by).drop("auc_pr")
+    return auc(scored, score, label, by).drop("auc_pr")
 
 
 def auc_pr(
     scored: DataFrame, score: str = "margin", label: str = LABEL, by: Sequence[str] = ()
 ) -> DataFrame:
     """The exact area under the precision-recall curve."""
-    return curve_areas(score_points(scored, score, label, by), by).drop("auc_roc")
+    return auc(scored, score, label, by).drop("auc_roc")
 
 
 def binned_points(

@@ -39,13 +39,15 @@ def svm_score_all(
     """
     if model_nos is None:
         model_nos = F.sequence(F.lit(0), F.lit(len(models) - 1))
-    scored = df.withColumn("model_no", F.explode(model_nos)).withColumns(
-        {
-            "model_name": text_at([model.name for model in models], "model_no"),
-            "margin": scoring.margin_by_model(models, "model_no"),
-        }
-    )
-    return _with_prediction(scored, threshold)
+    numbered = with_model_names(df.withColumn("model_no", F.explode(model_nos)), models)
+    margin = scoring.margin_by_model(models, "model_no")
+    return _with_prediction(numbered.withColumn("margin", margin), threshold)
+
+
+def with_model_names(df: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+    """Put the ``model_name`` that belongs to each row's ``model_no`` in front."""
+    names = [model.name for model in models]
+    return df.select(text_at(names, "model_no").alias("model_name"), "*")
 
 
 def alert_reasons(

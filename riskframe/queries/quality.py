@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,25 +12,22 @@ from riskframe.frames import small_frame
 from riskframe.operators import clusters, curves, evaluation, intervals, labels
 from riskframe.operators.charts import KMEANS, SVM
 from riskframe.operators.features import assign_sides, labelled_rows
-from riskframe.operators.svm import svm_score, svm_score_all
+from riskframe.operators.svm import svm_score, svm_score_all, with_model_names
 from riskframe.plans import validation
 from riskframe.sources.tables import DataFolder
 
-PER_MODEL = ["model_name"]
-
 # What it costs to look into one alert, in the currency of the amounts.
 ALERT_COST = 5.0
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and their money by actual and predicted class, for every saved SVM."""
-    scored = _scored_by_all(spark, data_dir)
-    return evaluation.confusion_matrix(scored, by=PER_MODEL, amount="amount")
+    return _per_svm(spark, data_dir, partial(evaluation.confusion_matrix, amount="amount"))
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """True and false positives and negatives of every saved SVM."""
-    return evaluation.confusion_counts(_scored_by_all(spark, data_dir), by=PER_MODEL)
+    return _per_svm(spark, data_dir, evaluation.confusion_counts)
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +40,11 @@ def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     payments, clusterings, svms = labelled_rows(data.payments()), data.clusterings(), data.svms()
     risk = clusters.cluster_risk_table(clusters.counts_per_model(payments, clusterings))
-    by_cluster = clusters.cluster_outcomes(risk, PER_MODEL).withColumn("detector", F.lit(KMEANS))
-    by_margin = evaluation.confusion_counts(svm_score_all(payments, svms), by=PER_MODEL)
-    outcomes = by_cluster.unionByName(by_margin.withColumn("detector", F.lit(SVM)))
+    by_cluster = clusters.cluster_outcomes(risk, by=["model_name"])
+    by_margin = evaluation.confusion_counts(svm_score_all(payments, svms), by=["model_name"])
+    outcomes = by_cluster.withColumn("detector", F.lit(KMEANS)).unionByName(
+        by_margin.withColumn("detector", F.lit(SVM))
+    )
 
     names = [(KMEANS, model.name) for model in clusterings] + [(SVM, model.name) for model in svms]
     detectors = small_frame(spark, names, "detector string, model_name string")
@@ -52,7 +54,7 @@ def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved SVM's daily outcomes, with precision and recall over the trailing seven days."""
-    return evaluation.daily_metrics(_scored_by_all(spark, data_dir), by=PER_MODEL)
+    return _per_svm(spark, data_dir, evaluation.daily_metrics)
 
 
 def auc_roc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +69,12 @@ def auc_pr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_roc_pr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact areas under both curves of every saved SVM."""
-    points = curves.score_points(_scored_by_all(spark, data_dir), by=PER_MODEL)
-    return curves.curve_areas(points, PER_MODEL)
+    return _per_svm(spark, data_dir, curves.auc)
 
 
 def auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both areas of every saved SVM, estimated from score bins without ranking the payments."""
-    points = curves.binned_points(_scored_by_all(spark, data_dir), by=PER_MODEL)
-    return curves.curve_areas(points, PER_MODEL)
+    return _per_svm(spark, data_dir, partial(curves.auc, bins=1000))
 
 
 def roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +89,12 @@ def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved SVM's best cut by F1 on the train side, checked on the test side."""
-    data = DataFolder(spark, data_dir)
-    sided = assign_sides(labelled_rows(data.payments()), "txn_id")
-    return curves.best_threshold(svm_score_all(sided, data.svms()), PER_MODEL)
+    return _per_svm(spark, data_dir, curves.best_threshold)
 
 
 def svm_most_profitable_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved SVM's best cut by money: fraud amount caught, less a fixed cost per alert."""
-    return curves.most_profitable_cut(_scored_by_all(spark, data_dir), ALERT_COST, PER_MODEL)
+    return _per_svm(spark, data_dir, partial(curves.most_profitable_cut, alert_cost=ALERT_COST))
 
 
 def kmeans_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +132,9 @@ def _scored_by_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return svm_score(labelled_rows(data.payments()), data.svm())
 
 
-def _scored_by_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def _per_svm(spark: SparkSession, data_dir: str, measure: Callable[..., DataFrame]) -> DataFrame:
+    """Apply a measure to every saved SVM's scores, grouping by number, which sorts faster."""
     data = DataFolder(spark, data_dir)
-    return svm_score_all(labelled_rows(data.payments()), data.svms())
+    sided, models = assign_sides(labelled_rows(data.payments()), "txn_id"), data.svms()
+    measured = measure(svm_score_all(sided, models), by=["model_no"])
+    return with_model_names(measured, models).drop("model_no")

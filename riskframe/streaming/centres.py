@@ -88,7 +88,7 @@ class CentreTracker(StreamJob):
     ) -> CentreState:
         week_centres = np.array(state.centres if week > state.open_week else state.week_centres)
         blocks = RowBlocks(payments, self._model.features).scale(self._model.deviations)
-        joined, offsets, _, _ = blocks.total(partial(cluster_totals, centres=week_centres))
+        joined, offsets, _ = blocks.total(partial(cluster_totals, centres=week_centres))
 
         sizes = state.sizes + joined.astype(np.int64)
         pull = offsets + joined[:, None] * (week_centres - state.centres)

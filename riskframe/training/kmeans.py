@@ -145,7 +145,7 @@ def outline(middle: np.ndarray, k: int, seed: int, steps: int = INIT_STEPS) -> F
     draws = max(MIN_DRAWS_PER_STEP, 2 * k)
     points = middle[None]
     for step in itertools.count():
-        sizes, offsets, costs, _ = yield partial(kernels.cluster_totals, centres=points)
+        sizes, offsets, costs = yield partial(kernels.cluster_totals, centres=points)
         filled = sizes > 0
         if not filled.any():
             return Outline(points, np.ones(1))
@@ -183,22 +183,23 @@ def lloyd(
 
     A centre without rows stays, or with ``spare`` moves to the region that is served worst.
     """
-    previous, gain = None, np.inf
+    previous, little_gain = None, False
     for _ in range(max_iter):
-        sizes, offsets, costs, moved = yield partial(
-            kernels.cluster_totals, centres=centres, previous=previous
+        sizes, sums, squares, moved = yield partial(
+            kernels.lloyd_totals, centres=centres, previous=previous
         )
         if moved == 0:
             break
-        if moved <= settled_rows * sizes.sum() and gain <= SETTLED_COST * costs.sum():
+        if little_gain and moved <= settled_rows * sizes.sum():
             # Both figures describe the step away from these centres, so they are the settled ones.
             return previous
-        shifts = offsets / sizes.clip(min=1)[:, None]
-        gain = sizes @ kernels.squared_norms(shifts)
-        previous, centres = centres, centres + shifts
+        means = np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+        cost = squares - sizes @ kernels.squared_norms(means)
+        little_gain = sizes @ kernels.squared_norms(means - centres) <= SETTLED_COST * cost
         if spare and not sizes.all():
-            centres[sizes.argmin()] = spare.points[spare.costs(centres).argmax()]
-            gain = np.inf
+            means[sizes.argmin()] = spare.points[spare.costs(means).argmax()]
+            little_gain = False
+        previous, centres = centres, means
     return centres
 
 

@@ -95,6 +95,14 @@ def outcomes(labels, flagged):
     return tuple(int(cell.sum()) for cell in cells)
 
 
+def pr_area(scores, labels):
+    cuts = np.unique(scores)[::-1]
+    caught = np.array([labels[scores >= cut].sum() for cut in cuts])
+    precision = caught / [(scores >= cut).sum() for cut in cuts]
+    heights = (precision + np.append(precision[0], precision[:-1])) / 2
+    return np.diff(caught, prepend=0) @ heights / labels.sum()
+
+
 def pair_auc(scores, labels):
     wins = np.sign(scores[labels == 1][:, None] - scores[labels == 0])
     return (wins.mean() + 1) / 2 if wins.size else 0.0

@@ -161,7 +161,6 @@ def _random_payment(rng, txn_id):
         v1=rng.randint(-2, 2) + float(shift),
         v2=rng.randint(-2, 2) - float(shift),
         v3=float(rng.randint(0, 2)),
-        v5=0.125,
         amount=rng.choice([0.0, 1.0, 1.0, 32.0]),
     )
 
@@ -183,7 +182,8 @@ def _awkward_payments(rng):
     ]
     rows += resent + broken + special * 2 + [rows[5]] * 130
     rng.shuffle(rows)
-    return rows
+    constant = {"v5": 0.125}
+    return [row if row["v5"] is None else row | constant for row in rows]
 
 
 def _awkward_verdicts(rng):

@@ -65,8 +65,9 @@ def test_sweep_scores_every_k_and_chooses_the_most_uneven(spark, data_dir):
     assert (sweep.chosen == (sweep.k == best)).all()
 
 
-def test_seed_stability_compares_the_flags_of_each_seeds_own_fit(spark, small_dir):
-    payments = load_payments(small_dir)
+@BOTH
+def test_seed_stability_compares_the_flags_of_each_seeds_own_fit(spark, data_dir):
+    payments = load_payments(data_dir)
     points, labels = scaled(matrix(payments)), payments.is_fraud.to_numpy()
     with cluster_trainer(spark.createDataFrame(payments[list(FEATURES)])) as trainer:
         models = trainer.fit([9], seeds=[1, 2, 3, 4, 5])
@@ -75,7 +76,7 @@ def test_seed_stability_compares_the_flags_of_each_seeds_own_fit(spark, small_di
         ids = brute_force.squared_distances(points, model.centres).argmin(axis=1)
         flags.append(np.array([labels[ids == at].mean() > 0.4 for at in ids]))
 
-    rows = sorted(fitting.kmeans_seed_stability(spark, small_dir).collect())
+    rows = sorted(fitting.kmeans_seed_stability(spark, data_dir).collect())
 
     assert [row.seed for row in rows] == [1, 2, 3, 4, 5]
     assert len({row.total_cost for row in rows}) > 1
@@ -86,20 +87,22 @@ def test_seed_stability_compares_the_flags_of_each_seeds_own_fit(spark, small_di
         assert row.overlap == ((flagged & flags[0]).sum() / either if either else 1)
 
 
-def test_subclusters_split_only_the_low_risk_clusters(spark, small_dir):
-    payments = load_payments(small_dir)
-    placed = fitting.kmeans_subclusters(spark, small_dir).toPandas()
+@BOTH
+def test_subclusters_split_only_the_low_risk_clusters(spark, data_dir):
+    payments = load_payments(data_dir)
+    placed = fitting.kmeans_subclusters(spark, data_dir).toPandas()
     assert sorted(placed.txn_id) == sorted(payments.txn_id)
     rates = placed.groupby(["cluster_id", "subcluster_id"]).is_fraud.transform("mean")
     assert (placed.predicted == (rates > 0.4)).all()
 
-    model = DataFolder(spark, small_dir).clustering()
+    model = DataFolder(spark, data_dir).clustering()
     rows = split_low_risk_clusters(spark.createDataFrame(payments), model, k=4).toPandas()
     points = matrix(rows) / model.deviations
     assert (rows.cluster_id == brute_force.squared_distances(points, model.centres).argmin(1)).all()
     for _, cluster in rows.groupby("cluster_id"):
         ids = cluster.subcluster_id.to_numpy()
-        assert set(ids) == ({0} if cluster.is_fraud.mean() > 0.4 else {0, 1, 2, 3})
+        distinct = len(np.unique(points[cluster.index], axis=0))
+        assert set(ids) == set(range(1 if cluster.is_fraud.mean() > 0.4 else min(distinct, 4)))
         assert brute_force.share_nearest_own_mean(points[cluster.index], ids) >= 0.99
 
 

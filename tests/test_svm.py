@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe import Scaler
 from riskframe.operators.features import labelled_rows
 from riskframe.operators.svm import svm_score
 from riskframe.plans.validation import backtest_svm
@@ -11,7 +12,7 @@ from riskframe.queries import fitting
 from riskframe.schema import FEATURES, SECONDS_PER_WEEK
 from riskframe.sources.tables import DataFolder
 from riskframe.training import mllib
-from riskframe.training.svm import TOLERANCE, SvmSettings, svm_fit
+from riskframe.training.svm import TOLERANCE, SvmSettings, minimise_hinge, svm_fit
 from tests import brute_force, datasets
 from tests.helpers import frame, load_payments, matrix, md5_buckets, scaled
 
@@ -25,6 +26,18 @@ def sides(data_dir):
     return payments[~is_test], payments[is_test]
 
 
+def fit_alone(train, penalty):
+    """The library's fit on just these rows, fed as a single block without Spark."""
+    points = matrix(train)
+    scaler = Scaler(FEATURES, len(points), points.mean(axis=0), points.std(axis=0, ddof=1))
+    fit, totals = minimise_hinge("alone", scaler, SvmSettings(penalty)), None
+    try:
+        while True:
+            totals = fit.send(totals)(np.column_stack([points, train.is_fraud]))
+    except StopIteration as finished:
+        return finished.value.model
+
+
 def with_margins(test, scored):
     """The test payments that were delivered only once, with the margins they were given."""
     scored = scored.toPandas()
@@ -46,9 +59,10 @@ def test_fit_reaches_the_minimum(spark, data_dir):
     )
 
 
-def test_class_weighted_fit_reaches_the_balanced_minimum(spark, sample_dir):
-    train, test = sides(sample_dir)
-    test = with_margins(test, fitting.svm_class_weighted(spark, sample_dir))
+@BOTH
+def test_class_weighted_fit_reaches_the_balanced_minimum(spark, data_dir):
+    train, test = sides(data_dir)
+    test = with_margins(test, fitting.svm_class_weighted(spark, data_dir))
     model = brute_force.linear_model_behind(scaled(matrix(test), matrix(train)), test.margin)
     points, labels = scaled(matrix(train)), train.is_fraud.to_numpy()
 
@@ -57,16 +71,17 @@ def test_class_weighted_fit_reaches_the_balanced_minimum(spark, sample_dir):
     )
 
 
-def test_fit_on_cluster_distances_reaches_the_minimum(spark, sample_dir):
-    clustering = DataFolder(spark, sample_dir).clustering()
+@BOTH
+def test_fit_on_cluster_distances_reaches_the_minimum(spark, data_dir):
+    clustering = DataFolder(spark, data_dir).clustering()
 
     def inputs(rows):
         points = matrix(rows) / clustering.deviations
         gaps = brute_force.squared_distances(points, clustering.centres)
         return np.hstack([matrix(rows), np.sqrt(gaps)])
 
-    train, test = sides(sample_dir)
-    test = with_margins(test, fitting.svm_on_cluster_distances(spark, sample_dir))
+    train, test = sides(data_dir)
+    test = with_margins(test, fitting.svm_on_cluster_distances(spark, data_dir))
     model = brute_force.linear_model_behind(scaled(inputs(test), inputs(train)), test.margin)
     points, labels = scaled(inputs(train)), train.is_fraud.to_numpy()
 
@@ -75,9 +90,10 @@ def test_fit_on_cluster_distances_reaches_the_minimum(spark, sample_dir):
     )
 
 
-def test_cross_validation_trains_each_penalty_on_the_other_folds(spark, small_dir):
-    result = fitting.svm_cross_validation(spark, small_dir).toPandas()
-    payments = load_payments(small_dir)
+@pytest.mark.parametrize("data_dir", ["small_dir", "awkward_dir"], indirect=True)
+def test_cross_validation_trains_each_penalty_on_the_other_folds(spark, data_dir):
+    result = fitting.svm_cross_validation(spark, data_dir).toPandas()
+    payments = load_payments(data_dir)
     folds = md5_buckets(payments.txn_id, 3)
 
     assert len(result) == 9
@@ -88,8 +104,11 @@ def test_cross_validation_trains_each_penalty_on_the_other_folds(spark, small_di
         points, labels = scaled(matrix(train)), train.is_fraud.to_numpy()
         best = brute_force.best_svm_objective(points, labels, row.penalty)
         assert row.objective == pytest.approx(best, rel=NEAR_THE_MINIMUM)
-        assert 5 * test.is_fraud.mean() < row.auc_pr <= 1
-    assert set(result.penalty[result.chosen]) == {result.groupby("penalty").auc_pr.mean().idxmax()}
+        model = fit_alone(train, row.penalty)
+        margins = (matrix(test) * model.coefficients).sum(axis=1)
+        assert row.auc_pr == pytest.approx(brute_force.pr_area(margins, test.is_fraud.to_numpy()))
+    mean_areas = result.groupby("penalty").auc_pr.mean().sort_index(ascending=False)
+    assert set(result.penalty[result.chosen]) == {mean_areas.idxmax()}
 
 
 def test_backtest_trains_on_earlier_weeks_only(spark, small_dir):
@@ -119,9 +138,10 @@ def test_backtest_waits_for_both_classes_and_skips_empty_weeks(spark):
     assert sorted(result.select("week_no", "n_train", "n_test").collect()) == [(4, 3, 2), (9, 5, 1)]
 
 
-def test_holdout_comparison_judges_both_on_the_test_side(spark, sample_dir):
-    kmeans, svm = sorted(fitting.detector_holdout_comparison(spark, sample_dir).collect())
-    train, test = sides(sample_dir)
+@BOTH
+def test_holdout_comparison_judges_both_on_the_test_side(spark, data_dir):
+    kmeans, svm = sorted(fitting.detector_holdout_comparison(spark, data_dir).collect())
+    train, test = sides(data_dir)
     weights, intercept = brute_force.best_svm(scaled(matrix(train)), train.is_fraud.to_numpy())
     flagged = scaled(matrix(test), matrix(train)) @ weights + intercept > 0.5
 
