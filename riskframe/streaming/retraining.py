@@ -87,7 +87,8 @@ class SvmRetraining(StreamJob):
         per_week = self.scores().groupBy("week")
         volumes = per_week.agg(F.count("*").alias("n_scored"), F.sum("predicted").alias("n_alerts"))
         decisions = self._decisions.read().select("week", "model_name", *Trial._fields)
-        return decisions.join(volumes, "week", "left").fillna(0, ["n_scored", "n_alerts"])
+        log = decisions.join(volumes, "week", "left").fillna(0, ["n_scored", "n_alerts"])
+        return log.orderBy("week")
 
     def _process(self, events: DataFrame, batch_no: int) -> None:
         with cached(events):
