@@ -99,6 +99,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its file system and full path, so that it means the same on any machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)
