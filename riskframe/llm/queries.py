@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.frames import spread
-from riskframe.llm import packing, simhash
+from riskframe.frames import broadcast_if_small, spread
+from riskframe.llm import decontamination, line_chunks, packing, quality, simhash, substrings
+from riskframe.llm.documents import total_length
+from riskframe.llm.language_model import score_documents, train_language_model
 from riskframe.llm.token_counts import count_tokens
 from riskframe.llm.token_files import TokenStore
 from riskframe.llm.tokenizer import tokenizer_path
@@ -20,6 +22,7 @@ from riskframe.sources.folders import new_work_folder
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 STORED_END_ID = 2
+N_FOLDS, HELD_OUT_FOLD = 5, 1
 PACKING = packing.PackingSettings(end_id=1, sequence_length=2048)
 
 
@@ -38,6 +41,64 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_documents(spark, data_dir))
 
 
+def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words, and from which items, are ten benchmark words in a row."""
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    return decontamination.benchmark_overlap(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, its likeness to the well-labelled ones, and whether it is kept."""
+    docs = read_documents(spark, data_dir)
+    return quality.judge_documents(docs, fit_to_labels(docs, read_table(spark, data_dir, "labels")))
+
+
+def fit_to_labels(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """A quality model that trusts the documents labelled as good and not as toxic."""
+    good = labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
+    trusted = docs.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left_semi")
+    return quality.fit_quality_model(trusted, docs)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the blocks of lines that stand earlier in the corpus."""
+    return line_chunks.deduplicate_lines(read_documents(spark, data_dir))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model that has learnt from four fifths of them."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur twice in the corpus."""
+    return substrings.remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        total_length("spans").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def stored_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write all documents to a token store, and give each one's place and checksum as read back."""
     store = TokenStore(spark, folder or new_work_folder(spark, "tokens"))
