@@ -27,9 +27,9 @@ CHUNKS_SCHEMA = (
 
 @dataclass(frozen=True)
 class ChunkSettings:
-    """Where chunks start.
+    """Where chunks end.
 
-    A rolling hash runs over the hashes of ``window_lines`` lines. A chunk starts at each line whose
+    A rolling hash runs over the hashes of ``window_lines`` lines. A chunk ends with each line whose
     rolling hash is lower than those of the ``reach`` lines on either side. Chunks then have more
     than ``reach`` lines, and on average twice ``reach`` and one. Blank lines are not counted.
     """
@@ -128,10 +128,10 @@ def _chunks(settings: ChunkSettings, batches: Iterator[pa.RecordBatch]) -> Itera
 
 
 def _chunk_starts(hashes: np.ndarray, owners: np.ndarray, settings: ChunkSettings) -> np.ndarray:
-    """The first line of every text, and the lines at which the rolling hash has a local minimum."""
+    """The first line of every text, and each line after a local minimum of the rolling hash."""
     places, rolling = gram_hashes(hashes, owners, settings.window_lines)
     inner = np.arange(settings.reach, len(places) - settings.reach)
     is_lowest = owners[places[inner - settings.reach]] == owners[places[inner + settings.reach]]
     for step in range(1, settings.reach + 1):
         is_lowest &= rolling[inner] < np.minimum(rolling[inner - step], rolling[inner + step])
-    return np.union1d(np.flatnonzero(changes(owners)), places[inner[is_lowest]])
+    return np.union1d(np.flatnonzero(changes(owners)), places[inner[is_lowest]] + 1)
