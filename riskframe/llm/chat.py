@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskframe.frames import broadcast_if_small
-from riskframe.llm.documents import stored, text_bytes
+from riskframe.llm.documents import stored, text_bytes, use_small_batches
 from riskframe.llm.texts import PIECE_BYTES, pieces
 
 TURNS_PER_BLOCK = 4096
@@ -178,6 +178,7 @@ def format_conversations(
     Turns are ordered by number, with nulls last, and then by role and text. A null role or text is
     empty, repeated rows are rendered each time, and all rows with a null id are one conversation.
     """
+    use_small_batches(turns.sparkSession)
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
         _block().alias("block"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.frames import broadcast_if_small
@@ -14,6 +14,18 @@ KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 MAX_BROADCAST_KEYS = 300_000
 MAX_BROADCAST_SPANS = 300_000
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session has its own limit.
+
+    By default a batch of texts grows to 64 MB, and is held several times over in every task.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def doc_id() -> Column:
     """A document's id as a long."""
@@ -30,8 +42,15 @@ def document_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(text_bytes()).alias("text_hash")).alias("key")
 
 
+def plain_texts(docs: DataFrame) -> DataFrame:
+    """The ``doc_id`` and binary ``text`` of every row, ready for a Python task."""
+    use_small_batches(docs.sparkSession)
+    return docs.select(doc_id(), text_bytes())
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The ``key`` and binary ``text`` of every row."""
+    """The ``key`` and binary ``text`` of every row, ready for a Python task."""
+    use_small_batches(docs.sparkSession)
     return docs.select(document_key(), text_bytes())
 
 

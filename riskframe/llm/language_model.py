@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.frames import collect_small, task_count
-from riskframe.llm.documents import doc_id, stored, text_bytes
+from riskframe.llm.documents import plain_texts, stored
 from riskframe.llm.maxent import N_SYMBOLS, Features, Learner, MaxEnt, log_priors
 from riskframe.llm.texts import Spans, Texts, mix, offsets_of, pieces
 
@@ -83,7 +83,7 @@ def train_language_model(
     counts are exact; the weights also depend on the seed and on how the rows are partitioned.
     """
     spark = docs.sparkSession
-    texts = docs.select(doc_id(), text_bytes())
+    texts = plain_texts(docs)
     per_piece = texts.select("text").mapInArrow(_count_words, "word binary, shape long, n long")
     counts = stored(per_piece.groupBy("word", "shape").agg(F.sum("n").alias("n")), "word-counts")
 
@@ -117,7 +117,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
     score = partial(_score, model.features, model.listed, model.masses, weights)
-    rows = docs.select(doc_id(), text_bytes()).mapInArrow(score, PARTIAL_SCORES_SCHEMA)
+    rows = plain_texts(docs).mapInArrow(score, PARTIAL_SCORES_SCHEMA)
     rows = stored(rows.withColumn("row_no", F.monotonically_increasing_id()), "partial-scores")
     weights.destroy()
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.documents import doc_id, text_bytes
+from riskframe.llm.documents import plain_texts
 from riskframe.llm.texts import pieces
 from riskframe.llm.tokenizer import ID_TYPE, Encoder, TokenizerFile
 
@@ -61,7 +61,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
     number is a power of two. Sequence ids are unique but not consecutive.
     """
     tokenizer = TokenizerFile(docs.sparkSession, tokenizer_path)
-    texts = docs.select(doc_id(), text_bytes())
+    texts = plain_texts(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     grouped = (
         texts.withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc_id", "text"))

@@ -91,6 +91,7 @@ def judge_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     A null or empty text has no words, scores 0 and fails. Repeated rows and null ids each get
     their row.
     """
+    documents.use_small_batches(docs.sparkSession)
     measured = docs.select(documents.doc_id(), _measures(model).alias("measures"))
     base_failed, kept = _verdicts(F.col("measures"), model.settings)
     *counts, score = (F.col("measures")[name].alias(name) for name in MEASURES.names)
@@ -99,6 +100,7 @@ def judge_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def drop_rejected(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns and without a shuffle."""
+    documents.use_small_batches(docs.sparkSession)
     measured = docs.select(F.struct("*").alias("row"), _measures(model).alias("measures"))
     _, kept = _verdicts(F.col("measures"), model.settings)
     return measured.where(kept).select("row.*")
@@ -123,6 +125,7 @@ def _verdicts(measures: Column, limits: QualitySettings) -> tuple[Column, Column
 
 
 def _bucket_counts(docs: DataFrame, settings: QualitySettings) -> np.ndarray:
+    documents.use_small_batches(docs.sparkSession)
     texts = docs.select(documents.text_bytes())
     per_task = texts.mapInArrow(partial(_count_buckets, settings), "bucket bigint, n bigint")
     buckets, totals = per_task.groupBy("bucket").sum("n").toArrow().columns

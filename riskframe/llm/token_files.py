@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.frames import task_count
-from riskframe.llm.documents import doc_id, text_bytes
+from riskframe.llm.documents import doc_id, plain_texts
 from riskframe.llm.seekable import FrameReader, FrameWriter
 from riskframe.llm.texts import pieces
 from riskframe.llm.tokenizer import ID_TYPE, Encoder, TokenizerFile
@@ -64,7 +64,7 @@ class TokenStore:
             raise FileExistsError(f"{self.folder} already holds a token store")
         tokenizer = TokenizerFile(self.spark, tokenizer_path)
         order = F.asc_nulls_last("doc_id"), "text_hash"
-        texts = docs.select(doc_id(), text_bytes()).withColumn("text_hash", F.xxhash64("text"))
+        texts = plain_texts(docs).withColumn("text_hash", F.xxhash64("text"))
         in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         write = partial(_write_shards, self._shards(), tokenizer, end_id, shard_tokens)
         folders.replace_table(in_order.mapInArrow(write, INDEX_SCHEMA), f"{self.folder}/index")
