@@ -26,6 +26,12 @@ NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 INTEGER = r"[+-]?+[0-9]++"
 SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity")
 
+VERDICTS = (
+    *("header", "foreign_header"),
+    *("blank", "field_count", "bad_number", "bad_label", "incomplete", "ok"),
+)
+IRREGULAR_FILES_SCHEMA = "file_name string, field_order array<bigint>"
+
 # Column types from the narrowest to the one that holds anything.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 INT_RANK, BIGINT_RANK, DOUBLE_RANK, STRING_RANK = range(len(INFERRED_TYPES))
@@ -80,12 +86,52 @@ PAYMENT_EXPORT = ExportLayout(
 )
 
 
-def parse_lines(lines: DataFrame, layout: ExportLayout = PAYMENT_EXPORT) -> DataFrame:
+def irregular_files(lines: DataFrame, layout: ExportLayout = PAYMENT_EXPORT) -> DataFrame:
+    """The files whose first line is not the layout's header.
+
+    If it names the same columns in another order, ``field_order`` gives the field, from 1, of each
+    of the layout's columns. Otherwise that is null: the file has other columns, or no header.
+    """
+    names, expected = F.col("names"), F.array(*map(F.lit, layout.headers))
+    positions = F.transform(expected, lambda header: F.array_position(names, header))
+    uses_every_field = F.array_sort(positions) == F.sequence(F.lit(1), F.size(names).cast("bigint"))
+    return (
+        lines.where("line_no = 1")
+        .select("file_name", header_names(F.col("line_text")).alias("names"))
+        .where(names != expected)
+        .select("file_name", F.when(uses_every_field, positions).alias("field_order"))
+    )
+
+
+def parse_by_header(lines: DataFrame, irregular: DataFrame, layout: ExportLayout) -> DataFrame:
+    """Like ``parse_lines``, but with regard to the ``irregular_files``.
+
+    Fields in another order are read by name. No line of the other such files is typed; all get the
+    verdict 'foreign_header', the first one too. Every line keeps its own text.
+    """
+    fields, order = F.split("line_text", ","), F.col("field_order")
+    rearranged = F.concat_ws(",", F.transform(order, lambda at: F.get("fields", at.cast("int") - 1)))
+    as_declared = (
+        lines.join(irregular.withColumn("is_foreign", order.isNull()), "file_name", "left")
+        .withColumns({"own_text": F.col("line_text"), "fields": F.when(order.isNotNull(), fields)})
+        .withColumn(
+            "line_text",
+            F.when(F.size("fields") == len(layout.columns), rearranged).otherwise(F.col("own_text")),
+        )
+    )
+    parsed = parse_lines(as_declared, layout, is_foreign=F.col("is_foreign"))
+    restored = parsed.withColumn("line_text", F.col("own_text"))
+    return restored.drop("field_order", "is_foreign", "own_text", "fields")
+
+
+def parse_lines(
+    lines: DataFrame, layout: ExportLayout = PAYMENT_EXPORT, is_foreign: Column | bool = False
+) -> DataFrame:
     """Add each line's ``verdict`` and typed columns, which are null unless it is well-formed.
 
-    Line 1 is a 'header', or a 'foreign_header' if it names other columns than the layout. A later
-    line gets the first verdict that applies: 'blank', 'field_count', 'bad_number', 'bad_label',
-    'incomplete' (well-formed, with an empty field) or 'ok'.
+    Fields are taken in the layout's order, and line 1 as the 'header'. A later line gets the first
+    verdict that applies: 'blank', 'field_count', 'bad_number', 'bad_label', 'incomplete'
+    (well-formed, with an empty field) or 'ok'.
     """
     text = F.col("line_text")
     # Once a line matches the pattern, padding can only be at the ends of fields.
@@ -102,7 +148,7 @@ def parse_lines(lines: DataFrame, layout: ExportLayout = PAYMENT_EXPORT) -> Data
         f" AS {sqltext.name(name)}"
         for position, name in enumerate(layout.columns)
     ]
-    judged = parsed.withColumn("verdict", _verdict(layout))
+    judged = parsed.withColumn("verdict", _verdict(layout, F.lit(is_foreign)))
     return judged.selectExpr(*lines.columns, "verdict", *typed)
 
 
@@ -176,15 +222,15 @@ def _type_rank(field: Column) -> Column:
     )
 
 
-def _verdict(layout: ExportLayout) -> Column:
+def _verdict(layout: ExportLayout, is_foreign: Column) -> Column:
     text, numbers = F.col("line_text"), F.col("numbers")
     label_at, width = layout.columns.index(layout.label), len(layout.columns)
     features = F.concat(F.slice(numbers, 1, label_at), F.slice(numbers, label_at + 2, width))
     # True if a feature is infinite, otherwise null if one is null, otherwise false.
     overflows = F.arrays_overlap(features, F.expr("array(double('inf'), double('-inf'))"))
-    expected_header = F.array_join(header_names(text), ",") == ",".join(layout.headers)
     return (
-        F.when(F.col("line_no") == 1, F.when(expected_header, "header").otherwise("foreign_header"))
+        F.when(is_foreign, "foreign_header")
+        .when(F.col("line_no") == 1, "header")
         .when(numbers.isNull(), _reason_for_no_numbers(text, width))
         .when(overflows, "bad_number")
         .when(~F.col("well_formed"), "bad_label")

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.frames import collect_small
-from riskframe.operators.parsing import PAYMENT_EXPORT, ExportLayout, header_names, parse_lines
+from riskframe.frames import broadcast_if_small, collect_small
+from riskframe.operators import parsing
+from riskframe.operators.parsing import PAYMENT_EXPORT, ExportLayout
 from riskframe.schema import LINES_SCHEMA
-from riskframe.sources.exports import first_header, numbered_lines, read_exports
+from riskframe.sources.exports import first_lines, numbered_lines, read_exports
 from riskframe.sources.folders import replace_table
 
 logger = logging.getLogger(__name__)
@@ -24,21 +25,28 @@ def sorted_lines_schema(layout: ExportLayout) -> str:
     return f"{LINES_SCHEMA}, verdict string, {layout.schema}, section string"
 
 
-def sort_lines(lines: DataFrame, layout: ExportLayout, complete_only: bool = False) -> DataFrame:
+def sort_lines(
+    lines: DataFrame, irregular: DataFrame, layout: ExportLayout, complete_only: bool = False
+) -> DataFrame:
     """Parse lines and name the ``section`` each belongs in: 'typed', 'quarantine' or 'headers'.
 
     Malformed lines go to the quarantine, and with ``complete_only`` so do those with empty fields.
+    So does every line of the ``irregular`` files, unless their columns can be mapped by name.
     Written partitioned by section, one pass gives a table for each, and the three are committed
     together. A flawless line is kept as typed columns only; all others keep their text.
     """
     verdict = F.col("verdict")
     section = (
-        F.when(F.col("line_no") == 1, "headers")
+        F.when(verdict == "header", "headers")
         .when(verdict.isin(["ok"] if complete_only else ["ok", "incomplete"]), "typed")
         .otherwise("quarantine")
     )
     text = F.when(verdict != "ok", F.col("line_text"))
-    return parse_lines(lines, layout).withColumns({"line_text": text, "section": section})
+    if irregular.count():
+        parsed = parsing.parse_by_header(lines, broadcast_if_small(irregular), layout)
+    else:
+        parsed = parsing.parse_lines(lines, layout)
+    return parsed.withColumns({"line_text": text, "section": section})
 
 
 @dataclass(frozen=True)
@@ -50,7 +58,7 @@ class IngestedExports:
 
     def well_formed(self) -> DataFrame:
         """The well-formed lines as typed rows by ``line_id``, with null for an empty field."""
-        return self._as_rows("verdict IN ('ok', 'incomplete')")
+        return self._as_rows("section != 'headers' AND verdict IN ('ok', 'incomplete')")
 
     def complete(self) -> DataFrame:
         """Those of them without empty fields, which are the ones a detector can use."""
@@ -76,14 +84,15 @@ def ingest_exports(
     complete_only: bool = False,
 ) -> IngestedExports:
     """Validate the exports at ``source`` and store them at ``target``, replacing earlier ones."""
+    tally = Observation()
+    per_verdict = (F.count_if(F.col("verdict") == name).alias(name) for name in parsing.VERDICTS)
     with numbered_lines(read_exports(spark, source)) as lines:
-        replace_table(sort_lines(lines, layout, complete_only), target, partition_by=["section"])
-    ingested = open_ingested(spark, target, layout)
-    counts = ingested.verdict_counts()
-    logger.info("lines of %s by verdict: %s", source, counts)
-    if "foreign_header" in counts:
-        logger.warning("%d files name other columns than expected", counts["foreign_header"])
-    return ingested
+        judged = sort_lines(lines, parsing.irregular_files(lines, layout), layout, complete_only)
+        replace_table(judged.observe(tally, *per_verdict), target, partition_by=["section"])
+    logger.info("lines of %s by verdict: %s", source, tally.get)
+    if n_foreign := tally.get.get("foreign_header"):
+        logger.warning("quarantined %d lines of files with other columns than expected", n_foreign)
+    return open_ingested(spark, target, layout)
 
 
 def open_ingested(
@@ -94,8 +103,17 @@ def open_ingested(
 
 
 def layout_from_header(spark: SparkSession, source: str, label: str = "Class") -> ExportLayout:
-    """The layout that an export's own header declares: every column but the label is a feature."""
-    header = first_header(spark, source).select(header_names(F.col("line_text"))).first()
-    if header is None:
+    """The layout that the exports' own headers declare: every column but the label is a feature.
+
+    All files must name the same columns. The order that most of them use becomes the layout's.
+    """
+    names = parsing.header_names(F.col("line_text")).alias("names")
+    kinds = first_lines(spark, source).groupBy(names).agg(F.count("*"), F.min("file_name"))
+    headers = sorted(collect_small(kinds), key=lambda kind: (-kind[1], kind[2]))
+    if not headers:
         raise ValueError(f"{source} has no header line")
-    return ExportLayout.from_headers(header[0], label)
+    usual, _, example = headers[0]
+    for other, _, file_name in headers:
+        if sorted(other) != sorted(usual):
+            raise ValueError(f"{file_name} names other columns than {example}")
+    return ExportLayout.from_headers(usual, label)

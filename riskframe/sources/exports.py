@@ -1,7 +1,8 @@
 """CSV exports of payments as numbered lines: ``line_id, file_name, line_no, line_text``.
 
 Exports come either as the CSV files themselves or, at a location ending in ``.parquet``, as a table
-that already has one row per line. Line 1 of every file is its header.
+that already has one row per line. Line 1 of every file is its header. A file is named by its path
+below the location, so equal names in different folders stay apart.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskframe.frames import broadcast_if_small, cached, spread
 from riskframe.schema import LINES_SCHEMA
-from riskframe.sources.folders import stored_meanwhile
+from riskframe.sources.folders import root_depth, stored_meanwhile
 from riskframe.sources.streams import stream_parquet, stream_text
 
 
@@ -22,7 +23,7 @@ def read_exports(spark: SparkSession, location: str) -> DataFrame:
     """The lines at a location: a file, a folder or a glob pattern. See ``numbered_lines``."""
     if _is_line_table(location):
         return spread(spark.read.schema(LINES_SCHEMA).parquet(location))
-    return _with_origin(spark.read.text(location, lineSep="\n"))
+    return _with_origin(spark.read.text(location, lineSep="\n", recursiveFileLookup=True), location)
 
 
 def stream_exports(
@@ -31,13 +32,17 @@ def stream_exports(
     """The lines of the exports that are at, or later arrive at, a location."""
     if _is_line_table(location):
         return stream_parquet(spark, location, LINES_SCHEMA, files_per_batch)
-    return _with_origin(stream_text(spark, location, files_per_batch))
+    return _with_origin(stream_text(spark, location, files_per_batch), location)
 
 
-def first_header(spark: SparkSession, location: str) -> DataFrame:
-    """The ``line_text`` of one export's header, without reading the rest."""
-    at_the_top = "line_no = 1" if _is_line_table(location) else "split_start = 0"
-    return read_exports(spark, location).where(at_the_top).select("line_text").limit(1)
+def first_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The ``file_name`` and the first ``line_text`` of every export."""
+    lines = read_exports(spark, location)
+    if _is_line_table(location):
+        return lines.where("line_no = 1").select("file_name", "line_text")
+    tops = lines.where("split_start = 0").withColumn("read_no", F.monotonically_increasing_id())
+    first = F.min_by("line_text", "read_no").alias("line_text")
+    return tops.groupBy("file_path", "root_depth").agg(first).select(_file_name(), "line_text")
 
 
 @contextmanager
@@ -52,13 +57,13 @@ def numbered_lines(lines: DataFrame) -> Iterator[DataFrame]:
     if "line_no" in lines.columns:
         yield lines
         return
-    split = ["file_path", "split_start"]
+    split = ["file_path", "root_depth", "split_start"]
     last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split_start"))
     shift = (last_line_no - F.max("read_no")).alias("shift")
     line_no = F.col("read_no") + F.col("shift")
     with (
         stored_meanwhile(lines.withColumn("read_no", F.monotonically_increasing_id())) as stored,
-        cached(stored.groupBy(*split).agg(shift)) as shifts,
+        cached(stored.groupBy(*split).agg(shift, _file_name())) as shifts,
     ):
         yield stored.join(broadcast_if_small(shifts), split).select(
             F.xxhash64("file_name", line_no).alias("line_id"),
@@ -72,10 +77,17 @@ def _is_line_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame, location: str) -> DataFrame:
     return text.select(
         "_metadata.file_path",
-        "_metadata.file_name",
+        F.lit(root_depth(text.sparkSession, location)).alias("root_depth"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
+
+
+def _file_name() -> Column:
+    """What follows the scheme, host and root folders in a file's URI, without its escapes."""
+    root = F.format_string("^[^/]*(//[^/]*)?(/[^/]+){%d}/", "root_depth")
+    below_root = F.regexp_replace("file_path", root, "")
+    return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B"))).alias("file_name")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 FINISHED_MARKER = "_SUCCESS"
+GLOB_SIGNS = r"[*?{}\[\]\\]"
 
 # What Spark and Hadoop leave next to a table's data: markers, checksums and unfinished attempts.
 BOOKKEEPING_FILES = ("_*", ".*.crc", ".spark-staging-*")
@@ -105,6 +108,19 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def root_depth(spark: SparkSession, location: str) -> int:
+    """How many levels down lies the folder that holds all of a file, folder or glob pattern."""
+    file_system, path = _resolve(spark, location)
+    names = file_system.makeQualified(path).toUri().getPath().strip("/").split("/")
+    plain = list(itertools.takewhile(lambda name: name and not re.search(GLOB_SIGNS, name), names))
+    return len(plain) - file_system.isFile(path)
+
+
+def as_location(uri: str) -> str:
+    """The location under which Spark reads just the file that ``_metadata.file_path`` names."""
+    return re.sub(GLOB_SIGNS, r"\\\g<0>", unquote(uri))
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     file_system, path = _resolve(spark, pattern)

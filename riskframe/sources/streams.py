@@ -21,8 +21,9 @@ def stream_parquet(
 def stream_text(
     spark: SparkSession, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of text files. Only a line feed ends a line."""
-    return _reader(spark, files_per_batch).text(_as_pattern(spark, location), lineSep="\n")
+    """The lines of text files, also of those in subfolders. Only a line feed ends a line."""
+    reader = _reader(spark, files_per_batch)
+    return reader.text(_as_pattern(spark, location), lineSep="\n", recursiveFileLookup=True)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

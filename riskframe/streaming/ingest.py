@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskframe.operators import parsing
 from riskframe.operators.parsing import PAYMENT_EXPORT, ExportLayout
 from riskframe.plans.ingest import IngestedExports, sort_lines, sorted_lines_schema
 from riskframe.sources.exports import numbered_lines
@@ -16,7 +17,8 @@ from riskframe.streaming.job import StreamJob
 class ExportIngest(StreamJob):
     """Appends well-formed lines to a typed table and all others to a quarantine.
 
-    Takes the stream of ``sources.exports.stream_exports``.
+    Takes the stream of ``sources.exports.stream_exports``. Files with an irregular header are
+    remembered, since in a table of lines their other lines may come in later batches.
     """
 
     def __init__(
@@ -25,6 +27,7 @@ class ExportIngest(StreamJob):
         super().__init__(spark, folder)
         self._layout = layout
         self._lines = BatchTable(spark, f"{folder}/lines", sorted_lines_schema(layout), ["section"])
+        self._irregular = BatchTable(spark, f"{folder}/irregular", parsing.IRREGULAR_FILES_SCHEMA)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         return lines.writeStream.foreachBatch(self._store)
@@ -51,4 +54,8 @@ class ExportIngest(StreamJob):
 
     def _store(self, lines: DataFrame, batch_no: int) -> None:
         with numbered_lines(lines) as numbered:
-            self._lines.write(sort_lines(numbered, self._layout), batch_no)
+            arrived = parsing.irregular_files(numbered, self._layout)
+            if arrived.count():
+                self._irregular.write(self._irregular.read_latest().union(arrived).distinct())
+            judged = sort_lines(numbered, self._irregular.read_latest(), self._layout)
+            self._lines.write(judged, batch_no)

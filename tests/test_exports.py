@@ -11,11 +11,14 @@ from riskframe.operators.parsing import ExportLayout, parse_lines
 from riskframe.plans.ingest import ingest_exports, layout_from_header
 from riskframe.queries.shared_sql import JUDGED_LINES
 from riskframe.sources.csv_files import csv_scan, csv_sink, read_csv_table
-from riskframe.sources.exports import numbered_lines, read_exports
+from riskframe.sources.exports import numbered_lines, read_exports, stream_exports
+from riskframe.streaming.ingest import ExportIngest
 from tests import datasets
 from tests.datasets import HEADER, line
 from tests.helpers import assert_same_rows, frame, run_sql, setting
 
+SWAPPED = HEADER.replace("Time,V1,", "V1,Time,")
+
 
 def verdicts(spark, texts, *layout):
     rows = [(number, "a.csv", number + 2, text) for number, text in enumerate(texts)]
@@ -117,11 +120,82 @@ def test_a_layout_can_come_from_the_header(spark, tmp_path):
     assert exports.verdict_counts() == {"header": 1, "ok": 1, "bad_number": 1}
 
 
-def test_a_header_with_other_names_is_reported(spark, tmp_path, caplog):
-    (tmp_path / "a.csv").write_text(f"{HEADER.replace('V1,V2', 'V2,V1')}\n{line()}\n")
+def ingest_in_one_go(spark, source, target):
+    return ingest_exports(spark, source, target)
+
+
+def ingest_as_a_stream(spark, source, target):
+    job = ExportIngest(spark, target)
+    job.catch_up(stream_exports(spark, source, files_per_batch=3))
+    return job.exports()
+
+
+def write_files(folder, files):
+    for name, texts in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("\n".join(texts))
+
+
+@pytest.mark.parametrize("ingest", [ingest_in_one_go, ingest_as_a_stream])
+def test_other_headers_are_mapped_by_name_or_quarantined(spark, tmp_path, ingest):
+    foreign = {
+        "renamed.csv": [HEADER.replace("Amount", "Fee"), line("5", "6")],
+        "headerless.csv": [line("7", "8"), line("9", "10")],
+    }
+    usable = {"plain.csv": [HEADER, line("1", "2")], "swapped.csv": [SWAPPED, line("4", "3"), "4,3"]}
+    write_files(tmp_path / "in", foreign | usable)
+    exports = ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+
+    assert sorted(exports.well_formed().select("time_s", "v1").collect()) == [(1, 2), (3, 4)]
+    aside = [
+        (name, line_no, text, "foreign_header")
+        for name, texts in sorted(foreign.items())
+        for line_no, text in enumerate(texts, start=1)
+    ]
+    assert sorted(row[1:] for row in exports.quarantine().collect()) == [
+        *aside,
+        ("swapped.csv", 3, "4,3", "field_count"),
+    ]
+
+
+def test_a_file_with_other_columns_is_reported(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text(f"{HEADER},Fee\n{line()},1\n")
     with caplog.at_level(logging.WARNING):
         ingest_exports(spark, str(tmp_path / "a.csv"), str(tmp_path / "lines"))
-    assert "other columns than expected" in caplog.text
+    assert "2 lines of files with other columns than expected" in caplog.text
+
+
+def test_a_header_still_holds_for_lines_in_later_batches(spark, tmp_path):
+    source = tmp_path / "lines.parquet"
+    for number, text in enumerate([SWAPPED, line("4", "3")], start=1):
+        datasets.write_table(source / f"{number}.parquet", "txn_csv", [(number, "a", number, text)])
+        exports = ingest_as_a_stream(spark, str(source), f"{tmp_path}/out")
+    assert exports.well_formed().select("time_s", "v1").collect() == [(3, 4)]
+
+
+@pytest.mark.parametrize("pattern", ["", "/*/export.csv"])
+@pytest.mark.parametrize("ingest", [ingest_in_one_go, ingest_as_a_stream])
+def test_equal_names_in_different_folders_stay_apart(spark, tmp_path, ingest, pattern):
+    names = ["day 1/export.csv", "day+2/export.csv"]
+    write_files(tmp_path / "in box", dict.fromkeys(names, [HEADER, line()]))
+    lines = ingest(spark, f"{tmp_path}/in box{pattern}", f"{tmp_path}/out").lines.collect()
+    assert len({row.line_id for row in lines}) == 4
+    assert sorted({row.file_name for row in lines}) == names
+
+
+def test_no_single_header_decides_the_layout(spark, tmp_path):
+    write_files(tmp_path, {"a.csv": ["y,x", "1,2"], "b.csv": ["x,y", "2,1"], "c.csv": ["x,y"]})
+    assert layout_from_header(spark, str(tmp_path), label="y").headers == ("x", "y")
+    write_files(tmp_path, {"d.csv": ["z,y", "2,1"]})
+    with pytest.raises(ValueError, match="d.csv names other columns than b.csv"):
+        layout_from_header(spark, str(tmp_path), label="y")
+
+
+def test_an_export_without_text_is_read_in_splits(spark, tmp_path):
+    csv_sink(spark.range(5000).coalesce(1), str(tmp_path))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        table = read_csv_table(spark, str(tmp_path), "id bigint")
+        assert table.rdd.getNumPartitions() > 5 and table.count() == 5000
 
 
 def test_export_loses_nothing_and_replaces_the_earlier_one(spark, tmp_path):
