@@ -127,9 +127,8 @@ def points_of_bins(counts: DataFrame, score: str, by: Sequence[str] = ()) -> Dat
 
 def roc_pr_curve(scored: DataFrame, score: str = "margin", label: str = LABEL) -> DataFrame:
     """Every operating point: what flagging all rows at or above each distinct score would give."""
-    sums = {**class_counts(label), "points": F.lit(1)}
-    return running_totals(scored, score, sums, descending=True).select(
-        F.col("cum_points").alias("place"),
+    return score_points(scored, score, label).select(
+        "place",
         F.col(score).alias("cut"),
         F.col("cum_fraud").alias("tp"),
         F.col("cum_normal").alias("fp"),

@@ -1,26 +1,35 @@
 """Exact ranks and running totals over tables, or groups, that no single task could sort.
 
-A plain window sends each group through one task. Here the ordered values are cut into ranges of
-about equal size. Each range is summed up on its own, and then offset by the ranges before it.
+A plain window sends each group through one task. Here the ordered values of large groups are cut into
+ranges of about equal size. Each range is summed up on its own, and offset by the ranges before it.
 """
 
 from __future__ import annotations
 
+import bisect
 import math
+import sys
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskframe.frames import collect_small, task_count
+from riskframe.frames import cached, pin_small, task_count
+from riskframe.functions import sqltext
 from riskframe.functions.metrics import named
-from riskframe.sources.folders import checkpointed
 
 RANGES_PER_TASK = 2
 PROBES_PER_RANGE = 20
 
+# The range of a group that is not cut, and the salt of a range that is not spread.
+WHOLE_GROUP = NO_SALT = -1
+
+# A sketched quantile is off by at most one rank in this many.
+SKETCH_ACCURACY = 2000
+
 
 def running_totals(
     rows: DataFrame,
@@ -32,45 +41,52 @@ def running_totals(
     """One row per group and distinct value, with sums at, up to and over all values.
 
     For each aggregate ``x`` in ``sums`` the result has ``x`` (the rows with this value), ``cum_x``
-    (this and all earlier values of the group) and ``all_x`` (the whole group). The value and the
-    group columns must not be null.
+    (this and all earlier values of the group) and ``all_x`` (the whole group). ``place`` numbers
+    the values from 1. The aggregates must add up over parts of the rows, as counts and sums do. The
+    value must not be null, and rows without a group are left out.
 
-    The rows are read once. Equal values are merged before the first shuffle and a group is spread
-    over all the ranges that its values fall in, so neither a frequent value nor a large group
-    overloads a task.
+    One scan places the ranges, and a second feeds the only large shuffle, from which the offsets
+    are taken too. A frequent value has a range of its own that is spread over many tasks, so
+    neither it nor a large group overloads one. Nothing is stored.
     """
-    at_value = checkpointed(rows.groupBy(*by, value).agg(*named(sums)))
-    ranged = cut_into_ranges(at_value, value, even_cuts(at_value, value), "range_no")
+    part, names = [*by, "range_no", "salt"], [*sums, "place"]
     direction = F.desc if descending else F.asc
-
-    # This window sees one row per range, however large the group is.
-    group = Window.partitionBy(*by).orderBy(direction("range_no"))
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        ranged.groupBy(*by, "range_no")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .select(
-            *by,
-            "range_no",
-            *(F.sum(name).over(earlier).alias(f"before_{name}") for name in sums),
-            *(F.sum(name).over(whole).alias(f"all_{name}") for name in sums),
-        )
+    # A filter on an aggregate stays above the shuffle, so both uses of the rows share that shuffle.
+    is_cut = (F.max("range_no") != WHOLE_GROUP).alias("is_cut")
+    at_value = (
+        with_ranges(rows, value, by)
+        .repartition(*part)
+        .groupBy(*part, value)
+        .agg(*named(sums), F.lit(1).cast("bigint").alias("place"), is_cut)
     )
 
-    in_range = (
-        Window.partitionBy(*by, "range_no")
-        .orderBy(direction(value))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_part = Window.partitionBy(*part).orderBy(direction(value))
+    so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = at_value.select(
+        "*",
+        *(F.sum(name).over(so_far).alias(f"within_{name}") for name in names),
+        *(F.sum(name).over(_whole(in_part)).alias(f"part_{name}") for name in sums),
     )
-    within = ranged.withColumns({f"within_{name}": F.sum(name).over(in_range) for name in sums})
+
+    def unless_spread(column: str, name: str) -> Column:
+        return F.expr(f"if(salt = {NO_SALT}, {column}, range_{name})")
+
+    def up_to_here(name: str) -> Column:
+        return unless_spread(f"within_{name}", name) + F.expr(f"coalesce(before_{name}, 0)")
+
     # The window leaves the rows partitioned and sorted just as a merge join needs them.
-    return within.join(offsets.hint("merge"), [*by, "range_no"]).select(
-        *by,
-        value,
-        *sums,
-        *(F.expr(f"within_{name} + coalesce(before_{name}, 0) AS cum_{name}") for name in sums),
-        *(f"all_{name}" for name in sums),
+    offsets = _range_offsets(at_value.where("is_cut"), list(sums), by, direction("range_no"))
+    return (
+        within.join(offsets.hint("merge"), part, "left")
+        .where(f"salt = {NO_SALT} OR range_place IS NOT NULL")
+        .select(
+            *by,
+            value,
+            *(unless_spread(name, name).alias(name) for name in sums),
+            *(up_to_here(name).alias(f"cum_{name}") for name in sums),
+            *(F.coalesce(f"group_{name}", f"part_{name}").alias(f"all_{name}") for name in sums),
+            up_to_here("place").alias("place"),
+        )
     )
 
 
@@ -85,20 +101,103 @@ def cut_into_ranges(df: DataFrame, value: str, cuts: Sequence[float], range_no:
 
 
 def exact_quantiles(rows: DataFrame, value: str, parts: int, by: Sequence[str] = ()) -> DataFrame:
-    """The distinct values among each group's ceil(j * n / parts)-th smallest, for 0 < j < parts."""
-    totals = running_totals(rows, value, {"n_rows": F.count("*")}, by)
-    passed = F.expr(f"least({parts} * cum_n_rows DIV all_n_rows, {parts - 1})")
-    passed_before = F.expr(f"{parts} * (cum_n_rows - n_rows) DIV all_n_rows")
-    return totals.where(passed > passed_before).select(*by, value)
+    """The distinct values among each group's ceil(j * n / parts)-th smallest, for 0 < j < parts.
+
+    The groups must be few. Only the values close to a quantile are ranked.
+    """
+    passed = F.expr(f"least({parts} * cum_n DIV all_n, {parts - 1})")
+    passed_before = F.expr(f"{parts} * (cum_n - n) DIV all_n")
+    with cached(_near_quantiles(rows, value, parts, by)) as counts:
+        totals = running_totals(counts, value, {"n": F.sum("count")}, by)
+        return pin_small(totals.where(passed > passed_before).select(*by, value))
+
 
+def exact_medians(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """The ``median`` of each of a few groups; for an even count, the mean of the middle two."""
+    in_the_middle = "2 * cum_n >= all_n AND 2 * (cum_n - n) <= all_n"
+    low, high = F.min(value), F.max(value)
+    median = F.when(low == high, low).otherwise(low / 2 + high / 2).alias("median")
+    with cached(_near_quantiles(rows, value, 2, by)) as counts:
+        totals = running_totals(counts, value, {"n": F.sum("count")}, by)
+        return pin_small(totals.where(in_the_middle).groupBy(*by).agg(median))
 
-def even_cuts(rows: DataFrame, value: str) -> list[float]:
-    """Cuts with about equally many rows between them, enough to keep the cluster busy.
 
-    Like Spark's own sort, this looks at a fixed number of randomly picked values per range. The
-    cuts only divide the work; no result depends on where they fall.
+def with_ranges(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Add a ``range_no`` and a ``salt`` that divide the large groups into parts of bounded size.
+
+    Like Spark's own sort, this looks at a fixed number of randomly picked rows per range. They only
+    divide the work; no result depends on them.
     """
-    probes = PROBES_PER_RANGE * RANGES_PER_TASK * task_count(rows.sparkSession)
-    picked = rows.select(value).sample(probes / max(rows.count(), probes), seed=0)
-    values = np.sort([row[0] for row in collect_small(picked, max_rows=2 * probes)])
-    return values[PROBES_PER_RANGE::PROBES_PER_RANGE].tolist()
+    for column in by:
+        rows = rows.where(F.col(column).isNotNull())
+    # Adding zero turns -0.0 into 0.0, which a binary search would otherwise tell apart.
+    rows, group = rows.withColumn(value, F.col(value) + 0.0), F.xxhash64(F.lit(0), *by)
+    probes = _probes(rows.select(group.alias("group"), value))
+    sizes = Counter(probe.group for probe in probes)
+    large = {key for key, size in sizes.items() if size >= PROBES_PER_RANGE}
+    values = np.sort([probe[value] for probe in probes if probe.group in large]).tolist()
+    finite = list(filter(math.isfinite, values))
+    frequent = [x for x, count in Counter(finite).items() if count >= PROBES_PER_RANGE]
+    after = {x: math.nextafter(x, math.inf) for x in frequent if x < sys.float_info.max}
+    cuts = sorted({*finite[PROBES_PER_RANGE::PROBES_PER_RANGE], *after, *after.values()})
+
+    range_no = F.when(group.isin(large), F.col("range_no")).otherwise(WHOLE_GROUP)
+    is_spread = F.col("range_no").isin([bisect.bisect(cuts, x) for x in after])
+    return (
+        cut_into_ranges(rows, value, cuts, "range_no")
+        .withColumn("range_no", range_no)
+        .withColumn("salt", F.when(is_spread, F.spark_partition_id()).otherwise(NO_SALT))
+    )
+
+
+def _probes(rows: DataFrame) -> list[Row]:
+    """The rows with the lowest random draws, enough to keep the cluster busy, from a single scan."""
+    spark = rows.sparkSession
+    n_probes = PROBES_PER_RANGE * RANGES_PER_TASK * task_count(spark)
+    cores = spark.sparkContext.defaultParallelism
+    # A task offers only the draws that are low for the number of rows that it has read so far.
+    rows_read = F.monotonically_increasing_id() % (1 << 33)
+    drawn = rows.coalesce(cores).withColumns({"draw": F.rand(0), "rows_read": rows_read})
+    offered = drawn.where(F.col("draw") * F.col("rows_read") < 2 * n_probes / cores)
+    return offered.orderBy("draw").take(n_probes)
+
+
+def _range_offsets(
+    at_value: DataFrame, sums: Sequence[str], by: Sequence[str], order: Column
+) -> DataFrame:
+    """Per range: its own sums, those before it and those of its group, under its lowest salt."""
+    n_values = F.when(F.min("salt") == NO_SALT, F.count("*")).otherwise(1).alias("range_place")
+    own_sums = (F.sum(name).alias(f"range_{name}") for name in sums)
+    ranges = at_value.groupBy(*by, "range_no").agg(F.min("salt").alias("salt"), n_values, *own_sums)
+    # This window sees one row per range, however large the group is.
+    group = Window.partitionBy(*by).orderBy(order)
+    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    return ranges.select(
+        "*",
+        *(F.sum(f"range_{name}").over(earlier).alias(f"before_{name}") for name in (*sums, "place")),
+        *(F.sum(f"range_{name}").over(_whole(group)).alias(f"group_{name}") for name in sums),
+    )
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _near_quantiles(rows: DataFrame, value: str, parts: int, by: Sequence[str]) -> DataFrame:
+    """Few values with their ``count``, whose quantiles are those of the rows.
+
+    A sketch, with room for its error, brackets every quantile. A value outside the brackets is
+    lowered to the end of the one below it, where it merges with its like before the shuffle.
+    """
+    slack = 2 / SKETCH_ACCURACY
+    shares = np.clip(np.arange(1, parts)[:, None] / parts + [-slack, slack], 0, 1).ravel()
+    ends = F.percentile_approx(value, F.expr(sqltext.number_array(shares)), SKETCH_ACCURACY)
+    keyed, group = rows.withColumn("table_no", F.lit(0)), ["table_no", *by]
+    sketches = keyed.coalesce(task_count(rows.sparkSession)).groupBy(*group)
+    x, end = F.col(value), F.col("ends")
+    lowered = (F.when(x >= end[at], F.least(x, end[at + 1])) for at in range(0, len(shares), 2))
+    return (
+        keyed.join(F.broadcast(pin_small(sketches.agg(ends.alias("ends")))), group)
+        .groupBy(*by, F.greatest(F.lit(-math.inf), *lowered).alias(value))
+        .count()
+    )

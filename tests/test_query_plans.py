@@ -28,10 +28,11 @@ def explained(spark, capsys, name, data_dir, mode="simple"):
         "svm_best_threshold",
     ],
 )
-def test_rankings_work_by_range_and_do_not_scan_again(spark, capsys, small_dir, name):
+def test_rankings_work_by_range_from_one_shared_shuffle(spark, capsys, small_dir, name):
     plan = explained(spark, capsys, name, small_dir)
     assert re.search(r"SortMergeJoin \[[^\]]*range_no", plan)
-    assert not re.search("FileScan|Python|CartesianProduct|NestedLoop", plan)
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+    assert not re.search("ExistingRDD|Python|CartesianProduct|NestedLoop", plan)
 
 
 @pytest.mark.parametrize("name", ["kmeans_assign", "flag_by_cluster", "cluster_profiles"])

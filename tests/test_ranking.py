@@ -21,26 +21,40 @@ def test_running_totals_equal_a_plain_window(spark, descending):
     rng = random.Random(2)
     odd = [0.0, -0.0, math.inf, -math.inf, math.nan, 5e-324, 1.0, 1.0, 1.0]
     values = [rng.choice([rng.gauss(0, 1), rng.choice(odd)]) for _ in range(900)]
-    rows = [(rng.choice("aaab"), value) for value in values]
+    rows = [(rng.choice(["a", "a", "b", f"small{at % 60}"]), x) for at, x in enumerate(values)]
     df = spark.createDataFrame(rows, "team string, x double")
     team = Window.partitionBy("team")
     expected = df.groupBy("team", "x").agg(F.count("*").alias("n"))
     so_far = team.orderBy(F.desc("x") if descending else "x")
+    totals = {"cum_n": F.sum("n").over(so_far), "all_n": F.sum("n").over(team)}
 
     assert_same_rows(
         ranking.running_totals(df, "x", {"n": F.count("*")}, ["team"], descending),
-        expected.withColumns({"cum_n": F.sum("n").over(so_far), "all_n": F.sum("n").over(team)}),
+        expected.withColumns(totals | {"place": F.count("*").over(so_far)}),
     )
 
 
 def test_no_range_is_large_even_if_a_third_of_the_rows_tie(spark):
     df = spark.range(90_000).selectExpr("if(id % 3 = 0, 1e9, 1e9 + exp(id / 9000)) AS x")
-    ranged = ranking.cut_into_ranges(df.distinct(), "x", ranking.even_cuts(df, "x"), "range_no")
-    sizes = [row["count"] for row in ranged.groupBy("range_no").count().collect()]
-    assert len(sizes) >= 10 and max(sizes) < 2 * 90_000 / len(sizes)
+    parts = ranking.with_ranges(df, "x", by=[]).groupBy("range_no", "salt").count()
+    sizes = [row["count"] for row in parts.collect()]
+    assert len(sizes) >= 20 and max(sizes) <= 30_000 / df.rdd.getNumPartitions()
 
 
-@pytest.mark.parametrize("n_rows", [1, 3, 10, 101])
+def test_only_large_groups_are_cut_into_ranges(spark):
+    df = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS shop", "double(id) AS x")
+    ranges = ranking.with_ranges(df, "x", by=["shop"]).select("shop", "range_no").distinct()
+    (cut,) = ranges.groupBy("shop").count().where("count > 1").collect()
+    assert cut.shop == -1 and cut["count"] >= 8
+
+
+@pytest.mark.parametrize("n_rows", [1, 2, 7, 10, 60_000, 60_001])
+def test_exact_medians(spark, n_rows):
+    values = spark.range(n_rows).selectExpr("pow(hash(id) % 9000, 3) AS x")
+    assert ranking.exact_medians(values, "x").first().median == values.toPandas().x.median()
+
+
+@pytest.mark.parametrize("n_rows", [1, 3, 10, 101, 200_003])
 def test_exact_quantiles(spark, n_rows):
     values = spark.range(1, n_rows + 1).selectExpr("double(id) AS x")
     found = sorted(row.x for row in ranking.exact_quantiles(values, "x", 10).collect())
