@@ -26,42 +26,47 @@ from riskframe.sources.stored import BatchTable, KeyedTable
 class RunningScaler:
     """Each feature's mean and deviation over all complete payments received up to each date.
 
-    The state has a row per date and feature, with that day's moments next to the running ones.
+    The state has a row per load, date and feature, with the moments of just those rows.
     """
 
     STATE_SCHEMA = (
-        "load_date date, feature string, n_rows bigint, mean double, deviation double, "
-        "day struct<n_values: bigint, mean: double, stddev: double>"
+        "load_id string, load_date date, feature string, n_values bigint, mean double, stddev double"
     )
 
     def __init__(self, spark: SparkSession, path: str, features: Sequence[str] = FEATURES) -> None:
         self._states = BatchTable(spark, path, self.STATE_SCHEMA)
         self._features = tuple(features)
 
-    def add_load(self, payments: DataFrame) -> None:
-        """Fold in a load that covers whole dates. A date that comes again replaces itself."""
+    def add_load(self, payments: DataFrame, load_id: str | None = None) -> None:
+        """Fold in a load. Its rows are added to what other loads brought for the same dates.
+
+        A load that comes again counts once. It is known by its id or, without one, by a checksum
+        of its rows of each date.
+        """
         dated = complete_rows(payments, self._features).withColumn(
             "load_date", F.col("received_at").cast("date")
         )
-        loaded = summarise_columns(dated, self._features, by=["load_date"]).selectExpr(
-            "load_date", "column_name AS feature", "(n_values, mean, stddev) AS day", "true AS new"
-        )
-        stored = self._states.read_latest().selectExpr("load_date", "feature", "day", "false")
-        newest = F.max_by("day", "new").alias("day")
-        days = loaded.union(stored).groupBy("load_date", "feature").agg(newest)
-        running = pooled_moments(Window.partitionBy("feature").orderBy("load_date"))
-        self._states.write(
-            days.select("*", "day.*").select(
-                *days.columns,
-                running.n_values.alias("n_rows"),
-                running.mean.alias("mean"),
-                running.stddev.alias("deviation"),
-            )
-        )
+        loaded = summarise_columns(dated, self._features, by=["load_date"])
+        if load_id is None:
+            checksum = F.sum(F.xxhash64("*").cast("decimal(38)")).cast("string").alias("load_id")
+            loaded = loaded.join(dated.groupBy("load_date").agg(checksum), "load_date")
+        else:
+            loaded = loaded.withColumn("load_id", F.lit(load_id))
+        stored = self._states.read_latest()
+        loaded = loaded.withColumnRenamed("column_name", "feature").select(stored.columns)
+        self._states.write(stored.union(loaded).dropDuplicates(["load_id", "load_date", "feature"]))
 
     def history(self) -> DataFrame:
         """The running ``n_rows``, ``mean`` and ``deviation`` per date and feature."""
-        return self._states.read_latest().drop("day")
+        running = pooled_moments(Window.partitionBy("feature").orderBy("load_date"))
+        per_load = self._states.read_latest().select(
+            "load_date",
+            "feature",
+            running.n_values.alias("n_rows"),
+            running.mean.alias("mean"),
+            running.stddev.alias("deviation"),
+        )
+        return per_load.dropDuplicates(["load_date", "feature"])
 
     def current(self) -> Scaler:
         """The scaling as of the last date, ready to train or scale with."""
@@ -115,23 +120,26 @@ class LabelTable:
         self._waiting = BatchTable(spark, f"{path}/unmatched_updates", LABEL_UPDATES_SCHEMA)
 
     def add_payments(self, payments: DataFrame) -> None:
-        """Store the labels that payments were delivered with."""
+        """Store the labels that payments were delivered with, and apply the verdicts that waited."""
         own_label = F.col(LABEL).alias("original_label")
         self.table.upsert(payments.select("txn_id", "received_at", own_label))
+        if self._waiting.n_batches():
+            self.apply_updates(self.unmatched_updates())
 
     def apply_updates(self, updates: DataFrame) -> None:
         """Merge verdicts in. Those on unknown payments are set aside, and tried again next time.
 
         Unless the updates are very many, the stored labels are only scanned, not shuffled.
         """
-        pending = updates.unionByName(self.unmatched_updates())
+        pending = updates.unionByName(self.unmatched_updates()).dropDuplicates(["update_id"])
         verdicts = pending.groupBy("txn_id").agg(winning_verdict().alias("verdict"))
         with cached(verdicts):
             disputed = broadcast_if_small(verdicts.select("txn_id"))
             known = self.table.read().select("txn_id").join(disputed, "txn_id", "left_semi")
             with cached(known):
                 self.table.upsert(verdicts.join(known, "txn_id", "left_semi"))
-                self._waiting.write(pending.join(known, "txn_id", "left_anti").distinct())
+                unknown = pending.select("update_id", "txn_id").join(known, "txn_id", "left_anti")
+                self._waiting.write(pending.join(unknown, "update_id", "left_semi"))
 
     def labels(self) -> DataFrame:
         """Each payment's current label, where it came from, and whether it was changed."""

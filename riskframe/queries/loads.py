@@ -1,6 +1,6 @@
 """Queries that fill the incrementally kept tables from a backlog of payments.
 
-Given a ``state`` folder, a query adds the backlog to the table that is kept there.
+Given a ``state`` folder, a query carries on from its last run and reads only the files that are new.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.plans.incremental import LabelTable, RunningScaler, ScoreTable
 from riskframe.sources.folders import new_work_folder
-from riskframe.sources.loads import dated_loads
+from riskframe.sources.loads import LoadLog
 from riskframe.sources.tables import DataFolder
 
 DAYS_PER_LOAD = 14
@@ -18,10 +18,8 @@ DAYS_PER_LOAD = 14
 def incremental_scaler(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The feature scaling as of each date, kept current without rereading earlier payments."""
     state = state or new_work_folder(spark, "running-scaler")
-    scaler = RunningScaler(spark, state)
-    with dated_loads(DataFolder(spark, data_dir).payments(), DAYS_PER_LOAD) as loads:
-        for load in loads.values():
-            scaler.add_load(load)
+    scaler, log = RunningScaler(spark, f"{state}/moments"), LoadLog(spark, f"{state}/loads")
+    log.catch_up(DataFolder(spark, data_dir).payments(), scaler.add_load, DAYS_PER_LOAD)
     return scaler.history()
 
 
@@ -29,10 +27,8 @@ def incremental_scoring(spark: SparkSession, data_dir: str, state: str | None =
     """Each payment's current score, after upserting new and resent payments load by load."""
     data = DataFolder(spark, data_dir)
     state = state or new_work_folder(spark, "score-table")
-    scores = ScoreTable(spark, state, data.svm())
-    with dated_loads(data.payments(), DAYS_PER_LOAD) as loads:
-        for load in loads.values():
-            scores.add_load(load)
+    scores, log = ScoreTable(spark, state, data.svm()), LoadLog(spark, f"{state}/loads")
+    log.catch_up(data.payments(), lambda load, _: scores.add_load(load), DAYS_PER_LOAD)
     scores.table.compact()
     return scores.table.read()
 
@@ -42,6 +38,8 @@ def label_merge(spark: SparkSession, data_dir: str, state: str | None = None) ->
     data = DataFolder(spark, data_dir)
     state = state or new_work_folder(spark, "label-table")
     labels = LabelTable(spark, state)
-    labels.add_payments(data.payments())
-    labels.apply_updates(data.label_updates())
+    payments, updates = (LoadLog(spark, f"{state}/loads/{name}") for name in ("payments", "updates"))
+    payments.catch_up(data.payments(), lambda load, _: labels.add_payments(load))
+    updates.catch_up(data.label_updates(), lambda load, _: labels.apply_updates(load))
+    labels.table.compact()
     return labels.labels()

@@ -15,7 +15,7 @@ from riskframe.sources.tables import FILES_PER_BATCH, DataFolder
 from riskframe.streaming import alerts, monitors
 from riskframe.streaming.centres import CentreTracker
 from riskframe.streaming.ingest import ExportIngest
-from riskframe.streaming.retraining import SvmRetraining
+from riskframe.streaming.retraining import RetrainingSettings, SvmRetraining
 
 HISTORY_SECONDS = 15 * SECONDS_PER_DAY
 
@@ -94,18 +94,20 @@ def stream_kmeans_update(spark: SparkSession, data_dir: str, state: str | None =
     data = DataFolder(spark, data_dir)
     state = state or new_work_folder(spark, "centre-tracker")
     job = CentreTracker(spark, state, data.clustering())
-    # The files of a backlog are in no order of time, so the job is given all of them to sort.
+    # The files of a backlog are in no order of time, so the job lists all of them by week first.
     job.catch_up(data.payment_stream(files_per_batch=None))
     return job.centres()
 
 
 def stream_svm_retraining(
-    spark: SparkSession, data_dir: str, state: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state: str | None = None,
+    settings: RetrainingSettings = RetrainingSettings(),
 ) -> DataFrame:
     """Score the stream while refitting weekly; return each week's model, trial and alert count."""
     data = DataFolder(spark, data_dir)
     state = state or new_work_folder(spark, "svm-retraining")
-    job = SvmRetraining(spark, state, data.svm())
-    whole_backlog = {"files_per_batch": None}
-    job.catch_up(data.payment_stream(**whole_backlog), data.label_update_stream(**whole_backlog))
+    job = SvmRetraining(spark, state, data.svm(), settings)
+    job.catch_up(data.payment_stream(), data.label_update_stream())
     return job.weekly_log()

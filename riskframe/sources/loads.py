@@ -1,30 +1,100 @@
-"""Divide a backlog of payments into dated loads."""
+"""Divide a backlog of Parquet files into loads without copying it, and apply each load once."""
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterator
-from contextlib import contextmanager
+import itertools
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from riskframe.frames import collect_small, small_frame
 from riskframe.functions.buckets import period_start
 from riskframe.sources import folders
+from riskframe.sources.stored import BatchTable
 
+# Spark holds the list of a table's files in one process too.
+MAX_LISTED_FILES = 5_000_000
 
-@contextmanager
-def dated_loads(payments: DataFrame, days: int) -> Iterator[dict[datetime.date, DataFrame]]:
-    """The payments by period of ``received_at``, oldest first, for the span of a ``with`` block.
+PLAN_SCHEMA = "start date, end date, file_path string"
 
-    The backlog is read once and laid out by period, so each load then reads only its own files.
-    Filtering the backlog for each load would instead scan all of it every time.
+
+class Load(NamedTuple):
+    """The rows of some files that were received from ``start`` until before ``end``, or all."""
+
+    start: datetime.date | None
+    end: datetime.date | None
+    files: Sequence[str]
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The load's rows. No other file is opened."""
+        rows = spark.read.schema(schema).parquet(*map(folders.as_location, self.files))
+        if self.start is None:
+            return rows
+        return rows.where((F.col("received_at") >= self.start) & (F.col("received_at") < self.end))
+
+
+def file_periods(payments: DataFrame, days: int) -> DataFrame:
+    """The period and the file of each row of a scan or stream of files. One column is read."""
+    start = period_start("received_at", days)
+    end = F.date_add(start, days)
+    return payments.select(start.alias("start"), end.alias("end"), "_metadata.file_path")
+
+
+def loads_of(periods: DataFrame) -> list[Load]:
+    """One load per period of ``file_periods``, oldest first."""
+    rows = sorted(collect_small(periods.distinct(), MAX_LISTED_FILES))
+    by_period = itertools.groupby(rows, lambda row: row[:2])
+    return [Load(*period, [row.file_path for row in files]) for period, files in by_period]
+
+
+class LoadLog:
+    """Remembers which files of a table have been loaded. Files must not change once they are there.
+
+    The loads of a run are written down before the first is applied. A load that a stop cut short is
+    therefore repeated with the same rows and the same id, even if more files have arrived since.
     """
-    spark = payments.sparkSession
-    with folders.scratch_folder(spark, "loads") as folder:
-        dated = payments.withColumn("load_start", period_start("received_at", days))
-        dated.write.partitionBy("load_start").parquet(folder, mode="append")
-        reader = spark.read.schema(payments.schema)
-        yield {
-            datetime.date.fromisoformat(path.rpartition("=")[2]): reader.parquet(path)
-            for path in folders.find(spark, f"{folder}/load_start=*")
-        }
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._plans = BatchTable(spark, f"{folder}/plans", PLAN_SCHEMA)
+
+    def catch_up(
+        self, table: DataFrame, apply: Callable[[DataFrame, str], None], days: int | None = None
+    ) -> None:
+        """Call ``apply`` with the rows and the id of every load that is not finished yet.
+
+        The new files of the scanned ``table`` form one load, or one for every ``days`` days.
+        """
+        known = set()
+        if n_plans := self._plans.n_batches():
+            self._finish(n_plans - 1, loads_of(self._plans.read_latest()), table.schema, apply)
+            planned = collect_small(self._plans.read().select("file_path"), MAX_LISTED_FILES)
+            known = {urlsplit(row.file_path).path for row in planned}
+        new = [file for file in table.inputFiles() if urlsplit(file).path not in known]
+        if not new:
+            return
+        loads = [Load(None, None, new)]
+        if days:
+            loads = loads_of(file_periods(loads[0].read(self._spark, table.schema), days))
+        plan = [(load.start, load.end, file) for load in loads for file in load.files]
+        self._plans.write(small_frame(self._spark, plan, PLAN_SCHEMA).coalesce(1))
+        self._finish(n_plans, loads, table.schema, apply)
+
+    def _finish(
+        self,
+        plan_no: int,
+        loads: Iterable[Load],
+        schema: StructType,
+        apply: Callable[[DataFrame, str], None],
+    ) -> None:
+        for load_no, load in enumerate(loads):
+            load_id = f"{plan_no}-{load_no}"
+            receipt = f"{self._folder}/finished/{load_id}"
+            if not folders.is_file(self._spark, receipt):
+                apply(load.read(self._spark, schema), load_id)
+                folders.write_note(self._spark, receipt, "")

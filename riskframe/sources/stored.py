@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import bisect
 import datetime
+import math
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,9 @@ from pyspark.sql import functions as F
 from riskframe.frames import small_frame
 from riskframe.sources import folders
 
+# The number of equally large parts of a day that become one.
+MERGED = 8
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -61,12 +67,24 @@ class BatchTable:
         return f"{self.path}/batch_no={batch_no}"
 
 
+class Part(NamedTuple):
+    """One day's rows from the batches ``first`` to ``last``, merged ``tier`` times."""
+
+    last: int
+    first: int
+    tier: int
+
+    def __str__(self) -> str:
+        return "_".join(map(str, self))
+
+
 @dataclass(frozen=True)
-class WeeklyTable:
-    """What a stream has brought so far, with a folder per ``week`` and in it one per batch.
+class DailyTable:
+    """What a stream has brought so far, with a folder per ``day`` and in it one per part.
 
-    Looking up some weeks lists and reads only their folders, however long the stream has run. A
-    batch that is replayed after a stop replaces its own folders, so it counts once.
+    A batch adds one part to each of its days, and a replay after a stop replaces just those, so it
+    counts once. Every eighth part takes in the seven of its size before it, which are not read
+    again. A day of thousands of batches is thus read from a few dozen parts at most.
     """
 
     spark: SparkSession
@@ -75,18 +93,54 @@ class WeeklyTable:
 
     @property
     def columns(self) -> str:
-        """The schema of the rows as they are read."""
-        return f"{self.data_columns}, week date, batch_no bigint"
-
-    def write(self, rows: DataFrame, batch_no: int) -> None:
-        """Store the rows of a batch, which have the data columns and ``week``."""
-        writer = rows.withColumn("batch_no", F.lit(batch_no)).write.partitionBy("week", "batch_no")
+        """The schema of the rows as they are stored."""
+        return f"{self.data_columns}, second bigint, batch_no bigint, day date, part string"
+
+    def write(self, rows: DataFrame, batch_no: int, tidy: Iterable[datetime.date] = ()) -> None:
+        """Store rows that have a ``second`` and a ``day``, and merge parts on the ``tidy`` days."""
+        alone, names, taken_in = Part(batch_no, batch_no, 0), {}, []
+        for day, parts in self._parts(tidy, before=batch_no).items():
+            new = alone
+            while len(peers := [part for part in parts if part.tier == new.tier]) >= MERGED - 1:
+                new = Part(batch_no, min(part.first for part in peers), new.tier + 1)
+                taken_in += (self._folder(day, part) for part in peers)
+            names[day] = new
+        by_day = F.str_to_map(F.lit(",".join(f"{day}:{part}" for day, part in names.items())))
+        name = F.coalesce(by_day[F.col("day").cast("string")], F.lit(str(alone)))
+        earlier = _read_folders(self, taken_in).drop("part")
+        own = rows.withColumn("batch_no", F.lit(batch_no)).select(earlier.columns)
+        few_files = own.union(earlier).hint("rebalance", "day") if taken_in else own
+        writer = few_files.withColumn("part", name).write.partitionBy("day", "part")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
-    def read(self, weeks: Iterable[datetime.date] | None = None) -> DataFrame:
-        """The rows of the given weeks; by default of all."""
-        wanted = "*" if weeks is None else "{" + ",".join(map(str, set(weeks))) + "}"
-        return _read_folders(self, folders.find(self.spark, f"{self.path}/week={wanted}"))
+    def read(
+        self, days: Iterable[datetime.date] | None = None, since: int = 0, before: float = math.inf
+    ) -> DataFrame:
+        """The rows of the given days and batches; by default of all."""
+        paths = (
+            self._folder(day, part)
+            for day, parts in self._parts(days, before).items()
+            for part in parts
+            if part.last >= since
+        )
+        return _read_folders(self, paths).where(F.col("batch_no") >= since).drop("part")
+
+    def _parts(self, days: Iterable[datetime.date] | None, before: float) -> dict[str, list[Part]]:
+        """By day, the parts that together hold each of its batches before the given one once."""
+        wanted = "*" if days is None else "{" + ",".join(map(str, set(days))) + "}"
+        found = (
+            re.search(r"day=([^/]+)/part=(\d+)_(\d+)_(\d+)$", path).groups()
+            for path in folders.find(self.spark, f"{self.path}/day={wanted}/part=*")
+        )
+        in_use: dict[str, list[Part]] = {}
+        for day, part in sorted(((day, Part(*map(int, no))) for day, *no in found), reverse=True):
+            newer = in_use.setdefault(day, [])
+            if part.last < (newer[-1].first if newer else before):
+                newer.append(part)
+        return in_use
+
+    def _folder(self, day: str, part: Part) -> str:
+        return f"{self.path}/day={day}/part={part}"
 
 
 class KeyedTable:
@@ -135,7 +189,7 @@ class KeyedTable:
         return replace(self._snapshots, path=path)
 
 
-def _read_folders(table: BatchTable | WeeklyTable, paths: Iterable[str]) -> DataFrame:
+def _read_folders(table: BatchTable | DailyTable, paths: Iterable[str]) -> DataFrame:
     paths = list(paths)
     if not paths:
         return small_frame(table.spark, [], table.columns)

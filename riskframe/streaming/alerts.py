@@ -1,13 +1,12 @@
 """Raise alerts on arriving payments, and learn from later verdicts which ones were right.
 
 Copies and matching verdicts can come any time later, so no watermark could ever clear them from a
-state store. What was seen is kept in tables partitioned by week instead, and each batch looks up
-only the weeks that its own rows touch.
+state store. What was seen is kept in tables partitioned by day instead, and each batch looks up
+only the time that its own rows touch.
 """
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe.frames import cached, collect_small, side_by_side
+from riskframe.functions.buckets import period_start
 from riskframe.models import ClusterModel, LinearModel
 from riskframe.operators import clusters
 from riskframe.operators.features import assemble_vector, labelled_rows
 from riskframe.operators.svm import svm_score
 from riskframe.schema import DELIVERY_KEY, IDENTIFIERS, LABEL, PAYMENTS_SCHEMA
 from riskframe.sources import folders
-from riskframe.sources.stored import BatchTable, WeeklyTable
-from riskframe.streaming import weeks
+from riskframe.sources.stored import BatchTable, DailyTable
+from riskframe.streaming import days
 from riskframe.streaming.job import StreamJob
 
 DELIVERY_SCHEMA = "txn_id bigint, received_at timestamp_ntz"
@@ -37,7 +37,7 @@ class SvmAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: LinearModel) -> None:
         super().__init__(spark, folder)
         self._model = model
-        self._alerts = WeeklyTable(spark, f"{folder}/alerts", self.ALERTS_SCHEMA)
+        self._alerts = DailyTable(spark, f"{folder}/alerts", self.ALERTS_SCHEMA)
         self._quarantine = BatchTable(spark, f"{folder}/quarantine", self.QUARANTINE_SCHEMA)
 
     def writer(self, payments: DataFrame) -> DataStreamWriter:
@@ -46,7 +46,7 @@ class SvmAlerts(StreamJob):
 
     def alerts(self) -> DataFrame:
         """Every alert raised so far."""
-        return self._alerts.read().drop("week", "batch_no")
+        return self._alerts.read().drop("day", "second", "batch_no")
 
     def quarantine(self) -> DataFrame:
         """The deliveries that could not be scored, with their first unusable feature."""
@@ -54,16 +54,16 @@ class SvmAlerts(StreamJob):
 
     def _store(self, notable: DataFrame, batch_no: int) -> None:
         flagged = notable.where("margin IS NOT NULL")
-        alerts = weeks.by_week_received(flagged.select(*IDENTIFIERS, "amount", "margin"))
+        alerts = days.dated(flagged.select(*IDENTIFIERS, "amount", "margin"), "received_at")
         unusable = assemble_vector(notable.where("margin IS NULL"), self._model.features)
         with cached(notable):
-            touched = weeks.weeks_of(alerts)
-            weeks.store_first_seen(self._alerts, alerts, DELIVERY_KEY, touched, batch_no)
+            span = days.span_of(alerts)
+            days.store_first_seen(self._alerts, alerts, DELIVERY_KEY, span, batch_no)
             self._quarantine.write(unusable.drop("margin", "features"), batch_no)
 
 
 class AlertOutcomes(StreamJob):
-    """Matches the SVM's alerts with the verdicts reported within ``days`` after them.
+    """Matches the SVM's alerts with the verdicts reported within ``max_days`` after them.
 
     Takes a stream of payments and one of label updates. Either side may come first or late.
     """
@@ -71,20 +71,20 @@ class AlertOutcomes(StreamJob):
     MATCHES_SCHEMA = f"{DELIVERY_SCHEMA}, update_id bigint, confirmed boolean, delay_s bigint"
 
     def __init__(
-        self, spark: SparkSession, folder: str, model: LinearModel, days: int = 14
+        self, spark: SparkSession, folder: str, model: LinearModel, max_days: int = 14
     ) -> None:
         super().__init__(spark, folder)
         self._model = model
-        self._days = days
-        self._weeks_apart = math.ceil(days / 7)
-        self._alerts = WeeklyTable(spark, f"{folder}/alerts", DELIVERY_SCHEMA)
-        self._verdicts = WeeklyTable(spark, f"{folder}/verdicts", weeks.VERDICTS_SCHEMA)
+        self._max_days = max_days
+        self._alerts = DailyTable(spark, f"{folder}/alerts", DELIVERY_SCHEMA)
+        self._verdicts = DailyTable(spark, f"{folder}/verdicts", days.VERDICTS_SCHEMA)
         self._matches = BatchTable(spark, f"{folder}/matches", self.MATCHES_SCHEMA)
 
     def writer(self, payments: DataFrame, updates: DataFrame) -> DataStreamWriter:
         flagged = svm_score(payments, self._model).where("predicted = 1")
-        alerts = weeks.by_week_received(flagged.select(*DELIVERY_KEY))
-        events = alerts.unionByName(weeks.verdicts_by_week(updates), allowMissingColumns=True)
+        alerts = days.dated(flagged.select(*DELIVERY_KEY), "received_at")
+        verdicts = days.dated_verdicts(updates.where("reported_at IS NOT NULL"))
+        events = alerts.unionByName(verdicts, allowMissingColumns=True)
         return events.writeStream.foreachBatch(self._store)
 
     def matches(self) -> DataFrame:
@@ -92,33 +92,36 @@ class AlertOutcomes(StreamJob):
         return self._matches.read()
 
     def _store(self, events: DataFrame, batch_no: int) -> None:
+        alerts, verdicts = events.where("update_id IS NULL"), events.where("update_id IS NOT NULL")
         with cached(events):
-            touched = weeks.weeks_of(events)
-            alerts = events.where("update_id IS NULL").select(*DELIVERY_KEY, "week")
-            verdicts = events.where("update_id IS NOT NULL").select(*weeks.VERDICT_COLUMNS)
-            store = partial(weeks.store_first_seen, weeks=touched, batch_no=batch_no)
+            span = days.span_of(events)
+            store = partial(days.store_first_seen, span=span, batch_no=batch_no)
             side_by_side(
                 self.spark,
                 partial(store, self._alerts, alerts, DELIVERY_KEY),
                 partial(store, self._verdicts, verdicts, ["update_id"]),
             )
 
-        nearby = weeks.shifted(touched, range(-self._weeks_apart, self._weeks_apart + 1))
-        alerts, verdicts = self._alerts.read(nearby), self._verdicts.read(nearby)
         # A pair is found once, in the batch that brings the second of its two sides.
-        is_new = F.col("batch_no") == batch_no
-        of_new_alerts = self._match(alerts.where(is_new), verdicts)
-        of_old_alerts = self._match(alerts.where(~is_new), verdicts.where(is_new))
+        of_new_alerts = self._match(
+            self._alerts.read(span.days, since=batch_no),
+            self._verdicts.read(days.shifted(span.days, range(self._max_days + 1))),
+        )
+        of_old_alerts = self._match(
+            self._alerts.read(days.shifted(span.days, range(-self._max_days, 1)), before=batch_no),
+            self._verdicts.read(span.days, since=batch_no),
+        )
         self._matches.write(of_new_alerts.union(of_old_alerts), batch_no)
 
     def _match(self, alerts: DataFrame, verdicts: DataFrame) -> DataFrame:
-        """Join by payment and week, which splits up a payment with a long history of both."""
-        verdict_weeks = [F.date_add("week", 7 * ahead) for ahead in range(self._weeks_apart + 1)]
-        delay = F.col("reported_at") - F.col("received_at")
+        """Join by payment and period, which splits up a payment with a long history of both."""
+        length = self._max_days + 1
+        own_period = period_start("day", length)
+        delay, longest = F.col("reported_at") - F.col("received_at"), F.lit(self._max_days)
         return (
-            alerts.withColumn("week", F.explode(F.array(*verdict_weeks)))
-            .join(verdicts, ["txn_id", "week"])
-            .where(delay.between(F.expr("INTERVAL 0 DAYS"), F.expr(f"INTERVAL {self._days} DAYS")))
+            alerts.withColumn("period", F.explode(F.array(own_period, own_period + length)))
+            .join(verdicts.withColumn("period", own_period), ["txn_id", "period"])
+            .where(delay.between(F.make_dt_interval(), F.make_dt_interval(days=longest)))
             .select(
                 *DELIVERY_KEY,
                 "update_id",

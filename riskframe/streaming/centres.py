@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from riskframe.frames import small_frame
 from riskframe.kernels import cluster_totals
@@ -17,7 +18,7 @@ from riskframe.models import ClusterModel
 from riskframe.operators.cluster_shape import centre_table
 from riskframe.operators.features import complete_rows
 from riskframe.passes import RowBlocks
-from riskframe.sources.loads import dated_loads
+from riskframe.sources.loads import file_periods, loads_of
 from riskframe.sources.stored import BatchTable
 from riskframe.streaming.job import StreamJob
 
@@ -48,6 +49,9 @@ class CentreTracker(StreamJob):
     A payment joins, for good, the centre that was nearest at the start of the calendar week of its
     ``received_at``. A week may span several batches and a batch several weeks. A payment that turns
     up after a later week has begun is treated as one of that later week.
+
+    Takes a stream of Parquet files as it is read. The stream only tells which weeks each new file
+    holds; every week then reads its own files, so even a long backlog is neither copied nor cached.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: ClusterModel) -> None:
@@ -56,9 +60,8 @@ class CentreTracker(StreamJob):
         self._states = BatchTable(spark, f"{folder}/centres", STATE_SCHEMA)
 
     def writer(self, payments: DataFrame) -> DataStreamWriter:
-        features = self._model.features
-        rows = complete_rows(payments, features).select("received_at", *features)
-        return rows.writeStream.foreachBatch(self._fold_batch)
+        fold = partial(self._fold_batch, payments.schema)
+        return file_periods(payments, days=7).writeStream.foreachBatch(fold)
 
     def model(self) -> ClusterModel:
         """The clustering with its current centres."""
@@ -75,13 +78,13 @@ class CentreTracker(StreamJob):
         centres, never = self._model.centres.tolist(), datetime.date.min
         return CentreState(-1, never, never, centres, centres, [0] * len(centres))
 
-    def _fold_batch(self, rows: DataFrame, batch_no: int) -> None:
+    def _fold_batch(self, schema: StructType, weeks: DataFrame, batch_no: int) -> None:
         state = self._state()
-        with dated_loads(rows, days=7) as weeks:
-            for week, payments in weeks.items():
-                if (batch_no, week) > (state.folded_batch, state.folded_week):
-                    state = self._fold_week(state, payments, batch_no, week)
-                    self._states.write(small_frame(self.spark, [state], STATE_SCHEMA))
+        for week in loads_of(weeks):
+            if (batch_no, week.start) > (state.folded_batch, state.folded_week):
+                payments = complete_rows(week.read(self.spark, schema), self._model.features)
+                state = self._fold_week(state, payments, batch_no, week.start)
+                self._states.write(small_frame(self.spark, [state], STATE_SCHEMA))
 
     def _fold_week(
         self, state: CentreState, payments: DataFrame, batch_no: int, week: datetime.date

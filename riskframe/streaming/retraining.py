@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime
+import math
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe.frames import cached, collect_small, small_frame
+from riskframe.functions.buckets import period_start
 from riskframe.models import LinearModel
 from riskframe.operators.evaluation import confusion_counts, detection_rates
 from riskframe.operators.features import complete_rows, labelled_rows, train_test_split
@@ -17,21 +20,58 @@ from riskframe.operators.labels import latest_deliveries, relabel
 from riskframe.operators.svm import svm_score_all
 from riskframe.schema import DELIVERY_KEY, LABEL, PAYMENTS_SCHEMA
 from riskframe.sources import model_store
-from riskframe.sources.folders import stored_meanwhile
-from riskframe.sources.stored import BatchTable, WeeklyTable
-from riskframe.streaming import weeks
+from riskframe.sources.stored import BatchTable, DailyTable
+from riskframe.streaming import days
 from riskframe.streaming.job import StreamJob
 from riskframe.training.svm import FittedSvm, SvmSettings, svm_fit
 
+# The stream has reached a week once that has this share of the payments of the busiest one in its
+# window. A decision is renewed when its window's payments or verdicts have grown by this factor.
+REACHED_SHARE = 0.01
+RENEWAL_GROWTH = 1.25
+
+ARRIVALS_SCHEMA = f"{PAYMENTS_SCHEMA}, update_id bigint, reported_at timestamp_ntz"
 SCORES_SCHEMA = (
     "txn_id bigint, received_at timestamp_ntz, model_name string, margin double, predicted int"
 )
-DECISIONS_SCHEMA = (
-    "week date, switched boolean, n_train bigint, n_holdout bigint, holdout_fraud bigint, "
+WEEKS_SCHEMA = (
+    "week date, n_payments bigint, n_verdicts bigint, "
+    "incumbent string, window_payments bigint, window_verdicts bigint, "
+    "switched boolean, n_train bigint, n_holdout bigint, holdout_fraud bigint, "
     f"current_f1 double, refit_f1 double, {model_store.LINEAR_MODELS_SCHEMA}"
 )
 
 
+@dataclass(frozen=True)
+class RetrainingSettings:
+    """What a refit learns from, and how many frauds its holdout needs for it to take over.
+
+    A window of more than ``max_fit_rows`` deliveries is thinned to that by a hash of the payment,
+    which bounds what a refit shuffles and caches. Every payment is scored all the same.
+    """
+
+    window_weeks: int = 4
+    max_fit_rows: int = 20_000_000
+    min_fraud: int = 5
+    svm: SvmSettings = SvmSettings()
+
+
+class Grounds(NamedTuple):
+    """What a decision rests on: the model before it, and how much of its window had arrived."""
+
+    incumbent: str | None = None
+    window_payments: int = 0
+    window_verdicts: int = 0
+
+    def outdates(self, earlier: Grounds) -> bool:
+        """Whether a decision on earlier grounds, or on none, has to be made anew."""
+        return (
+            self.incumbent != earlier.incumbent
+            or self.window_payments > RENEWAL_GROWTH * earlier.window_payments
+            or self.window_verdicts > RENEWAL_GROWTH * earlier.window_verdicts
+        )
+
+
 class Trial(NamedTuple):
     """How a refit did against the model in use. The scores are null if there was no refit."""
 
@@ -43,15 +83,43 @@ class Trial(NamedTuple):
     refit_f1: float | None = None
 
 
+@dataclass(frozen=True)
+class Week:
+    """The model that scores a calendar week, what has arrived for it, and how it was decided."""
+
+    model: LinearModel
+    n_payments: int = 0
+    n_verdicts: int = 0
+    grounds: Grounds = Grounds()
+    trial: Trial = Trial()
+
+    @classmethod
+    def from_row(cls, row: Row) -> Week:
+        """A week as it was stored."""
+        grounds, trial = (kind(*(row[name] for name in kind._fields)) for kind in (Grounds, Trial))
+        model = model_store.linear_model_from(row)
+        return cls(model, row.n_payments, row.n_verdicts, grounds, trial)
+
+    def to_row(self, monday: datetime.date) -> tuple:
+        """The week as a row of WEEKS_SCHEMA."""
+        model = model_store.linear_model_row(self.model)
+        return monday, self.n_payments, self.n_verdicts, *self.grounds, *self.trial, *model
+
+
+Weeks = dict[datetime.date, Week]
+
+
 class SvmRetraining(StreamJob):
     """Scores payments, and decides anew for every calendar week which model scores them.
 
-    Takes a stream of payments and one of label updates. Before a week's first payment is scored,
-    the SVM is refitted to the ``window_weeks`` before it, under the verdicts reported by then. A
-    fifth of the payments, chosen by their id, is never trained on. The refit takes over if its F1
-    on those is higher than that of the model in use, and they hold at least ``min_fraud`` frauds.
+    Takes a stream of payments and one of label updates. Once the stream has reached a week, the SVM
+    is refitted to the weeks before it, under the verdicts reported by then; those without a time
+    count as the oldest. A fifth of the payments, chosen by their id, is never trained on. The refit
+    takes over if its F1 on those is higher than that of the model in use.
 
-    Each decision is stored with its model and never revised, so replays give the same scores.
+    A few stray payments of a later week get the model in use and decide nothing. If a week's past
+    arrives late, the week is decided again. Each delivery is scored once, however often it is
+    copied, and decisions are stored before their scores, so replays give the same scores.
     """
 
     def __init__(
@@ -59,79 +127,108 @@ class SvmRetraining(StreamJob):
         spark: SparkSession,
         folder: str,
         first_model: LinearModel,
-        window_weeks: int = 4,
-        min_fraud: int = 5,
-        settings: SvmSettings = SvmSettings(),
+        settings: RetrainingSettings = RetrainingSettings(),
     ) -> None:
         super().__init__(spark, folder)
         self._first_model = first_model
-        self._window = range(-window_weeks, 0)
-        self._min_fraud = min_fraud
         self._settings = settings
-        self._payments = WeeklyTable(spark, f"{folder}/payments", PAYMENTS_SCHEMA)
-        self._verdicts = WeeklyTable(spark, f"{folder}/verdicts", weeks.VERDICTS_SCHEMA)
-        self._scores = WeeklyTable(spark, f"{folder}/scores", SCORES_SCHEMA)
-        self._decisions = BatchTable(spark, f"{folder}/decisions", DECISIONS_SCHEMA)
+        self._window = range(-7 * settings.window_weeks, 0)
+        self._arrivals = DailyTable(spark, f"{folder}/arrivals", ARRIVALS_SCHEMA)
+        self._scores = DailyTable(spark, f"{folder}/scores", SCORES_SCHEMA)
+        self._weeks = BatchTable(spark, f"{folder}/weeks", WEEKS_SCHEMA)
 
     def writer(self, payments: DataFrame, updates: DataFrame) -> DataStreamWriter:
-        deliveries, verdicts = weeks.by_week_received(payments), weeks.verdicts_by_week(updates)
+        deliveries, verdicts = days.dated(payments, "received_at"), days.dated_verdicts(updates)
         events = deliveries.unionByName(verdicts, allowMissingColumns=True)
         return events.writeStream.foreachBatch(self._process)
 
     def scores(self) -> DataFrame:
-        """Every complete delivery's score, with the name of the model that gave it."""
-        return self._scores.read().drop("batch_no")
+        """Every complete delivery's score and ``week``, with the name of the model that gave it."""
+        scores = self._scores.read().withColumn("week", period_start("day"))
+        return scores.drop("day", "second", "batch_no")
 
     def weekly_log(self) -> DataFrame:
         """Per week: the model in use, the trial that chose it, and its scores and alerts."""
         per_week = self.scores().groupBy("week")
         volumes = per_week.agg(F.count("*").alias("n_scored"), F.sum("predicted").alias("n_alerts"))
-        decisions = self._decisions.read().select("week", "model_name", *Trial._fields)
-        log = decisions.join(volumes, "week", "left").fillna(0, ["n_scored", "n_alerts"])
-        return log.orderBy("week")
+        weeks = self._weeks.read_latest().where("n_payments > 0")
+        log = weeks.select("week", "model_name", *Trial._fields).join(volumes, "week", "left")
+        return log.fillna(0, ["n_scored", "n_alerts"]).orderBy("week")
 
     def _process(self, events: DataFrame, batch_no: int) -> None:
-        with cached(events):
-            payments = events.where("update_id IS NULL").drop("update_id", "reported_at")
-            verdicts = events.where("update_id IS NOT NULL").select(*weeks.VERDICT_COLUMNS)
-            self._payments.write(payments, batch_no)
-            self._verdicts.write(verdicts, batch_no)
-            touched = weeks.weeks_of(payments)
-            if touched:
-                self._scores.write(self._score(payments, touched), batch_no)
-
-    def _score(self, payments: DataFrame, touched: list[datetime.date]) -> DataFrame:
-        stored = collect_small(self._decisions.read())
-        decided = {row.week: model_store.linear_model_from(row) for row in stored}
-        for week in touched:
-            if week not in decided:
-                last_week = max((earlier for earlier in decided if earlier < week), default=None)
-                decided[week] = self._decide(week, decided.get(last_week, self._first_model))
-
-        models = [decided[week] for week in touched]
-        own_model = F.array_position(F.lit(touched), F.col("week")).cast("int") - 1
+        """Read the batch once, to file it. Everything else reads the columns it needs from there."""
+        seen = Observation()
+        self._arrivals.write(events.observe(seen, F.collect_set("day").alias("days")), batch_no)
+        batch = self._arrivals.read(seen.get.get("days", ()), since=batch_no)
+
+        weeks = {row.week: Week.from_row(row) for row in collect_small(self._weeks.read_latest())}
+        if self._weeks.n_batches() == batch_no:
+            weeks = self._revised(self._counted(weeks, batch), batch_no)
+            rows = [week.to_row(monday) for monday, week in weeks.items()]
+            self._weeks.write(small_frame(self.spark, rows, WEEKS_SCHEMA).coalesce(1), batch_no)
+        self._score(batch.where("update_id IS NULL"), weeks, batch_no)
+
+    def _counted(self, weeks: Weeks, batch: DataFrame) -> Weeks:
+        """The weeks in order, with the payments and verdicts of a batch added to their counts."""
+        counted = dict(weeks)
+        per_week = batch.groupBy(period_start("day")).agg(F.count("*"), F.count("update_id"))
+        for monday, n_rows, n_verdicts in collect_small(per_week):
+            week = weeks.get(monday, Week(self._first_model))
+            counted[monday] = replace(
+                week,
+                n_payments=week.n_payments + n_rows - n_verdicts,
+                n_verdicts=week.n_verdicts + n_verdicts,
+            )
+        return dict(sorted(counted.items()))
+
+    def _revised(self, weeks: Weeks, batch_no: int) -> Weeks:
+        """Hand the model in use from week to week, and decide wherever that is due."""
+        revised, in_use = {}, self._first_model
+        for monday, week in weeks.items():
+            window = [weeks[day] for day in days.shifted([monday], self._window) if day in weeks]
+            payments = [earlier.n_payments for earlier in window]
+            grounds = Grounds(in_use.name, sum(payments), sum(past.n_verdicts for past in window))
+            if week.n_payments <= REACHED_SHARE * max(payments, default=0):
+                week = Week(in_use, week.n_payments, week.n_verdicts)
+            elif grounds.outdates(week.grounds):
+                name = f"refit_{monday}" + (f"_{batch_no}" if week.trial.switched else "")
+                model, trial = self._decide(monday, in_use, grounds, name)
+                week = replace(week, model=model, grounds=grounds, trial=trial)
+            revised[monday], in_use = week, week.model
+        return revised
+
+    def _score(self, payments: DataFrame, weeks: Weeks, batch_no: int) -> None:
+        span = days.span_of(payments)
+        mondays = sorted({day - datetime.timedelta(day.weekday()) for day in span.days})
+        if not mondays:
+            return
+        models = [weeks[monday].model for monday in mondays]
+        own_model = F.array_position(F.lit(mondays), period_start("day")).cast("int") - 1
         complete = complete_rows(payments, self._first_model.features)
         scored = svm_score_all(complete, models, model_nos=F.array(own_model))
-        return scored.select(*DELIVERY_KEY, "model_name", "margin", "predicted", "week")
-
-    def _decide(self, week: datetime.date, current: LinearModel) -> LinearModel:
-        chosen, trial = current, Trial()
-        with stored_meanwhile(self._recent_labels(week)) as recent:
+        days.store_first_seen(self._scores, scored, DELIVERY_KEY, span, batch_no)
+
+    def _decide(
+        self, monday: datetime.date, current: LinearModel, grounds: Grounds, name: str
+    ) -> tuple[LinearModel, Trial]:
+        if not grounds.window_payments:
+            return current, Trial()
+        with cached(self._recent_labels(monday, grounds.window_payments)) as recent:
             train, holdout = train_test_split(recent, "txn_id")
-            if train.select(LABEL).distinct().count() == 2:
-                name = f"refit_{week}"
-                refit = svm_fit(train, current.features, settings=self._settings, name=name)
-                trial = self._compare(holdout, current, refit)
-                chosen = refit.model if trial.switched else current
-        row = (week, *trial, *model_store.linear_model_row(chosen))
-        self._decisions.write(small_frame(self.spark, [row], DECISIONS_SCHEMA))
-        return chosen
-
-    def _recent_labels(self, week: datetime.date) -> DataFrame:
+            if train.select(LABEL).distinct().count() < 2:
+                return current, Trial()
+            refit = svm_fit(train, current.features, settings=self._settings.svm, name=name)
+            trial = self._compare(holdout, current, refit)
+        return refit.model if trial.switched else current, trial
+
+    def _recent_labels(self, monday: datetime.date, n_payments: int) -> DataFrame:
         """The window's payments, by their last delivery, under the verdicts known by its end."""
-        features, window = self._first_model.features, weeks.shifted([week], self._window)
-        payments = latest_deliveries(self._payments.read(window), [*features, LABEL])
-        return labelled_rows(relabel(payments, self._verdicts.read(window)), features)
+        one_in = math.ceil(n_payments / self._settings.max_fit_rows)
+        window = self._arrivals.read({days.UNDATED, *days.shifted([monday], self._window)})
+        chosen = window.where(F.xxhash64("txn_id") % one_in == 0)
+        features = self._first_model.features
+        payments = latest_deliveries(chosen.where("update_id IS NULL"), [*features, LABEL])
+        return labelled_rows(relabel(payments, chosen.where("update_id IS NOT NULL")), features)
 
     def _compare(self, holdout: DataFrame, current: LinearModel, refit: FittedSvm) -> Trial:
         outcomes = confusion_counts(svm_score_all(holdout, [current, refit.model]), by=["model_no"])
@@ -141,7 +238,7 @@ class SvmRetraining(StreamJob):
         old, new = rates
         n_fraud = old.tp + old.fn
         return Trial(
-            switched=n_fraud >= self._min_fraud and new.f1 > old.f1,
+            switched=n_fraud >= self._settings.min_fraud and new.f1 > old.f1,
             n_train=refit.n_rows,
             n_holdout=n_fraud + old.fp + old.tn,
             holdout_fraud=n_fraud,

@@ -4,8 +4,10 @@ import pytest
 
 from riskframe.operators.features import complete_rows, scaler_fit
 from riskframe.plans.incremental import LabelTable, RunningScaler, ScoreTable
+from riskframe.queries import all_queries
 from riskframe.sources.tables import DataFolder
-from tests.helpers import assert_same_rows, run_sql, sql_for
+from tests import datasets
+from tests.helpers import assert_same_rows, frame, run_sql, sql_for
 
 
 @pytest.fixture
@@ -53,3 +55,47 @@ def test_verdicts_wait_for_their_payments_and_may_be_applied_again(spark, data,
     labels.apply_updates(updates)
     assert_same_rows(labels.labels(), expected)
     assert sorted(row.update_id for row in labels.unmatched_updates().collect()) == [300, 301]
+
+
+def test_a_late_row_is_added_to_its_date(spark, tmp_path):
+    rows = [datasets.payment(number, v1=float(number)) for number in range(51)]
+    scaler = RunningScaler(spark, str(tmp_path))
+    for load in (rows[:50], rows[50:], rows[50:]):
+        scaler.add_load(frame(spark, "card_txns", load))
+    (day,) = scaler.history().where("feature = 'v1'").collect()
+    assert day[2:] == pytest.approx((51, 25, 221**0.5))
+
+
+@pytest.mark.parametrize("name", ["incremental_scaler", "incremental_scoring", "label_merge"])
+def test_a_later_run_reads_only_the_new_files(spark, awkward_dir, tmp_path, name):
+    tables, folder = datasets.awkward_tables(), tmp_path / "new data"
+    for table in ("svm_models", "label_updates"):
+        datasets.write_table(folder / f"{table}.parquet", table, tables[table])
+    for number in range(2):
+        file = folder / "card_txns.parquet" / f"load [{number}].parquet"
+        datasets.write_table(file, "card_txns", tables["card_txns"][number::2])
+        all_queries()[name](spark, str(folder), f"{tmp_path}/state")
+        for loaded in (file, folder / "label_updates.parquet"):
+            loaded.write_bytes(b"unreadable from now on")
+
+    result = all_queries()[name](spark, str(folder), f"{tmp_path}/state")
+    assert_same_rows(result, run_sql(sql_for(name), awkward_dir))
+
+
+def test_a_load_that_was_stopped_counts_once_although_more_files_came(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    def add_then_stop(*arguments):
+        add_load(*arguments)
+        raise InterruptedError
+
+    def deliver_and_run(number):
+        rows = datasets.awkward_tables()["card_txns"][number::2]
+        datasets.write_table(tmp_path / f"card_txns.parquet/{number}.parquet", "card_txns", rows)
+        return all_queries()["incremental_scaler"](spark, str(tmp_path), f"{tmp_path}/state")
+
+    add_load = RunningScaler.add_load
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RunningScaler, "add_load", add_then_stop)
+        deliver_and_run(0)
+    assert_same_rows(deliver_and_run(1), run_sql(sql_for("incremental_scaler"), awkward_dir))

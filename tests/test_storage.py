@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from riskframe.frames import broadcast_if_small, collect_small, side_by_side
 from riskframe.sources import folders
-from riskframe.sources.stored import BatchTable, KeyedTable
+from riskframe.sources.stored import BatchTable, DailyTable, KeyedTable
+from riskframe.streaming import days
 
 
 def session_on(master, settings):
@@ -79,3 +80,16 @@ def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path):
         expected[key] = max(value, expected.get(key, value))
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert len(list((tmp_path / "snapshots").iterdir())) == 2
+
+
+def test_the_files_read_for_a_day_do_not_grow_with_its_batches(spark, tmp_path):
+    table, n_files = DailyTable(spark, str(tmp_path), "id bigint"), []
+    for batch_no in [*range(8), 7, *range(8, 18)]:
+        ids = spark.range(batch_no + 1, numPartitions=1)
+        rows = days.dated(ids.selectExpr("id", "make_timestamp_ntz(2025, 3, 9, 2, id, 0) at"), "at")
+        days.store_first_seen(table, rows, ["id"], days.span_of(rows), batch_no)
+        n_files.append(len(table.read().inputFiles()))
+
+    assert n_files[6:9] == [7, 1, 1] and n_files[-4:] == [8, 2, 3, 4]
+    assert sorted(table.read().select("id", "batch_no").collect()) == [(n, n) for n in range(18)]
+    assert sorted(row.id for row in table.read(since=6, before=10).collect()) == [6, 7, 8, 9]

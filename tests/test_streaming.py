@@ -11,13 +11,13 @@ from pyspark.errors import StreamingQueryException
 from riskframe import schema
 from riskframe.queries import streams
 from riskframe.sources.exports import stream_exports
-from riskframe.sources.stored import BatchTable, WeeklyTable
+from riskframe.sources.stored import BatchTable, DailyTable
 from riskframe.sources.streams import stream_parquet
 from riskframe.sources.tables import DataFolder
 from riskframe.streaming import alerts, monitors
 from riskframe.streaming.centres import CentreTracker
 from riskframe.streaming.ingest import ExportIngest
-from riskframe.streaming.retraining import SvmRetraining
+from riskframe.streaming.retraining import RetrainingSettings, SvmRetraining
 from tests import brute_force, datasets
 from tests.helpers import (
     assert_same_rows,
@@ -65,7 +65,7 @@ def updates(spark, tmp_path):
 @contextmanager
 def stop_after_writes(count):
     """Stop the job inside a batch, once it has stored ``count`` tables but before Spark commits."""
-    writes, written = {kind: kind.write for kind in (BatchTable, WeeklyTable)}, []
+    writes, written = {kind: kind.write for kind in (BatchTable, DailyTable)}, []
 
     def write_then_stop(table, *arguments):
         written.append(writes[type(table)](table, *arguments))
@@ -193,16 +193,44 @@ def test_centres_follow_the_stream_week_by_week(spark, data, payments, tmp_path)
         assert sizes == np.bincount(ids, minlength=len(expected)).tolist()
 
 
-def test_model_is_switched_once_verdicts_reveal_fraud(spark, data, payments, updates, tmp_path):
-    # Every fifth payment is a kind of fraud that the live model cannot see. The first week
-    # arrives labelled normal, and the verdicts on it come in during the second.
-    def week_of_payments(week):
-        label = 0 if week == 0 else None
-        return [
-            datasets.payment(n, 7 * week + 1, label, v6=n % 3 + 9.0 * (n % 5 == 0))
-            for n in range(300 * week, 300 * (week + 1))
-        ]
+def week_of_payments(week):
+    """Every fifth is a kind of fraud that the live model cannot see; the first week says normal."""
+    label = 0 if week == 0 else None
+    return [
+        datasets.payment(n, 7 * week + 1, label, v6=n % 3 + 9.0 * (n % 5 == 0))
+        for n in range(300 * week, 300 * (week + 1))
+    ]
+
+
+def retrain_file_by_file(spark, folder, verdict_day, files, **options):
+    """Run the retraining query after each file of payments, and return its last weekly log."""
+    verdicts = [datasets.verdict(n, n, verdict_day, 1) for n in range(0, 300, 5)]
+    for table, rows in {**datasets.model_tables(), "label_updates": verdicts}.items():
+        datasets.write_table(folder / f"{table}.parquet", table, rows)
+    for number, rows in enumerate(files):
+        datasets.write_table(folder / f"card_txns.parquet/{number}.parquet", "card_txns", rows)
+        log = streams.stream_svm_retraining(spark, str(folder), f"{folder}/state", **options)
+    return log.collect()
+
+
+@pytest.mark.parametrize("n_early", [1, 4])
+def test_early_payments_undo_no_switch_and_copies_alert_once(spark, tmp_path, n_early):
+    first, second, third, fourth = map(week_of_payments, range(4))
+    files = [first + second + fourth[1 : 1 + n_early], third + fourth + third[:10], fourth[:10]]
+    log = retrain_file_by_file(spark, tmp_path, 8, files)
 
+    assert [week.model_name for week in log] == ["live"] * 2 + ["refit_2025-03-17"] * 2
+    assert [(week.n_scored, week.n_alerts) for week in log] == [(300, 0)] * 2 + [(300, 60)] * 2
+
+
+def test_a_refit_uses_verdicts_without_a_time_and_a_bounded_number_of_rows(spark, tmp_path):
+    files, bounded = [week_of_payments(0) + week_of_payments(1)], RetrainingSettings(4, 150, 1)
+    _, second = retrain_file_by_file(spark, tmp_path, None, files, settings=bounded)
+    assert (second.switched, second.n_scored, second.n_alerts) == (True, 300, 60)
+    assert second.n_train + second.n_holdout == pytest.approx(150, abs=20)
+
+
+def test_model_is_switched_once_verdicts_reveal_fraud(spark, data, payments, updates, tmp_path):
     job = SvmRetraining(spark, f"{tmp_path}/job", data.svm())
     updates.deliver([datasets.verdict(n, n, 8, 1) for n in range(0, 300, 5)])
     payments.deliver(week_of_payments(0) + week_of_payments(1))
