@@ -16,23 +16,28 @@ from riskframe.models import ClusterModel, LinearModel, divisors, shared_feature
 
 def margin(model: LinearModel) -> Column:
     """The model's raw score; higher means fraud. Equal features give bit-equal margins."""
-    coefficients = map(sqltext.number, model.coefficients)
-    return _linear_form(sqltext.number(model.intercept), coefficients, model.features)
+    weights = map(sqltext.number, model.weights)
+    scaling = map(sqltext.number, divisors(model.deviations))
+    return _linear_form(sqltext.number(model.intercept), weights, model.features, scaling)
 
 
 def margin_by_model(models: Sequence[LinearModel], model_no: str) -> Column:
     """The margin under the model whose position in ``models`` is in column ``model_no``.
 
-    Coefficients are looked up per row, so the generated code is as short for fifty models as for
+    Parameters are looked up per row, so the generated code is as short for fifty models as for
     one. A formula per model soon passes the size that the JVM compiles, and runs many times slower.
     """
 
-    def lookup(values: Iterable[float]) -> str:
+    def lookup(values: Sequence[float]) -> str:
+        if len(set(values)) == 1:
+            return sqltext.number(values[0])
         return f"get({sqltext.number_array(values)}, {sqltext.name(model_no)})"
 
-    features = shared_features(models)
-    coefficients = map(lookup, zip(*(model.coefficients for model in models)))
-    return _linear_form(lookup(model.intercept for model in models), coefficients, features)
+    weights = map(lookup, zip(*(model.weights for model in models)))
+    scaling = map(lookup, zip(*(divisors(model.deviations) for model in models)))
+    intercepts = sqltext.number_array(model.intercept for model in models)
+    intercept = f"get({intercepts}, {sqltext.name(model_no)})"
+    return _linear_form(intercept, weights, shared_features(models), scaling)
 
 
 def prediction(score: Column, threshold: float = MARGIN_THRESHOLD) -> Column:
@@ -91,6 +96,9 @@ def centre_distances(model: ClusterModel) -> Column:
     )
 
 
-def _linear_form(intercept: str, coefficients: Iterable[str], features: Sequence[str]) -> Column:
-    terms = (f"{factor} * {sqltext.name(name)}" for factor, name in zip(coefficients, features))
+def _linear_form(
+    intercept: str, weights: Iterable[str], features: Sequence[str], scaling: Iterable[str]
+) -> Column:
+    """Multiplies before it divides, so that a margin that is exactly at a threshold stays there."""
+    terms = map("{} * {} / {}".format, weights, map(sqltext.name, features), scaling)
     return F.expr(f"{intercept} + ({' + '.join(terms)})")

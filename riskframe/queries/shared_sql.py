@@ -48,7 +48,7 @@ def unpivoted(rows: str) -> str:
 def scored(rows: str, models: str = "model_name = 'live'") -> str:
     """The rows once per chosen SVM, with model_name, margin and predicted."""
     terms = " + ".join(
-        f"weights[{at}] / deviations[{at}] * {name}" for at, name in enumerate(FEATURES, start=1)
+        f"weights[{at}] * {name} / deviations[{at}]" for at, name in enumerate(FEATURES, start=1)
     )
     return f"""(
         SELECT payments.*, model_name,
