@@ -17,7 +17,7 @@ from riskframe.plans.ingest import layout_from_header
 from riskframe.plans.kmeans_detection import ClusterSettings, run_kmeans_detector
 from riskframe.plans.report import run_report, saved_metrics
 from riskframe.plans.study import run_study
-from riskframe.plans.svm_detection import run_svm_detector
+from riskframe.plans.svm_detection import HoldoutSettings, run_svm_detector
 from riskframe.queries import all_queries
 from riskframe.sources.csv_files import result_scan
 from riskframe.training.svm import SvmSettings
@@ -45,12 +45,12 @@ def _kmeans(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _svm(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    run_svm_detector(spark, args.source, args.results, _layout(spark, args), _svm_settings(args))
+    run_svm_detector(spark, args.source, args.results, _layout(spark, args), *_svm_settings(args))
     return result_scan(spark, args.results, "svm_metrics")
 
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    settings = _cluster_settings(args), _svm_settings(args)
+    settings = _cluster_settings(args), *_svm_settings(args)
     run_study(spark, args.source, args.results, _layout(spark, args), *settings, not args.restart)
     return saved_metrics(spark, args.results)
 
@@ -77,11 +77,21 @@ def _layout(spark: SparkSession, args: argparse.Namespace) -> ExportLayout:
 
 
 def _cluster_settings(args: argparse.Namespace) -> ClusterSettings:
-    return ClusterSettings(ks=tuple(args.k), seed=args.seed, threshold_pct=args.risk_pct)
+    return ClusterSettings(
+        ks=tuple(args.k),
+        seed=args.seed,
+        init_steps=args.init_steps,
+        sweep_max_iter=args.sweep_max_iter,
+        max_iter=args.kmeans_max_iter,
+        threshold_pct=args.risk_pct,
+    )
 
 
-def _svm_settings(args: argparse.Namespace) -> SvmSettings:
-    return SvmSettings(penalty=args.penalty, balanced=args.balanced)
+def _svm_settings(args: argparse.Namespace) -> tuple[SvmSettings, HoldoutSettings]:
+    return (
+        SvmSettings(args.penalty, args.balanced, args.svm_max_iter),
+        HoldoutSettings(args.test_pct, args.split_seed, args.threshold),
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -94,10 +104,17 @@ def _parser() -> argparse.ArgumentParser:
     kmeans.add_argument("--k", type=int, nargs="+", default=defaults.CANDIDATE_KS, help="ks to try")
     kmeans.add_argument("--seed", type=int, default=defaults.SEED)
     kmeans.add_argument("--risk-pct", type=float, default=defaults.RISK_THRESHOLD_PCT)
+    kmeans.add_argument("--init-steps", type=int, default=defaults.INIT_STEPS)
+    kmeans.add_argument("--sweep-max-iter", type=int, default=defaults.SWEEP_MAX_ITER)
+    kmeans.add_argument("--kmeans-max-iter", type=int, default=defaults.KMEANS_MAX_ITER)
 
     svm = argparse.ArgumentParser(add_help=False)
     svm.add_argument("--penalty", type=float, default=defaults.SVM_PENALTY)
     svm.add_argument("--balanced", action="store_true", help="weigh both classes equally")
+    svm.add_argument("--svm-max-iter", type=int, default=defaults.SVM_MAX_ITER)
+    svm.add_argument("--test-pct", type=int, default=defaults.TEST_PCT)
+    svm.add_argument("--split-seed", type=int, default=defaults.SEED)
+    svm.add_argument("--threshold", type=float, default=defaults.MARGIN_THRESHOLD)
 
     parser = argparse.ArgumentParser(prog="riskframe", description="Find fraud in payments.")
     commands = parser.add_subparsers(dest="command", required=True)

@@ -18,7 +18,6 @@ from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskframe import kernels
 from riskframe.frames import task_count
@@ -45,12 +44,20 @@ class RowBlocks:
     its lineage, so rows lost with an executor are read from the source again.
 
     With ``part``, an integer column such as a fold or a week, a fit can be limited to some parts.
+    The columns to ``keep`` are cached too, but only ``table`` shows them.
     """
 
-    def __init__(self, df: DataFrame, columns: Sequence[str], part: str | None = None) -> None:
+    def __init__(
+        self,
+        df: DataFrame,
+        columns: Sequence[str],
+        part: str | None = None,
+        keep: Sequence[str] = (),
+    ) -> None:
         self._columns = [*columns, part] if part else list(columns)
         require_numeric(df, self._columns)
-        self._rows = df.select(F.expr(sqltext.column_array(self._columns)).alias("cells"))
+        self._kept = list(map(sqltext.name, keep))
+        self._rows = df.selectExpr(f"{sqltext.column_array(self._columns)} AS cells", *self._kept)
         self._divisors = np.ones(len(self._columns))
 
     def __enter__(self) -> RowBlocks:
@@ -63,7 +70,7 @@ class RowBlocks:
     def table(self) -> DataFrame:
         """The columns, unscaled and as doubles, for DataFrame steps that are to use the cache."""
         named = (f"cells[{at}] AS {sqltext.name(name)}" for at, name in enumerate(self._columns))
-        return self._rows.selectExpr(*named)
+        return self._rows.selectExpr(*named, *self._kept)
 
     def scale(self, deviations: np.ndarray) -> RowBlocks:
         """From now on, give kernels the leading columns divided by their deviations."""
@@ -109,7 +116,7 @@ class RowBlocks:
         """At most FAN_IN flat vectors that add up to the totals of the table."""
         over_rows = partial(kernels.sum_blocks, divisors=self._divisors, kernels=requests)
         tasks = task_count(self._rows.sparkSession)
-        per_task = self._rows.coalesce(tasks).mapInArrow(over_rows, TOTALS_SCHEMA)
+        per_task = self._rows.select("cells").coalesce(tasks).mapInArrow(over_rows, TOTALS_SCHEMA)
         while tasks > FAN_IN:
             tasks = math.ceil(tasks / FAN_IN)
             per_task = per_task.repartition(tasks).mapInArrow(kernels.sum_packed, TOTALS_SCHEMA)

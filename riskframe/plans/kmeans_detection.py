@@ -103,20 +103,20 @@ def kmeans_detector(
 
     A refit from the same seed would first repeat the sweep's iterations, so it goes on from there.
     """
-    with cluster_trainer(df, features) as trainer:
+    with cluster_trainer(df, features, keep=[label]) as trainer:
+        count = partial(clusters.counts_per_model, trainer.blocks.table(), label=label)
         models = trainer.fit(
             settings.ks, [settings.seed], settings.sweep_max_iter, settings.init_steps
         )
-        sweep = pin_small(clusters.select_k(clusters.counts_per_model(df, models, label), models))
+        sweep = pin_small(clusters.select_k(count(models), models))
         scores = sorted(collect_small(sweep), key=lambda score: score.k)
         for score in scores:
             logger.info("k=%d: fraud rate variance %s", score.k, score.rate_variance)
         best_k = next(score.k for score in scores if score.chosen)
         best = next(model for model in models if model.k == best_k)
         model = trainer.resume(best, settings.max_iter - settings.sweep_max_iter)
+        counts = pin_small(count([model]).select("cluster_id", "normal", "fraud"))
 
-    assigned = clusters.kmeans_assign(df, model)
-    counts = pin_small(clusters.cluster_class_pivot(assigned, label))
     risk = clusters.cluster_risk_table(counts, settings.threshold_pct)
-    flagged = clusters.flag_by_cluster(assigned, risk.where("high_risk"))
+    flagged = clusters.flag_by_cluster(clusters.kmeans_assign(df, model), risk.where("high_risk"))
     return ClusterDetection(model, sweep, risk, flagged)

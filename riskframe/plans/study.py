@@ -15,6 +15,7 @@ from riskframe.plans import exploration, kmeans_detection, svm_detection
 from riskframe.plans.ingest import IngestedExports, ingest_exports, open_ingested
 from riskframe.plans.kmeans_detection import ClusterSettings
 from riskframe.plans.report import run_report
+from riskframe.plans.svm_detection import HoldoutSettings
 from riskframe.sources import folders
 from riskframe.training.svm import SvmSettings
 
@@ -36,6 +37,7 @@ def run_study(
     layout: ExportLayout = PAYMENT_EXPORT,
     cluster_settings: ClusterSettings = ClusterSettings(),
     svm_settings: SvmSettings = SvmSettings(),
+    holdout: HoldoutSettings = HoldoutSettings(),
     resume: bool = True,
 ) -> list[str]:
     """Run the study on the CSV exports at ``source`` and return the names of the stages it ran.
@@ -62,8 +64,8 @@ def run_study(
         ),
         Stage(
             "svm",
-            (svm_settings,),
-            lambda: svm_detection.detect_and_save(exports(), results, svm_settings),
+            (svm_settings, holdout),
+            lambda: svm_detection.detect_and_save(exports(), results, svm_settings, holdout),
         ),
         Stage("report", (), lambda: run_report(spark, results, f"{results}/charts")),
     ]

@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.defaults import MARGIN_THRESHOLD
+from riskframe import defaults
 from riskframe.frames import pin_small, side_by_side, small_frame
 from riskframe.functions.metrics import named, outcome_totals
 from riskframe.operators.curves import area_aggregates, score_points
@@ -30,6 +30,15 @@ logger = logging.getLogger(__name__)
 SPLIT_SCHEMA = "side string, normal bigint, fraud bigint"
 
 
+@dataclass(frozen=True)
+class HoldoutSettings:
+    """Which rows are held out, and the margin above which one of them is flagged."""
+
+    test_pct: int = defaults.TEST_PCT
+    seed: int = defaults.SEED
+    threshold: float = defaults.MARGIN_THRESHOLD
+
+
 @dataclass(frozen=True)
 class SvmDetection:
     """The fit, the scored test rows and one row with their outcomes, rates and curve areas."""
@@ -45,22 +54,26 @@ def run_svm_detector(
     results: str,
     layout: ExportLayout = PAYMENT_EXPORT,
     settings: SvmSettings = SvmSettings(),
+    holdout: HoldoutSettings = HoldoutSettings(),
 ) -> SvmDetection:
     """Run the job on the CSV exports at ``source``, replacing its earlier results.
 
     Malformed and incomplete lines are quarantined under ``svm_lines`` in the results folder.
     """
     exports = ingest_exports(spark, source, f"{results}/svm_lines", layout, complete_only=True)
-    return detect_and_save(exports, results, settings)
+    return detect_and_save(exports, results, settings, holdout)
 
 
 def detect_and_save(
-    exports: IngestedExports, results: str, settings: SvmSettings = SvmSettings()
+    exports: IngestedExports,
+    results: str,
+    settings: SvmSettings = SvmSettings(),
+    holdout: HoldoutSettings = HoldoutSettings(),
 ) -> SvmDetection:
     """Run the detector on ingested exports and save its two result sets, split and model."""
     layout = exports.layout
     detection = svm_detector(
-        exports.complete(), "line_id", layout.features, layout.label, settings, scale_on="all"
+        exports.complete(), "line_id", layout.features, layout.label, settings, "all", holdout
     )
     confusion = confusion_cells(detection.metrics).selectExpr(
         "actual AS Class", "double(predicted) AS prediction", "n_rows AS count"
@@ -86,17 +99,17 @@ def svm_detector(
     label: str = LABEL,
     settings: SvmSettings = SvmSettings(),
     scale_on: Literal["train", "all"] = "train",
-    threshold: float = MARGIN_THRESHOLD,
+    holdout: HoldoutSettings = HoldoutSettings(),
 ) -> SvmDetection:
     """Split labelled, complete rows by their key, train on one side and score the other.
 
     ``scale_on`` names the rows whose deviations scale the features. Test labels are never used.
     """
-    train, test = train_test_split(df, key)
+    train, test = train_test_split(df, key, holdout.test_pct, holdout.seed)
     scaler = scaler_fit({"train": train, "all": df}[scale_on], features)
     fit = svm_fit(train, features, label, settings, scaler)
-    scored = svm_score(test, fit.model, threshold)
-    outcomes = outcome_totals(F.col("margin") > threshold)
+    scored = svm_score(test, fit.model, holdout.threshold)
+    outcomes = outcome_totals(F.col("margin") > holdout.threshold)
     totals = score_points(scored, "margin", label).agg(*named(outcomes), *named(area_aggregates()))
     return SvmDetection(fit, scored, binary_metrics(pin_small(totals)))
 

@@ -91,9 +91,11 @@ class ClusterTrainer:
 
 
 @contextmanager
-def cluster_trainer(df: DataFrame, features: Sequence[str] = FEATURES) -> Iterator[ClusterTrainer]:
-    """Cache the features of complete rows for a ``with`` block, and scale them for clustering."""
-    with RowBlocks(df, features) as blocks:
+def cluster_trainer(
+    df: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()
+) -> Iterator[ClusterTrainer]:
+    """Cache complete rows for a ``with`` block, and scale their features for clustering."""
+    with RowBlocks(df, features, keep=keep) as blocks:
         scaler = scaler_fit(blocks.table(), features)
         yield ClusterTrainer(blocks.scale(scaler.deviations), scaler)
 
@@ -185,8 +187,9 @@ def lloyd(
     """
     previous, little_gain = None, False
     for _ in range(max_iter):
+        # Counting the rows that moved takes a second search, so it waits until the gain is small.
         sizes, sums, squares, moved = yield partial(
-            kernels.lloyd_totals, centres=centres, previous=previous
+            kernels.lloyd_totals, centres=centres, previous=previous if little_gain else None
         )
         if moved == 0:
             break
@@ -199,6 +202,8 @@ def lloyd(
         if spare and not sizes.all():
             means[sizes.argmin()] = spare.points[spare.costs(means).argmax()]
             little_gain = False
+        if np.array_equal(means, centres):
+            break
         previous, centres = centres, means
     return centres
 

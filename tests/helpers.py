@@ -75,9 +75,9 @@ def scaled(points, over=None):
     return points / np.where(varies, over.std(axis=0, ddof=1), np.inf)
 
 
-def md5_buckets(keys, buckets):
-    """The hash bucket of each key under seed 1."""
-    digests = (hashlib.md5(f"1:{key}".encode()).hexdigest() for key in keys)
+def md5_buckets(keys, buckets, seed=1):
+    """The hash bucket of each key."""
+    digests = (hashlib.md5(f"{seed}:{key}".encode()).hexdigest() for key in keys)
     return np.array([int(digest[:8], 16) % buckets for digest in digests])
 
 

@@ -1,8 +1,4 @@
-"""Fit with MLlib's estimators, or take over models fitted with them.
-
-These fits read the rows many more times than those in ``kmeans`` and ``svm``, and share no passes.
-In return, a pass costs them less once there are hundreds of features.
-"""
+"""Fits by MLlib's estimators as the library's model types, to hold its own fits against."""
 
 from __future__ import annotations
 

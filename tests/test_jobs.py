@@ -80,12 +80,42 @@ def test_svm_job_saves_tables_that_agree_with_its_rows(spark, sample_dir, tmp_pa
     metrics = saved(tmp_path, "svm_metrics").set_index("metric").value
     assert tuple(metrics[:4]) == brute_force.outcomes(rows.is_fraud, margins > 0.5)
     assert metrics["AUC_ROC"] == pytest.approx(brute_force.pair_auc(margins, rows.is_fraud.values))
+    assert metrics["AUC_PR"] == pytest.approx(brute_force.pr_area(margins, rows.is_fraud.values))
     split = saved(tmp_path, "svm_split").set_index("side")
     for side, part in (("all", lines), ("train", lines[~is_test]), ("test", lines[is_test])):
         assert list(split.loc[side]) == [(part.is_fraud == label).sum() for label in (0, 1)]
     assert list(metrics.index[-3:]) == ["F1_Score", "AUC_ROC", "AUC_PR"]
 
 
+def test_the_study_reports_what_the_two_detector_queries_return(spark, small_dir):
+    lines = usable_lines(small_dir)
+    clustered, scored = (
+        query(spark, small_dir).toPandas().set_index("line_id")
+        for query in (detectors.kmeans_detector, detectors.svm_detector)
+    )
+    ids = clustered.cluster_id[lines.index]
+    assert brute_force.share_nearest_own_mean(scaled(matrix(lines)), ids.values) >= 0.99
+    flagged = lines.is_fraud.groupby(ids).transform("mean") > 0.4
+    assert (clustered.predicted[lines.index] == flagged).all() and ids.max() < clustered.k.min()
+    test = lines[md5_buckets(lines.index, 100) >= 80]
+    margins = scored.margin[test.index].values
+    brute_force.linear_model_behind(matrix(test), margins)
+
+    metrics = detectors.full_study(spark, small_dir).toPandas()
+    reported = metrics.set_index(["detector", "metric"]).metric_value
+    outcomes = ["TP", "FP", "TN", "FN"]
+    assert tuple(reported["KMeans"][outcomes]) == brute_force.outcomes(lines.is_fraud, flagged)
+    assert tuple(reported["SVM"][outcomes]) == brute_force.outcomes(test.is_fraud, margins > 0.5)
+
+
+def test_command_line_varies_the_split_and_the_threshold(spark, small_dir, tmp_path):
+    options = "--test-pct", "50", "--split-seed", "2", "--threshold", "-1000"
+    cli.main(["svm", f"{small_dir}/txn_csv.parquet", str(tmp_path), *options])
+    lines = usable_lines(small_dir)
+    labels = lines.is_fraud[md5_buckets(lines.index, 100, seed=2) >= 50]
+    assert list(saved(tmp_path, "svm_metrics").value[:4]) == [sum(labels), sum(1 - labels), 0, 0]
+
+
 def test_test_labels_never_affect_margins(spark, small_dir):
     lines = usable_lines(small_dir).astype({"is_fraud": int}).reset_index()
     is_test = md5_buckets(lines.line_id, 100) >= 80
@@ -150,7 +180,7 @@ def test_command_line_runs_the_study_on_any_labelled_csv_file(spark, tmp_path, c
     (tmp_path / "claims.csv").write_text("\n".join(["is.bad,days,unit price", *rows, "oops"]))
 
     locations = f"{tmp_path}/claims.csv", f"{tmp_path}/out"
-    cli.main(["study", *locations, "--label", "is.bad", "--k", "3"])
+    cli.main(["study", *locations, "--label", "is.bad", "--k", "3", "--init-steps", "4"])
 
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|KMeans|F1_Score|1.0|" in printed and "|SVM|F1_Score|1.0|" in printed

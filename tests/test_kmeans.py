@@ -12,9 +12,8 @@ from riskframe.plans.cluster_experiments import split_low_risk_clusters
 from riskframe.queries import clustering, fitting
 from riskframe.schema import FEATURES
 from riskframe.sources.tables import DataFolder
-from riskframe.training import mllib
 from riskframe.training.kmeans import Outline, cluster_trainer, kmeans_fit, lloyd
-from tests import brute_force
+from tests import brute_force, mllib
 from tests.helpers import centres_and_sizes, load_payments, matrix, scaled
 
 BOTH = pytest.mark.parametrize("data_dir", ["small_dir", "awkward_dir"], indirect=True)

@@ -11,9 +11,9 @@ from riskframe.plans.validation import backtest_svm
 from riskframe.queries import fitting
 from riskframe.schema import FEATURES, SECONDS_PER_WEEK
 from riskframe.sources.tables import DataFolder
-from riskframe.training import mllib
+from riskframe.training.kmeans import kmeans_fit
 from riskframe.training.svm import TOLERANCE, SvmSettings, minimise_hinge, svm_fit
-from tests import brute_force, datasets
+from tests import brute_force, datasets, mllib
 from tests.helpers import frame, load_payments, matrix, md5_buckets, scaled
 
 BOTH = pytest.mark.parametrize("data_dir", ["sample_dir", "awkward_dir"], indirect=True)
@@ -146,7 +146,13 @@ def test_holdout_comparison_judges_both_on_the_test_side(spark, data_dir):
     flagged = scaled(matrix(test), matrix(train)) @ weights + intercept > 0.5
 
     assert kmeans[:3] == ("KMeans", len(test), test.is_fraud.sum())
-    assert kmeans.precision > 0.4
+    centres = kmeans_fit(spark.createDataFrame(train[list(FEATURES)]), k=9).centres
+    train_ids, test_ids = (
+        brute_force.squared_distances(scaled(matrix(side), matrix(train)), centres).argmin(axis=1)
+        for side in (train, test)
+    )
+    risky = train.is_fraud.groupby(train_ids).mean()[test_ids] > 0.4
+    assert kmeans[3:7] == brute_force.outcomes(test.is_fraud, risky) and kmeans.precision > 0.4
     assert svm[3:7] == pytest.approx(brute_force.outcomes(test.is_fraud, flagged), abs=1)
 
 
