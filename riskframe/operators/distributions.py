@@ -5,23 +5,20 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.frames import collect_small, small_frame, task_count
-from riskframe.functions import sqltext
 from riskframe.functions.buckets import period_no
 from riskframe.functions.lookups import number_at, text_at
 from riskframe.functions.metrics import class_counts, named
 from riskframe.functions.validity import is_finite, is_labelled
-from riskframe.kernels import product_totals
 from riskframe.operators.curves import concordance, score_points
 from riskframe.operators.profile import column_names, column_values, summarise_columns
+from riskframe.operators.projection import scatter_matrix
 from riskframe.operators.ranking import exact_quantiles
-from riskframe.passes import RowBlocks
 from riskframe.schema import FEATURES, LABEL, SECONDS_PER_WEEK
 
 # A quantile's rank is off by at most one part in this many.
@@ -63,15 +60,8 @@ def class_separation(
 
 
 def feature_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for every two columns, all finite; null if either is constant.
-
-    One pass sums all products. Values are measured from one of the table's own rows, which keeps
-    the sums precise and leaves a constant column at exactly 0.
-    """
-    any_row = df.select(F.expr(sqltext.column_array(columns))).first()
-    origin = np.array(any_row[0]) if any_row else np.zeros(len(columns))
-    n_rows, sums, products = RowBlocks(df, columns).total(partial(product_totals, origin=origin))
-    scatter = products - np.outer(sums, sums) / max(n_rows, 1)
+    """Pearson's coefficient for every two columns, all finite; null if either is constant."""
+    n_rows, _, scatter = scatter_matrix(df, columns)
     spread = np.sqrt(scatter.diagonal().clip(min=0))
 
     def pearson(a: int, b: int) -> float | None:
@@ -80,7 +70,7 @@ def feature_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         return float(np.clip(scatter[a, b] / spread[a] / spread[b], -1, 1))
 
     rows = [
-        (columns[a], columns[b], int(n_rows), pearson(a, b))
+        (columns[a], columns[b], n_rows, pearson(a, b))
         for a, b in itertools.combinations(range(len(columns)), 2)
     ]
     schema = "column_a string, column_b string, n_rows bigint, correlation double"

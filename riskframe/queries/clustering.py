@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import cluster_shape, clusters
 from riskframe.operators.features import complete_rows, labelled_rows
+from riskframe.plans.cluster_map import run_cluster_map
 from riskframe.schema import LABEL
+from riskframe.sources.folders import new_work_folder
 from riskframe.sources.tables import DataFolder
 
 THRESHOLDS_PCT = range(0, 100, 5)
@@ -103,3 +105,9 @@ def cluster_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = clusters.kmeans_assign(complete_rows(data.payments()), data.clustering())
     distances = assigned.select("txn_id", LABEL, "cluster_id", "distance")
     return cluster_shape.cluster_outliers(distances)
+
+
+def cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments per cluster and cell of a plane that shows where clusters and their fraud lie."""
+    data, results = DataFolder(spark, data_dir), new_work_folder(spark, "cluster-map")
+    return run_cluster_map(complete_rows(data.payments()), data.clustering(), results)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import svm
 from riskframe.operators.features import complete_rows, labelled_rows
+from riskframe.plans.repair import run_repair
 from riskframe.schema import LABEL
+from riskframe.sources.folders import new_work_folder
 from riskframe.sources.tables import DataFolder
 
 
@@ -32,3 +34,9 @@ def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 20 most suspicious payments, for the investigators."""
     data = DataFolder(spark, data_dir)
     return svm.daily_review_queue(svm.svm_score(complete_rows(data.payments()), data.svm()))
+
+
+def impute_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unusable value with the median that replaces it, and its payment's score after that."""
+    data = DataFolder(spark, data_dir)
+    return run_repair(data.payments(), data.svm(), new_work_folder(spark, "repair"))

@@ -47,3 +47,18 @@ SELECT queue_date,
        txn_id, merchant_id, amount, margin
 FROM once_a_day QUALIFY place <= 20
 """
+
+_FILLED = ", ".join(f"max(filled) FILTER (feature = '{name}') AS {name}" for name in FEATURES)
+
+IMPUTE_AND_SCORE = f"""
+WITH cells AS (
+    SELECT txn_id, received_at, feature, NOT coalesce(isfinite(x), false) AS is_gap,
+           coalesce(median(if(isfinite(x), x, NULL)) OVER (PARTITION BY feature), 0) AS fill_value,
+           if(is_gap, fill_value, x) AS filled
+    FROM {unpivoted("(SELECT DISTINCT * FROM card_txns)")}),
+repaired AS (
+    SELECT txn_id, received_at, count(*) FILTER (is_gap)::int AS n_filled, {_FILLED}
+    FROM cells GROUP BY txn_id, received_at)
+SELECT txn_id, received_at, feature, fill_value, n_filled, margin, predicted
+FROM cells JOIN {scored("repaired")} USING (txn_id, received_at) WHERE is_gap
+"""
