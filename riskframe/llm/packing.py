@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.documents import plain_texts
 from riskframe.llm.texts import pieces
-from riskframe.llm.tokenizer import ID_TYPE, Encoder, TokenizerFile
+from riskframe.llm.tokenizer import ID_TYPE, TEXT_BYTES_PER_CALL, Encoder, TokenizerFile
 
 # What a row weighs besides its text, so that a group of empty documents is bounded too.
 ROW_BYTES = 64
@@ -103,7 +103,7 @@ def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int
 def _pack_groups(
     tokenizer: TokenizerFile, settings: PackingSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    cut = _cut_documents(Encoder(tokenizer), settings, batches)
+    cut = _cut_documents(tokenizer.encoder(), settings, batches)
     for group, members in itertools.groupby(cut, itemgetter(0)):
         next_id = group << 32
         for load in _loads(map(itemgetter(1), members), settings.group_bytes):
@@ -117,7 +117,7 @@ def _cut_documents(
     encoder: Encoder, settings: PackingSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[int, Piece]]:
     end, length = np.array([settings.end_id], ID_TYPE), settings.sequence_length
-    for rows in pieces(batches):
+    for rows in pieces(batches, TEXT_BYTES_PER_CALL):
         groups, doc_ids, texts = (rows[name].to_pylist() for name in ("group", "doc_id", "text"))
         for group, document_id, text_ids in zip(groups, doc_ids, encoder.encode(texts)):
             ids = np.concatenate([text_ids, end])

@@ -68,6 +68,14 @@ def binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def places_in(vocabulary: pa.Array | pa.ChunkedArray, distinct: pa.Array) -> np.ndarray:
+    """Where each of some distinct strings stands in a longer vocabulary, or -1."""
+    asked_as = pc.index_in(vocabulary, distinct).fill_null(len(distinct)).to_numpy()
+    places = np.full(len(distinct) + 1, -1)
+    places[asked_as] = np.arange(len(vocabulary))
+    return places[:-1]
+
+
 class Texts:
     """UTF-8 texts in one buffer. A line feed follows each, so no word or line spans two."""
 

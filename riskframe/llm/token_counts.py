@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.frames import broadcast_if_small, small_frame
 from riskframe.llm.documents import KEY_TYPE, MAX_BROADCAST_KEYS, keyed_texts, stored
 from riskframe.llm.texts import pieces
-from riskframe.llm.tokenizer import Encoder, TokenizerFile
+from riskframe.llm.tokenizer import TEXT_BYTES_PER_CALL, TokenizerFile
 from riskframe.sources import folders
 
 CACHE_SCHEMA = "digest binary, n_tokens bigint"
@@ -85,7 +85,7 @@ def _digests(
 def _counts(
     tokenizer: TokenizerFile, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(tokenizer)
-    for rows in pieces(batches):
+    encoder = tokenizer.encoder()
+    for rows in pieces(batches, TEXT_BYTES_PER_CALL):
         counts = [len(ids) for ids in encoder.encode(rows["text"].to_pylist())]
         yield pa.record_batch({"digest": rows["digest"], "n_tokens": counts})

@@ -32,7 +32,7 @@ from riskframe.frames import task_count
 from riskframe.llm.documents import doc_id, plain_texts
 from riskframe.llm.seekable import FrameReader, FrameWriter
 from riskframe.llm.texts import pieces
-from riskframe.llm.tokenizer import ID_TYPE, Encoder, TokenizerFile
+from riskframe.llm.tokenizer import ID_TYPE, TEXT_BYTES_PER_CALL, TokenizerFile
 from riskframe.sources import folders
 
 SHARD_TOKENS = 1 << 28
@@ -112,12 +112,12 @@ def _write_shards(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's documents as shards, and give their index rows."""
-    encoder = Encoder(tokenizer)
-    id_type = np.dtype("<u2" if max(encoder.largest_id(), end_id) < 1 << 16 else "<u4")
+    encoder = tokenizer.encoder()
+    id_type = np.dtype("<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4")
     end = np.array(end_id, id_type).tobytes()
     documents = itertools.chain.from_iterable(
         zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist()))
-        for rows in pieces(batches)
+        for rows in pieces(batches, TEXT_BYTES_PER_CALL)
     )
     file_system, path = _file_system(folder)
     file_system.create_dir(path)

@@ -6,23 +6,22 @@ import hashlib
 import importlib.metadata
 import json
 import os
-from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from riskframe.llm.texts import binary_array, offsets_of
+from riskframe.llm.texts import binary_array, offsets_of, places_in
 
 MAX_FILE_BYTES = 64 << 20
-MAX_REMEMBERED_WORDS = 400_000
 MAX_REMEMBERED_BYTES = 32 << 20
-TEXTS_PER_CALL = 2048
+TEXT_BYTES_PER_CALL = 2 << 20
+WORDS_PER_CALL = 256
 ID_TYPE = np.dtype("<u4")
 
 # Two common ways to prepare text for BPE, as tokenizer files state them. Under both, the ids of a
@@ -74,7 +73,7 @@ class TokenizerFile:
         if file.suffix not in (".json", ".model") or file.stat().st_size > MAX_FILE_BYTES:
             raise ValueError(f"{path} is no .json or .model file of at most {MAX_FILE_BYTES} bytes")
         content = file.read_bytes()
-        self.content = spark.sparkContext.broadcast(content)
+        self._shipped = spark.sparkContext.broadcast({"content": content})
         self.library = "tokenizers" if file.suffix == ".json" else "sentencepiece"
         release = f"{self.library} {importlib.metadata.version(self.library)}\n"
         self.version = hashlib.sha256(release.encode() + content).hexdigest()
@@ -84,18 +83,32 @@ class TokenizerFile:
         preparation = {step: settings.get(step) for step in CASED_WORDS}
         self.works_by_word = (
             preparation in (CASED_WORDS, UNCASED_WORDS)
+            and settings["model"].get("type") == "BPE"
             and not settings["model"].get("dropout")
             and all(map(_lies_within_a_word, added))
         )
-        self._is_uncased = self.works_by_word and preparation == UNCASED_WORDS
+        self.is_uncased = self.works_by_word and preparation == UNCASED_WORDS
         self._special_strings = [token["content"].encode().lower() for token in added]
 
+    def encoder(self) -> Encoder:
+        """The encoder of this worker process, which its tasks use one after the other."""
+        shipped = self._shipped.value
+        if "encoder" not in shipped:
+            content = shipped["content"]
+            if self.library == "sentencepiece":
+                shipped["encoder"] = PieceEncoder(content)
+            elif self.works_by_word:
+                shipped["encoder"] = WordEncoder(content, self.is_uncased)
+            else:
+                shipped["encoder"] = TextEncoder(content)
+        return shipped["encoder"]
+
     def normalise(self, text: bytes) -> bytes:
         """A text without those differences in case and spacing that cannot change its ids.
 
         Special strings are matched before case is folded, so a text with one stays as it is.
         """
-        if not self._is_uncased:
+        if not self.is_uncased:
             return text
         lower = text.lower()
         if any(special in lower for special in self._special_strings):
@@ -103,64 +116,104 @@ class TokenizerFile:
         return b" ".join(lower.split())
 
 
-class Encoder:
-    """Gives the ids that the tokenizer's library gives, with no added tokens, cuts or padding.
+class Encoder(Protocol):
+    """Gives the ids that the tokenizer's library gives, with no added tokens, cuts or padding."""
+
+    largest_id: int
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each UTF-8 text."""
+
+
+class PieceEncoder:
+    """The encoder for a SentencePiece model."""
+
+    def __init__(self, content: bytes) -> None:
+        self._processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+        self.largest_id = self._processor.vocab_size() - 1
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        return [np.array(self._processor.encode(text), ID_TYPE) for text in _decoded(texts)]
+
 
-    Most words of a corpus have been seen before. Where the tokenizer works word by word, only new
-    words go through the library, and the ids of the others are copied from a bounded memory.
+class TextEncoder:
+    """The encoder for any file of the tokenizers library."""
+
+    def __init__(self, content: bytes) -> None:
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.largest_id = max(self._tokenizer.get_vocab().values())
+
+    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        return [self._ids(text) for text in _decoded(texts)]
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+
+class WordEncoder(TextEncoder):
+    """A faster encoder for tokenizers that work word by word.
+
+    Most words of a corpus have been seen before. Only new ones go through the library, and the ids
+    of the others are copied from a bounded memory.
     """
 
-    def __init__(self, file: TokenizerFile) -> None:
-        self._file = file
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-        if file.library == "tokenizers":
-            self._tokenizer = tokenizers.Tokenizer.from_buffer(file.content.value)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        else:
-            self._tokenizer = sentencepiece.SentencePieceProcessor(model_proto=file.content.value)
-
-    def largest_id(self) -> int:
-        """The largest id that a text can get."""
-        if self._file.library == "tokenizers":
-            return max(self._tokenizer.get_vocab().values())
-        return self._tokenizer.vocab_size() - 1
+    def __init__(self, content: bytes, is_uncased: bool) -> None:
+        super().__init__(content)
+        self._known = pa.record_batch(dict.fromkeys(("word", "ids"), pa.array([], pa.binary())))
+        # Such vocabularies mark either the last token of a word, or the first with its space.
+        self._marks_word_ends = is_uncased
+        self._is_marked = np.zeros(self.largest_id + 1, bool)
+        for token, token_id in self._tokenizer.get_vocab().items():
+            self._is_marked[token_id] = token.endswith("</w>") if is_uncased else token[:1] == "Ġ"
 
     def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """The ids of each UTF-8 text."""
-        if not self._file.works_by_word or not any(texts):
-            return [np.frombuffer(ids, ID_TYPE) for ids in self._through_library(texts)]
+        if not any(texts):
+            return super().encode(texts)
         data, text_offsets = b"".join(texts), offsets_of(list(map(len, texts)))
         cuts = _word_cuts(np.frombuffer(data, np.uint8), text_offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        per_word = pa.array(self._recall(distinct), pa.large_binary()).take(words.indices)
-        id_offsets = offsets_of(pc.binary_length(per_word).to_numpy()) // ID_TYPE.itemsize
-        ids = np.frombuffer(per_word.buffers()[2], ID_TYPE, id_offsets[-1])
-        return np.split(ids, id_offsets[np.searchsorted(cuts, text_offsets[1:-1])])
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > MAX_REMEMBERED_WORDS or self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(new, self._through_library([words[at] for at in new])):
-            self._known[words[at]] = found[at] = ids
-            self._known_bytes += len(words[at]) + len(ids)
-        return found
-
-    def _through_library(self, texts: Sequence[bytes]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(texts), TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[first : first + TEXTS_PER_CALL]]
-            if self._file.library == "tokenizers":
-                encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-                id_lists = (encoding.ids for encoding in encodings)
+        _, offsets, ids = self._recall(words.dictionary).take(words.indices).buffers()
+        ends = np.frombuffer(offsets, np.int32)[np.searchsorted(cuts, text_offsets[1:])]
+        return np.split(np.frombuffer(ids[: ends[-1]], ID_TYPE), ends[:-1] // ID_TYPE.itemsize)
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. A full memory keeps the half that it met first."""
+        while self._known.nbytes > MAX_REMEMBERED_BYTES:
+            self._known = self._known[: len(self._known) // 2]
+        places = places_in(self._known["word"], words)
+        new = np.flatnonzero(places < 0)
+        spelled = np.array(_decoded(words.take(new).to_numpy(zero_copy_only=False)), object)
+        plain = np.array([word[0] == " " and word[1:].isalpha() for word in spelled], bool)
+        new = np.concatenate([new[plain], new[~plain]])
+        ids = pa.concat_arrays([*self._in_a_row(spelled[plain]), self._one_by_one(spelled[~plain])])
+        places[new] = len(self._known) + np.arange(len(new))
+        learnt = pa.record_batch({"word": words.take(new), "ids": ids})
+        self._known = pa.concat_batches([self._known, learnt])
+        return self._known["ids"].take(places)
+
+    def _in_a_row(self, plain_words: Sequence[str]) -> Iterator[pa.Array]:
+        """Encode many words as one text, which is cheaper, if the marks then tell them apart."""
+        for first in range(0, len(plain_words), WORDS_PER_CALL):
+            words = plain_words[first : first + WORDS_PER_CALL]
+            ids = self._ids("".join(words))
+            marks = np.flatnonzero(self._is_marked[ids])
+            bounds = np.append(0, marks + 1) if self._marks_word_ends else np.append(marks, len(ids))
+            if len(marks) == len(words):
+                yield binary_array(ids, bounds * ID_TYPE.itemsize)
             else:
-                id_lists = self._tokenizer.encode(some, num_threads=1)
-            packed += [array("I", ids).tobytes() for ids in id_lists]
-        return packed
+                yield self._one_by_one(words)
+
+    def _one_by_one(self, words: Sequence[str]) -> pa.Array:
+        return pa.array([self._ids(word).tobytes() for word in words], pa.binary())
+
+
+def _decoded(texts: Sequence[bytes]) -> list[str]:
+    return [text.decode("utf-8", "replace") for text in texts]
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
