@@ -102,7 +102,7 @@ def _runs_that_may_repeat(texts: DataFrame, settings: RepeatSettings, scratch: s
     )
     salt = F.pmod(F.xxhash64("key", "start", F.spark_partition_id()), F.col("n_salts"))
     return (
-        texts.join(broadcast_if_few_spans(stored(suspects, "suspects", scratch)), "key")
+        texts.join(suspects, "key")
         .select("key", F.inline(documents.span_contents(F.col("text"), F.col("spans"))))
         .select("key", "span.start", "span.anchor", "span.n_salts", "text")
         .withColumn("salt", salt)
