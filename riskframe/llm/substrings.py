@@ -21,31 +21,31 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskframe.llm import documents, suffix_array
+from riskframe.llm import documents, shard_routes, suffix_array
 from riskframe.llm.anchors import RUNS_SCHEMA, anchor_runs
 from riskframe.llm.documents import broadcast_if_few_spans, stored
 from riskframe.llm.texts import Texts, changes, offsets_of, pieces, ranges
 from riskframe.sources.folders import scratch_folder
 
 # A shard reports three kinds of row: a repeated span; its part of the suffix array for anchors that
-# it shares with other shards, with the digests of those windows; and a run that is still in doubt.
+# it shares with other shards, with a list of those windows; and a run that is still in doubt.
 REPEAT, INDEX, OPEN_RUN = range(3)
 FINDINGS_SCHEMA = pa.schema(
     {
         "kind": pa.int64(),
         "shard": pa.int64(),
+        "run": pa.int64(),
         "key": pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64())]),
         "start": pa.int64(),
         "end": pa.int64(),
         "text": pa.binary(),
         "suffixes": pa.binary(),
-        "digests": pa.list_(pa.binary()),
+        "windows": pa.binary(),
     }
 )
 
@@ -55,7 +55,7 @@ class RepeatSettings:
     """The length from which a repeat is removed, and the bytes that one suffix array covers."""
 
     min_bytes: int = 400
-    shard_bytes: int = 1 << 19
+    shard_bytes: int = 1 << 18
 
     def __post_init__(self) -> None:
         largest_shard = max(2 * self.shard_bytes, 3 * self.min_bytes)
@@ -112,21 +112,9 @@ def _runs_that_may_repeat(texts: DataFrame, settings: RepeatSettings, scratch: s
 def _merge_shards(found: DataFrame, settings: RepeatSettings, scratch: str) -> DataFrame:
     """Send each open run to shards that seem to hold one of its windows, and search it there."""
     indexes, open_runs = _of_kind(found, INDEX), _of_kind(found, OPEN_RUN)
-    digest, run = F.explode("digests").alias("digest"), ["shard", "key", "start"]
-    holders = (
-        indexes.select("shard", digest)
-        .groupBy("digest")
-        .agg(F.min("shard").alias("lowest"), F.max("shard").alias("highest"))
-        .where("lowest != highest")
-    )
-    targets = (
-        open_runs.select(*run, digest)
-        .join(stored(holders, "holders", scratch), "digest")
-        .selectExpr(*run, "if(shard = lowest, highest, lowest) AS target")
-        .distinct()
-    )
-    visitors = open_runs.join(targets, run).withColumn("shard", F.col("target")).drop("target")
-    meetings = indexes.unionByName(visitors).drop("digests")
+    routes = stored(shard_routes.routes(indexes), "routes", scratch)
+    visitors = open_runs.join(routes, ["shard", "run"]).withColumn("shard", F.col("target"))
+    meetings = indexes.unionByName(visitors.drop("target")).drop("windows")
     dealt = meetings.repartition("shard").sortWithinPartitions("shard", "kind")
     return dealt.mapInArrow(partial(_search_shards, settings.min_bytes), found.schema)
 
@@ -164,28 +152,27 @@ class _Shard:
         end = start + np.diff(firsts, append=len(places)) + self.length - 1
         return _findings(REPEAT, key=self.runs["key"].take(owners), start=start, end=end)
 
-    def index(self, shard: int, shared_runs: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
-        """The text of some runs, with the suffix array and digests of given sorted windows."""
-        sizes = np.diff(self.texts.offsets)
-        text = self.texts.bytes[np.repeat(shared_runs, sizes)].tobytes()
-        suffixes = self.places[windows] - offsets_of(sizes * ~shared_runs)[self.owners[windows]]
-        packed, digests = suffixes.astype("<i4").tobytes(), self._digests(windows)
-        return _findings(INDEX, shard=[shard], text=[text], suffixes=[packed], digests=[digests])
-
-    def open_runs(self, shard: int, windows: np.ndarray) -> pa.RecordBatch:
-        """The runs in which the given windows lie, each with the digests of those."""
-        owners, counts = np.unique_counts(self.owners[windows])
-        digests = pa.array(self._digests(windows), pa.binary())
+    def index(
+        self, shard: int, shared_runs: np.ndarray, windows: np.ndarray, is_settled: np.ndarray
+    ) -> pa.RecordBatch:
+        """The text of some runs, with the suffix array and the list of given sorted windows."""
+        data, sizes = self.texts.data, np.diff(self.texts.offsets)
+        places, owners = self.places[windows], self.owners[windows]
+        contents = (data[at : at + self.length] for at in places.tolist())
+        runs = np.where(is_settled[windows], shard_routes.SETTLED, owners)
         return _findings(
-            OPEN_RUN,
-            shard=np.full(len(owners), shard),
-            digests=pa.ListArray.from_arrays(offsets_of(counts), digests),
-            **{name: self.runs[name].take(owners) for name in ("key", "start", "text")},
+            INDEX,
+            shard=[shard],
+            text=[self.texts.bytes[np.repeat(shared_runs, sizes)].tobytes()],
+            suffixes=[(places - offsets_of(sizes * ~shared_runs)[owners]).astype("<i4").tobytes()],
+            windows=[shard_routes.list_windows(shard, contents, runs)],
         )
 
-    def _digests(self, windows: np.ndarray) -> list[bytes]:
-        data, length = self.texts.data, self.length
-        return [xxhash.xxh128_digest(data[at : at + length]) for at in self.places[windows].tolist()]
+    def open_runs(self, shard: int, windows: np.ndarray) -> pa.RecordBatch:
+        """The runs in which the given windows lie."""
+        owners = np.unique(self.owners[windows])
+        columns = {name: self.runs[name].take(owners) for name in ("key", "start", "text")}
+        return _findings(OPEN_RUN, shard=np.full(len(owners), shard), run=owners, **columns)
 
 
 def _sort_shards(
@@ -200,7 +187,7 @@ def _sort_shards(
         anchors = runs["anchor"].to_numpy()
         shared_runs = (runs["n_salts"].to_numpy() > 1) | np.isin(anchors, anchors[[0, -1]])
         distinct = np.flatnonzero(shared_runs[shard.owners] & ~like_previous)
-        yield shard.index(shard_id, shared_runs, distinct[np.argsort(ranks[distinct])])
+        yield shard.index(shard_id, shared_runs, distinct[np.argsort(ranks[distinct])], like_next)
         yield shard.open_runs(shard_id, distinct[~like_next[distinct]])
 
 
