@@ -10,6 +10,8 @@ from riskframe.llm.texts import changes
 FIELD_BITS = 21
 MAX_SYMBOLS = 1 << FIELD_BITS
 
+SYMBOLS_PER_COMPARISON = 256
+
 
 def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array, and its inverse, of small integers of which the last occurs only once.
@@ -57,6 +59,8 @@ def common_prefixes(
     are walked side by side. Suffixes outside them get 0.
     """
     shared = np.zeros(len(symbols), np.int32)
+    padded = np.pad(symbols, (0, SYMBOLS_PER_COMPARISON))
+    ahead = np.lib.stride_tricks.sliding_window_view(padded, SYMBOLS_PER_COMPARISON)
     longest_first = np.argsort(-counts)
     starts, counts = starts[longest_first], counts[longest_first]
     matched = np.zeros(len(starts), np.int64)
@@ -64,7 +68,7 @@ def common_prefixes(
         suffixes = starts[:n_walking] + step
         rank = ranks[suffixes]
         matched = np.maximum(matched[:n_walking] - 1, 0)
-        matched += _match_lengths(symbols, suffixes + matched, order[rank - 1] + matched, rank > 0)
+        matched += _match_lengths(ahead, suffixes + matched, order[rank - 1] + matched, rank > 0)
         shared[rank] = matched
     return shared
 
@@ -85,18 +89,15 @@ def binary_search(windows: np.ndarray, suffixes: np.ndarray, wanted: np.ndarray)
 
 
 def _match_lengths(
-    symbols: np.ndarray, left: np.ndarray, right: np.ndarray, to_compare: np.ndarray
+    ahead: np.ndarray, left: np.ndarray, right: np.ndarray, to_compare: np.ndarray
 ) -> np.ndarray:
-    """How far the symbols agree from each pair of positions on, compared in growing strides."""
-    lengths, stride = np.zeros(len(left), np.int64), 32
-    agreeing = np.flatnonzero(to_compare & (symbols[left] == symbols[right]))
+    """How far the symbols agree from pairs of positions on. ``ahead`` has the next few of each."""
+    lengths = np.zeros(len(left), np.int64)
+    (agreeing,) = (to_compare & (ahead[left, 0] == ahead[right, 0])).nonzero()
     while agreeing.size:
-        ahead = lengths[agreeing, None] + np.arange(stride)
-        same = np.equal(
-            symbols.take(left[agreeing, None] + ahead, mode="clip"),
-            symbols.take(right[agreeing, None] + ahead, mode="clip"),
-        )
-        whole = same.all(axis=1)
-        lengths[agreeing] += np.where(whole, stride, same.argmin(axis=1))
-        agreeing, stride = agreeing[whole], 4 * stride
+        so_far = lengths[agreeing]
+        differs = ahead[left[agreeing] + so_far] != ahead[right[agreeing] + so_far]
+        ended = differs.any(axis=1)
+        lengths[agreeing] += np.where(ended, differs.argmax(axis=1), ahead.shape[1])
+        agreeing = agreeing[~ended]
     return lengths
