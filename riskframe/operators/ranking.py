@@ -1,7 +1,7 @@
 """Exact ranks and running totals over tables, or groups, that no single task could sort.
 
-A plain window sends each group through one task. Here the ordered values of large groups are cut into
-ranges of about equal size. Each range is summed up on its own, and offset by the ranges before it.
+A plain window sends each group through one task. Here the ordered values of large groups are cut
+into ranges of about equal size. Each is summed up on its own, and offset by the ranges before it.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from riskframe.functions.metrics import named
 RANGES_PER_TASK = 2
 PROBES_PER_RANGE = 20
 
-# The range of a group that is not cut, and the salt of a range that is not spread.
-WHOLE_GROUP = NO_SALT = -1
+# A part's number is that of its range times this, plus a salt from 1 if the range is spread.
+PARTS_PER_RANGE = 1 << 32
+WHOLE_GROUP = -1
 
 # A sketched quantile is off by at most one rank in this many.
 SKETCH_ACCURACY = 2000
@@ -49,12 +50,12 @@ def running_totals(
     are taken too. A frequent value has a range of its own that is spread over many tasks, so
     neither it nor a large group overloads one. Nothing is stored.
     """
-    part, names = [*by, "range_no", "salt"], [*sums, "place"]
+    part, names = [*by, "part_no"], [*sums, "place"]
     direction = F.desc if descending else F.asc
     # A filter on an aggregate stays above the shuffle, so both uses of the rows share that shuffle.
-    is_cut = (F.max("range_no") != WHOLE_GROUP).alias("is_cut")
+    is_cut = (F.max("part_no") >= 0).alias("is_cut")
     at_value = (
-        with_ranges(rows, value, by)
+        with_parts(rows, value, by)
         .repartition(*part)
         .groupBy(*part, value)
         .agg(*named(sums), F.lit(1).cast("bigint").alias("place"), is_cut)
@@ -69,7 +70,7 @@ def running_totals(
     )
 
     def unless_spread(column: str, name: str) -> Column:
-        return F.expr(f"if(salt = {NO_SALT}, {column}, range_{name})")
+        return F.expr(f"if(is_spread, range_{name}, {column})")
 
     def up_to_here(name: str) -> Column:
         return unless_spread(f"within_{name}", name) + F.expr(f"coalesce(before_{name}, 0)")
@@ -78,7 +79,7 @@ def running_totals(
     offsets = _range_offsets(at_value.where("is_cut"), list(sums), by, direction("range_no"))
     return (
         within.join(offsets.hint("merge"), part, "left")
-        .where(f"salt = {NO_SALT} OR range_place IS NOT NULL")
+        .where(f"part_no % {PARTS_PER_RANGE} = 0 OR is_spread")
         .select(
             *by,
             value,
@@ -122,8 +123,8 @@ def exact_medians(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFr
         return pin_small(totals.where(in_the_middle).groupBy(*by).agg(median))
 
 
-def with_ranges(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Add a ``range_no`` and a ``salt`` that divide the large groups into parts of bounded size.
+def with_parts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Add a ``part_no`` that divides the large groups into parts of bounded size.
 
     Like Spark's own sort, this looks at a fixed number of randomly picked rows per range. They only
     divide the work; no result depends on them.
@@ -143,15 +144,17 @@ def with_ranges(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
     range_no = F.when(group.isin(large), F.col("range_no")).otherwise(WHOLE_GROUP)
     is_spread = F.col("range_no").isin([bisect.bisect(cuts, x) for x in after])
+    # As a product the salt is never folded into a constant, which would hide the partitioning.
+    salt = is_spread.cast("int") * (F.spark_partition_id() + 1)
     return (
         cut_into_ranges(rows, value, cuts, "range_no")
         .withColumn("range_no", range_no)
-        .withColumn("salt", F.when(is_spread, F.spark_partition_id()).otherwise(NO_SALT))
+        .withColumn("part_no", F.col("range_no") * PARTS_PER_RANGE + salt)
     )
 
 
 def _probes(rows: DataFrame) -> list[Row]:
-    """The rows with the lowest random draws, enough to keep the cluster busy, from a single scan."""
+    """The rows with the lowest random draws, enough to keep the cluster busy, from one scan."""
     spark = rows.sparkSession
     n_probes = PROBES_PER_RANGE * RANGES_PER_TASK * task_count(spark)
     cores = spark.sparkContext.defaultParallelism
@@ -165,16 +168,20 @@ def _probes(rows: DataFrame) -> list[Row]:
 def _range_offsets(
     at_value: DataFrame, sums: Sequence[str], by: Sequence[str], order: Column
 ) -> DataFrame:
-    """Per range: its own sums, those before it and those of its group, under its lowest salt."""
-    n_values = F.when(F.min("salt") == NO_SALT, F.count("*")).otherwise(1).alias("range_place")
-    own_sums = (F.sum(name).alias(f"range_{name}") for name in sums)
-    ranges = at_value.groupBy(*by, "range_no").agg(F.min("salt").alias("salt"), n_values, *own_sums)
+    """Per range: its own sums, those before it and those of its group, under its first part."""
+    is_spread = F.min("part_no") % PARTS_PER_RANGE > 0
+    ranges = at_value.groupBy(*by, F.expr(f"part_no DIV {PARTS_PER_RANGE} AS range_no")).agg(
+        F.min("part_no").alias("part_no"),
+        is_spread.alias("is_spread"),
+        F.when(is_spread, 1).otherwise(F.count("*")).alias("range_place"),
+        *(F.sum(name).alias(f"range_{name}") for name in sums),
+    )
     # This window sees one row per range, however large the group is.
     group = Window.partitionBy(*by).orderBy(order)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+    before = group.rowsBetween(Window.unboundedPreceding, -1)
     return ranges.select(
         "*",
-        *(F.sum(f"range_{name}").over(earlier).alias(f"before_{name}") for name in (*sums, "place")),
+        *(F.sum(f"range_{name}").over(before).alias(f"before_{name}") for name in (*sums, "place")),
         *(F.sum(f"range_{name}").over(_whole(group)).alias(f"group_{name}") for name in sums),
     )
 

@@ -36,14 +36,14 @@ def test_running_totals_equal_a_plain_window(spark, descending):
 
 def test_no_range_is_large_even_if_a_third_of_the_rows_tie(spark):
     df = spark.range(90_000).selectExpr("if(id % 3 = 0, 1e9, 1e9 + exp(id / 9000)) AS x")
-    parts = ranking.with_ranges(df, "x", by=[]).groupBy("range_no", "salt").count()
+    parts = ranking.with_parts(df, "x", by=[]).groupBy("part_no").count()
     sizes = [row["count"] for row in parts.collect()]
     assert len(sizes) >= 20 and max(sizes) <= 30_000 / df.rdd.getNumPartitions()
 
 
 def test_only_large_groups_are_cut_into_ranges(spark):
     df = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS shop", "double(id) AS x")
-    ranges = ranking.with_ranges(df, "x", by=["shop"]).select("shop", "range_no").distinct()
+    ranges = ranking.with_parts(df, "x", by=["shop"]).select("shop", "part_no").distinct()
     (cut,) = ranges.groupBy("shop").count().where("count > 1").collect()
     assert cut.shop == -1 and cut["count"] >= 8
 
