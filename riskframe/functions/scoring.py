@@ -21,23 +21,29 @@ def margin(model: LinearModel) -> Column:
     return _linear_form(sqltext.number(model.intercept), weights, model.features, scaling)
 
 
-def margin_by_model(models: Sequence[LinearModel], model_no: str) -> Column:
-    """The margin under the model whose position in ``models`` is in column ``model_no``.
+def parameters_by_model(models: Sequence[LinearModel], model_no: str) -> Column:
+    """A struct with the weights and divisors of the model whose position is in ``model_no``.
 
-    Parameters are looked up per row, so the generated code is as short for fifty models as for
-    one. A formula per model soon passes the size that the JVM compiles, and runs many times slower.
+    Looked up per row like this, the generated code is as short for fifty models as for one. A
+    formula per model soon passes the size that the JVM compiles, and runs many times slower. So
+    does a null check per number, which is why an unknown position gets the first model's.
     """
 
-    def lookup(values: Sequence[float]) -> str:
-        if len(set(values)) == 1:
-            return sqltext.number(values[0])
-        return f"get({sqltext.number_array(values)}, {sqltext.name(model_no)})"
+    def struct(model: LinearModel) -> str:
+        numbers = [*model.weights, *divisors(model.deviations)]
+        return f"struct({', '.join(map(sqltext.number, numbers))})"
 
-    weights = map(lookup, zip(*(model.weights for model in models)))
-    scaling = map(lookup, zip(*(divisors(model.deviations) for model in models)))
+    chosen = f"get(array({', '.join(map(struct, models))}), {sqltext.name(model_no)})"
+    return F.expr(f"coalesce({chosen}, {struct(models[0])})")
+
+
+def margin_by_model(models: Sequence[LinearModel], model_no: str, parameters: str) -> Column:
+    """The margin from a column of ``parameters_by_model``; null for an unknown ``model_no``."""
+    features = shared_features(models)
+    fields = [f"{sqltext.name(parameters)}.col{at + 1}" for at in range(2 * len(features))]
     intercepts = sqltext.number_array(model.intercept for model in models)
     intercept = f"get({intercepts}, {sqltext.name(model_no)})"
-    return _linear_form(intercept, weights, shared_features(models), scaling)
+    return _linear_form(intercept, fields[: len(features)], features, fields[len(features) :])
 
 
 def prediction(score: Column, threshold: float = MARGIN_THRESHOLD) -> Column:
@@ -99,6 +105,9 @@ def centre_distances(model: ClusterModel) -> Column:
 def _linear_form(
     intercept: str, weights: Iterable[str], features: Sequence[str], scaling: Iterable[str]
 ) -> Column:
-    """Multiplies before it divides, so that a margin that is exactly at a threshold stays there."""
-    terms = map("{} * {} / {}".format, weights, map(sqltext.name, features), scaling)
+    """Multiplies before it divides, so that a margin that is exactly at a threshold stays there.
+
+    No divisor is 0. The checks of a plain division would only make the code too long to compile.
+    """
+    terms = map("try_divide({} * {}, {})".format, weights, map(sqltext.name, features), scaling)
     return F.expr(f"{intercept} + ({' + '.join(terms)})")

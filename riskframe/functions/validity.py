@@ -32,8 +32,7 @@ def all_finite(features: Sequence[str] = FEATURES) -> Column:
     Zero times a finite number is zero and times anything else is not, so one comparison covers all
     features. The optimizer handles that far faster than a condition per feature.
     """
-    zeros = " + ".join(f"0D * {sqltext.name(feature)}" for feature in features)
-    return F.expr(f"({zeros}) <=> 0D")
+    return F.expr(" * ".join(["0D", *map(sqltext.name, features)]) + " <=> 0D")
 
 
 def is_labelled(label: str = LABEL) -> Column:

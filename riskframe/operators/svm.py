@@ -40,8 +40,9 @@ def svm_score_all(
     if model_nos is None:
         model_nos = F.sequence(F.lit(0), F.lit(len(models) - 1))
     numbered = with_model_names(df.withColumn("model_no", F.explode(model_nos)), models)
-    margin = scoring.margin_by_model(models, "model_no")
-    return _with_prediction(numbered.withColumn("margin", margin), threshold)
+    scored = numbered.withColumn("parameters", scoring.parameters_by_model(models, "model_no"))
+    scored = scored.withColumn("margin", scoring.margin_by_model(models, "model_no", "parameters"))
+    return _with_prediction(scored.drop("parameters"), threshold)
 
 
 def with_model_names(df: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
@@ -62,7 +63,8 @@ def alert_reasons(
     A feature's ``contribution`` is how far it moves the margin from that of the average row. Rows
     with equal keys are copies and raise one alert. The earlier feature wins a tie.
     """
-    alerts = svm_score(df, model, threshold).where("predicted = 1").dropDuplicates(list(key))
+    margin = scoring.margin(model)
+    alerts = df.where(margin > threshold).dropDuplicates(list(key)).withColumn("margin", margin)
     largest_first = Window.partitionBy(*key).orderBy(F.desc("contribution"), "column_no")
     return (
         column_values(alerts, model.features, keep=[*key, "margin"])

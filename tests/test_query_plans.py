@@ -30,8 +30,10 @@ def explained(spark, capsys, name, data_dir, mode="simple"):
 )
 def test_rankings_work_by_range_from_one_shared_shuffle(spark, capsys, small_dir, name):
     plan = explained(spark, capsys, name, small_dir)
-    assert re.search(r"SortMergeJoin \[[^\]]*range_no", plan)
+    assert re.search(r"SortMergeJoin \[[^\]]*part_no", plan)
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+    # Besides the rows, only the few offsets are ever dealt by part.
+    assert len(re.findall(r"- Exchange hashpartitioning\([^)]*part_no", plan)) == 2
     assert not re.search("ExistingRDD|Python|CartesianProduct|NestedLoop", plan)
 
 
@@ -43,7 +45,15 @@ def test_rows_visit_python_once_and_in_batches(spark, capsys, small_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["svm_score", "confusion_matrix", "describe_columns", "daily_metrics"]
+    "name",
+    [
+        "svm_score",
+        "confusion_matrix",
+        "describe_columns",
+        "daily_metrics",
+        "svm_best_threshold",
+        "merchant_metrics",
+    ],
 )
 def test_generated_code_is_small_enough_to_be_compiled(spark, capsys, small_dir, name):
     code = explained(spark, capsys, name, small_dir, "codegen")
