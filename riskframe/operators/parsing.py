@@ -110,14 +110,12 @@ def parse_by_header(lines: DataFrame, irregular: DataFrame, layout: ExportLayout
     verdict 'foreign_header', the first one too. Every line keeps its own text.
     """
     fields, order = F.split("line_text", ","), F.col("field_order")
-    rearranged = F.concat_ws(",", F.transform(order, lambda at: F.get("fields", at.cast("int") - 1)))
+    in_order = F.concat_ws(",", F.transform(order, lambda at: F.get("fields", at.cast("int") - 1)))
+    rearranged = F.when(F.size("fields") == len(layout.columns), in_order)
     as_declared = (
         lines.join(irregular.withColumn("is_foreign", order.isNull()), "file_name", "left")
         .withColumns({"own_text": F.col("line_text"), "fields": F.when(order.isNotNull(), fields)})
-        .withColumn(
-            "line_text",
-            F.when(F.size("fields") == len(layout.columns), rearranged).otherwise(F.col("own_text")),
-        )
+        .withColumn("line_text", F.coalesce(rearranged, "own_text"))
     )
     parsed = parse_lines(as_declared, layout, is_foreign=F.col("is_foreign"))
     restored = parsed.withColumn("line_text", F.col("own_text"))

@@ -56,7 +56,7 @@ def scatter_matrix(df: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarr
 def principal_axes(df: DataFrame, features: Sequence[str], deviations: np.ndarray) -> list[Axis]:
     """The principal components of the scaled rows, largest variance first.
 
-    Each has unit length, and its loading of the largest magnitude, the earliest on ties, is positive.
+    Each has unit length, and its loading of largest magnitude, the earliest on ties, is positive.
     """
     _, means, scatter = scatter_matrix(df, features)
     scaling = divisors(deviations)

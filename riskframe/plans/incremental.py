@@ -30,7 +30,8 @@ class RunningScaler:
     """
 
     STATE_SCHEMA = (
-        "load_id string, load_date date, feature string, n_values bigint, mean double, stddev double"
+        "load_id string, load_date date, feature string, "
+        "n_values bigint, mean double, stddev double"
     )
 
     def __init__(self, spark: SparkSession, path: str, features: Sequence[str] = FEATURES) -> None:
@@ -120,7 +121,7 @@ class LabelTable:
         self._waiting = BatchTable(spark, f"{path}/unmatched_updates", LABEL_UPDATES_SCHEMA)
 
     def add_payments(self, payments: DataFrame) -> None:
-        """Store the labels that payments were delivered with, and apply the verdicts that waited."""
+        """Store the labels that payments came with, and apply the verdicts that waited for them."""
         own_label = F.col(LABEL).alias("original_label")
         self.table.upsert(payments.select("txn_id", "received_at", own_label))
         if self._waiting.n_batches():

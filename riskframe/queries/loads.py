@@ -1,6 +1,6 @@
 """Queries that fill the incrementally kept tables from a backlog of payments.
 
-Given a ``state`` folder, a query carries on from its last run and reads only the files that are new.
+Given a ``state`` folder, a query carries on from its last run and reads only new files.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def label_merge(spark: SparkSession, data_dir: str, state: str | None = None) ->
     data = DataFolder(spark, data_dir)
     state = state or new_work_folder(spark, "label-table")
     labels = LabelTable(spark, state)
-    payments, updates = (LoadLog(spark, f"{state}/loads/{name}") for name in ("payments", "updates"))
+    payments, updates = LoadLog(spark, f"{state}/loads"), LoadLog(spark, f"{state}/update_loads")
     payments.catch_up(data.payments(), lambda load, _: labels.add_payments(load))
     updates.catch_up(data.label_updates(), lambda load, _: labels.apply_updates(load))
     labels.table.compact()

@@ -47,11 +47,11 @@ def read_csv_table(spark: SparkSession, path: str, columns: str) -> DataFrame:
     """Read what ``csv_sink`` wrote. An unfinished export, or one with other columns, fails."""
     if not folders.is_finished(spark, path):
         raise FileNotFoundError(f"{path} is missing or was not written to its end")
-    reader = spark.read.schema(columns).options(**LOSSLESS_OPTIONS)
     # Only text can hold line breaks, and a file that may have any cannot be read in splits.
     has_text = any(field.dataType == StringType() for field in StructType.fromDDL(columns))
+    reader = spark.read.schema(columns).options(**LOSSLESS_OPTIONS, multiLine=has_text)
     # An empty field is null anyway; naming another null value keeps a quoted one as empty text.
-    return reader.csv(path, mode="FAILFAST", enforceSchema=False, multiLine=has_text, nullValue="\0")
+    return reader.csv(path, mode="FAILFAST", enforceSchema=False, nullValue="\0")
 
 
 def save_result(summary: DataFrame, results: str, name: str, *order) -> None:

@@ -156,7 +156,7 @@ class SvmRetraining(StreamJob):
         return log.fillna(0, ["n_scored", "n_alerts"]).orderBy("week")
 
     def _process(self, events: DataFrame, batch_no: int) -> None:
-        """Read the batch once, to file it. Everything else reads the columns it needs from there."""
+        """Read the batch once, to file it. All else reads just the columns it needs from there."""
         seen = Observation()
         self._arrivals.write(events.observe(seen, F.collect_set("day").alias("days")), batch_no)
         batch = self._arrivals.read(seen.get.get("days", ()), since=batch_no)

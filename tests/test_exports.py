@@ -142,7 +142,10 @@ def test_other_headers_are_mapped_by_name_or_quarantined(spark, tmp_path, ingest
         "renamed.csv": [HEADER.replace("Amount", "Fee"), line("5", "6")],
         "headerless.csv": [line("7", "8"), line("9", "10")],
     }
-    usable = {"plain.csv": [HEADER, line("1", "2")], "swapped.csv": [SWAPPED, line("4", "3"), "4,3"]}
+    usable = {
+        "plain.csv": [HEADER, line("1", "2")],
+        "swapped.csv": [SWAPPED, line("4", "3"), "4,3"],
+    }
     write_files(tmp_path / "in", foreign | usable)
     exports = ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out")
 

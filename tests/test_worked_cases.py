@@ -42,7 +42,8 @@ def test_a_margin_of_exactly_one_half_is_not_flagged(spark):
     models = [LinearModel("m", ("x",), np.array([d]), np.array([3.0]), 0.0) for d in (17.0, 34.0)]
     row = spark.createDataFrame([(17 / 6,)], "x double")
     assert svm_score(row, models[0]).first()[1:] == (0.5, 0)
-    assert svm_score_all(row, models).select("margin", "predicted").collect() == [(0.5, 0), (0.25, 0)]
+    under_both = svm_score_all(row, models).select("margin", "predicted")
+    assert under_both.collect() == [(0.5, 0), (0.25, 0)]
 
 
 def test_gains_table(run):
@@ -64,7 +65,7 @@ def test_merchant_metrics(run):
 
 def test_restated_metrics(run):
     payments = [payment(1, v1=8), payment(2), payment(3, is_fraud=None, v1=8)]
-    updates = [verdict(1, 1, 1, 1), verdict(2, 2, 2, 1), verdict(3, 3, 2, 0), verdict(4, 1, None, 0)]
+    updates = [verdict(*row) for row in [(1, 1, 1, 1), (2, 2, 2, 1), (3, 3, 2, 0), (4, 1, None, 0)]]
     assert run("restated_metrics", payments, updates) == [
         (datetime.date(2025, 3, 4), 1, 0, 1, 0, 1, 1, 1),
         (datetime.date(2025, 3, 5), 1, 1, 0, 1, 0.5, 0.5, 0.5),
@@ -132,7 +133,8 @@ def test_cluster_map_equals_a_singular_value_decomposition(spark, sample_dir, tm
     expected = (rows.is_fraud == 1).groupby([ids, *cells.T]).agg(["size", "sum"])
 
     chart = run_cluster_map(complete_rows(data.payments()), model, str(tmp_path)).collect()
-    assert sorted((row[:3], sum(row[3:]), row.fraud) for row in chart) == list(expected.itertuples())
+    counted = sorted((row[:3], sum(row[3:]), row.fraud) for row in chart)
+    assert counted == list(expected.itertuples())
     saved = pd.read_csv(*(tmp_path / "map_axes").glob("*.csv"))
     np.testing.assert_allclose(saved.loading, axes.ravel(), atol=1e-9)
     np.testing.assert_allclose(saved.variance_share.unique(), sizes[:2] ** 2 / (sizes**2).sum())
