@@ -7,6 +7,8 @@ empty texts and repeated rows is what its operator makes of them.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,8 +59,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result as Parquet for the next."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    *cleaning, (last_name, last_stage) = STAGES
+    *early, (last_cleaning, clean), (_, pack) = STAGES
     with scratch_folder(spark, "corpus") as scratch:
-        for name, stage in cleaning:
+        for name, stage in early:
             docs = stored(stage(spark, spread(docs), sf_dir), name, scratch)
-        return stored(last_stage(spark, docs, sf_dir), last_name)
+        docs = stored(clean(spark, spread(docs), sf_dir), last_cleaning)
+    return pack(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from a command line and write its result."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
