@@ -252,7 +252,8 @@ def _format_blocks(
 
     def parts() -> Iterator[dict]:
         for place, rows in itertools.groupby(_rows(batches), itemgetter("conv_id", "block")):
-            for part, turns in enumerate(_portions(map(decoded, rows), TURNS_PER_BLOCK, part_chars)):
+            portions = _portions(map(decoded, rows), TURNS_PER_BLOCK, part_chars)
+            for part, turns in enumerate(portions):
                 rendered = template.format([Turn(**turn) for turn in turns])
                 yield dict(zip(PARTS_SCHEMA.names, (*place, part, *rendered)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.frames import broadcast_if_small, spread
-from riskframe.llm import decontamination, line_chunks, packing, quality, simhash, substrings
+from riskframe.llm import chat, decontamination, line_chunks, packing, quality, simhash, substrings
 from riskframe.llm.documents import total_length
 from riskframe.llm.language_model import score_documents, train_language_model
 from riskframe.llm.token_counts import count_tokens
@@ -41,6 +41,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_documents(spark, data_dir))
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans of it that carry the loss."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words, and from which items, are ten benchmark words in a row."""
     docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")

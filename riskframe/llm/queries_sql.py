@@ -4,14 +4,15 @@ The tests run these statements on small tables and compare. Columns that come fr
 are left out.
 """
 
-import string
+from string import ascii_lowercase, ascii_uppercase
 
-LOWER_TEXT = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 WORD = r"'[^\x20\x09-\x0D]+'"
 PLAIN_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
 CONTAMINATION = f"""
-WITH docs AS (SELECT doc_id, regexp_extract_all({LOWER_TEXT}, {PLAIN_WORD}) AS words FROM documents),
+WITH
+docs AS (SELECT doc_id, regexp_extract_all({LOWER_TEXT}, {PLAIN_WORD}) AS words FROM documents),
 items AS (SELECT item_id, regexp_extract_all({LOWER_TEXT}, {PLAIN_WORD}) AS words FROM benchmark),
 windows AS (
     SELECT item_id, least(len(words), 10) AS size, unnest(list_transform(
@@ -62,15 +63,16 @@ SELECT doc_id, len(words) AS n_words,
 FROM docs LEFT JOIN covered USING (doc_id)
 """
 
+# CRC-32 of the id's digits, bit by bit, with its start value and reflected polynomial.
+CRC32_OF_ID = """xor(4294967295, list_reduce(
+    list_prepend(4294967295::bigint, flatten(list_transform(
+        string_split(doc_id::varchar, ''), lambda digit: [ascii(digit), 0, 0, 0, 0, 0, 0, 0]))),
+    lambda crc, fed: xor(xor(crc, fed) >> 1, (xor(crc, fed) & 1) * 3988292384)))"""
+
 WORD_COUNT_SCORES = f"""
 WITH docs AS (
     SELECT doc_id, list_append(regexp_extract_all({LOWER_TEXT}, {WORD}), '') AS words,
-        xor(4294967295, list_reduce(
-            list_prepend(4294967295::bigint, flatten(list_transform(
-                string_split(doc_id::varchar, ''), lambda digit: [ascii(digit), 0, 0, 0, 0, 0, 0, 0]
-            ))),
-            lambda crc, fed: xor(xor(crc, fed) >> 1, (xor(crc, fed) & 1) * 3988292384)
-        )) % 5 = 1 AS held_out
+        {CRC32_OF_ID} % 5 = 1 AS held_out
     FROM documents
 ), tokens AS (SELECT doc_id, held_out, unnest(words) AS word FROM docs),
 counts AS (SELECT word, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY word),

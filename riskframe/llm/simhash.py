@@ -83,7 +83,7 @@ def _with_keepers(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
         distinct = rows.groupBy("fingerprint").agg(F.min(seniority()).alias("senior"))
         distinct = stored(distinct, "distinct", scratch)
         roots = connected_components(_links(distinct, settings), scratch)
-        placed = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        placed = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
         placed = placed.withColumn("root", F.coalesce("root", "fingerprint"))
         seniors = placed.groupBy("root").agg(F.min("senior")["key"].alias("keeper"))
         keepers = placed.join(stored(seniors, "seniors", scratch), "root")

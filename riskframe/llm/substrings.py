@@ -8,8 +8,8 @@ looked for in few of them rather than in all:
 2. Each shard sorts its suffixes and takes their common prefixes. A window repeats if it shares its
    whole length with a neighbour in that order.
 3. A frequent anchor, or one at the border of a shard, lies in several shards. Those keep that part
-   of their suffix arrays, and are merged: a window that is alone in its shard is looked up by binary
-   search in another. Digests say in which, so the work does not grow with the number of shards.
+   of their suffix arrays, and are merged: a window that is alone in its shard is looked up in
+   another by binary search. Digests say in which, so no shard is searched in vain.
 """
 
 from __future__ import annotations
@@ -77,8 +77,8 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     with scratch_folder(docs.sparkSession, "substrings") as scratch:
         runs = _runs_that_may_repeat(texts, settings, scratch)
         dealt = runs.repartition("anchor", "salt").sortWithinPartitions("anchor")
-        found = dealt.mapInArrow(partial(_sort_shards, settings), from_arrow_schema(FINDINGS_SCHEMA))
-        found = stored(found, "findings", scratch)
+        sort, schema = partial(_sort_shards, settings), from_arrow_schema(FINDINGS_SCHEMA)
+        found = stored(dealt.mapInArrow(sort, schema), "findings", scratch)
         repeats = _of_kind(found, REPEAT).union(_merge_shards(found, settings, scratch))
         removals = stored(documents.merged_spans(repeats), "repeats")
     return texts.join(broadcast_if_few_spans(removals), "key", "left").select(

@@ -50,7 +50,11 @@ def sort_suffixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def common_prefixes(
-    symbols: np.ndarray, order: np.ndarray, ranks: np.ndarray, starts: np.ndarray, counts: np.ndarray
+    symbols: np.ndarray,
+    order: np.ndarray,
+    ranks: np.ndarray,
+    starts: np.ndarray,
+    counts: np.ndarray,
 ) -> np.ndarray:
     """By rank, how many symbols a suffix shares with the one before it.
 

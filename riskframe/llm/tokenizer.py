@@ -202,11 +202,12 @@ class WordEncoder(TextEncoder):
             words = plain_words[first : first + WORDS_PER_CALL]
             ids = self._ids("".join(words))
             marks = np.flatnonzero(self._is_marked[ids])
-            bounds = np.append(0, marks + 1) if self._marks_word_ends else np.append(marks, len(ids))
-            if len(marks) == len(words):
-                yield binary_array(ids, bounds * ID_TYPE.itemsize)
-            else:
+            if len(marks) != len(words):
                 yield self._one_by_one(words)
+            elif self._marks_word_ends:
+                yield binary_array(ids, np.append(0, marks + 1) * ID_TYPE.itemsize)
+            else:
+                yield binary_array(ids, np.append(marks, len(ids)) * ID_TYPE.itemsize)
 
     def _one_by_one(self, words: Sequence[str]) -> pa.Array:
         return pa.array([self._ids(word).tobytes() for word in words], pa.binary())

@@ -59,7 +59,8 @@ def arrow_documents(rows):
 
 def documents(spark, rows, partitions=3):
     """The rows as a table that also has columns whose names clash with the operators' own."""
-    return with_clashing_columns(spark.createDataFrame(arrow_documents(rows))).repartition(partitions)
+    table = spark.createDataFrame(arrow_documents(rows))
+    return with_clashing_columns(table).repartition(partitions)
 
 
 def with_clashing_columns(df):

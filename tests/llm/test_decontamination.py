@@ -70,5 +70,6 @@ def test_either_table_may_be_empty(spark):
 
 def test_the_filter_passes_all_its_hashes_and_few_others(spark):
     table = spark.range(20_000).selectExpr("id", "xxhash64(id) AS hash")
-    passing = HashFilter(table.where("id < 3000"), "hash").passing(np.array(table.toArrow()["hash"]))
+    first_few = HashFilter(table.where("id < 3000"), "hash")
+    passing = first_few.passing(np.array(table.toArrow()["hash"]))
     assert passing[:3000].tolist() == list(range(3000)) and len(passing) < 3020

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from riskframe.llm import queries, queries_sql
+from riskframe.llm.__main__ import main
 from tests.helpers import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.brute_force import token_ids
@@ -47,7 +48,7 @@ def test_quality_verdicts_follow_the_labels(spark, small_dir):
 
 def test_deduplicated_lines_leave_one_of_all_equal_texts(spark, small_dir):
     texts = dict(read_rows(small_dir))
-    remaining = dict(queries.deduplicated_lines(spark, small_dir).select("doc_id", "text").collect())
+    remaining = dict(row[:2] for row in queries.deduplicated_lines(spark, small_dir).collect())
     firsts = {text: doc_id for doc_id, text in sorted(texts.items(), reverse=True)}
     copies = [i for i, text in texts.items() if firsts[text] != i and "\n" in text.strip()]
     assert copies and {remaining[doc_id] for doc_id in copies} == {""}
@@ -100,3 +101,11 @@ def test_token_counts(spark, small_dir):
         for ids in [token_ids(queries.WORD_TOKENIZER, text)]
     ]
     assert_rows(queries.token_counts(spark, small_dir), expected)
+
+
+def test_command_line_writes_a_result_and_keeps_the_cache(spark, small_dir, tmp_path):
+    main(["chat_examples", small_dir, f"{tmp_path}/chats"])
+    assert pq.read_table(tmp_path / "chats").to_pandas().text.str.startswith("<s>").all()
+    main(["token_counts", small_dir, f"{tmp_path}/counts", "--cache", f"{tmp_path}/cache"])
+    assert pq.read_table(tmp_path / "counts").num_rows == len(read_rows(small_dir))
+    assert list((tmp_path / "cache").glob("tokenizer-*/*/_SUCCESS"))

@@ -1,4 +1,4 @@
-"""Suffix arrays are right, and the bytes they remove are those that counting all windows removes."""
+"""Suffix arrays are right, and remove the same bytes as counting all windows does."""
 
 import os
 import random

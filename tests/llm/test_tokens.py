@@ -96,7 +96,8 @@ def test_token_files_give_back_every_document_in_order(spark, tmp_path):
     ids = [row.doc_id for row in back]
     assert ids == [*sorted(ids[:-3]), None, None, None]
     lengths = [len(row.ids) // 4 for row in back]
-    assert [row[1:3] for row in back] == list(zip(itertools.accumulate(lengths, initial=0), lengths))
+    starts = itertools.accumulate(lengths, initial=0)
+    assert [(row.start, row.n_tokens) for row in back] == list(zip(starts, lengths))
     with pytest.raises(FileExistsError):
         store.write(documents(spark, []), tokenizer_path(UNCASED), end_id=2)
 
@@ -125,7 +126,8 @@ def test_any_zstandard_reader_takes_a_shard_and_damage_fails_only_its_frame(spar
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 20), max_size=70))
 def test_the_tournament_tree_picks_the_first_bin_that_fits(lengths):
-    assert packing.first_fit_decreasing(lengths, 20) == brute_force.first_fit_decreasing(lengths, 20)
+    expected = brute_force.first_fit_decreasing(lengths, 20)
+    assert packing.first_fit_decreasing(lengths, 20) == expected
 
 
 def test_every_id_lies_in_one_piece_whatever_the_partitioning(spark):
