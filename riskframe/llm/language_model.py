@@ -19,7 +19,6 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from riskframe.frames import collect_small, task_count
 from riskframe.llm.documents import plain_texts, stored
 from riskframe.llm.maxent import N_SYMBOLS, Features, Learner, MaxEnt, log_priors
-from riskframe.llm.texts import Spans, Texts, mix, offsets_of, pieces
+from riskframe.llm.texts import Spans, Texts, mix, offsets_of, pieces, places_in
 
 SMOOTHING = 0.5
 N_SHARED_SYMBOLS = 1024
@@ -191,8 +190,8 @@ class _Tokens:
 
     def look_up(self, listed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Each token's symbol, and its count if it is listed or else 0."""
-        ranks = pc.index_in(self.words, listed["word"]).fill_null(len(listed)).to_numpy()
-        has_own = ranks < min(len(listed), N_OWN_SYMBOLS)
+        ranks = places_in(listed["word"], self.words)
+        has_own = (ranks >= 0) & (ranks < N_OWN_SYMBOLS)
         symbols = np.where(has_own, ranks, N_OWN_SYMBOLS + self.shapes)
         return symbols[self.indices], np.append(listed["n"], 0)[ranks][self.indices]
 
@@ -221,7 +220,7 @@ def _learn(
     learner = Learner(model, settings.rate, settings.inertia * (step + 1), seed)
     n_tokens = 0
     for tokens in map(_Tokens, pieces(batches, PIECE_BYTES)):
-        learner.learn(tokens.look_up(listed.value)[0], tokens.positions)
+        learner.learn(tokens.look_up(listed.value[:N_OWN_SYMBOLS])[0], tokens.positions)
         n_tokens += len(tokens.indices)
     if not n_tokens:
         return

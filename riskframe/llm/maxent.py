@@ -1,8 +1,9 @@
-"""A maximum-entropy model of the next symbol, with hashed features and a two-step softmax.
+"""A maximum-entropy model of the next symbol, with hashed features and a class-factored softmax.
 
-A symbol is a class and a slot in that class, and its probability is that of the class times that of
-the slot. Both are softmaxes over ``WIDTH`` logits: a fixed prior plus one row of weights for each
-feature. A feature is the hash of some earlier symbols, so a token touches only a few rows.
+A symbol is reached by three choices: a class, a subclass of that, and a slot in that. Its
+probability is the product of three softmaxes over 16 logits each, rather than one over 4096. The
+logits are a fixed prior plus one row of weights for each feature. A feature is the hash of some
+earlier symbols and of the choices made so far, so a token touches only a few rows.
 """
 
 from __future__ import annotations
@@ -14,11 +15,16 @@ import numpy as np
 
 from riskframe.llm.texts import GOLDEN, mix
 
-WIDTH = 64
-N_SYMBOLS = WIDTH * WIDTH
-TOKENS_PER_BATCH = 2048
+DEPTH, WIDTH_BITS = 3, 4
+WIDTH = 1 << WIDTH_BITS
+N_SYMBOLS = WIDTH**DEPTH
+TOKENS_PER_BATCH = 4096
 LOGIT_RANGE = (-80.0, 80.0)
 
+# Products with these add up the odds of a choice, in all and outcome by outcome.
+TOTAL = np.ones(WIDTH, np.float32)
+RUNNING_TOTALS = np.tri(WIDTH, dtype=np.float32)
+
 
 @dataclass(frozen=True)
 class Features:
@@ -28,11 +34,11 @@ class Features:
     """
 
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
-    table_bits: int = 14
+    table_bits: int = 15
 
     def zero_weights(self) -> np.ndarray:
-        """A table for each of the two steps and each template, one below the other."""
-        return np.zeros((2 * len(self.templates) << self.table_bits, WIDTH), np.float32)
+        """A table for each depth and template, one below the other."""
+        return np.zeros((DEPTH * len(self.templates) << self.table_bits, WIDTH), np.float32)
 
     def hashes(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Per template and token, the hash of its context. Texts start at position 0."""
@@ -43,18 +49,18 @@ class Features:
                 row[:] = mix(row + GOLDEN + earlier.astype(np.uint64))
         return hashes
 
-    def rows(self, hashes: np.ndarray, step: int, choices: np.ndarray) -> np.ndarray:
-        """The rows of weights for contexts, in the choice of a class (0) or of a slot (1 on)."""
-        buckets = (hashes + choices.astype(np.uint64) * GOLDEN) >> (64 - self.table_bits)
-        tables = np.arange(len(self.templates)) + step * len(self.templates)
+    def rows(self, hashes: np.ndarray, depth: int, classes: np.ndarray) -> np.ndarray:
+        """The rows of weights for contexts, in the choice within each one's class so far."""
+        buckets = (hashes + classes.view(np.uint64) * GOLDEN) >> (64 - self.table_bits)
+        tables = np.arange(len(self.templates)) + depth * len(self.templates)
         return buckets.view(np.int64) + (tables << self.table_bits)[:, None]
 
 
-def log_priors(masses: np.ndarray) -> np.ndarray:
-    """Logits that give symbols their share of the masses: a row for classes, then one for each."""
-    by_class = masses.reshape(WIDTH, WIDTH) + np.exp(LOGIT_RANGE[0])
-    choices = np.vstack([by_class.sum(axis=1), by_class])
-    return np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
+def log_priors(masses: np.ndarray) -> list[np.ndarray]:
+    """Logits that give the symbols their share of the masses: per depth, a row for each class."""
+    masses = masses + np.exp(LOGIT_RANGE[0])
+    choices = (masses.reshape(WIDTH**depth, WIDTH, -1).sum(axis=2) for depth in range(DEPTH))
+    return [np.log(parts / parts.sum(axis=1)[:, None]).astype(np.float32) for parts in choices]
 
 
 @dataclass(frozen=True)
@@ -62,29 +68,29 @@ class MaxEnt:
     """The model inside one task."""
 
     features: Features
-    priors: np.ndarray
+    priors: list[np.ndarray]
     weights: np.ndarray
 
     def log10_probabilities(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Of each symbol, given those before it in its text."""
-        total = np.zeros(len(symbols))
+        product = np.ones(len(symbols))
         for batch, _, outcomes, odds in self.choices(symbols, positions):
-            chosen = odds[np.arange(len(odds)), outcomes].astype(float)
-            total[batch] += np.log10(chosen / np.einsum("ij->i", odds))
-        return total
+            product[batch] *= odds.take(np.arange(0, odds.size, WIDTH) + outcomes)
+            product[batch] /= odds @ TOTAL
+        return np.log10(product)
 
     def choices(
         self, symbols: np.ndarray, positions: np.ndarray
     ) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch and step: the tokens, their rows of weights, true outcomes, and all odds."""
+        """Per batch and depth: the tokens, their rows of weights, true outcomes, and all odds."""
         hashes = self.features.hashes(symbols, positions)
         for first in range(0, len(symbols), TOKENS_PER_BATCH):
             batch = slice(first, first + TOKENS_PER_BATCH)
-            classes, slots = np.divmod(symbols[batch], WIDTH)
-            steps = (np.zeros_like(classes), classes), (classes + 1, slots)
-            for step, (choices, outcomes) in enumerate(steps):
-                rows = self.features.rows(hashes[:, batch], step, choices)
-                logits = self.priors.take(choices, axis=0)
+            for depth, priors in enumerate(self.priors):
+                chosen = symbols[batch] >> WIDTH_BITS * (DEPTH - 1 - depth)
+                classes, outcomes = chosen >> WIDTH_BITS, chosen & (WIDTH - 1)
+                rows = self.features.rows(hashes[:, batch], depth, classes)
+                logits = priors.take(classes, axis=0)
                 for of_template in rows:
                     logits += self.weights.take(of_template, axis=0)
                 yield batch, rows, outcomes, np.exp(logits.clip(*LOGIT_RANGE, out=logits), logits)
@@ -116,6 +122,6 @@ class Learner:
             np.add.at(weights, touched, steps)
 
     def _draw(self, odds: np.ndarray) -> np.ndarray:
-        running = odds @ np.triu(np.ones((WIDTH, WIDTH), np.float32))
-        marks = self._random.random(len(odds), np.float32) * running[:, -1]
-        return (running > marks[:, None]).argmax(axis=1)
+        running = RUNNING_TOTALS @ odds.T
+        marks = self._random.random(len(odds), np.float32) * running[-1]
+        return (running[:-1] <= marks).sum(axis=0, dtype=np.uint8)
