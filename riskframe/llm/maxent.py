@@ -111,7 +111,8 @@ class Learner:
 
     def learn(self, symbols: np.ndarray, positions: np.ndarray) -> None:
         """Take one step for each batch of the tokens."""
-        weights = self._model.weights.reshape(-1)
+        # An unpickled array has a copy of its dtype, which sends add.at down a far slower path.
+        weights = self._model.weights.reshape(-1).view(np.float32)
         for _, rows, outcomes, odds in self._model.choices(symbols, positions):
             drawn = self._draw(odds)
             raised, lowered = (rows * WIDTH + outcomes).ravel(), (rows * WIDTH + drawn).ravel()
