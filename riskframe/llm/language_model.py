@@ -121,11 +121,12 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     weights.destroy()
 
     # The tasks scored words that are not on their list as unseen. The table knows better.
+    over_unseen = F.log10(F.col("n") / SMOOTHING + 1)
     corrections = (
         rows.select("row_no", F.explode("unlisted").alias("word"))
         .join(model.counts, "word")
         .groupBy("row_no")
-        .agg(F.count("*").alias("n_found"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("gain"))
+        .agg(F.count("*").alias("n_found"), F.sum(over_unseen).alias("gain"))
     )
     log_total = float(np.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1)))
     gain = F.coalesce("gain", F.lit(0.0))
@@ -139,7 +140,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, max_words: int) -> pa.Table:
-    """At most ``max_words`` short words, most frequent first. A histogram of counts finds the cut."""
+    """At most ``max_words`` short words, most frequent first. A histogram finds the cut."""
     level = F.floor(F.log2("n") * LEVELS_PER_DOUBLING)
     short = counts.where(F.length("word") <= MAX_LISTED_BYTES)
     histogram = sorted(collect_small(short.groupBy(level).count()), reverse=True)
@@ -176,7 +177,8 @@ class _Tokens:
         words = texts.tokens()
         # The line feed after each text serves as its end token; no word can be mistaken for it.
         at, text_ends = words.firsts()[1:], texts.offsets[1:]
-        starts, ends = np.insert(words.starts, at, text_ends - 1), np.insert(words.ends, at, text_ends)
+        starts = np.insert(words.starts, at, text_ends - 1)
+        ends = np.insert(words.ends, at, text_ends)
         encoded = Spans(texts, starts, ends).strings().dictionary_encode()
         self.words, self.indices = encoded.dictionary, encoded.indices.to_numpy()
         self.lengths = words.counts() + 1
