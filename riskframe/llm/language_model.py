@@ -258,7 +258,7 @@ def _score(
         log_counts = np.log10(counts + SMOOTHING)
         of_symbols = model.log10_probabilities(symbols, tokens.positions)
         n_known = tokens.per_text(np.sign(counts))
-        unlisted = tokens.words.take(tokens.indices[counts == 0])
+        others = tokens.words.take(tokens.indices[counts == 0])
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
@@ -266,6 +266,6 @@ def _score(
                 "n_known": n_known,
                 "log_counts": tokens.per_text(log_counts),
                 "score": tokens.per_text(of_symbols + log_counts - np.log10(masses[symbols])),
-                "unlisted": pa.ListArray.from_arrays(offsets_of(tokens.lengths - n_known), unlisted),
+                "unlisted": pa.ListArray.from_arrays(offsets_of(tokens.lengths - n_known), others),
             }
         )
