@@ -8,7 +8,7 @@ junk apart. A few plain counts catch what n-grams cannot see: texts that are sho
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from riskframe.frames import collect_small
 from riskframe.llm import documents
 from riskframe.llm.texts import (
     NON_SPACE,
@@ -42,13 +43,13 @@ MEASURES = pa.struct({**dict.fromkeys(COUNTS, pa.int64()), "score": pa.float64()
 class QualitySettings:
     """The n-gram features, and the limits that a document must keep.
 
-    ``min_score`` is in nats per n-gram: at -0.35, a document goes if its typical n-gram is less
-    than 0.7 times as likely in trusted text as in the corpus.
+    ``tolerance`` is in nats per n-gram: at 0.35, a document goes if its typical n-gram is less than
+    0.7 times as likely in trusted text as in the corpus.
     """
 
     max_gram: int = 2
     bucket_bits: int = 14
-    min_score: float = -0.35
+    tolerance: float = 0.35
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_pct: int = 30
@@ -64,6 +65,7 @@ class QualityModel:
 
     settings: QualitySettings
     log_ratios: np.ndarray
+    min_score: float
 
 
 def fit_quality_model(
@@ -73,11 +75,15 @@ def fit_quality_model(
 
     The trusted counts are smoothed towards the corpus, so a bucket with little evidence says
     little. Without any trusted text every score is 0, and only the plain counts decide.
+
+    The lowest score that is kept lies the tolerance below 0. A few huge or much copied trusted
+    texts can pull the scores of all others down; the limit then follows the median trusted one.
     """
     in_trusted, in_corpus = _bucket_counts(trusted, settings), _bucket_counts(corpus, settings)
     raw = (in_corpus + 1) / (in_corpus + 1).sum()
     target = raw * (in_trusted + 1) / (raw * in_trusted.sum() + 1)
-    return QualityModel(settings, np.log(target / target.sum() / raw))
+    model = QualityModel(settings, np.log(target / target.sum() / raw), -settings.tolerance)
+    return replace(model, min_score=min(_median_score(trusted, model), 0.0) - settings.tolerance)
 
 
 def judge_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -93,7 +99,7 @@ def judge_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
     documents.use_small_batches(docs.sparkSession)
     measured = docs.select(documents.doc_id(), _measures(model).alias("measures"))
-    base_failed, kept = _verdicts(F.col("measures"), model.settings)
+    base_failed, kept = _verdicts(F.col("measures"), model)
     *counts, score = (F.col("measures")[name].alias(name) for name in MEASURES.names)
     return measured.select("doc_id", *counts, base_failed, kept, score)
 
@@ -102,7 +108,7 @@ def drop_rejected(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns and without a shuffle."""
     documents.use_small_batches(docs.sparkSession)
     measured = docs.select(F.struct("*").alias("row"), _measures(model).alias("measures"))
-    _, kept = _verdicts(F.col("measures"), model.settings)
+    _, kept = _verdicts(F.col("measures"), model)
     return measured.where(kept).select("row.*")
 
 
@@ -117,13 +123,22 @@ def _measures(model: QualityModel) -> Column:
     return once_per_row(documents.text_bytes())
 
 
-def _verdicts(measures: Column, limits: QualitySettings) -> tuple[Column, Column]:
+def _verdicts(measures: Column, model: QualityModel) -> tuple[Column, Column]:
+    limits = model.settings
     repetitive = 100 * measures.n_repeat_words > limits.max_repeat_pct * measures.n_words
     failed = (measures.n_words < limits.min_words) | repetitive
-    kept = ~failed & (measures.score >= limits.min_score)
+    kept = ~failed & (measures.score >= model.min_score)
     return failed.alias("base_failed"), kept.alias("kept")
 
 
+def _median_score(docs: DataFrame, model: QualityModel) -> float:
+    """The median, to two decimals, of the scores of all documents that the counts do not fail."""
+    passing = judge_documents(docs, model).where("NOT base_failed")
+    histogram = sorted(collect_small(passing.groupBy(F.round("score", 2)).count())) or [(0.0, 1)]
+    scores, counts = zip(*histogram)
+    return float(np.quantile(scores, 0.5, weights=counts, method="inverted_cdf"))
+
+
 def _bucket_counts(docs: DataFrame, settings: QualitySettings) -> np.ndarray:
     documents.use_small_batches(docs.sparkSession)
     texts = docs.select(documents.text_bytes())

@@ -44,6 +44,13 @@ def test_junk_goes_and_prose_stays_although_neither_was_trusted(spark, model):
     assert_rows(kept.select("doc_id", "text"), [*CLEAN[200:], CLEAN[200], (None, CLEAN[201][1])])
 
 
+def test_one_huge_trusted_text_does_not_turn_all_prose_away(spark):
+    huge = [(1, "word " * 200_000)]
+    corpus = documents(spark, CLEAN + JUNK + huge)
+    model = fit_quality_model(documents(spark, CLEAN[:200] + huge), corpus)
+    assert_rows(drop_rejected(corpus, model).select("doc_id", "text"), CLEAN)
+
+
 def test_the_score_does_not_grow_with_length(spark, model):
     rows = [(1, JUNK[0][1]), (2, " ".join([JUNK[0][1]] * 20))]
     short, long = judge_documents(documents(spark, rows), model).collect()
