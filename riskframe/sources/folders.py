@@ -73,6 +73,11 @@ def stored_meanwhile(df: DataFrame) -> Iterator[DataFrame]:
         yield df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
+def create_table(df: DataFrame, path: str) -> None:
+    """Write a Parquet table where nothing is yet, and mark it finished once it is whole."""
+    df.write.options(**WHOLE_TABLE).parquet(path)
+
+
 def replace_table(
     df: DataFrame, path: str, form: str = "parquet", partition_by: Sequence[str] = (), **options
 ) -> None:

@@ -98,14 +98,14 @@ class DailyTable:
 
     def write(self, rows: DataFrame, batch_no: int, tidy: Iterable[datetime.date] = ()) -> None:
         """Store rows that have a ``second`` and a ``day``, and merge parts on the ``tidy`` days."""
-        alone, names, taken_in = Part(batch_no, batch_no, 0), {}, []
+        alone, names, taken_in = Part(batch_no, batch_no, 0), [], []
         for day, parts in self._parts(tidy, before=batch_no).items():
             new = alone
             while len(peers := [part for part in parts if part.tier == new.tier]) >= MERGED - 1:
                 new = Part(batch_no, min(part.first for part in peers), new.tier + 1)
                 taken_in += (self._folder(day, part) for part in peers)
-            names[day] = new
-        by_day = F.str_to_map(F.lit(",".join(f"{day}:{part}" for day, part in names.items())))
+            names += F.lit(day), F.lit(str(new))
+        by_day = F.create_map(*names).cast("map<string, string>")
         name = F.coalesce(by_day[F.col("day").cast("string")], F.lit(str(alone)))
         earlier = _read_folders(self, taken_in).drop("part")
         own = rows.withColumn("batch_no", F.lit(batch_no)).select(earlier.columns)
