@@ -42,7 +42,7 @@ class CountCache:
 
     def append(self, counts: DataFrame) -> None:
         """Store further counts."""
-        folders.replace_table(counts, f"{self._folder}/{uuid.uuid4().hex}")
+        folders.create_table(counts, f"{self._folder}/{uuid.uuid4().hex}")
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache_folder: str) -> DataFrame:

@@ -58,21 +58,21 @@ class TokenStore:
 
         A null or empty text is stored as the end id alone. Repeated rows are stored each time,
         rows of one id are ordered by a hash of their text, and null ids come last. A shard is
-        closed after the document that fills it. The folder must not hold a finished store.
+        closed after the document that fills it. The folder must be new or empty.
         """
-        if folders.is_finished(self.spark, f"{self.folder}/manifest"):
-            raise FileExistsError(f"{self.folder} already holds a token store")
+        if folders.find(self.spark, f"{self.folder}/*"):
+            raise FileExistsError(f"{self.folder} is not empty")
         tokenizer = TokenizerFile(self.spark, tokenizer_path)
         order = F.asc_nulls_last("doc_id"), "text_hash"
         texts = plain_texts(docs).withColumn("text_hash", F.xxhash64("text"))
         in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         write = partial(_write_shards, self._shards(), tokenizer, end_id, shard_tokens)
-        folders.replace_table(in_order.mapInArrow(write, INDEX_SCHEMA), f"{self.folder}/index")
+        folders.create_table(in_order.mapInArrow(write, INDEX_SCHEMA), f"{self.folder}/index")
 
         sizes = F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens")
         start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
         manifest = self._index().groupBy("shard").agg(*sizes).withColumn("start", start)
-        folders.replace_table(manifest, f"{self.folder}/manifest")
+        folders.create_table(manifest, f"{self.folder}/manifest")
 
     def manifest(self) -> DataFrame:
         """One row per shard. Their names sort in the order of their documents."""

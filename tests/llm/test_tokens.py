@@ -87,6 +87,8 @@ def test_only_distinct_misses_are_encoded_and_hits_come_from_the_cache(spark, tm
 def test_token_files_give_back_every_document_in_order(spark, tmp_path):
     store = TokenStore(spark, str(tmp_path / "with space"))
     store.write(documents(spark, odd_rows()), tokenizer_path(UNCASED), end_id=2, shard_tokens=900)
+    # What an attempt on a lost executor could have left behind.
+    Path(store.folder, "shards", "00000000-00000000-lost.zst").write_bytes(b"cut short")
     back = store.read().orderBy("start").collect()
 
     assert store.manifest().count() > 3
