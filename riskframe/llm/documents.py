@@ -39,7 +39,8 @@ def text_bytes() -> Column:
 
 def document_key() -> Column:
     """What leads from a finding back to its rows, even where ids are null or used twice."""
-    return F.struct(doc_id(), F.xxhash64(text_bytes()).alias("text_hash")).alias("key")
+    # With the very type of a stored key, a join adds no cast that would hide its partitioning.
+    return F.struct(doc_id(), F.xxhash64(text_bytes())).cast(KEY_TYPE).alias("key")
 
 
 def plain_texts(docs: DataFrame) -> DataFrame:
