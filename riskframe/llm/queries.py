@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from riskframe.frames import broadcast_if_small, spread
 from riskframe.llm import chat, decontamination, line_chunks, packing, quality, simhash, substrings
-from riskframe.llm.documents import total_length
+from riskframe.llm.documents import stored, total_length
 from riskframe.llm.language_model import score_documents, train_language_model
 from riskframe.llm.token_counts import count_tokens
 from riskframe.llm.token_files import TokenStore
 from riskframe.llm.tokenizer import tokenizer_path
-from riskframe.sources.folders import new_work_folder
+from riskframe.sources.folders import new_work_folder, scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -69,7 +69,8 @@ def fit_to_labels(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """A quality model that trusts the documents labelled as good and not as toxic."""
     good = labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
     trusted = docs.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left_semi")
-    return quality.fit_quality_model(trusted, docs)
+    with scratch_folder(docs.sparkSession, "quality") as scratch:
+        return quality.fit_quality_model(stored(trusted, "trusted", scratch), docs)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
