@@ -1,16 +1,11 @@
-"""Group near-duplicate documents by SimHash, comparing fingerprints exactly, tile against tile.
+"""Group near-duplicate documents by SimHash.
 
-Fingerprints that differ in few bits have nearly equal population counts, both in all and in every
-part. The distinct fingerprints are dealt into tiles of one population count, and only tiles whose
-counts lie within the radius meet. A task cuts its two tiles again, by the counts of the four
-quarters, and skips on those. About one pair in twelve is left for exclusive-or and a bit count, so
-the comparison is exact and evenly spread, but grows with the square of the distinct fingerprints.
+Copies first collapse into their one fingerprint. The distinct fingerprints are then compared
+exactly, in ``tiles``, and the links between them are joined into groups.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,16 +16,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.frames import broadcast_if_small, collect_small
+from riskframe.frames import broadcast_if_small
 from riskframe.llm import documents
-from riskframe.llm.components import LINKS_SCHEMA, connected_components, spanning_links
+from riskframe.llm.components import connected_components
 from riskframe.llm.documents import KEY_TYPE, MAX_BROADCAST_KEYS, seniority, stored
-from riskframe.llm.texts import Texts, changes, offsets_of, pieces, ranges
+from riskframe.llm.texts import Texts, offsets_of, pieces, ranges
+from riskframe.llm.tiles import BITS, near_links
 from riskframe.sources.folders import scratch_folder
 
-BITS = 64
 HASH_SEED = 42
-PAIRS_PER_BLOCK = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -82,7 +76,8 @@ def _with_keepers(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
     with scratch_folder(docs.sparkSession, "simhash") as scratch:
         distinct = rows.groupBy("fingerprint").agg(F.min(seniority()).alias("senior"))
         distinct = stored(distinct, "distinct", scratch)
-        roots = connected_components(_links(distinct, settings), scratch)
+        links = near_links(distinct, settings.radius, settings.tile_size, scratch)
+        roots = connected_components(links, scratch)
         placed = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
         placed = placed.withColumn("root", F.coalesce("root", "fingerprint"))
         seniors = placed.groupBy("root").agg(F.min("senior")["key"].alias("keeper"))
@@ -91,32 +86,6 @@ def _with_keepers(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
     return rows.join(keepers, "fingerprint")
 
 
-def _links(distinct: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """Links that connect all fingerprints within the radius: a forest for each pair of tiles."""
-    counted = distinct.select("fingerprint", F.bit_count("fingerprint").alias("ones"))
-    sizes = dict(collect_small(counted.groupBy("ones").count()))
-    n_tiles = [math.ceil(sizes.get(ones, 0) / settings.tile_size) for ones in range(BITS + 1)]
-    first_tile, ones = F.lit(offsets_of(n_tiles).tolist()), F.col("ones")
-    share = F.pmod(F.xxhash64("fingerprint"), F.lit(n_tiles)[ones])
-    tiles = counted.groupBy("ones", (first_tile[ones] + share).alias("tile")).agg(
-        F.collect_list("fingerprint").alias("members")
-    )
-    highest = first_tile[F.least(ones + settings.radius, F.lit(BITS)) + 1] - 1
-    lowest = first_tile[F.greatest(ones - settings.radius, F.lit(0))]
-    lower = tiles.select(
-        F.col("tile").alias("lower_tile"),
-        F.explode(F.sequence("tile", highest.cast("bigint"))).alias("upper_tile"),
-        F.col("members").alias("lower"),
-    )
-    upper = tiles.select(
-        F.explode(F.sequence(lowest.cast("bigint"), "tile")).alias("lower_tile"),
-        F.col("tile").alias("upper_tile"),
-        F.col("members").alias("upper"),
-    )
-    pairs = lower.join(upper.hint("merge"), ["lower_tile", "upper_tile"]).select("lower", "upper")
-    return pairs.mapInArrow(partial(_compare_tiles, settings.radius), LINKS_SCHEMA)
-
-
 def _fingerprints(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in pieces(batches):
         texts = Texts([b" ".join(text.lower().split()) for text in rows["text"].to_pylist()])
@@ -140,38 +109,3 @@ def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         votes = np.add.reduceat((hashes >> bit) & 1, starts)
         majority[filled] |= (votes > half).astype(np.int64) << bit
     return majority
-
-
-def _compare_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    per_pair = (
-        close_pairs(lower.values.to_numpy(), upper.values.to_numpy(), radius)
-        for batch in batches
-        for lower, upper in zip(batch["lower"], batch["upper"])
-    )
-    return spanning_links(itertools.chain.from_iterable(per_pair))
-
-
-def close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[np.ndarray]:
-    """All pairs from two tiles that differ in at most ``radius`` bits, in bounded blocks."""
-    left, left_counts, left_offsets = _by_quarter_counts(left)
-    right, right_counts, right_offsets = _by_quarter_counts(right)
-    right_sizes = np.diff(right_offsets)
-    for counts, start, end in zip(left_counts.T, left_offsets, left_offsets[1:]):
-        near = np.flatnonzero(np.abs(right_counts - counts[:, None]).sum(axis=0) <= radius)
-        others = right[ranges(right_offsets[near], right_sizes[near])]
-        step = PAIRS_PER_BLOCK // (len(others) + 1) + 1
-        for first in range(start, end, step):
-            some = left[first : min(first + step, end)]
-            close = np.flatnonzero(np.bitwise_count(some[:, None] ^ others) <= radius)
-            if close.size:
-                row, column = np.divmod(close, len(others))
-                yield np.array([some[row], others[column]]).view(np.int64)
-
-
-def _by_quarter_counts(tile: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A tile sorted into small ones: the fingerprints, and each small tile's counts and offset."""
-    counts = np.bitwise_count(tile.view(np.uint16)).view(np.uint32)
-    order = np.argsort(counts)
-    starts = np.flatnonzero(changes(counts[order]))
-    quarters = counts[order[starts]].view(np.int8).reshape(-1, 4).T.copy()
-    return tile[order].view(np.uint64), quarters, np.append(starts, len(tile))

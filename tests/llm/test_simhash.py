@@ -4,15 +4,12 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskframe.llm.components import connected_components, spanning_links
-from riskframe.llm.simhash import (
-    SimHashSettings,
-    close_pairs,
-    drop_near_duplicates,
-    near_duplicate_groups,
-)
+from riskframe.llm.simhash import SimHashSettings, drop_near_duplicates, near_duplicate_groups
+from riskframe.llm.tiles import close_pairs, near_links
 from tests.llm import brute_force
 from tests.llm.corpus import assert_rows, documents, odd_rows, prose
 
@@ -49,12 +46,25 @@ def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
 
+def clustered_fingerprints(seed, n_centres, count):
+    rng = random.Random(seed)
+    centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(n_centres))]
+    flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randrange(6))) for _ in range(count))
+    return np.array([rng.choice(centres) ^ flip for flip in flips], np.uint64).view(np.int64)
+
+
+def test_dividing_tiles_by_leading_bits_loses_no_link(spark, tmp_path):
+    prints = np.unique(clustered_fingerprints(1, 700, 3000))
+    table = spark.createDataFrame(pa.table({"fingerprint": prints}))
+    links = near_links(table, radius=4, tile_size=8, scratch=str(tmp_path)).collect()
+    close = np.argwhere(np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 4)
+    expected = brute_force.components(prints.tolist(), prints[close].tolist())
+    assert brute_force.components(prints.tolist(), links) == expected
+
+
 @pytest.mark.parametrize("radius", [0, 4, 9])
 def test_skipping_tiles_loses_no_close_pair(radius):
-    rng = random.Random(radius)
-    centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(4))]
-    flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randrange(6))) for _ in range(700))
-    prints = np.array([rng.choice(centres) ^ flip for flip in flips], np.uint64).view(np.int64)
+    prints = clustered_fingerprints(radius, 4, 700)
     left, right = prints[:400], prints[300:]
 
     found = np.hstack(list(close_pairs(left, right, radius))).T.tolist()
