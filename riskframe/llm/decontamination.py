@@ -92,7 +92,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings)
         keep = partial(stored, folder=scratch)
         of_items = keep(items.mapInArrow(partial(_windows, settings), WINDOWS_SCHEMA), "windows")
         prefixes = keep(_prefixes(of_items, texts, settings, scratch), "prefixes")
-        found = keep(_occurrences(prefixes, texts, settings), "occurrences")
+        found = keep(documents.in_few_files(_occurrences(prefixes, texts, settings)), "occurrences")
         item_ids = (
             found.select("key", "words")
             .distinct()

@@ -71,6 +71,11 @@ def stored(df: DataFrame, purpose: str, folder: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def in_few_files(findings: DataFrame) -> DataFrame:
+    """Gather what a scan of the texts has found, which would else be a tiny file for each split."""
+    return findings.hint("rebalance")
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """The ``key`` of every row beside the whole ``row``, whose names then clash with nothing."""
     return docs.select(document_key(), F.struct("*").alias("row"))

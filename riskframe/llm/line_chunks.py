@@ -80,7 +80,8 @@ def _removals(docs: DataFrame, settings: ChunkSettings) -> DataFrame:
     texts = documents.keyed_texts(docs)
     with scratch_folder(docs.sparkSession, "line-chunks") as scratch:
         keep = partial(stored, folder=scratch)
-        chunks = keep(texts.mapInArrow(partial(_chunks, settings), CHUNKS_SCHEMA), "chunks")
+        chunks = texts.mapInArrow(partial(_chunks, settings), CHUNKS_SCHEMA)
+        chunks = keep(documents.in_few_files(chunks), "chunks")
         repeated = keep(chunks.groupBy("hash").count().where("count > 1"), "repeated")
         suspects = (
             chunks.join(repeated, "hash", "left_semi")
@@ -92,7 +93,7 @@ def _removals(docs: DataFrame, settings: ChunkSettings) -> DataFrame:
             .select("key", F.inline(documents.span_contents(F.col("text"), F.col("spans"))))
             .select("key", "span.*", "text")
         )
-        contents = keep(contents, "contents")
+        contents = keep(documents.in_few_files(contents), "contents")
         firsts = contents.groupBy("text").agg(F.min(seniority("start")).alias("first"))
         later = contents.join(keep(firsts, "firsts"), "text").where(
             seniority("start") != F.col("first")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.frames import broadcast_if_small, spread
+from riskframe.frames import MAX_BROADCAST_ROWS, spread
 from riskframe.llm import chat, decontamination, line_chunks, packing, quality, simhash, substrings
 from riskframe.llm.documents import stored, total_length
 from riskframe.llm.language_model import score_documents, train_language_model
@@ -68,9 +68,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_to_labels(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """A quality model that trusts the documents labelled as good and not as toxic."""
     good = labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id")
-    trusted = docs.select("doc_id", "text").join(broadcast_if_small(good), "doc_id", "left_semi")
+    texts = docs.select("doc_id", "text")
+    if good.count() <= MAX_BROADCAST_ROWS:
+        return quality.fit_quality_model(texts.join(F.broadcast(good), "doc_id", "left_semi"), docs)
+    # The fit reads the trusted texts twice, and this join shuffles the corpus.
     with scratch_folder(docs.sparkSession, "quality") as scratch:
-        return quality.fit_quality_model(stored(trusted, "trusted", scratch), docs)
+        trusted = stored(texts.join(good, "doc_id", "left_semi"), "trusted", scratch)
+        return quality.fit_quality_model(trusted, docs)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

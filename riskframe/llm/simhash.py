@@ -72,7 +72,7 @@ def _with_keepers(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
     """The ``key`` and ``fingerprint`` of every row, and the key of its group's ``keeper``."""
     fingerprint = partial(_fingerprints, settings.shingle_words)
     rows = documents.keyed_texts(docs).mapInArrow(fingerprint, f"key {KEY_TYPE}, fingerprint long")
-    rows = stored(rows, "fingerprints")
+    rows = stored(documents.in_few_files(rows), "fingerprints")
     with scratch_folder(docs.sparkSession, "simhash") as scratch:
         distinct = rows.groupBy("fingerprint").agg(F.min(seniority()).alias("senior"))
         distinct = stored(distinct, "distinct", scratch)

@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from riskframe.llm import queries, queries_sql
 from riskframe.llm.__main__ import main
@@ -39,7 +40,9 @@ def test_contamination(spark, small_dir):
     assert any(result["contaminated"].to_pylist())
 
 
-def test_quality_verdicts_follow_the_labels(spark, small_dir):
+@pytest.mark.parametrize("broadcast_rows", [0, queries.MAX_BROADCAST_ROWS])
+def test_quality_verdicts_follow_the_labels(spark, small_dir, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(queries, "MAX_BROADCAST_ROWS", broadcast_rows)
     result = queries.quality_verdicts(spark, small_dir).toArrow()
     assert_like_sql(result, queries_sql.QUALITY_COUNTS, small_dir)
     labelled = result.to_pandas().merge(pq.read_table(f"{small_dir}/labels.parquet").to_pandas())
