@@ -81,22 +81,33 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
 ) -> DataFrame:
     """The rows in which no window occurs, with all their columns."""
-    return documents.without_keys(docs, _findings(docs, benchmark, settings))
+    with scratch_folder(docs.sparkSession, "overlap") as scratch:
+        _, found = _search(docs, benchmark, settings, scratch)
+        contaminated = stored(found.select("key").distinct(), "contaminated")
+    return documents.without_keys(docs, contaminated)
 
 
-def _findings(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
-    """The ``key``, ``spans`` and ``item_ids`` of the contaminated documents, stored."""
+def _search(
+    docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings, scratch: str
+) -> tuple[DataFrame, DataFrame]:
+    """The windows of all items, and their occurrences in the documents."""
     texts = documents.keyed_texts(docs)
     items = benchmark.select(F.col("item_id").cast("string"), documents.text_bytes())
+    windows = items.mapInArrow(partial(_windows, settings), WINDOWS_SCHEMA)
+    windows = stored(windows, "windows", scratch)
+    prefixes = stored(_prefixes(windows, texts, settings, scratch), "prefixes", scratch)
+    return windows, _occurrences(prefixes, texts, settings)
+
+
+def _findings(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
+    """The ``key``, ``spans`` and ``item_ids`` of the contaminated documents, stored."""
     with scratch_folder(docs.sparkSession, "overlap") as scratch:
-        keep = partial(stored, folder=scratch)
-        of_items = keep(items.mapInArrow(partial(_windows, settings), WINDOWS_SCHEMA), "windows")
-        prefixes = keep(_prefixes(of_items, texts, settings, scratch), "prefixes")
-        found = keep(documents.in_few_files(_occurrences(prefixes, texts, settings)), "occurrences")
+        windows, found = _search(docs, benchmark, settings, scratch)
+        found = stored(documents.in_few_files(found), "occurrences", scratch)
         item_ids = (
             found.select("key", "words")
             .distinct()
-            .join(of_items, "words")
+            .join(windows, "words")
             .groupBy("key")
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         )

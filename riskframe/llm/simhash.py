@@ -48,17 +48,23 @@ def near_duplicate_groups(
     A group is all that links reach, and is named after its smallest id. Repeated rows and null ids
     each get their row; a group with none but null ids has a null name.
     """
+    rows = stored(_fingerprinted(docs, settings), "fingerprints")
+    with scratch_folder(docs.sparkSession, "simhash") as scratch:
+        keepers = stored(_keepers(rows, settings, scratch), "keepers")
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")).alias("fingerprint")
     component_id = F.col("keeper.doc_id").alias("component_id")
-    return _with_keepers(docs, settings).select("key.doc_id", fingerprint, component_id)
+    return rows.join(keepers, "fingerprint").select("key.doc_id", fingerprint, component_id)
 
 
 def drop_near_duplicates(
     docs: DataFrame, settings: SimHashSettings = SimHashSettings()
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: one with the smallest id."""
-    rows = _with_keepers(docs, settings).groupBy("key", "keeper").count()
-    surplus = stored(rows.where("key != keeper OR count > 1"), "surplus")
+    with scratch_folder(docs.sparkSession, "simhash") as scratch:
+        rows = stored(_fingerprinted(docs, settings), "fingerprints", scratch)
+        placed = rows.join(_keepers(rows, settings, scratch), "fingerprint")
+        counted = placed.groupBy("key", "keeper").count()
+        surplus = stored(counted.where("key != keeper OR count > 1"), "surplus")
     single = documents.without_keys(docs, surplus)
     repeated = surplus.where("key = keeper").select("key")
     if repeated.isEmpty():
@@ -68,22 +74,23 @@ def drop_near_duplicates(
     return single.union(one_each.select("row.*"))
 
 
-def _with_keepers(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """The ``key`` and ``fingerprint`` of every row, and the key of its group's ``keeper``."""
+def _fingerprinted(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """The ``key`` and ``fingerprint`` of every row."""
     fingerprint = partial(_fingerprints, settings.shingle_words)
     rows = documents.keyed_texts(docs).mapInArrow(fingerprint, f"key {KEY_TYPE}, fingerprint long")
-    rows = stored(documents.in_few_files(rows), "fingerprints")
-    with scratch_folder(docs.sparkSession, "simhash") as scratch:
-        distinct = rows.groupBy("fingerprint").agg(F.min(seniority()).alias("senior"))
-        distinct = stored(distinct, "distinct", scratch)
-        links = near_links(distinct, settings.radius, settings.tile_size, scratch)
-        roots = connected_components(links, scratch)
-        placed = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
-        placed = placed.withColumn("root", F.coalesce("root", "fingerprint"))
-        seniors = placed.groupBy("root").agg(F.min("senior")["key"].alias("keeper"))
-        keepers = placed.join(stored(seniors, "seniors", scratch), "root")
-        keepers = stored(keepers.select("fingerprint", "keeper"), "keepers")
-    return rows.join(keepers, "fingerprint")
+    return documents.in_few_files(rows)
+
+
+def _keepers(rows: DataFrame, settings: SimHashSettings, scratch: str) -> DataFrame:
+    """Each distinct ``fingerprint`` of a stored table, and the key of its group's ``keeper``."""
+    distinct = rows.groupBy("fingerprint").agg(F.min(seniority()).alias("senior"))
+    distinct = stored(distinct, "distinct", scratch)
+    links = near_links(distinct, settings.radius, settings.tile_size, scratch)
+    roots = connected_components(links, scratch)
+    placed = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
+    placed = placed.withColumn("root", F.coalesce("root", "fingerprint"))
+    seniors = placed.groupBy("root").agg(F.min("senior")["key"].alias("keeper"))
+    return placed.join(stored(seniors, "seniors", scratch), "root").select("fingerprint", "keeper")
 
 
 def _fingerprints(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
