@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from riskframe.llm import documents
 from riskframe.llm.documents import KEY_TYPE, broadcast_if_few_spans, seniority, stored
+from riskframe.llm.hash_filter import HashFilter
 from riskframe.llm.texts import Spans, Texts, changes, gram_hashes, pieces
 from riskframe.sources.folders import scratch_folder
 
 CHUNKS_SCHEMA = (
-    f"key {KEY_TYPE}, start bigint, end bigint, next_start bigint, n_lines bigint, hash bigint"
+    f"key {KEY_TYPE}, start bigint, end bigint, n_lines bigint, hash bigint, text binary"
 )
 
 
@@ -74,60 +75,70 @@ def _remaining(text: Column) -> Column:
 def _removals(docs: DataFrame, settings: ChunkSettings) -> DataFrame:
     """Per ``key``, the byte ``spans`` to remove and their ``n_lines``.
 
-    Only hashes are counted over the whole corpus. The bytes are fetched for chunks whose hash
-    repeats, and those bytes decide.
+    A first scan counts only the hashes of chunks. A second gives the bytes of those whose hash
+    repeats, and those bytes decide. No document is shuffled for this: a Bloom filter picks the
+    chunks where they lie, and a join then drops the ones that it let through in vain.
     """
     texts = documents.keyed_texts(docs)
     with scratch_folder(docs.sparkSession, "line-chunks") as scratch:
         keep = partial(stored, folder=scratch)
-        chunks = texts.mapInArrow(partial(_chunks, settings), CHUNKS_SCHEMA)
-        chunks = keep(documents.in_few_files(chunks), "chunks")
-        repeated = keep(chunks.groupBy("hash").count().where("count > 1"), "repeated")
-        suspects = (
-            chunks.join(repeated, "hash", "left_semi")
-            .groupBy("key")
-            .agg(F.collect_set(F.struct("start", "end", "next_start", "n_lines")).alias("spans"))
-        )
-        contents = (
-            texts.join(broadcast_if_few_spans(keep(suspects, "suspects")), "key")
-            .select("key", F.inline(documents.span_contents(F.col("text"), F.col("spans"))))
-            .select("key", "span.*", "text")
-        )
-        contents = keep(documents.in_few_files(contents), "contents")
+        hashes = texts.select("text").mapInArrow(partial(_chunk_hashes, settings), "hash bigint")
+        repeated = keep(hashes.groupBy("hash").count().where("count > 1"), "repeated")
+        pick = partial(_passing_chunks, HashFilter(repeated, "hash"), settings)
+        suspects = texts.mapInArrow(pick, CHUNKS_SCHEMA)
+        contents = keep(suspects.join(repeated, "hash", "left_semi"), "contents")
         firsts = contents.groupBy("text").agg(F.min(seniority("start")).alias("first"))
         later = contents.join(keep(firsts, "firsts"), "text").where(
             seniority("start") != F.col("first")
         )
-        span = F.struct("start", F.col("next_start").alias("end"), "n_lines")
+        span = F.struct("start", "end", "n_lines")
         removals = later.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
         n_lines = F.aggregate("spans.n_lines", F.lit(0).cast("bigint"), lambda a, b: a + b)
         return broadcast_if_few_spans(stored(removals.withColumn("n_lines", n_lines), "removals"))
 
 
-def _chunks(settings: ChunkSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The chunks of two or more lines, with byte positions in their documents."""
+def _chunk_hashes(
+    settings: ChunkSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows in pieces(batches):
+        chunks, _, _ = _chunks(Texts.of(rows), settings)
+        yield pa.record_batch({"hash": chunks.hashes().view(np.int64)})
+
+
+def _passing_chunks(
+    wanted: HashFilter, settings: ChunkSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The chunks that pass the filter, each with the span of its document that would go with it."""
     for rows in pieces(batches):
         texts = Texts.of(rows)
-        lines = texts.lines()
-        firsts = _chunk_starts(lines.hashes(), lines.owners(), settings)
-        n_lines = np.diff(firsts, append=len(lines))
-        firsts, n_lines = firsts[n_lines > 1], n_lines[n_lines > 1]
-        chunks = Spans(texts, lines.starts[firsts], lines.ends[firsts + n_lines - 1])
-        owners = chunks.owners()
+        chunks, n_lines, next_starts = _chunks(texts, settings)
+        hashes = chunks.hashes().view(np.int64)
+        passing = wanted.passing(hashes)
+        owners = chunks.owners()[passing]
         origin, text_end = texts.offsets[owners], texts.offsets[owners + 1] - 1
-        next_start = np.append(lines.starts, len(texts.data))[firsts + n_lines]
+        bounds = zip(chunks.starts[passing].tolist(), chunks.ends[passing].tolist())
         yield pa.record_batch(
             {
                 "key": rows["key"].take(owners),
-                "start": chunks.starts - origin,
-                "end": chunks.ends - origin,
-                "next_start": np.minimum(next_start, text_end) - origin,
-                "n_lines": n_lines,
-                "hash": chunks.hashes().view(np.int64),
+                "start": chunks.starts[passing] - origin,
+                "end": np.minimum(next_starts[passing], text_end) - origin,
+                "n_lines": n_lines[passing],
+                "hash": hashes[passing],
+                "text": pa.array([texts.data[start:end] for start, end in bounds], pa.binary()),
             }
         )
 
 
+def _chunks(texts: Texts, settings: ChunkSettings) -> tuple[Spans, np.ndarray, np.ndarray]:
+    """The chunks of two or more lines, their numbers of lines, and where the next line starts."""
+    lines = texts.lines()
+    firsts = _chunk_starts(lines.hashes(), lines.owners(), settings)
+    n_lines = np.diff(firsts, append=len(lines))
+    firsts, n_lines = firsts[n_lines > 1], n_lines[n_lines > 1]
+    chunks = Spans(texts, lines.starts[firsts], lines.ends[firsts + n_lines - 1])
+    return chunks, n_lines, np.append(lines.starts, len(texts.data))[firsts + n_lines]
+
+
 def _chunk_starts(hashes: np.ndarray, owners: np.ndarray, settings: ChunkSettings) -> np.ndarray:
     """The first line of every text, and each line after a local minimum of the rolling hash."""
     places, rolling = gram_hashes(hashes, owners, settings.window_lines)

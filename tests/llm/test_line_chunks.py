@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from riskframe.llm.hash_filter import HashFilter
 from riskframe.llm.line_chunks import ChunkSettings, deduplicate_lines, without_repeated_chunks
 from riskframe.llm.texts import Spans, Texts, gram_hashes
 from tests.llm import brute_force
@@ -70,5 +71,11 @@ def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypat
     assert_rows(cleaned.select("doc_id", "text"), [*rows[:2], (3, "")])
 
 
+def test_a_filter_too_full_to_refuse_anything_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(HashFilter, "passing", lambda _, hashes: np.arange(len(hashes)))
+    cleaned = deduplicate_lines(documents(spark, SHIFTED))
+    assert_rows(cleaned.select("doc_id", "text"), first_come_first_kept(SHIFTED, ChunkSettings()))
+
+
 def test_no_documents_give_no_rows(spark):
     assert deduplicate_lines(documents(spark, [])).count() == 0
