@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.documents import plain_texts
+from riskframe.frames import broadcast_if_small, task_count
+from riskframe.llm.documents import MAX_BROADCAST_KEYS, plain_texts, stored
 from riskframe.llm.texts import pieces
 from riskframe.llm.tokenizer import ID_TYPE, TEXT_BYTES_PER_CALL, Encoder, TokenizerFile
 
@@ -54,21 +55,16 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
     A document is its ids and then the end id; a null or empty text is the end id alone. Only
     documents longer than a sequence are cut: into full sequences and a rest. A seeded hash deals
     the documents into groups, each packed on its own, so the result does not depend on how the
-    input is partitioned. Repeated rows are packed each time, and null ids stay null. Pieces of
-    equal length are placed in the order of that hash.
+    input is partitioned. Pieces of equal length are placed in the order of that hash.
+
+    Null ids stay null, and repeated rows are packed each time. The copies of a row that would
+    overfill a group are dealt one by one, like different documents.
 
     ``ids`` are little-endian unsigned 32-bit integers, padded to the full length unless their
     number is a power of two. Sequence ids are unique but not consecutive.
     """
     tokenizer = TokenizerFile(docs.sparkSession, tokenizer_path)
-    texts = plain_texts(docs)
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-    grouped = (
-        texts.withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc_id", "text"))
-        .withColumn("group", F.pmod("draw", F.lit(n_bytes // settings.group_bytes + 1)))
-        .repartition("group")
-        .sortWithinPartitions("group", "draw")
-    )
+    grouped = _dealt(docs, settings).repartition("group").sortWithinPartitions("group", "draw")
     return grouped.mapInArrow(partial(_pack_groups, tokenizer, settings), SEQUENCES_SCHEMA)
 
 
@@ -100,6 +96,37 @@ def first_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int
     return list(bins.values())
 
 
+def _dealt(docs: DataFrame, settings: PackingSettings) -> DataFrame:
+    """Every text with its random ``draw`` and the ``group`` that follows from it."""
+    texts = plain_texts(docs).withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc_id", "text"))
+    weight = F.sum(F.octet_length("text") + ROW_BYTES)
+    is_crowded = (F.count("*") > 1) & (weight > settings.group_bytes)
+    draws = texts.groupBy("draw").agg(weight.alias("weight"), is_crowded.alias("is_crowded"))
+    n_bytes, any_crowded = draws.agg(F.sum("weight"), F.bool_or("is_crowded")).first()
+    if any_crowded:
+        texts = _redrawn(texts, stored(draws.where("is_crowded").select("draw"), "crowded-draws"))
+    n_groups = (n_bytes or 0) // settings.group_bytes + 1
+    return texts.withColumn("group", F.pmod("draw", F.lit(n_groups)))
+
+
+def _redrawn(texts: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each copy of a row with a crowded ``draw`` a new one, from its number among the copies.
+
+    The copies are counted and then made anew, in two steps so that no task makes all of them.
+    """
+    crowded = broadcast_if_small(crowded, MAX_BROADCAST_KEYS)
+    copies = (
+        texts.join(crowded, "draw", "left_semi")
+        .groupBy("draw", "doc_id", "text")
+        .agg(F.count("*").alias("n"), F.ceil(F.sqrt(F.count("*"))).alias("step"))
+        .withColumn("first", F.expr("explode(sequence(0L, n - 1, step))"))
+        .repartition(task_count(texts.sparkSession), "draw", "first")
+        .withColumn("copy_no", F.expr("explode(sequence(first, least(first + step, n) - 1))"))
+        .select("doc_id", "text", F.xxhash64("draw", "copy_no").alias("draw"))
+    )
+    return texts.join(crowded, "draw", "left_anti").unionByName(copies)
+
+
 def _pack_groups(
     tokenizer: TokenizerFile, settings: PackingSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

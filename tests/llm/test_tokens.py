@@ -159,6 +159,19 @@ def test_every_id_lies_in_one_piece_whatever_the_partitioning(spark):
         assert padding >= 0 and row.ids[4 * row.n_tokens :] == packed([7] * padding)
 
 
+def test_the_copies_of_one_row_are_packed_in_all_groups(spark):
+    rows = [*((n, prose(n, 20)) for n in range(1000)), *[(None, prose(0, 20))] * 1000]
+    shape = packing.PackingSettings(end_id=1, sequence_length=200, group_bytes=40_000)
+    sequences = packing.pack_sequences(documents(spark, rows), tokenizer_path(CASED), shape)
+    pieces = packing.sequence_pieces(sequences).collect()
+
+    assert collections.Counter((p.doc_id, bytes(p.ids)) for p in pieces) == collections.Counter(
+        (doc_id, packed([*token_ids(CASED, text), 1])) for doc_id, text in rows
+    )
+    copies = collections.Counter(p.sequence_id >> 32 for p in pieces if p.doc_id is None)
+    assert len(copies) > 5 and max(copies.values()) < 2 * 1000 / len(copies)
+
+
 def test_no_documents_give_no_counts_files_or_sequences(spark, tmp_path):
     nothing, path = documents(spark, []), tokenizer_path(CASED)
     store = TokenStore(spark, str(tmp_path / "store"))
