@@ -63,8 +63,10 @@ class TokenStore:
         if folders.find(self.spark, f"{self.folder}/*"):
             raise FileExistsError(f"{self.folder} is not empty")
         tokenizer = TokenizerFile(self.spark, tokenizer_path)
-        order = F.asc_nulls_last("doc_id"), "text_hash"
-        texts = plain_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+        # Equal rows may stand in any order, so their origin lets a range end in the midst of them.
+        tie_breakers = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+        order = F.asc_nulls_last("doc_id"), *tie_breakers
+        texts = plain_texts(docs).withColumns(tie_breakers)
         in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         write = partial(_write_shards, self._shards(), tokenizer, end_id, shard_tokens)
         folders.create_table(in_order.mapInArrow(write, INDEX_SCHEMA), f"{self.folder}/index")

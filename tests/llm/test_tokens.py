@@ -19,6 +19,7 @@ from riskframe.llm.seekable import DamagedFileError, FrameReader
 from riskframe.llm.token_counts import CountCache, count_tokens
 from riskframe.llm.token_files import TokenStore
 from riskframe.llm.tokenizer import TokenizerFile, tokenizer_path
+from tests.helpers import setting
 from tests.llm import brute_force
 from tests.llm.brute_force import token_ids
 from tests.llm.corpus import assert_rows, documents, odd_rows, prose
@@ -104,6 +105,19 @@ def test_token_files_give_back_every_document_in_order(spark, tmp_path):
         store.write(documents(spark, []), tokenizer_path(UNCASED), end_id=2)
 
 
+def test_the_copies_of_one_row_are_written_by_several_tasks(spark, tmp_path):
+    rows = [*((n, f"text {n}") for n in range(300)), *[(150, "a copy")] * 900]
+    store = TokenStore(spark, str(tmp_path))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        store.write(documents(spark, rows, partitions=12), tokenizer_path(CASED), end_id=2)
+    assert max(shard.n_documents for shard in store.manifest().collect()) < len(rows) / 3
+
+    back = store.read().orderBy("start")
+    assert [row.doc_id for row in back.collect()] == sorted(doc_id for doc_id, _ in rows)
+    expected = [(doc_id, packed([*token_ids(CASED, text), 2])) for doc_id, text in rows]
+    assert_rows(back.select("doc_id", "ids"), expected)
+
+
 def test_any_zstandard_reader_takes_a_shard_and_damage_fails_only_its_frame(spark, tmp_path):
     rows, store = [(1, "first"), (2, "second"), (3, "third")], TokenStore(spark, str(tmp_path))
     store.write(documents(spark, rows), tokenizer_path(CASED), end_id=70_000)
