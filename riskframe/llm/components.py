@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.documents import stored
+from riskframe.llm.hot_keys import HotKeys
 
 LINKS_SCHEMA = "node bigint, root bigint"
 LINKS_PER_TASK = 500_000
@@ -24,8 +25,8 @@ def connected_components(
 
     In every link, ``node`` must be greater than ``root``. A step lets each task contract a bounded
     share of the links, and then makes the small-star and large-star moves of Kiveris et al. (2014).
-    Those are joins of stored tables, which Spark can split, so the neighbours of a hub never have
-    to meet in one task. Every step is stored in ``scratch``, and so is the result.
+    Those are joins in which a hub's links are dealt into parts, so its neighbours never have to
+    meet in one task. Every step is stored in ``scratch``, and so is the result.
     """
     for step_no in itertools.count():
         keep = partial(stored, folder=f"{scratch}/step-{step_no}")
@@ -94,5 +95,6 @@ def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour."""
-    joined = links.join(lowest.withColumnRenamed("node", "root"), "root", "left")
+    hubs = HotKeys(links.groupBy("root").agg(F.count("*").alias("n")), "root")
+    joined = hubs.join(links, lowest.withColumnRenamed("node", "root"), "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root")).distinct()

@@ -20,6 +20,7 @@ from riskframe.frames import broadcast_if_small
 from riskframe.llm import documents
 from riskframe.llm.components import connected_components
 from riskframe.llm.documents import KEY_TYPE, MAX_BROADCAST_KEYS, seniority, stored
+from riskframe.llm.hot_keys import HotKeys
 from riskframe.llm.texts import Texts, offsets_of, pieces, ranges
 from riskframe.llm.tiles import BITS, near_links
 from riskframe.sources.folders import scratch_folder
@@ -53,7 +54,7 @@ def near_duplicate_groups(
         keepers = stored(_keepers(rows, settings, scratch), "keepers")
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), BITS // 4, "0")).alias("fingerprint")
     component_id = F.col("keeper.doc_id").alias("component_id")
-    return rows.join(keepers, "fingerprint").select("key.doc_id", fingerprint, component_id)
+    return _with_keepers(rows, keepers).select("key.doc_id", fingerprint, component_id)
 
 
 def drop_near_duplicates(
@@ -62,7 +63,8 @@ def drop_near_duplicates(
     """Exactly one row of each group, with all its columns: one with the smallest id."""
     with scratch_folder(docs.sparkSession, "simhash") as scratch:
         rows = stored(_fingerprinted(docs, settings), "fingerprints", scratch)
-        placed = rows.join(_keepers(rows, settings, scratch), "fingerprint")
+        groups = _keepers(rows, settings, scratch).where("group_size > 1")
+        placed = _with_keepers(rows, stored(groups, "groups", scratch))
         counted = placed.groupBy("key", "keeper").count()
         surplus = stored(counted.where("key != keeper OR count > 1"), "surplus")
     single = documents.without_keys(docs, surplus)
@@ -82,15 +84,25 @@ def _fingerprinted(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
 
 
 def _keepers(rows: DataFrame, settings: SimHashSettings, scratch: str) -> DataFrame:
-    """Each distinct ``fingerprint`` of a stored table, and the key of its group's ``keeper``."""
-    distinct = rows.groupBy("fingerprint").agg(F.min(seniority()).alias("senior"))
+    """Each distinct ``fingerprint`` of a stored table, with its number of rows ``n``.
+
+    ``keeper`` is the key that stands for its group, and ``group_size`` the rows in that group.
+    """
+    n = F.count("*").alias("n")
+    distinct = rows.groupBy("fingerprint").agg(n, F.min(seniority()).alias("senior"))
     distinct = stored(distinct, "distinct", scratch)
     links = near_links(distinct, settings.radius, settings.tile_size, scratch)
     roots = connected_components(links, scratch)
     placed = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     placed = placed.withColumn("root", F.coalesce("root", "fingerprint"))
-    seniors = placed.groupBy("root").agg(F.min("senior")["key"].alias("keeper"))
-    return placed.join(stored(seniors, "seniors", scratch), "root").select("fingerprint", "keeper")
+    keeper, group_size = F.min("senior")["key"].alias("keeper"), F.sum("n").alias("group_size")
+    seniors = stored(placed.groupBy("root").agg(n, keeper, group_size), "seniors", scratch)
+    return HotKeys(seniors, "root").join(placed.drop("senior"), seniors.drop("n")).drop("root")
+
+
+def _with_keepers(rows: DataFrame, keepers: DataFrame) -> DataFrame:
+    """The rows whose fingerprint is in a stored table of keepers, each with its ``keeper``."""
+    return HotKeys(keepers, "fingerprint").join(rows, keepers.select("fingerprint", "keeper"))
 
 
 def _fingerprints(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
