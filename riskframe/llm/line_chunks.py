@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskframe.llm import documents
 from riskframe.llm.documents import KEY_TYPE, broadcast_if_few_spans, seniority, stored
 from riskframe.llm.hash_filter import HashFilter
+from riskframe.llm.hot_keys import HotKeys
 from riskframe.llm.texts import Spans, Texts, changes, gram_hashes, pieces
 from riskframe.sources.folders import scratch_folder
 
@@ -77,20 +78,22 @@ def _removals(docs: DataFrame, settings: ChunkSettings) -> DataFrame:
 
     A first scan counts only the hashes of chunks. A second gives the bytes of those whose hash
     repeats, and those bytes decide. No document is shuffled for this: a Bloom filter picks the
-    chunks where they lie, and a join then drops the ones that it let through in vain.
+    chunks where they lie, and a join then drops the ones that it let through in vain. The copies
+    of a very common chunk are dealt over several tasks in both joins.
     """
     texts = documents.keyed_texts(docs)
     with scratch_folder(docs.sparkSession, "line-chunks") as scratch:
         keep = partial(stored, folder=scratch)
         hashes = texts.select("text").mapInArrow(partial(_chunk_hashes, settings), "hash bigint")
-        repeated = keep(hashes.groupBy("hash").count().where("count > 1"), "repeated")
+        repeated = hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+        repeated = keep(repeated, "repeated")
+        common = HotKeys(repeated, "hash")
         pick = partial(_passing_chunks, HashFilter(repeated, "hash"), settings)
         suspects = texts.mapInArrow(pick, CHUNKS_SCHEMA)
-        contents = keep(suspects.join(repeated, "hash", "left_semi"), "contents")
-        firsts = contents.groupBy("text").agg(F.min(seniority("start")).alias("first"))
-        later = contents.join(keep(firsts, "firsts"), "text").where(
-            seniority("start") != F.col("first")
-        )
+        contents = keep(common.join(suspects, repeated, "left_semi"), "contents")
+        firsts = contents.groupBy("hash", "text").agg(F.min(seniority("start")).alias("first"))
+        compared = common.join(contents, keep(firsts, "firsts"), also_on=["text"])
+        later = compared.where(seniority("start") != F.col("first"))
         span = F.struct("start", "end", "n_lines")
         removals = later.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
         n_lines = F.aggregate("spans.n_lines", F.lit(0).cast("bigint"), lambda a, b: a + b)
