@@ -28,6 +28,7 @@ from riskframe.frames import collect_small
 from riskframe.llm import documents
 from riskframe.llm.documents import KEY_TYPE, stored
 from riskframe.llm.hash_filter import HashFilter
+from riskframe.llm.hot_keys import HotKeys
 from riskframe.llm.texts import ALPHANUMERIC, Spans, Texts, gram_hashes, offsets_of, pieces, ranges
 from riskframe.sources.folders import scratch_folder
 
@@ -104,10 +105,9 @@ def _findings(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings)
     with scratch_folder(docs.sparkSession, "overlap") as scratch:
         windows, found = _search(docs, benchmark, settings, scratch)
         found = stored(documents.in_few_files(found), "occurrences", scratch)
+        much_quoted = HotKeys(found.groupBy("words").agg(F.count("*").alias("n")), "words")
         item_ids = (
-            found.select("key", "words")
-            .distinct()
-            .join(windows, "words")
+            much_quoted.join(found.select("key", "words").distinct(), windows)
             .groupBy("key")
             .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
         )
@@ -117,7 +117,10 @@ def _findings(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings)
 def _prefixes(
     windows: DataFrame, texts: DataFrame, settings: OverlapSettings, scratch: str
 ) -> DataFrame:
-    """The rarest shingles of each distinct window: one more than an occurrence may lack."""
+    """The rarest shingles of each distinct window: one more than an occurrence may lack.
+
+    ``n`` is how often the shingle stands in the corpus.
+    """
     n_shingles = F.size("shingles")
     members = windows.select("words", "shingles").distinct().select(
         "words",
@@ -135,7 +138,7 @@ def _prefixes(
         members.join(rarity, "shingle", "left")
         .withColumn("rank", F.row_number().over(rarest_first))
         .where("rank <= n_shingles - needed + 1 AND n > 0")
-        .drop("rank", "n")
+        .drop("rank")
     )
 
 
@@ -148,9 +151,9 @@ def _occurrences(prefixes: DataFrame, texts: DataFrame, settings: OverlapSetting
         F.sequence(F.lit(1), "n_shingles"),
         lambda at: F.slice("stretch", at, "shingle_words") == F.slice("words", at, "shingle_words"),
     )
+    frequent = HotKeys(prefixes.select("shingle", "n").distinct(), "shingle")
     return (
-        texts.mapInArrow(probe, PROBES_SCHEMA)
-        .join(prefixes, "shingle")
+        frequent.join(texts.mapInArrow(probe, PROBES_SCHEMA), prefixes)
         .where(length <= n_words)
         .where(start.between(0, n_words - length))
         .withColumn("stretch", stretch)
