@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskframe.frames import broadcast_if_small, small_frame
 from riskframe.llm.documents import KEY_TYPE, MAX_BROADCAST_KEYS, keyed_texts, stored
+from riskframe.llm.hot_keys import HotKeys
 from riskframe.llm.texts import pieces
 from riskframe.llm.tokenizer import TEXT_BYTES_PER_CALL, TokenizerFile
 from riskframe.sources import folders
@@ -61,15 +62,18 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_folder: str) -> Dat
     digests = stored(texts.mapInArrow(partial(_digests, tokenizer), DIGESTS_SCHEMA), "digests")
 
     with folders.scratch_folder(spark, "token-counts") as scratch:
-        distinct = digests.groupBy("digest").agg(F.min("key").alias("key"))
-        misses = stored(distinct.join(cache.read(), "digest", "left_anti"), "misses", scratch)
+        distinct = digests.groupBy("digest").agg(F.count("*").alias("n"), F.min("key").alias("key"))
+        distinct = stored(distinct, "distinct", scratch)
+        much_copied = HotKeys(distinct, "digest")
+        misses = distinct.drop("n").join(cache.read(), "digest", "left_anti")
+        misses = stored(misses, "misses", scratch)
         if not misses.isEmpty():
             missing = texts.join(broadcast_if_small(misses, MAX_BROADCAST_KEYS), "key")
             once_each = missing.dropDuplicates(["key"]).select("digest", "text")
             cache.append(once_each.mapInArrow(partial(_counts, tokenizer), CACHE_SCHEMA))
 
-    counts = cache.read().distinct()
-    return digests.join(counts, "digest", "left").select("key.doc_id", "n_bytes", "n_tokens")
+    counted = much_copied.join(digests, cache.read().distinct(), "left")
+    return counted.select("key.doc_id", "n_bytes", "n_tokens")
 
 
 def _digests(
