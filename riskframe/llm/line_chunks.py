@@ -1,7 +1,8 @@
 """Remove blocks of lines that the corpus repeats, such as menus, footers and licences.
 
-Documents are cut into chunks at boundaries that depend only on the lines around them. A block that
-many documents share is therefore cut in the same way in each, wherever it starts.
+A window of a few lines rolls over every document, and its hashes are counted over the whole corpus.
+A chunk begins and ends where a run of windows that stand earlier in the corpus does. A shared block
+therefore goes from its first line to its last, whatever lines surround it.
 """
 
 from __future__ import annotations
@@ -19,33 +20,32 @@ from riskframe.llm import documents
 from riskframe.llm.documents import KEY_TYPE, broadcast_if_few_spans, seniority, stored
 from riskframe.llm.hash_filter import HashFilter
 from riskframe.llm.hot_keys import HotKeys
-from riskframe.llm.texts import Spans, Texts, changes, gram_hashes, pieces
+from riskframe.llm.texts import Texts, gram_hashes, pieces
 from riskframe.sources.folders import scratch_folder
 
-CHUNKS_SCHEMA = (
-    f"key {KEY_TYPE}, start bigint, end bigint, n_lines bigint, hash bigint, text binary"
+WINDOWS_SCHEMA = (
+    f"key {KEY_TYPE}, start bigint, end bigint, line_no bigint, hash bigint, text binary"
 )
 
 
 @dataclass(frozen=True)
 class ChunkSettings:
-    """Where chunks end.
+    """A window has ``window_lines`` lines, as has the shortest block that goes.
 
-    A rolling hash runs over the hashes of ``window_lines`` lines. A chunk ends with each line whose
-    rolling hash is lower than those of the ``reach`` lines on either side. Chunks then have more
-    than ``reach`` lines, and on average twice ``reach`` and one. Blank lines are not counted.
+    Blank lines are not counted.
     """
 
     window_lines: int = 2
-    reach: int = 1
 
 
 def deduplicate_lines(docs: DataFrame, settings: ChunkSettings = ChunkSettings()) -> DataFrame:
     """Per row: ``doc_id``, the remaining ``text``, and the chunks, lines and bytes removed.
 
-    Of the chunks of two or more lines that are equal byte for byte, the first stays: the one in the
-    document with the smallest id (null ids come last), and there the earliest. The others go, along
-    with their line feeds and the blank lines after them. A line that repeats on its own stays.
+    Of the windows that are equal byte for byte, the first is the one in the document with the
+    smallest id (null ids come last), and there the earliest. The lines of all others that do not
+    overlap it go, along with their line feeds and the blank lines after them. So every line stays
+    where it first occurs, and a line that repeats on its own stays everywhere. Removed lines that
+    follow each other count as one chunk.
 
     Null and empty texts stay as they are, and no row is dropped. Rows with the same id and text
     are one document here, and get the same result each.
@@ -76,77 +76,77 @@ def _remaining(text: Column) -> Column:
 def _removals(docs: DataFrame, settings: ChunkSettings) -> DataFrame:
     """Per ``key``, the byte ``spans`` to remove and their ``n_lines``.
 
-    A first scan counts only the hashes of chunks. A second gives the bytes of those whose hash
+    A first scan counts only the hashes of windows. A second gives the bytes of those whose hash
     repeats, and those bytes decide. No document is shuffled for this: a Bloom filter picks the
-    chunks where they lie, and a join then drops the ones that it let through in vain. The copies
-    of a very common chunk are dealt over several tasks in both joins.
+    windows where they lie, and a join then drops the ones that it let through in vain. The copies
+    of a very common window are dealt over several tasks in both joins.
     """
     texts = documents.keyed_texts(docs)
     with scratch_folder(docs.sparkSession, "line-chunks") as scratch:
         keep = partial(stored, folder=scratch)
-        hashes = texts.select("text").mapInArrow(partial(_chunk_hashes, settings), "hash bigint")
+        hashes = texts.select("text").mapInArrow(partial(_window_hashes, settings), "hash bigint")
         repeated = hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
         repeated = keep(repeated, "repeated")
         common = HotKeys(repeated, "hash")
-        pick = partial(_passing_chunks, HashFilter(repeated, "hash"), settings)
-        suspects = texts.mapInArrow(pick, CHUNKS_SCHEMA)
+        pick = partial(_passing_windows, HashFilter(repeated, "hash"), settings)
+        suspects = texts.mapInArrow(pick, WINDOWS_SCHEMA)
         contents = keep(common.join(suspects, repeated, "left_semi"), "contents")
-        firsts = contents.groupBy("hash", "text").agg(F.min(seniority("start")).alias("first"))
-        compared = common.join(contents, keep(firsts, "firsts"), also_on=["text"])
-        later = compared.where(seniority("start") != F.col("first"))
-        span = F.struct("start", "end", "n_lines")
-        removals = later.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
+        first = F.min(seniority("start", "end")).alias("first")
+        firsts = keep(contents.groupBy("hash", "text").agg(first), "firsts")
+        compared = common.join(contents, firsts, also_on=["text"])
+        later = compared.where("key != first.key OR start >= first.end")
+        window = F.struct("start", "end", "line_no")
+        found = later.groupBy("key").agg(F.sort_array(F.collect_set(window)).alias("windows"))
+        removals = found.select("key", _chunks(F.col("windows"), settings).alias("spans"))
         n_lines = F.aggregate("spans.n_lines", F.lit(0).cast("bigint"), lambda a, b: a + b)
         return broadcast_if_few_spans(stored(removals.withColumn("n_lines", n_lines), "removals"))
 
 
-def _chunk_hashes(
+def _chunks(windows: Column, settings: ChunkSettings) -> Column:
+    """The span and ``n_lines`` of each run of sorted windows that overlap or touch."""
+
+    def has_gap(before: Column, after: Column) -> Column:
+        return F.coalesce(before.end < after.start, F.lit(True))
+
+    def chunk(first: Column, last: Column) -> Column:
+        n_lines = last.line_no - first.line_no + settings.window_lines
+        return F.struct(first.start.alias("start"), last.end.alias("end"), n_lines.alias("n_lines"))
+
+    firsts = F.filter(windows, lambda window, at: has_gap(F.get(windows, at - 1), window))
+    lasts = F.filter(windows, lambda window, at: has_gap(window, F.get(windows, at + 1)))
+    return F.zip_with(firsts, lasts, chunk)
+
+
+def _window_hashes(
     settings: ChunkSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows in pieces(batches):
-        chunks, _, _ = _chunks(Texts.of(rows), settings)
-        yield pa.record_batch({"hash": chunks.hashes().view(np.int64)})
+        lines = Texts.of(rows).lines()
+        _, hashes = gram_hashes(lines.hashes(), lines.owners(), settings.window_lines)
+        yield pa.record_batch({"hash": hashes.view(np.int64)})
 
 
-def _passing_chunks(
+def _passing_windows(
     wanted: HashFilter, settings: ChunkSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The chunks that pass the filter, each with the span of its document that would go with it."""
+    """The windows that pass the filter, each with the span of its text that would go with it."""
     for rows in pieces(batches):
         texts = Texts.of(rows)
-        chunks, n_lines, next_starts = _chunks(texts, settings)
-        hashes = chunks.hashes().view(np.int64)
-        passing = wanted.passing(hashes)
-        owners = chunks.owners()[passing]
+        lines = texts.lines()
+        places, hashes = gram_hashes(lines.hashes(), lines.owners(), settings.window_lines)
+        passing = wanted.passing(hashes.view(np.int64))
+        firsts = places[passing]
+        stops, owners = firsts + settings.window_lines, lines.owners()[firsts]
         origin, text_end = texts.offsets[owners], texts.offsets[owners + 1] - 1
-        bounds = zip(chunks.starts[passing].tolist(), chunks.ends[passing].tolist())
+        next_starts = np.append(lines.starts, len(texts.data))[stops]
+        bounds = zip(lines.starts[firsts].tolist(), lines.ends[stops - 1].tolist())
         yield pa.record_batch(
             {
                 "key": rows["key"].take(owners),
-                "start": chunks.starts[passing] - origin,
-                "end": np.minimum(next_starts[passing], text_end) - origin,
-                "n_lines": n_lines[passing],
-                "hash": hashes[passing],
+                "start": lines.starts[firsts] - origin,
+                "end": np.minimum(next_starts, text_end) - origin,
+                "line_no": firsts - lines.firsts()[owners],
+                "hash": hashes[passing].view(np.int64),
                 "text": pa.array([texts.data[start:end] for start, end in bounds], pa.binary()),
             }
         )
-
-
-def _chunks(texts: Texts, settings: ChunkSettings) -> tuple[Spans, np.ndarray, np.ndarray]:
-    """The chunks of two or more lines, their numbers of lines, and where the next line starts."""
-    lines = texts.lines()
-    firsts = _chunk_starts(lines.hashes(), lines.owners(), settings)
-    n_lines = np.diff(firsts, append=len(lines))
-    firsts, n_lines = firsts[n_lines > 1], n_lines[n_lines > 1]
-    chunks = Spans(texts, lines.starts[firsts], lines.ends[firsts + n_lines - 1])
-    return chunks, n_lines, np.append(lines.starts, len(texts.data))[firsts + n_lines]
-
-
-def _chunk_starts(hashes: np.ndarray, owners: np.ndarray, settings: ChunkSettings) -> np.ndarray:
-    """The first line of every text, and each line after a local minimum of the rolling hash."""
-    places, rolling = gram_hashes(hashes, owners, settings.window_lines)
-    inner = np.arange(settings.reach, len(places) - settings.reach)
-    is_lowest = owners[places[inner - settings.reach]] == owners[places[inner + settings.reach]]
-    for step in range(1, settings.reach + 1):
-        is_lowest &= rolling[inner] < np.minimum(rolling[inner - step], rolling[inner + step])
-    return np.union1d(np.flatnonzero(changes(owners)), places[inner[is_lowest]] + 1)

@@ -5,7 +5,7 @@ import pytest
 
 from riskframe.llm.hash_filter import HashFilter
 from riskframe.llm.line_chunks import ChunkSettings, deduplicate_lines, without_repeated_chunks
-from riskframe.llm.texts import Spans, Texts, gram_hashes
+from riskframe.llm.texts import Spans
 from tests.llm import brute_force
 from tests.llm.corpus import assert_rows, documents, odd_rows, prose
 
@@ -13,35 +13,25 @@ FOOTER = prose(30, 480)
 SHIFTED = [(100 + shift, f"{prose(100 + shift, 12 * shift)}\n{FOOTER}") for shift in range(1, 9)]
 
 
-def chunks(text, settings):
-    """A text's chunks as lists of lines, cut by looking at each line's surroundings in turn."""
-    lines = [f"{line}\n" for line in text.split("\n")]
-    lines[-1] = lines[-1][:-1]
-    filled = [at for at, line in enumerate(lines) if brute_force.words(line)]
-    hashes = Texts([text.encode()]).lines().hashes()
-    _, rolling = gram_hashes(hashes, np.zeros(len(hashes)), settings.window_lines)
-    starts = filled[:1]
-    for at, around in enumerate(brute_force.windows(rolling.tolist(), 2 * settings.reach + 1)):
-        if around.pop(settings.reach) < min(around):
-            starts.append(filled[at + settings.reach + 1])
-    return [lines[start:end] for start, end in zip([0, *starts], [*starts, len(lines)])]
-
-
 def first_come_first_kept(rows, settings):
-    seen, remaining = set(), {}
+    """Read the texts in order, and strike out every window of lines that was read before it."""
+    seen, remaining = {}, {}
     for row in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
-        kept = []
-        for lines in chunks(row[1] or "", settings):
-            filled = [at for at, line in enumerate(lines) if brute_force.words(line)]
-            content = "".join(lines[: max(filled, default=0) + 1]).removesuffix("\n")
-            if len(filled) < 2 or content not in seen:
-                kept += lines
-            seen.add(content)
+        lines = [f"{line}\n" for line in (row[1] or "").split("\n")]
+        lines[-1] = lines[-1][:-1]
+        filled = [at for at, line in enumerate(lines) if brute_force.words(line)]
+        struck = set()
+        for *window, after in brute_force.windows([*filled, len(lines)], settings.window_lines + 1):
+            content = "".join(lines[window[0] : window[-1] + 1]).removesuffix("\n")
+            first_row, first_end = seen.setdefault(content, (row, after))
+            if first_row != row or first_end <= window[0]:
+                struck.update(range(window[0], after))
+        kept = (line for at, line in enumerate(lines) if at not in struck)
         remaining[row] = row[1] and "".join(kept)
     return [(row[0], remaining[row]) for row in rows]
 
 
-@pytest.mark.parametrize("settings", [ChunkSettings(), ChunkSettings(window_lines=3, reach=2)])
+@pytest.mark.parametrize("settings", [ChunkSettings(), ChunkSettings(window_lines=3)])
 def test_texts_equal_those_of_one_reader_with_a_memory(spark, settings):
     rows = [*odd_rows(), *SHIFTED, (20, f"\n{FOOTER}\n \n{FOOTER}\n"), (21, "same\n" * 500)]
     docs = documents(spark, rows)
@@ -59,11 +49,27 @@ def test_a_shifted_block_goes_and_single_lines_and_the_first_block_stay(spark):
         assert result[doc_id][1:] == (text, 0, 0, 0)
     for doc_id, text in SHIFTED[1:]:
         row = result[doc_id]
-        assert row.text.startswith(text.removesuffix(FOOTER)) and row.n_removed_lines >= 34
+        assert row.text == text.removesuffix(FOOTER) and row.n_removed_lines == 40
         assert row.n_removed_bytes == len(text.encode()) - len(row.text.encode())
     assert (result[300].text, result[300].n_removed_lines) == ("", 41)
 
 
+def test_short_blocks_go_whole_at_the_start_middle_and_end_of_different_texts(spark):
+    rows, expected = [], []
+    for n_lines in range(2, 6):
+        first, block = 1000 * n_lines, prose(n_lines, 12 * n_lines) + "\n"
+        source = f"{prose(first, 36)}\n{block}{prose(first + 500, 36)}"
+        # With this copy, the lines around the block's first occurrence repeat as well.
+        rows += [(first, source), (first + 9, source)]
+        expected += [(first, source, 0, 0), (first + 9, "", 1, n_lines + 6)]
+        for doc_id, layout in enumerate(["{0}{1}{2}", "{1}{0}{2}", "{1}{2}{0}", "{0}{1}{0}{2}"]):
+            doc_id += first + 1
+            own, n = [prose(doc_id + seed, 36) + "\n" for seed in (0, 500)], layout.count("{0}")
+            rows.append((doc_id, layout.format(block, *own)))
+            expected.append((doc_id, layout.format("", *own), n, n * n_lines))
+    assert_rows(deduplicate_lines(documents(spark, rows)).drop("n_removed_bytes"), expected)
+
+
 def test_equal_hashes_remove_nothing_unless_the_bytes_are_equal(spark, monkeypatch):
     monkeypatch.setattr(Spans, "hashes", lambda spans: np.zeros(len(spans), np.uint64))
     rows = [(1, "a\nb"), (2, "c\nd"), (3, "a\nb")]
