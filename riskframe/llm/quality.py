@@ -8,7 +8,7 @@ junk apart. A few plain counts catch what n-grams cannot see: texts that are sho
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -28,8 +28,11 @@ from riskframe.llm.texts import (
     mix,
     pieces,
 )
+from riskframe.sources.folders import scratch_folder
 
 MAX_BUCKET_BITS = 20
+SCORE_DECIMALS = 3
+MIN_TEXTS_FOR_SPREAD = 30
 
 # Byte classes: the symbols that are counted, and the first byte of a character in a word.
 SYMBOLS = bytes(byte in b"#*$%&|<>" for byte in range(256))
@@ -43,8 +46,10 @@ MEASURES = pa.struct({**dict.fromkeys(COUNTS, pa.int64()), "score": pa.float64()
 class QualitySettings:
     """The n-gram features, and the limits that a document must keep.
 
-    ``tolerance`` is in nats per n-gram: at 0.35, a document goes if its typical n-gram is less than
-    0.7 times as likely in trusted text as in the corpus.
+    The spread of the trusted scores is the distance from their median down to their first decile.
+    The lowest score that is kept lies ``spreads`` times that below the decile, but at most
+    ``tolerance`` nats per n-gram: at 0.35, a document always goes if its typical n-gram has less
+    than 0.7 times the likelihood ratio that it has in a trusted text at the decile.
     """
 
     max_gram: int = 2
@@ -53,6 +58,7 @@ class QualitySettings:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_pct: int = 30
+    spreads: float = 8.0
 
     def __post_init__(self) -> None:
         if not 0 < self.bucket_bits <= MAX_BUCKET_BITS:
@@ -67,23 +73,45 @@ class QualityModel:
     log_ratios: np.ndarray
     min_score: float
 
+    def gram_scores(self, owners: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """The log-likelihood ratio of each n-gram, given its text and its bucket."""
+        return self.log_ratios[buckets]
+
+
+@dataclass(frozen=True)
+class _LeaveOneOut(QualityModel):
+    """Scores each trusted text as if it alone were not trusted, so that it is not flattered."""
+
+    in_trusted: np.ndarray
+    raw: np.ndarray
+
+    def gram_scores(self, owners: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        cells = owners << self.settings.bucket_bits | buckets
+        _, cell, in_cell = np.unique(cells, return_inverse=True, return_counts=True)
+        counts, total, raw = self.in_trusted[buckets], self.in_trusted.sum(), self.raw[buckets]
+        without = _ratios(counts - in_cell[cell], total - np.bincount(owners)[owners], raw)
+        return self.log_ratios[buckets] + np.log(without / _ratios(counts, total, raw))
+
 
 def fit_quality_model(
     trusted: DataFrame, corpus: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> QualityModel:
-    """Count all n-grams in the ``text`` of both tables. Repeated rows count each time.
+    """Count all n-grams in the ``text`` of both tables. Each distinct text counts once.
 
     The trusted counts are smoothed towards the corpus, so a bucket with little evidence says
     little. Without any trusted text every score is 0, and only the plain counts decide.
 
-    The lowest score that is kept lies the tolerance below 0. A few huge or much copied trusted
-    texts can pull the scores of all others down; the limit then follows the median trusted one.
+    The lowest score that is kept follows the scores of the distinct trusted texts, up and down.
     """
-    in_trusted, in_corpus = _bucket_counts(trusted, settings), _bucket_counts(corpus, settings)
-    raw = (in_corpus + 1) / (in_corpus + 1).sum()
-    target = raw * (in_trusted + 1) / (raw * in_trusted.sum() + 1)
-    model = QualityModel(settings, np.log(target / target.sum() / raw), -settings.tolerance)
-    return replace(model, min_score=min(_median_score(trusted, model), 0.0) - settings.tolerance)
+    with scratch_folder(corpus.sparkSession, "quality-fit") as scratch:
+        trusted = _distinct_texts(trusted, "copied-trusted", scratch)
+        corpus = _distinct_texts(corpus, "copied", scratch)
+        in_trusted, in_corpus = _bucket_counts(trusted, settings), _bucket_counts(corpus, settings)
+        raw = (in_corpus + 1) / (in_corpus + 1).sum()
+        ratios = _ratios(in_trusted, in_trusted.sum(), raw)
+        log_ratios = np.log(ratios / (raw * ratios).sum())
+        left_out = _LeaveOneOut(settings, log_ratios, -np.inf, in_trusted, raw)
+        return QualityModel(settings, log_ratios, _min_score(trusted, left_out))
 
 
 def judge_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -131,12 +159,36 @@ def _verdicts(measures: Column, model: QualityModel) -> tuple[Column, Column]:
     return failed.alias("base_failed"), kept.alias("kept")
 
 
-def _median_score(docs: DataFrame, model: QualityModel) -> float:
-    """The median, to two decimals, of the scores of all documents that the counts do not fail."""
-    passing = judge_documents(docs, model).where("NOT base_failed")
-    histogram = sorted(collect_small(passing.groupBy(F.round("score", 2)).count())) or [(0.0, 1)]
-    scores, counts = zip(*histogram)
-    return float(np.quantile(scores, 0.5, weights=counts, method="inverted_cdf"))
+def _ratios(counts: np.ndarray, total: np.ndarray | float, raw: np.ndarray) -> np.ndarray:
+    """Trusted counts over those that the corpus's probabilities would give, both smoothed."""
+    return (counts + 1) / (raw * total + 1)
+
+
+def _min_score(trusted: DataFrame, model: QualityModel) -> float:
+    """The limit, from the scores of all trusted texts that the counts do not fail.
+
+    Too few of them show no spread, and get the whole tolerance.
+    """
+    measured = trusted.select(_measures(model).alias("measures"))
+    failed, _ = _verdicts(F.col("measures"), model)
+    histogram = measured.where(~failed).groupBy(F.round("measures.score", SCORE_DECIMALS)).count()
+    scores, counts = zip(*(collect_small(histogram) or [(0.0, 1)]))
+    decile, median = np.quantile(scores, [0.1, 0.5], weights=counts, method="inverted_cdf")
+    known = sum(counts) >= MIN_TEXTS_FOR_SPREAD
+    spread = max(median - decile, 10**-SCORE_DECIMALS) if known else np.inf
+    return float(decile - min(model.settings.spreads * spread, model.settings.tolerance))
+
+
+def _distinct_texts(docs: DataFrame, purpose: str, folder: str) -> DataFrame:
+    """Each ``text`` once. Unless very many have copies, only those are shuffled to be compared."""
+    texts = docs.select(documents.text_bytes())
+    hashed = texts.withColumn("hash", F.xxhash64("text"))
+    copied = hashed.groupBy("hash").count().where("count > 1").select("hash")
+    copied = F.broadcast(documents.stored(copied, purpose, folder))
+    if copied.count() > documents.MAX_BROADCAST_KEYS:
+        return texts.distinct()
+    single, copies = (hashed.join(copied, "hash", how).drop("hash") for how in ("anti", "semi"))
+    return single.union(copies.distinct())
 
 
 def _bucket_counts(docs: DataFrame, settings: QualitySettings) -> np.ndarray:
@@ -170,7 +222,7 @@ def _count_buckets(
 def _measure(texts: Texts, model: QualityModel) -> pa.StructArray:
     words, n_texts = texts.tokens(), len(texts.offsets) - 1
     owners, buckets = _gram_buckets(texts, model.settings)
-    log_ratio = np.bincount(owners, model.log_ratios[buckets], n_texts)
+    log_ratio = np.bincount(owners, model.gram_scores(owners, buckets), n_texts)
     measures = {
         "n_words": words.counts(),
         "word_chars": _count_bytes(texts, WORD_CHARACTERS),

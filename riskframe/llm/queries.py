@@ -71,7 +71,7 @@ def fit_to_labels(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     texts = docs.select("doc_id", "text")
     if good.count() <= MAX_BROADCAST_ROWS:
         return quality.fit_quality_model(texts.join(F.broadcast(good), "doc_id", "left_semi"), docs)
-    # The fit reads the trusted texts twice, and this join shuffles the corpus.
+    # The fit reads the trusted texts several times, and this join shuffles the corpus.
     with scratch_folder(docs.sparkSession, "quality") as scratch:
         trusted = stored(texts.join(good, "doc_id", "left_semi"), "trusted", scratch)
         return quality.fit_quality_model(trusted, docs)

@@ -15,6 +15,10 @@ CORRUPTIONS = (
 CLEAN = [(number, prose(number, 300)) for number in range(100, 500)]
 JUNK = [(number, CORRUPTIONS[number % 3](prose(number, 300))) for number in range(500, 560)]
 
+NEAR_COPIES_COUNT = pytest.mark.xfail(
+    reason="near copies each count and widen the spread, so the mildest junk stays", strict=True
+)
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -51,6 +55,28 @@ def test_one_huge_trusted_text_does_not_turn_all_prose_away(spark):
     assert_rows(drop_rejected(corpus, model).select("doc_id", "text"), CLEAN)
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_copies_change_neither_scores_nor_the_limit(spark, model, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("riskframe.llm.documents.MAX_BROADCAST_KEYS", broadcast_keys)
+    trusted = CLEAN[:200] + [CLEAN[0]] * 300
+    corpus = trusted + CLEAN[200:] + JUNK + [CLEAN[-1], JUNK[0]] * 300
+    refitted = fit_quality_model(documents(spark, trusted), documents(spark, corpus))
+    assert refitted.log_ratios == pytest.approx(model.log_ratios)
+    assert refitted.min_score == pytest.approx(model.min_score)
+
+
+@pytest.mark.parametrize("ending", ["", pytest.param(" {}", marks=NEAR_COPIES_COUNT)])
+def test_rare_junk_goes_when_a_third_of_the_rows_copy_one_clean_text(spark, ending):
+    # Prose with a corrupted end, made up for the test.
+    junk = [(n, f"{prose(n, 230)}\n{CORRUPTIONS[n](prose(n + 9, 70))}") for n in range(3)]
+    copies = [(n, CLEAN[-1][1] + ending.format(n)) for n in range(1000, 1200)]
+    corpus = documents(spark, CLEAN + junk + copies)
+    model = fit_quality_model(documents(spark, CLEAN[:200]), corpus)
+    kept = {row.doc_id for row in drop_rejected(corpus, model).select("doc_id").collect()}
+    assert kept.isdisjoint(dict(junk)) and kept.issuperset(dict(CLEAN[:-1]))
+    assert ending or kept.issuperset(dict(CLEAN + copies))
+
+
 def test_the_score_does_not_grow_with_length(spark, model):
     rows = [(1, JUNK[0][1]), (2, " ".join([JUNK[0][1]] * 20))]
     short, long = judge_documents(documents(spark, rows), model).collect()
