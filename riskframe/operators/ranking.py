@@ -2,6 +2,7 @@
 
 A plain window sends each group through one task. Here the ordered values of large groups are cut
 into ranges of about equal size. Each is summed up on its own, and offset by the ranges before it.
+A larger table gets more ranges and more tasks, so what one task holds does not grow with it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskframe.frames import cached, pin_small, task_count
@@ -24,6 +25,14 @@ from riskframe.functions.metrics import named
 RANGES_PER_TASK = 2
 PROBES_PER_RANGE = 20
 
+# Bounds on average sizes. A task holds about 200 bytes for each distinct value that it ranks.
+MAX_ROWS_PER_RANGE = 200_000
+MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 2_000_000
+
+# The probes are collected. From this many on, ranges become larger instead of more.
+MAX_PROBES = 1_000_000
+
 # A part's number is that of its range times this, plus a salt from 1 if the range is spread.
 PARTS_PER_RANGE = 1 << 32
 WHOLE_GROUP = -1
@@ -56,7 +65,6 @@ def running_totals(
     is_cut = (F.max("part_no") >= 0).alias("is_cut")
     at_value = (
         with_parts(rows, value, by)
-        .repartition(*part)
         .groupBy(*part, value)
         .agg(*named(sums), F.lit(1).cast("bigint").alias("place"), is_cut)
     )
@@ -124,7 +132,7 @@ def exact_medians(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFr
 
 
 def with_parts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Add a ``part_no`` that divides the large groups into parts of bounded size.
+    """Add a ``part_no`` that cuts large groups into parts of bounded size, and deal those to tasks.
 
     Like Spark's own sort, this looks at a fixed number of randomly picked rows per range. They only
     divide the work; no result depends on them.
@@ -150,19 +158,38 @@ def with_parts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         cut_into_ranges(rows, value, cuts, "range_no")
         .withColumn("range_no", range_no)
         .withColumn("part_no", F.col("range_no") * PARTS_PER_RANGE + salt)
+        .repartition(_tasks_for(rows.sparkSession, probes), *by, "part_no")
     )
 
 
 def _probes(rows: DataFrame) -> list[Row]:
-    """The rows with the lowest random draws, enough to keep the cluster busy, from one scan."""
+    """The rows with the lowest random draws, in that order, from one scan.
+
+    They are enough to keep the cluster busy, and to keep the ranges of a large table small.
+    """
     spark = rows.sparkSession
     n_probes = PROBES_PER_RANGE * RANGES_PER_TASK * task_count(spark)
     cores = spark.sparkContext.defaultParallelism
     # A task offers only the draws that are low for the number of rows that it has read so far.
     rows_read = F.monotonically_increasing_id() % (1 << 33)
     drawn = rows.coalesce(cores).withColumns({"draw": F.rand(0), "rows_read": rows_read})
-    offered = drawn.where(F.col("draw") * F.col("rows_read") < 2 * n_probes / cores)
-    return offered.orderBy("draw").take(n_probes)
+    for_size = F.col("draw") < PROBES_PER_RANGE / MAX_ROWS_PER_RANGE
+    offered = drawn.where(for_size | (F.col("draw") * F.col("rows_read") < 2 * n_probes / cores))
+    lowest = offered.drop("rows_read").orderBy("draw").limit(max(n_probes, MAX_PROBES))
+    numbered = lowest.withColumn("probe_no", F.monotonically_increasing_id())
+    return numbered.where(for_size | (F.col("probe_no") < n_probes)).collect()
+
+
+def _tasks_for(spark: SparkSession, probes: Sequence[Row]) -> int:
+    """The number of tasks that rank the probed table, whose size shows in how low the draws are.
+
+    Left to itself, Spark would never exceed the session's shuffle partitions, and would merge those
+    by their compressed size, which is a small fraction of the memory that ranking them takes.
+    """
+    n_rows = len(probes) / probes[-1].draw if probes else 0
+    to_keep_busy = min(task_count(spark), math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    # A single partition would not count as dealt by part.
+    return max(2, to_keep_busy, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 def _range_offsets(

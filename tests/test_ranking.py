@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -9,13 +10,27 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskframe.operators import curves, ranking
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows_of
 
 
 def areas(scored):
     return curves.curve_areas(curves.score_points(scored)).select("auc_roc", "auc_pr").first()
 
 
+def ranking_tasks(result, capsys):
+    """The number of tasks among which a result's plan deals the rows that it ranks."""
+    result.explain()
+    plan = capsys.readouterr().out
+    return int(re.search(r"hashpartitioning\([^)]*part_no[^,]*, (\d+)\), REPARTITION", plan)[1])
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Size limits under which some ten thousand rows are a large table."""
+    monkeypatch.setattr(ranking, "MAX_ROWS_PER_RANGE", 100, raising=False)
+    monkeypatch.setattr(ranking, "MAX_ROWS_PER_TASK", 1000, raising=False)
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_equal_a_plain_window(spark, descending):
     rng = random.Random(2)
@@ -48,6 +63,27 @@ def test_only_large_groups_are_cut_into_ranges(spark):
     assert cut.shop == -1 and cut["count"] >= 8
 
 
+@pytest.mark.parametrize("n_rows", [20_000, 80_000])
+def test_ranges_and_tasks_do_not_grow_with_the_table(spark, small_tasks, n_rows):
+    dealt = ranking.with_parts(spark.range(n_rows).selectExpr("double(hash(id)) AS x"), "x", by=[])
+    rows = dealt.select("part_no", F.spark_partition_id().alias("task")).toPandas()
+    assert len(rows) == n_rows
+    assert rows.part_no.value_counts().max() <= 250
+    assert rows.task.value_counts().max() <= 2500
+
+
+def test_the_best_threshold_of_a_large_table_is_exact_from_many_tasks(spark, small_tasks, capsys):
+    sided = spark.range(40_000).selectExpr(
+        "id % 2 AS model_no",
+        "double(id DIV 2) AS margin",
+        "if(margin % 5 = 0, 'test', 'train') AS side",
+        "int(margin >= 15000) AS is_fraud",
+    )
+    best = curves.best_threshold(sided, ["model_no"])
+    assert ranking_tasks(best, capsys) >= 36
+    assert rows_of(best) == [(no, 15001.0, 1.0, 999, 0, 3000, 1, 1998 / 1999) for no in (0, 1)]
+
+
 @pytest.mark.parametrize("n_rows", [1, 2, 7, 10, 60_000, 60_001])
 def test_exact_medians(spark, n_rows):
     values = spark.range(n_rows).selectExpr("pow(hash(id) % 9000, 3) AS x")
