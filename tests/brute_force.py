@@ -66,14 +66,16 @@ def svm_objective(points, labels, weights, intercept, penalty=0.01, balanced=Fal
 
 def best_svm(points, labels, penalty=0.01, balanced=False):
     """Weights and intercept by reweighted least squares, which majorises the hinge loss."""
-    design, signs = np.column_stack([points, np.ones(len(points))]), 2 * labels - 1
+    # Centring only moves the intercept, and keeps the equations well conditioned.
+    means = points.mean(axis=0)
+    design, signs = np.column_stack([points - means, np.ones(len(points))]), 2 * labels - 1
     ridge = np.diag([penalty] * points.shape[1] + [0])
     solution = np.zeros(design.shape[1])
     for _ in range(1500):
         slack = np.abs(1 - signs * (design @ solution)).clip(min=1e-7)
         weighted = design.T * (row_weights(labels, balanced) / (2 * slack))
         solution = np.linalg.solve(weighted @ design + ridge, weighted @ (signs * (1 + slack)))
-    return solution[:-1], solution[-1]
+    return solution[:-1], solution[-1] - means @ solution[:-1]
 
 
 def best_svm_objective(points, labels, penalty=0.01, balanced=False):
