@@ -84,6 +84,21 @@ def test_the_best_threshold_of_a_large_table_is_exact_from_many_tasks(spark, sma
     assert rows_of(best) == [(no, 15001.0, 1.0, 999, 0, 3000, 1, 1998 / 1999) for no in (0, 1)]
 
 
+def test_the_best_saving_of_a_large_table_is_exact_from_many_tasks(spark, small_tasks, capsys):
+    scored = spark.range(40_000).selectExpr(
+        "id % 2 AS model_no",
+        "double(model_no * (id DIV 2)) AS margin",
+        "int(id >= 30000) AS is_fraud",
+        "if(id >= 36000, 8D, 5D) AS amount",
+    )
+    best = curves.most_profitable_cut(scored, 5.0, ["model_no"])
+    assert ranking_tasks(best, capsys) >= 36
+    assert rows_of(best) == [
+        (0, -69_000.0, 0.0, 20_000, 5000, 31_000.0),
+        (1, 6000.0, 18_000.0, 2000, 2000, 16_000.0),
+    ]
+
+
 @pytest.mark.parametrize("n_rows", [1, 2, 7, 10, 60_000, 60_001])
 def test_exact_medians(spark, n_rows):
     values = spark.range(n_rows).selectExpr("pow(hash(id) % 9000, 3) AS x")
