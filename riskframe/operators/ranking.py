@@ -25,10 +25,12 @@ from riskframe.functions.metrics import named
 RANGES_PER_TASK = 2
 PROBES_PER_RANGE = 20
 
-# Bounds on average sizes. A task holds about 200 bytes for each distinct value that it ranks.
-MAX_ROWS_PER_RANGE = 200_000
+# Bounds on average sizes. A task holds each distinct value in two hash maps and a sort, at about
+# 100 bytes in each, so 650,000 values fill their first memory pages of 64 MB. Ranges are dealt by
+# hash, and it takes many for each task to keep the fullest task that close to the average.
+MAX_ROWS_PER_RANGE = 50_000
 MIN_ROWS_PER_TASK = 50_000
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 400_000
 
 # The probes are collected. From this many on, ranges become larger instead of more.
 MAX_PROBES = 1_000_000

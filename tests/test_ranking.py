@@ -99,6 +99,16 @@ def test_the_best_saving_of_a_large_table_is_exact_from_many_tasks(spark, small_
     ]
 
 
+def test_ten_million_scores_are_ranked_in_small_tasks_by_default(spark, capsys):
+    scored = spark.range(10_000_000).selectExpr(
+        "id % 5 AS model_no", "double(hash(id)) AS margin", "0 AS is_fraud", "1D AS amount"
+    )
+    assert ranking_tasks(curves.most_profitable_cut(scored, 5.0, ["model_no"]), capsys) >= 24
+    dealt = ranking.with_parts(scored, "margin", ["model_no"])
+    sizes = [row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000_000 and max(sizes) <= 650_000
+
+
 @pytest.mark.parametrize("n_rows", [1, 2, 7, 10, 60_000, 60_001])
 def test_exact_medians(spark, n_rows):
     values = spark.range(n_rows).selectExpr("pow(hash(id) % 9000, 3) AS x")
