Stop class_separation from spilling on large tables

Symptom: class_separation spilled its whole shuffle output to disk on tables of a few million payments and more.
Evidence: On 10 million payments (0.52 GB) all 1,773 MB of spill came from the 7 scan tasks; with over 200 shuffle partitions, each buffers 30 values for every row of its split.
Fix: Count the fullest partition and divide its features among column-pruned scans of at most 4 million values a task. Small partitions keep their single scan.
Effect: at 1 GB of input CPU 915 -> 786 s, shuffle 1.80 -> 1.20 GB, spill 1.77 -> 0.00 GB, read 0.91 -> 0.95 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 3814 -> 3041 s, shuffle 7.19 -> 2.53 GB, spill 6.90 -> 0.00 GB, read 5.44 -> 5.97 GB, longest task 71 -> 30 s, peak JVM execution memory of a task 3221 -> 235 MB; with hot keys, at 1 GB of input CPU 899 -> 666 s, shuffle 1.80 -> 1.20 GB, spill 1.77 -> 0.00 GB, read 0.91 -> 0.95 GB, longest task 42 -> 6 s, peak JVM execution memory of a task 906 -> 235 MB.

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MAX_SMALL_ROWS = 100_000
@@ -70,6 +71,12 @@ def task_count(spark: SparkSession) -> int:
     return max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def largest_partition(df: DataFrame) -> int:
+    """The number of rows in a table's fullest partition."""
+    sizes = df.groupBy(F.spark_partition_id()).count()
+    return sizes.agg(F.max("count")).first()[0] or 0
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a file scan over all cores if it has too few splits. A large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

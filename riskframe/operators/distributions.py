@@ -5,12 +5,13 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.frames import collect_small, small_frame, task_count
+from riskframe.frames import collect_small, largest_partition, small_frame, task_count
 from riskframe.functions.buckets import period_no
 from riskframe.functions.lookups import number_at, text_at
 from riskframe.functions.metrics import class_counts, named
@@ -27,6 +28,9 @@ QUANTILE_ACCURACY = 4000
 # Added to every bin of a drift histogram, so that an empty bin still has a logarithm.
 SMOOTHING = 0.5
 
+# A task that feeds a shuffle of over 200 partitions holds all its output, about 60 bytes a value.
+MAX_VALUES_PER_TASK = 4_000_000
+
 
 def class_separation(
     df: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL
@@ -35,8 +39,11 @@ def class_separation(
 
     ``auc`` is the share of (fraud, normal) pairs in which the fraud value is higher, and ``ks`` the
     widest gap between the two classes' cumulative shares. Both are exact and need no pairs.
+
+    Large partitions are read a few features at a time, so ``df`` should be columnar or cached.
     """
-    points = score_points(_finite_values(df, features, label), "value", label, by=["column_no"])
+    values = _finite_values_in_small_tasks(df, features, label)
+    points = score_points(values, "value", label, by=["column_no"])
     n_normal, n_fraud = F.sum("normal"), F.sum("fraud")
     # Cross-multiplied and divided only once, so that equally wide gaps compare as equal.
     gap = F.expr("abs(double(cum_fraud) * all_normal - double(cum_normal) * all_fraud)")
@@ -163,6 +170,23 @@ def _finite_values(df: DataFrame, features: Sequence[str], label: str) -> DataFr
     return values.where(is_finite(F.col("value")))
 
 
+def _finite_values_in_small_tasks(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """``_finite_values``, with the features of large partitions divided among several tasks.
+
+    Each task reads only its own columns and the label. Dividing the rows would take a shuffle.
+    """
+    n_rows = largest_partition(df.where(is_labelled(label)))
+    if n_rows * len(features) <= MAX_VALUES_PER_TASK:
+        return _finite_values(df, features, label)
+    width = max(1, MAX_VALUES_PER_TASK // n_rows)
+
+    def values_from(first: int) -> DataFrame:
+        values = _finite_values(df, features[first : first + width], label)
+        return values.withColumn("column_no", F.col("column_no") + first)
+
+    return reduce(DataFrame.union, map(values_from, range(0, len(features), width)))
+
+
 def _weekly_bin_shares(values: DataFrame, edges: Sequence[Sequence[float]]) -> DataFrame:
     """Smoothed shares of all bins, from counts of the values up to each edge."""
     up_to_edge = [
