@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,10 @@ from riskframe.llm.tokenizer import ID_TYPE, TEXT_BYTES_PER_CALL, Encoder, Token
 # What a row weighs besides its text, so that a group of empty documents is bounded too.
 ROW_BYTES = 64
 
+# Zstandard shrinks prose further than Spark's default shuffle codec does. Shorter texts are better
+# left to that codec, which also draws on the rows around them.
+MIN_COMPRESSED_BYTES = 700
+
 PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 SEQUENCES_SCHEMA = (
     "sequence_id bigint, n_tokens bigint, ids binary, "
@@ -64,7 +69,9 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
     number is a power of two. Sequence ids are unique but not consecutive.
     """
     tokenizer = TokenizerFile(docs.sparkSession, tokenizer_path)
-    grouped = _dealt(docs, settings).repartition("group").sortWithinPartitions("group", "draw")
+    dealt = _dealt(docs, settings).withColumn("n_bytes", F.octet_length("text"))
+    compressed = dealt.mapInArrow(_compress_texts, dealt.schema)
+    grouped = compressed.repartition("group").sortWithinPartitions("group", "draw")
     return grouped.mapInArrow(partial(_pack_groups, tokenizer, settings), SEQUENCES_SCHEMA)
 
 
@@ -127,6 +134,22 @@ def _redrawn(texts: DataFrame, crowded: DataFrame) -> DataFrame:
     return texts.join(crowded, "draw", "left_anti").unionByName(copies)
 
 
+def _compress_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    compressor = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        at = batch.schema.get_field_index("text")
+        texts = pa.array(_convert_long_texts(batch, compressor.compress), batch["text"].type)
+        yield batch.set_column(at, batch.field(at), texts)
+
+
+def _convert_long_texts(rows: pa.RecordBatch, convert: Callable[[bytes], bytes]) -> list[bytes]:
+    """All texts of the rows, converted where their plain ``n_bytes`` make compression pay."""
+    return [
+        convert(text) if n_bytes >= MIN_COMPRESSED_BYTES else text
+        for text, n_bytes in zip(rows["text"].to_pylist(), rows["n_bytes"].to_pylist())
+    ]
+
+
 def _pack_groups(
     tokenizer: TokenizerFile, settings: PackingSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -144,8 +167,10 @@ def _cut_documents(
     encoder: Encoder, settings: PackingSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[int, Piece]]:
     end, length = np.array([settings.end_id], ID_TYPE), settings.sequence_length
-    for rows in pieces(batches, TEXT_BYTES_PER_CALL):
-        groups, doc_ids, texts = (rows[name].to_pylist() for name in ("group", "doc_id", "text"))
+    decompressor = zstandard.ZstdDecompressor()
+    for rows in pieces(batches, TEXT_BYTES_PER_CALL, sizes="n_bytes"):
+        groups, doc_ids = (rows[name].to_pylist() for name in ("group", "doc_id"))
+        texts = _convert_long_texts(rows, decompressor.decompress)
         for group, document_id, text_ids in zip(groups, doc_ids, encoder.encode(texts)):
             ids = np.concatenate([text_ids, end])
             for start in range(0, len(ids), length):

@@ -3,8 +3,11 @@
 import collections
 import itertools
 import json
+import math
+import re
 import struct
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -186,6 +189,45 @@ def test_the_copies_of_one_row_are_packed_in_all_groups(spark):
     assert len(copies) > 5 and max(copies.values()) < 2 * 1000 / len(copies)
 
 
+def test_texts_reach_their_groups_in_one_shuffle_of_under_half_their_size(spark, capsys):
+    rows = [(n, prose(n, 600)) for n in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    sequences = packing.pack_sequences(docs, tokenizer_path(CASED), packing.PackingSettings(1))
+    sequences.collect()
+    sequences.explain(mode="formatted")
+    (kib,) = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) KiB", capsys.readouterr().out)
+    assert 1024 * float(kib) < sum(len(text.encode()) for _, text in rows) / 2
+
+
+def test_compressing_texts_changes_no_sequence(spark, monkeypatch):
+    rows = [(doc_id, text if text is None else text.encode()) for doc_id, text in odd_rows()]
+    rows += [(n, prose(n, 300).encode()[:n]) for n in range(690, 710)]
+    rows += [(None, prose(0, 300).encode())] * 60
+    # Made up for the test: texts that are not UTF-8, one of which is itself a Zstandard frame.
+    rows += [(20, b"\xff\xfe broken" * 200), (21, zstandard.compress(b"not the text"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text binary")
+    shape = packing.PackingSettings(end_id=1, sequence_length=200, group_bytes=50_000)
+
+    def sequences():
+        return sorted(packing.pack_sequences(docs, tokenizer_path(CASED), shape).collect())
+
+    usual = sequences()
+    for min_bytes in (0, math.inf):
+        monkeypatch.setattr(packing, "MIN_COMPRESSED_BYTES", min_bytes)
+        assert sequences() == usual
+
+
+def test_texts_that_shrink_to_nothing_are_restored_a_few_at_a_time():
+    texts = [b"%08d" % n * 12_500 for n in range(200)]
+    rows = [{"group": 0, "doc_id": 1, "text": text, "n_bytes": len(text)} for text in texts]
+    (compressed,) = packing._compress_texts([pa.RecordBatch.from_pylist(rows)])
+    encoder = Mock(encode=Mock(return_value=[]))
+    list(packing._cut_documents(encoder, packing.PackingSettings(end_id=1), [compressed]))
+    restored = [call.args[0] for call in encoder.encode.call_args_list]
+    assert compressed.nbytes < len(texts[0]) and sum(restored, []) == texts
+    assert max(sum(map(len, part)) for part in restored) <= tokenizer.TEXT_BYTES_PER_CALL
+
+
 def test_no_documents_give_no_counts_files_or_sequences(spark, tmp_path):
     nothing, path = documents(spark, []), tokenizer_path(CASED)
     store = TokenStore(spark, str(tmp_path / "store"))
